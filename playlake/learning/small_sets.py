@@ -1,0 +1,150 @@
+"""The algorithms for a data set that was measured to be small, fitted with NumPy inside one task.
+
+An MLlib fit costs dozens of Spark jobs, far too many for each of thousands of sets of a few dozen
+rows. Here the sets are what is spread over the cluster. Every fit takes standardized features ``x``
+of all rows, a mask of the rows that train, and their targets ``y``: one column for a regression, one
+indicator per label for a classification. It returns scores of the same shape for all rows.
+"""
+
+import numpy as np
+
+from playlake.learning.examples import SEED
+
+SPLITS_PER_FEATURE = 16
+_DESCENT_STEPS = 100
+
+
+def _with_intercept(x: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.ones(len(x)), x])
+
+
+def _softmax(scores: np.ndarray) -> np.ndarray:
+    weights = np.exp(scores - scores.max(axis=1, keepdims=True))
+    return weights / weights.sum(axis=1, keepdims=True)
+
+
+def _least_squares(x: np.ndarray, trains: np.ndarray, y: np.ndarray) -> np.ndarray:
+    design = _with_intercept(x)
+    return design @ np.linalg.lstsq(design[trains], y, rcond=None)[0]
+
+
+def _descend(x: np.ndarray, trains: np.ndarray, y: np.ndarray, loss_slope) -> np.ndarray:
+    """A linear model by accelerated gradient descent, with a step that is safe for curvature up to 1."""
+    design = _with_intercept(x)
+    seen = design[trains]
+    weights = ahead = np.zeros((seen.shape[1], y.shape[1]))
+    step = 1 / np.square(seen).sum()
+    for iteration in range(_DESCENT_STEPS):
+        moved = ahead - step * (seen.T @ loss_slope(seen @ ahead))
+        weights, ahead = moved, moved + iteration / (iteration + 3) * (moved - weights)
+    return design @ weights
+
+
+def _logistic(x: np.ndarray, trains: np.ndarray, y: np.ndarray) -> np.ndarray:
+    return _descend(x, trains, y, lambda scores: _softmax(scores) - y)
+
+
+def _linear_svm(x: np.ndarray, trains: np.ndarray, y: np.ndarray) -> np.ndarray:
+    side = 2 * y - 1
+    return _descend(x, trains, y, lambda scores: -side * np.maximum(0, 1 - side * scores))
+
+
+def _kernel_svm(x: np.ndarray, trains: np.ndarray, y: np.ndarray, directions: int = 32) -> np.ndarray:
+    """Squares of random projections stand in for the products of a degree-two polynomial kernel."""
+    squares = np.square(x @ np.random.default_rng(SEED).normal(size=(x.shape[1], directions)))
+    return _linear_svm(np.column_stack([x, standardized(squares, trains) / np.sqrt(directions / 4)]), trains, y)
+
+
+def _perceptron(x: np.ndarray, trains: np.ndarray, y: np.ndarray, width: int = 12) -> np.ndarray:
+    design, random = _with_intercept(x), np.random.default_rng(SEED)
+    seen = design[trains]
+    inner, outer = random.normal(0, 0.5, (seen.shape[1], width)), random.normal(0, 0.5, (width, y.shape[1]))
+    inner_speed, outer_speed = 0.0, 0.0
+    for _ in range(_DESCENT_STEPS):
+        hidden = np.tanh(seen @ inner)
+        slope = (_softmax(hidden @ outer) - y) / len(seen)
+        outer_speed = 0.9 * outer_speed + hidden.T @ slope
+        inner_speed = 0.9 * inner_speed + seen.T @ ((slope @ outer.T) * (1 - hidden * hidden))
+        inner, outer = inner - 0.3 * inner_speed, outer - 0.3 * outer_speed
+    return np.tanh(design @ inner) @ outer
+
+
+def _candidate_splits(x: np.ndarray, trains: np.ndarray) -> np.ndarray:
+    """One 0/1 column per feature and quantile: whether a row lies above it."""
+    ordered = np.sort(x[trains], axis=0)
+    cuts = ordered[np.arange(SPLITS_PER_FEATURE) * len(ordered) // SPLITS_PER_FEATURE]
+    places, features = np.nonzero(np.diff(cuts, axis=0, prepend=-np.inf) > 0)
+    return (x[:, features] > cuts[places, features]).astype(float)
+
+
+def _grow(splits: np.ndarray, trains: np.ndarray, y: np.ndarray, weights: np.ndarray, depth: int) -> np.ndarray:
+    """The leaf means of a tree that grows level by level, each node taking the split of least squared error."""
+    seen, weighted = splits[trains], np.column_stack([y, np.ones(len(y))]) * weights[:, None]
+
+    def explained(sums: np.ndarray) -> np.ndarray:
+        return np.square(sums[..., :-1]).sum(axis=-1) / np.maximum(sums[..., -1], 0.5)
+
+    nodes = np.zeros(len(splits), dtype=int)
+    for level in range(depth + 1):
+        members = nodes[trains] == np.arange(nodes.max() + 1)[:, None]
+        totals = members @ weighted
+        above = seen.T @ (members[:, :, None] * weighted)
+        gains = explained(above) + explained(totals[:, None] - above) - explained(totals)[:, None]
+        improves = gains.max(axis=1) > 1e-9 * (1 + explained(totals))
+        if level == depth or not improves.any():
+            break
+        goes_right = splits[np.arange(len(splits)), gains.argmax(axis=1)[nodes]] * improves[nodes]
+        nodes = np.unique(2 * nodes + goes_right, return_inverse=True)[1]
+    return (totals[:, :-1] / totals[:, -1:])[nodes]
+
+
+def _tree(x: np.ndarray, trains: np.ndarray, y: np.ndarray) -> np.ndarray:
+    return _grow(_candidate_splits(x, trains), trains, y, np.ones(len(y)), depth=5)
+
+
+def _forest(x: np.ndarray, trains: np.ndarray, y: np.ndarray, trees: int = 10) -> np.ndarray:
+    splits = _candidate_splits(x, trains)
+    bootstraps = np.random.default_rng(SEED).multinomial(len(y), np.full(len(y), 1 / len(y)), trees)
+    return np.mean([_grow(splits, trains, y, weights, depth=5) for weights in bootstraps], axis=0)
+
+
+def _boosted(x: np.ndarray, trains: np.ndarray, y: np.ndarray, trees: int = 10) -> np.ndarray:
+    splits, scores = _candidate_splits(x, trains), np.tile(y.mean(axis=0), (len(x), 1))
+    for _ in range(trees):
+        scores += 0.3 * _grow(splits, trains, y - scores[trains], np.ones(len(y)), depth=3)
+    return scores
+
+
+def standardized(x: np.ndarray, trains: np.ndarray) -> np.ndarray:
+    """Columns at mean 0 and deviation 1 over the training rows; a constant column is only shifted."""
+    seen = x[trains]
+    return (x - seen.mean(axis=0)) / np.where(np.ptp(seen, axis=0) > 0, seen.std(axis=0), 1.0)
+
+
+def two_means(x: np.ndarray, max_iterations: int = 60) -> np.ndarray:
+    """Each row's cluster, 0 or 1, by k-means from two points that lie far apart."""
+    first = x[np.square(x - x.mean(axis=0)).sum(axis=1).argmax()]
+    centres = first, x[np.square(x - first).sum(axis=1).argmax()]
+    in_second = np.zeros(len(x), dtype=bool)
+    for _ in range(max_iterations):
+        previous, in_second = in_second, np.square(x - centres[1]).sum(axis=1) < np.square(x - centres[0]).sum(axis=1)
+        if (in_second == previous).all():
+            break
+        centres = x[~in_second].mean(axis=0), x[in_second].mean(axis=0)
+    return in_second.astype(int)
+
+
+FITS = {
+    "logistic regression": _logistic,
+    "decision tree classifier": _tree,
+    "random forest classifier": _forest,
+    "gradient-boosted tree classifier": _boosted,
+    "multilayer perceptron classifier": _perceptron,
+    "linear support vector machine": _linear_svm,
+    "support vector machine": _kernel_svm,
+    "linear regression": _least_squares,
+    "generalized linear regression": _least_squares,
+    "decision tree regression": _tree,
+    "random forest regression": _forest,
+    "gradient-boosted tree regression": _boosted,
+}
