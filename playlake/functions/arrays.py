@@ -1,6 +1,7 @@
 """Array expressions for work that stays inside one row."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,16 @@ def index_of(values: Column, value: Column) -> Column:
     return (F.nullif(F.array_position(values, value), F.lit(0)) - 1).cast("int")
 
 
+def text_array(values: Sequence[str]) -> Column:
+    """A constant array of any number of texts. As JSON it reaches the JVM in one call, not one per value."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+
+
+def place_among(values: Sequence[str], text: Column) -> Column:
+    """The place of ``text`` among ``values`` from 0, or null if it is not one of them."""
+    return index_of(text_array(values), text)
+
+
 def labels_where(conditions: dict[str, Column]) -> Column:
     """The labels whose condition holds."""
     return F.array_compact(F.array(*(F.when(condition, label) for label, condition in conditions.items())))

@@ -10,7 +10,18 @@ from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, StringType, StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DoubleType,
+    FloatType,
+    NumericType,
+    StringType,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 INTEGER_PATTERN = r"\A[+-]?[0-9]{1,9}\z"
 LONG_PATTERN = r"\A[+-]?[0-9]{1,19}\z"
@@ -41,6 +52,16 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(lambda left, right: left & right, conditions, F.lit(True))
 
 
+def is_text(data_type: DataType) -> bool:
+    """Whether a type is text."""
+    return isinstance(data_type, StringType)
+
+
+def is_numeric(data_type: DataType) -> bool:
+    """Whether the values of a type stand for numbers, as booleans, dates and timestamps also do."""
+    return isinstance(data_type, NumericType | BooleanType | DateType | TimestampType | TimestampNTZType)
+
+
 def is_floating(data_type: DataType) -> bool:
     """Whether a type can hold NaN and infinities."""
     return isinstance(data_type, DoubleType | FloatType)
@@ -53,7 +74,7 @@ def is_finite(number: Column) -> Column:
 
 def finite(number: Column) -> Column:
     """The number, or null if it is not finite."""
-    return F.when(is_finite(number), number)
+    return F.when(F.abs(number.cast("double")) < math.inf, number)
 
 
 def non_empty(text: Column) -> Column:
@@ -68,11 +89,22 @@ def stripped(text: Column) -> Column:
 
 def tidy_cell(cell: Column, data_type: DataType) -> Column:
     """The cell with every way of saying "missing" turned into null."""
-    if isinstance(data_type, StringType):
+    if is_text(data_type):
         return stripped(cell)
     return finite(cell) if is_floating(data_type) else cell
 
 
+def as_double(cell: Column, data_type: DataType) -> Column:
+    """A cell as a finite double, or null. Dates count days and timestamps seconds since 1970."""
+    if is_text(data_type):
+        return parse_number(stripped(cell))
+    if isinstance(data_type, DateType):
+        cell = F.unix_date(cell)
+    elif isinstance(data_type, TimestampNTZType):
+        cell = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), cell)
+    return (finite(cell) if is_floating(data_type) else cell).cast("double")
+
+
 def row_digest(schema: StructType) -> Column:
     """The SHA-256 digest of all of a row's values; equal rows have equal digests."""
     # Adding zero turns -0.0 into 0.0, which compare equal but print differently.

@@ -1,18 +1,19 @@
-"""The algorithms that a job may name, each a function from training examples to fitted MLlib stages.
+"""The algorithms that a job may name, each a function from training examples to a fitted model.
 
 A function's keyword arguments are the options that a job may set.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Transformer, classification, regression
 from pyspark.ml.feature import PolynomialExpansion
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.paths import CLASSIFICATION, CLUSTERING, REGRESSION
-from playlake.learning.examples import LABEL, LEAF, MARGIN, PREDICTION, PROBABILITY, SEED, Examples
-from playlake.learning.features import VECTOR
+from playlake.learning.encoding import VECTOR
+from playlake.learning.examples import LABEL, LEAF, MARGIN, PREDICTION, PROBABILITY, SEED, Examples, Fitted
 from playlake.learning.kmeans import fit_kmeans
 from playlake.learning.least_squares import fit_generalized, fit_linear
 from playlake.session import side_by_side
@@ -20,105 +21,97 @@ from playlake.session import side_by_side
 _EXPANDED = "_expanded"
 
 
-def _fit_regressor(examples: Examples, estimator: Estimator) -> list[Transformer]:
-    return [estimator.setParams(featuresCol=VECTOR, labelCol=LABEL, predictionCol=PREDICTION).fit(examples.rows)]
+def _fit_regressor(examples: Examples, estimator: Estimator) -> Fitted:
+    return [estimator.setParams(featuresCol=VECTOR, labelCol=LABEL, predictionCol=PREDICTION).fit(examples.vectors())]
 
 
-def _fit_classifier(examples: Examples, estimator: Estimator) -> list[Transformer]:
+def _fit_classifier(examples: Examples, estimator: Estimator) -> Fitted:
     return _fit_regressor(examples, estimator.setParams(probabilityCol=PROBABILITY, rawPredictionCol="_raw"))
 
 
-def _one_against_the_rest(examples: Examples, estimator_for: Callable[[int], Estimator]) -> list[Transformer]:
+def _one_against_the_rest(
+    vectors: DataFrame, label_count: int, estimator_for: Callable[[int], Estimator]
+) -> list[Transformer]:
     """One two-class model per label, fitted side by side; a single one serves two labels.
 
     MLlib's own OneVsRest would score every row through Python UDFs.
     """
 
     def fit(label: int) -> Transformer:
-        rows = examples.rows.withColumn(LABEL, (F.col(LABEL) == label).cast("double"))
+        rows = vectors.withColumn(LABEL, (F.col(LABEL) == label).cast("double"))
         rows = rows.withMetadata(LABEL, {"ml_attr": {"type": "binary"}})
         estimator = estimator_for(label).setParams(labelCol=LABEL, predictionCol=f"_is_label{label}")
         return estimator.setRawPredictionCol(f"{MARGIN}{label}").fit(rows)
 
-    labels = [1] if examples.label_count == 2 else range(examples.label_count)
-    return side_by_side(examples.rows.sparkSession, fit, labels)
+    return side_by_side(vectors.sparkSession, fit, [1] if label_count == 2 else range(label_count))
 
 
-def _logistic_regression(examples: Examples, penalty: float = 0.0, max_iterations: int = 200) -> list[Transformer]:
+def _logistic_regression(examples: Examples, penalty: float = 0.0, max_iterations: int = 200) -> Fitted:
     estimator = classification.LogisticRegression(family="multinomial", regParam=penalty, maxIter=max_iterations)
     return _fit_classifier(examples, estimator)
 
 
-def _tree_classifier(examples: Examples, depth: int = 5, bins: int = 64) -> list[Transformer]:
+def _tree_classifier(examples: Examples, depth: int = 5, bins: int = 64) -> Fitted:
     estimator = classification.DecisionTreeClassifier(maxDepth=depth, maxBins=bins, leafCol=LEAF, seed=SEED)
     return _fit_classifier(examples, estimator)
 
 
-def _forest_classifier(examples: Examples, trees: int = 20, depth: int = 7) -> list[Transformer]:
+def _forest_classifier(examples: Examples, trees: int = 20, depth: int = 7) -> Fitted:
     return _fit_classifier(examples, classification.RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=SEED))
 
 
-def _boosted_classifier(examples: Examples, trees: int = 10, depth: int = 5, step: float = 0.3) -> list[Transformer]:
-    return _one_against_the_rest(
-        examples,
-        lambda label: classification.GBTClassifier(
-            featuresCol=VECTOR, maxIter=trees, maxDepth=depth, stepSize=step, seed=SEED
-        ).setProbabilityCol(f"_chance{label}"),
-    )
+def _boosted_classifier(examples: Examples, trees: int = 10, depth: int = 5, step: float = 0.3) -> Fitted:
+    def estimator_for(label: int) -> Estimator:
+        estimator = classification.GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=step, seed=SEED)
+        return estimator.setFeaturesCol(VECTOR).setProbabilityCol(f"_chance{label}")
+
+    return _one_against_the_rest(examples.vectors(), examples.label_count, estimator_for)
 
 
-def _perceptron(examples: Examples, hidden: tuple[int, ...] = (12,), max_iterations: int = 60) -> list[Transformer]:
+def _perceptron(examples: Examples, hidden: tuple[int, ...] = (12,), max_iterations: int = 60) -> Fitted:
     layers = [examples.encoding.width, *hidden, examples.label_count]
     estimator = classification.MultilayerPerceptronClassifier(layers=layers, maxIter=max_iterations, seed=SEED)
     return _fit_classifier(examples, estimator)
 
 
-def _fit_svm(examples: Examples, vector: str, penalty: float, max_iterations: int) -> list[Transformer]:
-    return _one_against_the_rest(
-        examples,
-        lambda _: classification.LinearSVC(featuresCol=vector, regParam=penalty, maxIter=max_iterations, tol=1e-4),
-    )
+def _svm(vector: str, penalty: float, max_iterations: int) -> Callable[[int], Estimator]:
+    return lambda _: classification.LinearSVC(featuresCol=vector, regParam=penalty, maxIter=max_iterations, tol=1e-4)
 
 
-def _linear_svm(examples: Examples, penalty: float = 0.001, max_iterations: int = 30) -> list[Transformer]:
-    return _fit_svm(examples, VECTOR, penalty, max_iterations)
+def _linear_svm(examples: Examples, penalty: float = 0.001, max_iterations: int = 30) -> Fitted:
+    return _one_against_the_rest(examples.vectors(), examples.label_count, _svm(VECTOR, penalty, max_iterations))
 
 
-def _kernel_svm(
-    examples: Examples, degree: int = 2, penalty: float = 0.001, max_iterations: int = 30
-) -> list[Transformer]:
+def _kernel_svm(examples: Examples, degree: int = 2, penalty: float = 0.001, max_iterations: int = 30) -> Fitted:
     """A polynomial kernel through its explicit feature map, so that training stays linear in the rows."""
     expansion = PolynomialExpansion(degree=degree, inputCol=VECTOR, outputCol=_EXPANDED)
-    expanded = replace(examples, rows=expansion.transform(examples.rows))
-    return [expansion, *_fit_svm(expanded, _EXPANDED, penalty, max_iterations)]
+    expanded = expansion.transform(examples.vectors())
+    return [expansion, *_one_against_the_rest(expanded, examples.label_count, _svm(_EXPANDED, penalty, max_iterations))]
 
 
-def _tree_regression(examples: Examples, depth: int = 5, bins: int = 64) -> list[Transformer]:
+def _tree_regression(examples: Examples, depth: int = 5, bins: int = 64) -> Fitted:
     estimator = regression.DecisionTreeRegressor(maxDepth=depth, maxBins=bins, leafCol=LEAF, seed=SEED)
     return _fit_regressor(examples, estimator)
 
 
-def _forest_regression(
-    examples: Examples, trees: int = 20, depth: int = 7, feature_share: float = 0.75
-) -> list[Transformer]:
+def _forest_regression(examples: Examples, trees: int = 20, depth: int = 7, feature_share: float = 0.75) -> Fitted:
     estimator = regression.RandomForestRegressor(
         numTrees=trees, maxDepth=depth, featureSubsetStrategy=str(float(feature_share)), seed=SEED
     )
     return _fit_regressor(examples, estimator)
 
 
-def _boosted_regression(examples: Examples, trees: int = 15, depth: int = 5, step: float = 0.25) -> list[Transformer]:
+def _boosted_regression(examples: Examples, trees: int = 15, depth: int = 5, step: float = 0.25) -> Fitted:
     return _fit_regressor(examples, regression.GBTRegressor(maxIter=trees, maxDepth=depth, stepSize=step, seed=SEED))
 
 
 @dataclass(frozen=True)
 class Algorithm:
-    """The job title that an algorithm serves, how it is fitted, and what it needs of its input."""
+    """The job title that an algorithm serves, how it is fitted, and whether it needs numbers on one scale."""
 
     title: str
-    fit: Callable[..., list[Transformer]]
+    fit: Callable[..., Fitted]
     standardize: bool = False
-    iterative: bool = True
 
 
 # The algorithm names of the playbook format.
@@ -130,7 +123,7 @@ ALGORITHMS = {
     "multilayer perceptron classifier": Algorithm(CLASSIFICATION, _perceptron, standardize=True),
     "linear support vector machine": Algorithm(CLASSIFICATION, _linear_svm),
     "support vector machine": Algorithm(CLASSIFICATION, _kernel_svm, standardize=True),
-    "linear regression": Algorithm(REGRESSION, fit_linear, iterative=False),
+    "linear regression": Algorithm(REGRESSION, fit_linear),
     "generalized linear regression": Algorithm(REGRESSION, fit_generalized, standardize=True),
     "decision tree regression": Algorithm(REGRESSION, _tree_regression),
     "random forest regression": Algorithm(REGRESSION, _forest_regression),

@@ -1,11 +1,12 @@
-"""What every algorithm is given to learn from, and the columns in which its model answers."""
+"""What every algorithm is given to learn from, and the form in which its model answers."""
 
 from dataclasses import dataclass
 
-from pyspark.ml.feature import SQLTransformer
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
 
-from playlake.learning.features import Encoding
+from playlake.learning.encoding import VECTOR, Encoding
+from playlake.session import materialize
 
 SEED = 42
 
@@ -16,16 +17,22 @@ LEAF = "_leaf"
 # Followed by a label's number: the raw output of the two-class model of that label against the rest.
 MARGIN = "_margin"
 
+# A fitted model: an SQL expression over the encoding's slots, or MLlib stages that read its vector.
+type Fitted = str | list[Transformer]
+
 
 @dataclass(frozen=True)
 class Examples:
-    """Encoded training rows. ``LABEL`` is the target, or its number among ``label_count`` labels."""
+    """Training rows: the encoding's slots and ``LABEL``, the target or its number among ``label_count`` labels."""
 
     rows: DataFrame
     encoding: Encoding
     label_count: int = 0
 
+    def vectors(self) -> DataFrame:
+        """The rows as vector and label, laid out for the many passes of an MLlib fit.
 
-def formula(sql: str) -> SQLTransformer:
-    """A model that is a plain expression: it compiles with the rest of the plan, and saves like any stage."""
-    return SQLTransformer(statement=f"SELECT *, {sql} AS {PREDICTION} FROM __THIS__")
+        Every pass waits for its slowest task, so the rows are spread evenly. They are then stored, so
+        that no task carries the plan that made them and a lost executor costs only a re-read.
+        """
+        return materialize(self.encoding.with_vector(self.rows).select(VECTOR, LABEL).hint("rebalance"))

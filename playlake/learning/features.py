@@ -1,59 +1,27 @@
-"""Choosing the columns that can be features, and encoding them as numbers.
+"""Choosing the columns that can be features.
 
-A job names only its target, so every other usable column is a feature. Numbers, booleans, dates and
-timestamps give one value each; text gives one indicator per category.
+A job names only its target, so every other usable column is a feature: numbers, booleans, dates,
+timestamps, and text with few enough different values to be a category.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
-from playlake.functions.cells import all_of, column, finite, stripped
+from playlake.functions.cells import column, is_numeric, is_text
 from playlake.operators.profiles import column_profile
-from playlake.operators.rows import find_column, tidy
-
-VECTOR = "_features"
+from playlake.operators.rows import distinct_values, find_column, tidy
 
 # Text with more different values than this is free text, and is not chosen as a feature.
 MAX_CATEGORIES = 1_000
-# The most categories that a column asked for by name may have; they all become part of the model.
-MAX_NAMED_CATEGORIES = 100_000
-
-
-def _is_text(data_type: DataType) -> bool:
-    return isinstance(data_type, StringType)
-
-
-def _is_numeric(data_type: DataType) -> bool:
-    return isinstance(data_type, NumericType | BooleanType | DateType | TimestampType | TimestampNTZType)
-
-
-def as_number(cell: Column, data_type: DataType) -> Column:
-    """A cell as a finite double. Dates count days and timestamps seconds since 1970."""
-    if isinstance(data_type, DateType):
-        cell = F.unix_date(cell)
-    elif isinstance(data_type, TimestampNTZType):
-        cell = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), cell)
-    return finite(cell.cast("double"))
-
-
-def distinct_values(rows: DataFrame, name: str, at_most: int) -> tuple[str, ...] | None:
-    """The non-null values of a column in their order, as text; None if there are more than ``at_most``."""
-    values = rows.select(column(name).alias("value")).dropna().distinct().orderBy("value").limit(at_most + 1)
-    texts = tuple(text for (text,) in values.select(F.col("value").cast("string")).collect())
-    return texts if len(texts) <= at_most else None
 
 
 def feature_roles(rows: DataFrame, target: str, identifiers: Sequence[str] = ()) -> DataFrame:
     """The role of every column in a model of ``target``, with the exact counts behind the choice."""
     name, distinct = F.col("column_name"), F.col("distinct_count")
-    texts = [field.name for field in rows.schema if _is_text(field.dataType)]
-    numbers = [field.name for field in rows.schema if _is_numeric(field.dataType)]
+    texts = [field.name for field in rows.schema if is_text(field.dataType)]
+    numbers = [field.name for field in rows.schema if is_numeric(field.dataType)]
     role = (
         F.when(name == find_column(rows, target), "target")
         .when(name.isin([find_column(rows, identifier) for identifier in identifiers]), "identifier")
@@ -63,170 +31,31 @@ def feature_roles(rows: DataFrame, target: str, identifiers: Sequence[str] = ())
     )
     width = F.when(role == "category", distinct).when(role == "numeric", 1).otherwise(0)
     return column_profile(tidy(rows)).select(
-        name, role.alias("feature_role"), F.col("missing_count").alias("null_count"), distinct, width.cast("int").alias("width")
+        name,
+        role.alias("feature_role"),
+        F.col("missing_count").alias("null_count"),
+        distinct,
+        width.cast("int").alias("width"),
     )
 
 
 def choose_features(rows: DataFrame) -> list[str]:
-    """The columns to which :func:`feature_roles` gives a width, found without counting every value exactly."""
-    candidates = [field for field in rows.schema if _is_text(field.dataType) or _is_numeric(field.dataType)]
-    if not candidates:
+    """The columns to which :func:`feature_roles` gives a width.
+
+    A sketch settles most text columns without a shuffle; only those near the limit are counted exactly.
+    """
+    texts = [field.name for field in rows.schema if is_text(field.dataType)]
+    numbers = [field.name for field in rows.schema if is_numeric(field.dataType)]
+    if not texts and not numbers:
         return []
     tidied = tidy(rows)
-    sizes = tidied.agg(
-        *((F.approx_count_distinct if _is_text(field.dataType) else F.count)(column(field.name)) for field in candidates)
-    ).first()
+    estimates = [F.approx_count_distinct(column(name)) for name in texts]
+    counts = [F.count(column(name)) for name in numbers]
+    sizes = dict(zip(texts + numbers, tidied.agg(*estimates, *counts).first(), strict=True))
 
-    def is_category(name: str, estimate: int) -> bool:
-        if MAX_CATEGORIES / 2 < estimate < MAX_CATEGORIES * 2:
+    def is_category(name: str) -> bool:
+        if MAX_CATEGORIES / 2 < sizes[name] < MAX_CATEGORIES * 2:
             return distinct_values(tidied, name, MAX_CATEGORIES) is not None
-        return estimate <= MAX_CATEGORIES
-
-    return [
-        field.name
-        for field, size in zip(candidates, sizes, strict=True)
-        if size > 0 and (_is_numeric(field.dataType) or is_category(field.name, size))
-    ]
-
-
-@dataclass(frozen=True)
-class Feature:
-    """One input column: a category if it has ``levels``, else a number to shift and scale."""
-
-    name: str
-    levels: Sequence[str] | None = None
-    centre: float = 0.0
-    spread: float = 1.0
-
-    @property
-    def width(self) -> int:
-        """How many places of the feature vector this fills."""
-        return 1 if self.levels is None else len(self.levels)
-
-    def cell(self, rows: DataFrame) -> Column:
-        """The usable content of the cell, or null."""
-        if self.levels is None:
-            return as_number(column(self.name), rows.schema[self.name].dataType)
-        return stripped(column(self.name))
-
-    def code(self, rows: DataFrame) -> Column:
-        """The scaled number or the category's place from 0; null for a gap or an unknown category."""
-        if self.levels is None:
-            return (self.cell(rows) - self.centre) / self.spread
-        return place_among(self.levels, self.cell(rows))
-
-
-def place_among(values: Sequence[str], text: Column) -> Column:
-    """The place of ``text`` among ``values`` from 0, or null if it is not one of them."""
-    known = F.lit(list(values)).cast("array<string>")
-    return (F.nullif(F.array_position(known, text), F.lit(0)) - 1).cast("int")
-
-
-def sql_number(value: float) -> str:
-    """A double as an SQL literal that reads back exactly."""
-    return f"({float(value)!r}D)"
-
-
-def _sql_sum(terms: Sequence[str]) -> str:
-    """A balanced sum, which stays shallow for any number of terms."""
-    half = len(terms) // 2
-    return f"({_sql_sum(terms[:half])} + {_sql_sum(terms[half:])})" if half else terms[0]
-
-
-@dataclass(frozen=True)
-class Encoding:
-    """How the features of a row become one vector. It is learnt from training rows and kept with the model."""
-
-    features: Sequence[Feature]
-
-    @classmethod
-    def fit(cls, rows: DataFrame, names: Sequence[str], standardize: bool = False) -> "Encoding":
-        """Learn the categories of tidy rows and, on request, scale numbers to mean 0 and deviation 1."""
-        numbers = {name: Feature(name) for name in names if not _is_text(rows.schema[name].dataType)}
-        if standardize and numbers:
-            cells = [feature.cell(rows) for feature in numbers.values()]
-            spans = rows.agg(*(F.array(F.min(c), F.max(c), F.avg(c), F.stddev_pop(c)) for c in cells)).first()
-            for name, (low, high, mean, deviation) in zip(numbers, spans, strict=True):
-                numbers[name] = Feature(name, None, mean, deviation) if low != high else Feature(name, None, low or 0.0)
-
-        def category(name: str) -> Feature:
-            levels = distinct_values(rows, name, MAX_NAMED_CATEGORIES)
-            if levels is None:
-                raise ValueError(f"{name} has more than {MAX_NAMED_CATEGORIES} different values and cannot be a feature")
-            return Feature(name, levels)
-
-        return cls([numbers.get(name) or category(name) for name in names])
-
-    @property
-    def width(self) -> int:
-        """The length of the feature vector."""
-        return sum(feature.width for feature in self.features)
-
-    @property
-    def slots(self) -> dict[str, Feature]:
-        """The features by the name of the column in which :meth:`encode` puts their code."""
-        return {f"_x{index}": feature for index, feature in enumerate(self.features)}
-
-    def outcome(self, rows: DataFrame) -> Column:
-        """``scored`` for a row that can be encoded, else ``incomplete`` or ``unseen_category``."""
-        return (
-            F.when(~all_of(feature.cell(rows).isNotNull() for feature in self.features), "incomplete")
-            .when(~all_of(feature.code(rows).isNotNull() for feature in self.features), "unseen_category")
-            .otherwise("scored")
-        )
-
-    def with_slots(self, rows: DataFrame) -> DataFrame:
-        """Add each feature's code. A missing one becomes 0, so that every row can pass through a model."""
-        return rows.withColumns({slot: F.zeroifnull(feature.code(rows)) for slot, feature in self.slots.items()})
-
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Add the codes and the MLlib vector, which is sparse if categories make it wide."""
-        coded = self.with_slots(rows)
-        indicators = {slot: f"{slot}_indicators" for slot, feature in self.slots.items() if feature.levels is not None}
-        if indicators:
-            for slot in indicators:
-                coded = coded.withMetadata(slot, {"ml_attr": {"type": "nominal", "num_vals": self.slots[slot].width}})
-            one_hot = OneHotEncoder(inputCols=list(indicators), outputCols=list(indicators.values()), dropLast=False)
-            assembler = VectorAssembler(inputCols=[indicators.get(slot, slot) for slot in self.slots], outputCol=VECTOR)
-            coded = assembler.transform(one_hot.fit(coded).transform(coded)).drop(*indicators.values())
-        else:
-            coded = coded.withColumn(VECTOR, array_to_vector(F.array(*self.slots)))
-        return coded.withMetadata(VECTOR, {"ml_attr": {"num_attrs": self.width}})
-
-    def values(self) -> list[Column]:
-        """The places of the vector one by one, over rows that have their slots."""
-        values = []
-        for slot, feature in self.slots.items():
-            code = F.col(slot)
-            values += [code] if feature.levels is None else [(code == i).cast("double") for i in range(feature.width)]
-        return values
-
-    def dot_sql(self, weights: Sequence[float]) -> str:
-        """SQL for the dot product of a row's vector with ``weights``."""
-        return self._sum_sql(weights, lambda slot, weight: f"{slot} * {weight}", lambda weights: weights)
-
-    def squared_distance_sql(self, point: Sequence[float]) -> str:
-        """SQL for the squared Euclidean distance from a row's vector to ``point``."""
-
-        def by_level(part: Sequence[float]) -> list[float]:
-            length = sum(value * value for value in part)
-            return [length + 1 - 2 * value for value in part]
-
-        return self._sum_sql(point, lambda slot, value: f"({slot} - {value}) * ({slot} - {value})", by_level)
-
-    def _parts(self, vector: Sequence[float]) -> Iterator[tuple[str, Feature, Sequence[float]]]:
-        start = 0
-        for slot, feature in self.slots.items():
-            yield slot, feature, vector[start : start + feature.width]
-            start += feature.width
+        return sizes[name] <= MAX_CATEGORIES
 
-    def _sum_sql(self, vector: Sequence[float], number_term: Callable, level_terms: Callable) -> str:
-        """A sum with one term per feature; a category's term is looked up by its code."""
-        return _sql_sum(
-            [
-                number_term(slot, sql_number(part[0]))
-                if feature.levels is None
-                else f"array({', '.join(map(sql_number, level_terms(part)))})[{slot}]"
-                for slot, feature, part in self._parts(vector)
-            ]
-        )
+    return [name for name in rows.columns if sizes.get(name) and (name in numbers or is_category(name))]

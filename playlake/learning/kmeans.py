@@ -1,13 +1,14 @@
 """K-means that leaves no cluster empty, and can start from given centres for a repeatable result."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.ml import Transformer
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
-from playlake.learning.examples import PREDICTION, SEED, Examples, formula
-from playlake.learning.features import VECTOR
+from playlake.learning.encoding import VECTOR
+from playlake.learning.examples import PREDICTION, SEED, Examples, Fitted
+from playlake.session import materialize
 
 Centres = list[Sequence[float]]
 
@@ -60,16 +61,16 @@ def _fill_empty_clusters(examples: Examples, centres: Centres, k: int, max_itera
 
 def fit_kmeans(
     examples: Examples, k: int = 2, start: Centres | None = None, max_iterations: int = 60, tolerance: float = 1e-4
-) -> list[Transformer]:
+) -> Fitted:
     """Cluster by MLlib's k-means||; with ``start``, by ``max_iterations`` assignments from those centres."""
     if start is not None:
         if any(len(centre) != examples.encoding.width for centre in start):
             raise ValueError(f"every start centre needs {examples.encoding.width} values")
-        centres = _move_centres(examples, [list(centre) for centre in start], max_iterations)
-        return [formula(_nearest_sql(examples, centres))]
+        stored = replace(examples, rows=materialize(examples.rows))
+        return _nearest_sql(examples, _move_centres(stored, [list(centre) for centre in start], max_iterations))
     estimator = KMeans(k=k, maxIter=max_iterations, tol=tolerance, seed=SEED)
-    model = estimator.setParams(featuresCol=VECTOR, predictionCol=PREDICTION).fit(examples.rows)
+    model = estimator.setParams(featuresCol=VECTOR, predictionCol=PREDICTION).fit(examples.vectors())
     if sum(size > 0 for size in model.summary.clusterSizes) == k:
         return [model]
     centres = [centre.tolist() for centre in model.clusterCenters()]
-    return [formula(_nearest_sql(examples, _fill_empty_clusters(examples, centres, k, max_iterations)))]
+    return _nearest_sql(examples, _fill_empty_clusters(examples, centres, k, max_iterations))

@@ -10,15 +10,15 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import Transformer
+from pyspark.ml import Estimator
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.cells import column
-from playlake.learning.examples import LABEL, PREDICTION, Examples, formula
-from playlake.learning.features import VECTOR, sql_number
+from playlake.learning.encoding import VECTOR, sql_number
+from playlake.learning.examples import LABEL, PREDICTION, Examples, Fitted
 
 # Beyond these sizes the aggregate would be unwieldy, and MLlib's solver takes over.
 MAX_NUMBERS = 16
@@ -123,9 +123,10 @@ def _vector_moments(examples: Examples) -> Moments | None:
     aggregates of their own and show up only when the groups are pooled.
     """
     slots = examples.encoding.slots
-    categories = [slot for slot, feature in slots.items() if feature.levels is not None]
+    categories = [slot for slot, feature in slots.items() if feature.is_category]
     numbers = [slot for slot in slots if slot not in categories]
-    if len(numbers) > MAX_NUMBERS or math.prod(slots[slot].width for slot in categories) > MAX_GROUPS:
+    is_wide = len(numbers) > MAX_NUMBERS or any(feature.is_array for feature in slots.values())
+    if is_wide or math.prod(slots[slot].width for slot in categories) > MAX_GROUPS:
         return None
     starts = dict(zip([*slots, LABEL], np.cumsum([0, *(feature.width for feature in slots.values())]), strict=True))
     places = [starts[name] for name in (*numbers, LABEL)]
@@ -149,7 +150,7 @@ def _independent_places(examples: Examples, moments: Moments | None) -> list[int
     """Places of the vector that the earlier ones do not determine. Without moments: all but one level per category."""
     if moments is None:
         features = examples.encoding.features
-        is_free = [feature.levels is None or level > 0 for feature in features for level in range(feature.width)]
+        is_free = [not feature.is_category or level > 0 for feature in features for level in range(feature.width)]
         return np.flatnonzero(is_free).tolist()
     unexplained, _ = moments.correlation()
     places = []
@@ -160,24 +161,24 @@ def _independent_places(examples: Examples, moments: Moments | None) -> list[int
     return places
 
 
-def _fit_on_places(examples: Examples, places: list[int], estimator) -> list[Transformer]:
+def _fit_on_places(examples: Examples, places: list[int], estimator: Estimator) -> Fitted:
     slicer = VectorSlicer(inputCol=VECTOR, outputCol=_INDEPENDENT, indices=places)
     estimator.setParams(featuresCol=_INDEPENDENT, labelCol=LABEL, predictionCol=PREDICTION)
-    return [slicer, estimator.fit(slicer.transform(examples.rows))]
+    return [slicer, estimator.fit(slicer.transform(examples.vectors()))]
 
 
-def fit_linear(examples: Examples) -> list[Transformer]:
+def fit_linear(examples: Examples) -> Fitted:
     """Least squares with an intercept and no penalty."""
     moments = _vector_moments(examples)
     if moments is None:
         return _fit_on_places(examples, _independent_places(examples, None), LinearRegression(tol=1e-12, maxIter=500))
     line = solve(moments)
-    return [formula(f"{sql_number(line.intercept)} + {examples.encoding.dot_sql(line.slopes)}")]
+    return f"{sql_number(line.intercept)} + {examples.encoding.dot_sql(line.slopes)}"
 
 
 def fit_generalized(
     examples: Examples, family: str = "gaussian", link: str | None = None, max_iterations: int = 100
-) -> list[Transformer]:
+) -> Fitted:
     """A generalized linear model by maximum likelihood; ``link`` defaults to the family's canonical one.
 
     Collinear features are left out first, which changes no fitted mean and keeps MLlib's solver exact.
@@ -185,6 +186,6 @@ def fit_generalized(
     moments = _vector_moments(examples)
     places = _independent_places(examples, moments)
     if not places:
-        return [formula(sql_number(moments.mean[-1]))]
+        return sql_number(moments.mean[-1])
     estimator = GeneralizedLinearRegression(family=family, maxIter=max_iterations, tol=1e-9)
     return _fit_on_places(examples, places, estimator.setLink(link) if link else estimator)

@@ -1,47 +1,37 @@
 """Fitting a model by algorithm name, applying it to rows, and storing it with its encoding."""
 
 import json
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from playlake import filesystem
-from playlake.functions.cells import all_of, column, parse_number, stripped, tidy_cell
+from playlake.functions.arrays import place_among, text_array
+from playlake.functions.cells import all_of, as_double, column, tidy_cell
 from playlake.functions.paths import CLASSIFICATION, CLUSTERING, REGRESSION
 from playlake.learning.algorithms import ALGORITHMS
-from playlake.learning.examples import LABEL, LEAF, MARGIN, PREDICTION, PROBABILITY, Examples, formula
-from playlake.learning.features import (
-    Encoding,
-    Feature,
-    as_number,
-    choose_features,
-    distinct_values,
-    place_among,
-)
-from playlake.operators.rows import find_column, tidy
-from playlake.session import cached, local_table
+from playlake.learning.encoding import Encoding, Feature, usable_cell
+from playlake.learning.examples import LABEL, LEAF, MARGIN, PREDICTION, PROBABILITY, Examples, Fitted
+from playlake.learning.features import choose_features
+from playlake.operators.rows import distinct_values, find_column
+from playlake.session import local_table
 
 MAX_LABELS = 1_000
-# Below this many rows per task, scheduling an iteration costs more than computing it.
-MIN_ROWS_PER_TASK = 16_000
 
 
 @dataclass(frozen=True)
 class Model:
-    """A fitted model. One that had no rows to learn from is not ``trained`` and predicts null."""
+    """A model with all that scoring needs. One that had no rows to learn from is not ``fitted`` and predicts null."""
 
     algorithm: str
     encoding: Encoding
     labels: Sequence[str]
     prediction_type: str
-    trained: bool
-    stages: PipelineModel
+    fitted: Fitted | None
 
     def predict(self, rows: DataFrame, details: Sequence[str] = ()) -> DataFrame:
         """Add ``prediction`` to every row; it is null where a feature is missing or a category unknown.
@@ -50,39 +40,43 @@ class Model:
         ``scores`` (one per label, in order) and ``leaf``. Those that the model cannot give are null.
         Works on streams too.
         """
-        marked = rows.withColumn("_outcome", self.encoding.outcome(rows))
-        scored = self.stages.transform(self.encoding.encode(marked) if self.trained else marked)
-        answers = self._answers(scored.columns)
-        is_scored = (F.col("_outcome") == "scored") & F.lit(self.trained)
-        wanted = (
-            (F.col("_outcome") if name == "outcome" else F.when(is_scored, answers[name])).alias(name)
-            for name in ("prediction", *details)
-        )
+        scored = self._apply(rows.withColumn("_outcome", self.encoding.outcome(rows)))
+        is_scored = (F.col("_outcome") == "scored") & F.lit(self.fitted is not None)
+        answers = {name: F.when(is_scored, answer) for name, answer in self._answers(scored.columns).items()}
+        answers["outcome"] = F.col("_outcome")
+        wanted = (answers[name].alias(name) for name in ("prediction", *details))
         return scored.select(*map(column, rows.columns), *wanted)
 
+    def _apply(self, rows: DataFrame) -> DataFrame:
+        if self.fitted is None:
+            return rows.withColumn(PREDICTION, F.lit(None))
+        coded = self.encoding.with_slots(rows)
+        if isinstance(self.fitted, str):
+            return coded.withColumn(PREDICTION, F.expr(self.fitted))
+        return PipelineModel(self.fitted).transform(self.encoding.with_vector(coded))
+
     def _answers(self, produced: Sequence[str]) -> dict[str, Column]:
-        only_label = F.lit(len(self.labels) == 1)
-        answers = {
-            "probabilities": F.when(only_label, F.lit([1.0])),
-            "scores": F.when(only_label, F.lit([1.0])),
-            "leaf": F.when(only_label, 0),
-        }
+        """The prediction and every detail, from the columns that the fitted model has ``produced``."""
+        has_one_label = F.lit(len(self.labels) == 1)
+        certain = F.when(has_one_label, F.array(F.lit(1.0)))
         answer = F.col(PREDICTION)
-        if PROBABILITY in produced:
-            answers["probabilities"] = vector_to_array(F.col(PROBABILITY))
-        if LEAF in produced:
-            answers["leaf"] = F.col(LEAF).cast("int")
+        details = {
+            "probabilities": vector_to_array(F.col(PROBABILITY)) if PROBABILITY in produced else certain,
+            "scores": certain,
+            "leaf": F.col(LEAF).cast("int") if LEAF in produced else F.when(has_one_label, 0),
+        }
         if margins := [vector_to_array(F.col(name))[1] for name in produced if name.startswith(MARGIN)]:
-            answers["scores"] = F.array(-margins[0], margins[0]) if len(margins) == 1 else F.array(*margins)
-            answer = F.array_position(answers["scores"], F.array_max(answers["scores"])) - 1
+            details["scores"] = F.array(-margins[0], margins[0]) if len(margins) == 1 else F.array(*margins)
+            answer = F.array_position(details["scores"], F.array_max(details["scores"])) - 1
         if self.labels:
-            answer = F.get(F.lit(list(self.labels)), answer.cast("int"))
-        return {"prediction": answer.cast(self.prediction_type), **answers}
+            answer = F.get(text_array(self.labels), answer.cast("int"))
+        return {"prediction": answer.cast(self.prediction_type), **details}
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the stages, and last the description without which they cannot be loaded."""
-        self.stages.write().overwrite().save(f"{folder}/stages")
-        description = {name: value for name, value in vars(self).items() if name != "stages"}
+        """Store any MLlib stages, and last the description without which they cannot be loaded."""
+        description = vars(self).copy()
+        if isinstance(self.fitted, list):
+            PipelineModel(description.pop("fitted")).write().overwrite().save(f"{folder}/stages")
         text = json.dumps(description, default=asdict)
         local_table(spark, [(text,)], "value string").write.mode("overwrite").text(f"{folder}/description")
 
@@ -95,8 +89,10 @@ class Model:
     def load(cls, spark: SparkSession, folder: str) -> "Model":
         """Read a model that :meth:`save` stored."""
         description = json.loads(spark.read.text(f"{folder}/description").first().value)
-        encoding = Encoding([Feature(**feature) for feature in description.pop("encoding")["features"]])
-        return cls(encoding=encoding, stages=PipelineModel.load(f"{folder}/stages"), **description)
+        description["encoding"] = Encoding([Feature(**feature) for feature in description["encoding"]["features"]])
+        if "fitted" not in description:
+            description["fitted"] = PipelineModel.load(f"{folder}/stages").stages
+        return cls(**description)
 
 
 def fit_model(
@@ -110,28 +106,27 @@ def fit_model(
 ) -> Model:
     """Fit an algorithm to all rows that have every feature and, unless it clusters, the ``target``.
 
-    Without ``features``, all usable columns except ``target`` and ``exclude`` are taken. Column names
-    may be given in any case. ``options`` go to the algorithm.
+    Without ``features``, all usable columns except ``target`` and ``exclude`` are taken; an array of
+    numbers is a feature only if it is named. Names may be given in any case. ``options`` go to the algorithm.
     """
     spec = ALGORITHMS[algorithm]
     if target is None and spec.title != CLUSTERING:
         raise ValueError(f"{spec.title} needs a target column")
     names = _feature_names(rows, features, [name for name in (target, *exclude) if name is not None])
-    label = F.lit(0) if spec.title == CLUSTERING else _label(rows, find_column(rows, target), spec.title)
-    training = tidy(rows.select(*map(column, names), label.alias(LABEL)))
-    training = training.where(all_of(column(name).isNotNull() for name in training.columns))
-    prediction_type = training.schema[LABEL].dataType.simpleString()
-
-    with _ready_for_passes(training, spec.iterative) as (training, trained):
-        encoding = Encoding.fit(training, names, spec.standardize if standardize is None else standardize)
-        labels = distinct_values(training, LABEL, MAX_LABELS) if spec.title == CLASSIFICATION else ()
-        if labels is None:
-            raise ValueError(f"{target} has more than {MAX_LABELS} different values and cannot be a label")
-        if not trained or len(labels) == 1:
-            stages = [formula("0")]
-        else:
-            stages = spec.fit(Examples(_number_labels(encoding.encode(training), labels), encoding, len(labels)), **options)
-    return Model(algorithm, encoding, labels, prediction_type, trained, PipelineModel(stages))
+    training = _training_rows(rows, names, target, spec.title)
+    encoding = Encoding.fit(training, names, spec.standardize if standardize is None else standardize)
+    labels = distinct_values(training, LABEL, MAX_LABELS) if spec.title == CLASSIFICATION else []
+    if labels is None:
+        raise ValueError(f"{target} has more than {MAX_LABELS} different values and cannot be a label")
+
+    if not labels and training.isEmpty():
+        fitted = None
+    elif len(labels) == 1:
+        fitted = "0"
+    else:
+        coded = encoding.with_slots(training).select(*encoding.slots, _label_code(labels))
+        fitted = spec.fit(Examples(coded, encoding, len(labels)), **options)
+    return Model(algorithm, encoding, labels, training.schema[LABEL].dataType.simpleString(), fitted)
 
 
 def _feature_names(rows: DataFrame, features: Sequence[str] | None, left_out: Sequence[str]) -> list[str]:
@@ -145,29 +140,18 @@ def _feature_names(rows: DataFrame, features: Sequence[str] | None, left_out: Se
     return names
 
 
-def _label(rows: DataFrame, target: str, title: str) -> Column:
-    cell, data_type = column(target), rows.schema[target].dataType
-    if title != REGRESSION:
-        return tidy_cell(cell, data_type)
-    return parse_number(stripped(cell)) if isinstance(data_type, StringType) else as_number(cell, data_type)
+def _training_rows(rows: DataFrame, names: Sequence[str], target: str | None, title: str) -> DataFrame:
+    if title == CLUSTERING:
+        label = F.lit(0)
+    else:
+        field = rows.schema[find_column(rows, target)]
+        label = (as_double if title == REGRESSION else tidy_cell)(column(field.name), field.dataType)
+    is_complete = all_of(usable_cell(rows, name).isNotNull() for name in names) & label.isNotNull()
+    return rows.where(is_complete).select(*map(column, names), label.alias(LABEL))
 
 
-def _number_labels(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
+def _label_code(labels: Sequence[str]) -> Column:
     if not labels:
-        return rows
-    numbered = rows.withColumn(LABEL, place_among(labels, F.col(LABEL).cast("string")).cast("double"))
-    return numbered.withMetadata(LABEL, {"ml_attr": {"type": "nominal", "num_vals": len(labels)}})
-
-
-@contextmanager
-def _ready_for_passes(training: DataFrame, iterative: bool) -> Iterator[tuple[DataFrame, bool]]:
-    """The training rows and whether there are any. For many passes they are cached, and spread over idle cores."""
-    if not iterative:
-        yield training, not training.isEmpty()
-        return
-    row_count, busy_tasks = training.select(F.spark_partition_id().alias("task")).agg(
-        F.count("*"), F.count_distinct("task")
-    ).first()
-    tasks = min(training.sparkSession.sparkContext.defaultParallelism, row_count // MIN_ROWS_PER_TASK)
-    with cached(training.repartition(tasks) if tasks > busy_tasks else training) as ready:
-        yield ready, row_count > 0
+        return F.col(LABEL)
+    number = place_among(labels, F.col(LABEL).cast("string")).cast("double")
+    return number.alias(LABEL, metadata={"ml_attr": {"type": "nominal", "num_vals": len(labels)}})

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from playlake.functions.cells import finite, is_finite, stripped
 from playlake.learning import evaluation
-from playlake.learning.features import MAX_CATEGORIES, Encoding, Feature, distinct_values, feature_roles
+from playlake.learning.encoding import Encoding, Feature
+from playlake.learning.features import MAX_CATEGORIES, feature_roles
 from playlake.learning.least_squares import moments_by, parallel_lines
 from playlake.learning.model import Model, fit_model
 from playlake.operators.lookup import Lookup
-from playlake.operators.rows import number_in_order, tidy, where_finite
-from playlake.session import cached, materialize, scratch_folder
+from playlake.operators.rows import distinct_values, number_in_order, tidy, where_finite
+from playlake.session import materialize, scratch_folder
 from playlake.sources.folders import write_output
 from playlake.sources.tables import read_table
 
@@ -51,9 +52,9 @@ def samples_by_water_kind(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _classify(
     spark: SparkSession, tables_dir: str, output_dir: str | None, algorithm: str, target: str, *details: str
 ) -> DataFrame:
-    with cached(measured_samples(spark, tables_dir)) as samples:
-        model = fit_model(samples, algorithm, target, WATER_FEATURES)
-        classified = write_output(model.predict(samples, details), output_dir, "classified")
+    samples = materialize(measured_samples(spark, tables_dir))
+    model = fit_model(samples, algorithm, target, WATER_FEATURES)
+    classified = write_output(model.predict(samples, details), output_dir, "classified")
     return classified.select("sample_id", target, "prediction", *details)
 
 
@@ -159,18 +160,17 @@ def regress_boosted_trees(spark: SparkSession, tables_dir: str, output_dir: str
 def cluster_wide_vectors(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ten k-means clusters of the embeddings, with each vector's distance from its cluster's mean."""
     is_whole = (F.size("embedding") == EMBEDDING_WIDTH) & F.forall("embedding", is_finite)
-    values = {f"value_{index}": F.get("embedding", index) for index in range(EMBEDDING_WIDTH)}
-    vectors = read_table(spark, tables_dir, "embeddings").where(is_whole).withColumns(values)
-    model = fit_model(vectors, "k-means clustering", "label", list(values), k=10)
-    clustered = write_output(model.predict(vectors).drop(*values), output_dir, "clustered")
+    vectors = read_table(spark, tables_dir, "embeddings").where(is_whole)
+    model = fit_model(vectors, "k-means clustering", "label", ["embedding"], k=10)
+    clustered = write_output(model.predict(vectors), output_dir, "clustered")
     with_distance = evaluation.with_distance_to_mean(clustered, "embedding", EMBEDDING_WIDTH)
     return with_distance.select("vec_id", "label", "prediction", "distance")
 
 
 def cluster_choose_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clusters of the lab samples for two to eight clusters, to choose a number by their cost."""
-    with cached(measured_samples(spark, tables_dir, WATER_MEASURES).select(*WATER_MEASURES)) as samples:
-        return evaluation.compare_cluster_counts(samples, WATER_MEASURES, range(2, 9), max_iterations=20)
+    samples = materialize(measured_samples(spark, tables_dir, WATER_MEASURES).select(*WATER_MEASURES))
+    return evaluation.compare_cluster_counts(samples, WATER_MEASURES, range(2, 9), max_iterations=20)
 
 
 def compare_classifiers(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

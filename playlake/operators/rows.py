@@ -6,6 +6,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from playlake.functions.cells import all_of, column, is_finite, tidy_cell
 from playlake.session import materialize
@@ -57,6 +58,26 @@ def stack(rows: DataFrame, values: Mapping[str, Column], keep: Sequence[str] = (
     return rows.select(*map(column, keep), F.inline(F.array(*cells))).where(F.col("value").isNotNull())
 
 
+def distinct_texts(rows: DataFrame, values: Mapping[str, Column], at_most: int) -> dict[str, list[str]] | None:
+    """The different non-null results of each expression as sorted text; None if there are over ``at_most`` in all."""
+    texts = stack(rows, {name: value.cast("string") for name, value in values.items()})
+    found = texts.distinct().take(at_most + 1)
+    if len(found) > at_most:
+        return None
+    by_name = {name: [] for name in values}
+    for name, text in sorted(found):
+        by_name[name].append(text)
+    return by_name
+
+
+def distinct_values(rows: DataFrame, name: str, at_most: int) -> list[str] | None:
+    """The non-null values of a column in their order, as text; None if there are more than ``at_most``."""
+    found = distinct_texts(rows, {name: column(name)}, at_most)
+    if found is None:
+        return None
+    return sorted(found[name], key=float) if isinstance(rows.schema[name].dataType, NumericType) else found[name]
+
+
 def number_in_order(rows: DataFrame, name: str, number: str) -> DataFrame:
     """The different non-null values of a column, each with its ``number`` from 0 in their order.
 

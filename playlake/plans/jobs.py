@@ -82,7 +82,7 @@ def model_step(
     chosen = resolve_algorithm(title, algorithm, lenient)
     rows = _make_room(store.read(input_folder), ["prediction", *details])
     model = fit_model(rows, chosen, column, **options)
-    if not model.trained and not rows.isEmpty():
+    if model.fitted is None and not rows.isEmpty():
         raise ValueError(f"{input_folder} has no complete row to learn from")
     return _finish(store, model.predict(rows, details), output_folder, job, {"attempt": attempt, "algorithm_run": chosen})
 

@@ -2,6 +2,48 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Declared schemas spare every read a job that opens files to infer one.
+SCHEMAS = {
+    # One row per accepted submission. The lower-cased ids name the analysis; nodes and connections are its drawing.
+    "playbooks": """
+        submission_id bigint, received_at timestamp_ntz, database_id string, analysis_id string,
+        analysis_datetime string,
+        jobs array<struct<
+            job_id: bigint, step: int, from_step: int, next_steps: array<int>, title: string, save: boolean,
+            files: string, dataset_name: string, max_shrink: double, algorithm: string, column_name: string>>,
+        nodes array<struct<
+            node_id: bigint, place: struct<top_px: double, left_px: double>, caption: string, field_name: string,
+            node_type: string>>,
+        connections array<struct<from_id: bigint, to_id: bigint>>,
+        metadata map<string, string>, automodel boolean
+    """,
+    # One row per request at the entry point; the body is an unchecked playbook document.
+    "playbook_posts": "post_id bigint, received_at timestamp_ntz, body string",
+    # The names that a model job may ask for, each with the kind of job that it serves.
+    "algorithms": "algorithm string, title string",
+    # A later upload of a path replaces the earlier one.
+    "uploads": "upload_id bigint, file_path string, uploaded_at timestamp_ntz",
+    "raw_lines": "upload_id bigint, line_no bigint, line_text string",
+    # The log of past runs: a record per folder, and one of kind "metadata" that ends a run.
+    "analysis_records": """
+        record_id bigint, inserted_at timestamp_ntz, database_id string, analysis_id string, kind string,
+        directory_kind string, dir_path string, for_job_step string, job_json string, metadata map<string, string>
+    """,
+    # A listing of the step folders in the object store.
+    "store_objects": "object_path string, size_bytes bigint, modified_at timestamp_ntz",
+    # The rest are users' data sets.
+    "ship_reports": """
+        report_id bigint, ship_id bigint, reported_at timestamp_ntz, ship_type string, laden boolean, speed_kn double,
+        draft_m double, wind_ms double, wave_m double, hull_days int, fuel_t double, alarms int, remark string
+    """,
+    "lab_samples": """
+        sample_id bigint, site string, ph double, salinity double, oxygen double, turbidity double, temp_c double,
+        nitrate double, stable boolean, quality string
+    """,
+    "visit_forms": "form_id bigint, age string, weight_kg string, visit_date string, smoker string, details string",
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
+}
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Where a table lies."""
@@ -10,11 +52,11 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A whole table."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """A table as a stream of its files, those present and those still to come."""
-    reader = spark.readStream.schema(read_table(spark, tables_dir, name).schema)
+    reader = spark.readStream.schema(SCHEMAS[name])
     # A plain path would have to be a folder; a glob may also match a single file.
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(table_path(tables_dir, f"{{{name}}}"))

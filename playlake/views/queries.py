@@ -17,7 +17,7 @@ from playlake.operators.cleaning import cleaning_report
 from playlake.operators.lookup import Lookup
 from playlake.operators.profiles import column_profile
 from playlake.operators.rows import tidy
-from playlake.session import cached
+from playlake.session import materialize
 from playlake.sources.tables import read_table
 from playlake.sources.uploads import current_files
 from playlake.views import distributions, results
@@ -80,9 +80,9 @@ def view_cleaning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def view_confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The confusion matrix of a logistic regression of water quality."""
-    with cached(measured_samples(spark, tables_dir).select(*WATER_FEATURES, "quality").dropna()) as samples:
-        classified = fit_model(samples, "logistic regression", "quality", WATER_FEATURES).predict(samples)
-        return results.confusion_matrix(classified, "quality")
+    samples = materialize(measured_samples(spark, tables_dir).select(*WATER_FEATURES, "quality").dropna())
+    classified = fit_model(samples, "logistic regression", "quality", WATER_FEATURES).predict(samples)
+    return results.confusion_matrix(classified, "quality")
 
 
 def view_regression_errors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,11 +9,10 @@ from pyspark.sql.types import AtomicType, NumericType
 from playlake.functions.cells import column, finite, tidy_cell
 from playlake.functions.paths import CLASSIFICATION, CLUSTERING, REGRESSION
 from playlake.learning.evaluation import error_measures
-from playlake.learning.features import distinct_values
 from playlake.learning.model import MAX_LABELS
 from playlake.operators.lookup import Constants
 from playlake.operators.profiles import column_profile
-from playlake.operators.rows import find_column
+from playlake.operators.rows import distinct_values, find_column
 from playlake.session import materialize
 from playlake.views.distributions import histograms, top_values
 
