@@ -27,7 +27,8 @@ TITLES = (*FOLDER_WORDS, VISUALIZE)
 
 def translate(key: Column, table: Mapping[str, str]) -> Column:
     """The entry of a small constant table, or null for a key that it lacks."""
-    return F.try_element_at(F.create_map(*(F.lit(part) for entry in table.items() for part in entry)), key)
+    entries = F.create_map(*(F.lit(part) for entry in table.items() for part in entry))
+    return F.try_element_at(entries.cast("map<string, string>"), key)
 
 
 def analysis_folder(database_id: Column, analysis_id: Column) -> Column:

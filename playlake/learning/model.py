@@ -72,6 +72,15 @@ class Model:
             answer = F.get(text_array(self.labels), answer.cast("int"))
         return {"prediction": answer.cast(self.prediction_type), **details}
 
+    def importances(self) -> dict[str, float]:
+        """Each feature's share in what the splits of a tree model gained; a category counts as one feature."""
+        stages = self.fitted if isinstance(self.fitted, list) else []
+        gains = [stage.featureImportances.toArray() for stage in stages if hasattr(stage, "featureImportances")]
+        if not gains:
+            raise ValueError(f"this {self.algorithm} model has no trees")
+        parts = self.encoding.split(sum(gains) / len(gains))
+        return {feature.name: float(sum(part)) for feature, part in zip(self.encoding.features, parts, strict=True)}
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store any MLlib stages, and last the description without which they cannot be loaded."""
         description = vars(self).copy()
@@ -95,6 +104,12 @@ class Model:
         return cls(**description)
 
 
+def entry_for_true(per_label: str, if_never_true: float) -> Column:
+    """The entry for ``true`` in a per-label detail of a boolean target, even if training saw only ``false``."""
+    never_true = (F.size(per_label) == 1) & ~F.col("prediction")
+    return F.when(never_true, if_never_true).otherwise(F.element_at(per_label, -1))
+
+
 def fit_model(
     rows: DataFrame,
     algorithm: str,
@@ -129,13 +144,23 @@ def fit_model(
     return Model(algorithm, encoding, labels, training.schema[LABEL].dataType.simpleString(), fitted)
 
 
+def with_predictions(
+    rows: DataFrame, algorithm: str, target: str | None, details: Sequence[str] = (), **options
+) -> DataFrame:
+    """``rows`` with the answers of a model fitted to them. It is an error if none of them can train it."""
+    model = fit_model(rows, algorithm, target, **options)
+    if model.fitted is None and not rows.isEmpty():
+        raise ValueError("the data set has no complete row to learn from")
+    return model.predict(rows, details)
+
+
 def _feature_names(rows: DataFrame, features: Sequence[str] | None, left_out: Sequence[str]) -> list[str]:
     left_out = {find_column(rows, name) for name in left_out}
     if features is None:
         names = choose_features(rows.select(*(column(name) for name in rows.columns if name not in left_out)))
     else:
         names = [name for name in (find_column(rows, name) for name in features) if name not in left_out]
-    if not names:
+    if not names and not rows.isEmpty():
         raise ValueError("the data set has no column that can serve as a feature")
     return names
 

@@ -5,50 +5,33 @@ Jobs that write take an ``output_dir``; without one they write to a scratch fold
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.functions.cells import finite, is_finite, stripped
+from playlake.functions.cells import is_finite
 from playlake.learning import evaluation
+from playlake.learning.datasets import (
+    VOYAGE_FEATURES,
+    WATER_FEATURES,
+    WATER_MEASURES,
+    measured_samples,
+    measured_voyages,
+    samples_by_water_kind,
+)
 from playlake.learning.encoding import Encoding, Feature
 from playlake.learning.features import MAX_CATEGORIES, feature_roles
 from playlake.learning.least_squares import moments_by, parallel_lines
-from playlake.learning.model import Model, fit_model
+from playlake.learning.model import Model, entry_for_true, fit_model
 from playlake.operators.lookup import Lookup
 from playlake.operators.rows import distinct_values, number_in_order, tidy, where_finite
 from playlake.session import materialize, scratch_folder
 from playlake.sources.folders import write_output
 from playlake.sources.tables import read_table
 
-WATER_MEASURES = ("ph", "salinity", "oxygen", "turbidity")
-WATER_FEATURES = (*WATER_MEASURES, "temp_c")
-VOYAGE_FEATURES = ("speed_kn", "draft_m", "wave_m", "hull_days")
-
-# Four kinds of water, as standardized WATER_MEASURES. Starting here makes the clusters repeatable.
-WATER_KINDS = ((0, -1, 1, 0), (1, 1, 0, -1), (0, 0, -1, 1), (-1, -1, -1, 0))
 EMBEDDING_WIDTH = 64
 FOLDS = 5
 
 
-def measured_samples(spark: SparkSession, tables_dir: str, features: Sequence[str] = WATER_FEATURES) -> DataFrame:
-    """Each lab sample that has all of ``features``, once, with a tidy ``quality``."""
-    samples = where_finite(read_table(spark, tables_dir, "lab_samples"), features).distinct()
-    return samples.withColumn("quality", stripped(F.col("quality")))
-
-
-def measured_voyages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every ship report that has all VOYAGE_FEATURES, with ``fuel_t`` finite or null."""
-    reports = where_finite(read_table(spark, tables_dir, "ship_reports"), VOYAGE_FEATURES)
-    return reports.withColumn("fuel_t", finite(F.col("fuel_t")))
-
-
-def samples_by_water_kind(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The lab samples with their cluster, after ten k-means assignments from WATER_KINDS."""
-    samples = materialize(measured_samples(spark, tables_dir, WATER_MEASURES))
-    options = {"features": WATER_MEASURES, "standardize": True, "start": WATER_KINDS, "max_iterations": 10}
-    return fit_model(samples, "k-means clustering", **options).predict(samples)
-
-
 def _classify(
     spark: SparkSession, tables_dir: str, output_dir: str | None, algorithm: str, target: str, *details: str
 ) -> DataFrame:
@@ -58,12 +41,6 @@ def _classify(
     return classified.select("sample_id", target, "prediction", *details)
 
 
-def _entry_for_true(per_label: str, if_never_true: float) -> Column:
-    """The last entry of a per-label array, unless training saw only ``false``."""
-    never_true = (F.size(per_label) == 1) & ~F.col("prediction")
-    return F.when(never_true, if_never_true).otherwise(F.element_at(per_label, -1))
-
-
 def _regress(
     rows: DataFrame, output_dir: str | None, algorithm: str, target: str, features: Sequence[str], **options
 ) -> DataFrame:
@@ -110,13 +87,13 @@ def classify_linear_svm(spark: SparkSession, tables_dir: str, output_dir: str |
 def classify_perceptron(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Whether a sample is stable, by a multilayer perceptron, with the chance that it is."""
     rows = _classify(spark, tables_dir, output_dir, "multilayer perceptron classifier", "stable", "probabilities")
-    return rows.withColumn("probability", _entry_for_true("probabilities", 0.0)).drop("probabilities")
+    return rows.withColumn("probability", entry_for_true("probabilities", 0.0)).drop("probabilities")
 
 
 def classify_kernel_svm(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Whether a sample is stable, by a support vector machine with a curved boundary, with its signed margin."""
     rows = _classify(spark, tables_dir, output_dir, "support vector machine", "stable", "scores")
-    return rows.withColumn("margin", _entry_for_true("scores", -1.0)).drop("scores")
+    return rows.withColumn("margin", entry_for_true("scores", -1.0)).drop("scores")
 
 
 def regress_linear(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

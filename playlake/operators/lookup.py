@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from playlake.functions.cells import LOSSLESS_JSON, all_of, column
-from playlake.session import local_table, materialize
+from playlake.session import local_table, materialize, shuffle_tasks
 
 # A key outside the heaviest HOT_KEYS holds less than one HOT_KEYS-th of the rows, so needs no salt.
 HOT_KEYS = 10_000
@@ -55,7 +55,7 @@ class Lookup:
         keys = [column(key) for key in self.keys]
         counts = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
         total = counts.agg(F.sum("_rows")).first()[0] or 0
-        slice_rows = max(1, total // (2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+        slice_rows = max(1, total // (2 * shuffle_tasks(rows.sparkSession)))
         heaviest = counts.where(F.col("_rows") > slice_rows).orderBy(F.desc("_rows"), *keys).limit(HOT_KEYS)
         return heaviest.select(*keys, F.ceil(F.col("_rows") / slice_rows).cast("int").alias("_slices"))
 

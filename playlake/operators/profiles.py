@@ -2,21 +2,33 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import AtomicType, BooleanType, IntegralType, StructField
 
-from playlake.functions.cells import column, finite, is_floating, tidy_cell
-from playlake.operators.rows import stack
+from playlake.functions.arrays import text_array
+from playlake.functions.cells import column, is_floating, tidy_cell
 from playlake.session import local_table
 
 
-def _cell(field: StructField) -> Column:
-    """A cell as a number or as text, so that columns of all types can share one aggregate."""
-    cell, nothing = column(field.name), F.lit(None)
+def _held_as(field: StructField) -> str:
+    """The type in which the cells of a column are compared."""
     if is_floating(field.dataType):
-        number, text = finite(cell), nothing
-    else:
-        number, text = nothing, F.when(tidy_cell(cell, field.dataType).isNotNull(), cell)
-    return F.struct(number.cast("double").alias("number"), text.cast("string").alias("text"))
+        return "double"
+    if isinstance(field.dataType, IntegralType | BooleanType):
+        return "bigint"
+    return field.dataType.simpleString() if isinstance(field.dataType, AtomicType) else "string"
+
+
+def _one_row_per_cell(rows: DataFrame) -> DataFrame:
+    """Each cell with its column's ``place``. There is a column per type, so that no cell is turned into text."""
+    types = list(dict.fromkeys(["double", *map(_held_as, rows.schema)]))
+
+    def cell(place: int, field: StructField) -> Column:
+        value = F.when(tidy_cell(column(field.name), field.dataType).isNotNull(), column(field.name))
+        slots = ((value if held == _held_as(field) else F.lit(None)).cast(held) for held in types)
+        return F.struct(F.lit(place).alias("place"), *(slot.alias(f"slot{index}") for index, slot in enumerate(slots)))
+
+    cells = rows.select(F.inline(F.array(*(cell(place, field) for place, field in enumerate(rows.schema)))))
+    return cells.withColumnRenamed("slot0", "number")
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
@@ -25,21 +37,29 @@ def column_profile(rows: DataFrame) -> DataFrame:
     Null, NaN, infinite and blank cells are missing; other text is taken as it is. One scan and one
     shuffle on (column, value) serve all columns.
     """
-    cells = stack(rows, {field.name: _cell(field) for field in rows.schema}).select(
-        "column_name", "value.number", "value.text", F.lit(True).alias("is_cell")
-    )
-    every_column = local_table(rows.sparkSession, [(name,) for name in rows.columns], "column_name string")
-    present = F.col("number").isNotNull() | F.col("text").isNotNull()
+    cells = _one_row_per_cell(rows)
+    slots = cells.columns[1:]
+    is_missing = F.coalesce(*(F.when(F.col(slot).isNotNull(), False) for slot in slots), F.lit(True))
+    values = cells.groupBy(*cells.columns).agg(F.count("*").alias("cells"))
+    # Without this, a table that has no rows would show no columns either.
+    no_cells = [(place, 0) for place in range(len(rows.columns))]
+    every_column = local_table(rows.sparkSession, no_cells, "place int, cells int")
+    tallies = values.unionByName(every_column, allowMissingColumns=True)
+
+    number, weight = F.col("number"), F.when(F.col("number").isNotNull(), F.col("cells"))
+    # The broadcast side has one row per column. Deviations from the mean keep their digits, unlike raw squares.
+    means = tallies.groupBy("place").agg((F.sum(number * weight) / F.sum(weight)).alias("mean_value"))
+    squares = F.sum(F.pow(number - F.col("mean_value"), 2) * weight)
     return (
-        cells.unionByName(every_column, allowMissingColumns=True)
-        .groupBy("column_name")
+        tallies.join(F.broadcast(means), "place")
+        .groupBy(F.get(text_array(rows.columns), "place").alias("column_name"))
         .agg(
-            F.count("is_cell").alias("row_count"),
-            F.count_if(F.col("is_cell") & ~present).alias("missing_count"),
-            F.count_distinct(F.when(present, F.zeroifnull("number")), F.ifnull("text", F.lit(""))).alias("distinct_count"),
-            F.min("number").alias("min_value"),
-            F.max("number").alias("max_value"),
-            F.avg("number").alias("mean_value"),
-            F.stddev_samp("number").alias("deviation"),
+            F.sum("cells").alias("row_count"),
+            F.sum(F.when(is_missing, F.col("cells"))).alias("missing_count"),
+            F.count_if(~is_missing).alias("distinct_count"),
+            F.min(number).alias("min_value"),
+            F.max(number).alias("max_value"),
+            F.max("mean_value").alias("mean_value"),
+            F.sqrt(F.try_divide(squares, F.sum(weight) - 1)).alias("deviation"),
         )
     )

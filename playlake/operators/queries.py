@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.operators import cleaning, schemas
-from playlake.session import scratch_folder
+from playlake.session import scratch_folder, spread
 from playlake.sources.folders import write_by_key, write_folder, write_output
 from playlake.sources.tables import read_table
 
@@ -70,7 +70,8 @@ def clean_with_schema(spark: SparkSession, tables_dir: str, output_dir: str | No
 
 def clean_nested_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The members of each visit form's JSON details that fit a nested schema; the others are null."""
-    return schemas.apply_schema(read_table(spark, tables_dir, "visit_forms"), VISIT_DETAILS).select(
+    forms = spread(read_table(spark, tables_dir, "visit_forms"))
+    return schemas.apply_schema(forms, VISIT_DETAILS).select(
         "form_id",
         F.col("details").isNotNull().alias("parsed"),
         "details.pulse",

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions import cells, strict_json
+from playlake.functions.arrays import bind
 from playlake.functions.cells import all_of, column
 from playlake.operators.rows import find_column, stack
 
@@ -65,8 +66,7 @@ class Rule:
 
     def from_text(self, text: Column) -> Column:
         """The value of a cell, or null if the rule refuses it."""
-        value = _FROM_TEXT[self.kind](text)
-        return F.when(self.in_range(value), value)
+        return self._bounded(_FROM_TEXT[self.kind](text))
 
     def from_members(self, members: Column) -> Column:
         """The struct of an object's listed members, each judged on its own."""
@@ -76,12 +76,14 @@ class Rule:
     def from_json(self, value: Column) -> Column:
         """The value of a JSON member, or null if the rule refuses it. One bad element refuses an array."""
         if self.kind == "object":
-            return self.from_members(strict_json.as_object(value))
+            return bind(strict_json.as_object(value), self.from_members)
         if self.kind == "array":
             elements = F.transform(strict_json.as_array(value), lambda element: self.items.from_json(element))
-            return F.when(F.forall(elements, lambda element: element.isNotNull()), elements)
-        converted = _FROM_JSON[self.kind](value)
-        return F.when(self.in_range(converted), converted)
+            return bind(elements, lambda found: F.when(F.forall(found, F.isnotnull), found))
+        return self._bounded(_FROM_JSON[self.kind](value))
+
+    def _bounded(self, value: Column) -> Column:
+        return F.when(self.in_range(value), value)
 
 
 def column_rules(rows: DataFrame, document: str | Mapping) -> dict[str, Rule]:

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame
 from playlake import filesystem
 from playlake.functions.paths import CLEANING, FOLDER_WORDS, LOAD
 from playlake.learning.algorithms import resolve_algorithm
-from playlake.learning.model import fit_model
+from playlake.learning.model import with_predictions
 from playlake.operators.cleaning import clean
 from playlake.plans.store import Store, analysis_of
 from playlake.records.log import RAW_DATA
 from playlake.sources.files import read_raw_folder
 from playlake.sources.folders import write_folder
+from playlake.views.results import charts_for
 
 
 def load_step(
@@ -81,10 +82,15 @@ def model_step(
     job = job or {"title": title, "algorithm": algorithm, "column": column, "options": options}
     chosen = resolve_algorithm(title, algorithm, lenient)
     rows = _make_room(store.read(input_folder), ["prediction", *details])
-    model = fit_model(rows, chosen, column, **options)
-    if model.fitted is None and not rows.isEmpty():
-        raise ValueError(f"{input_folder} has no complete row to learn from")
-    return _finish(store, model.predict(rows, details), output_folder, job, {"attempt": attempt, "algorithm_run": chosen})
+    predicted = with_predictions(rows, chosen, column, details, **options)
+    return _finish(store, predicted, output_folder, job, {"attempt": attempt, "algorithm_run": chosen})
+
+
+def chart_step(store: Store, dir_path: str, job_kind: str, column_name: str | None = None) -> dict[str, DataFrame]:
+    """Write the small tables that show a step folder, to the same path under the store's ``charts``."""
+    analysis_of(dir_path)
+    charts = charts_for(store.read(dir_path), job_kind, column_name)
+    return {name: write_folder(chart, f"{store.root}/charts/{dir_path}/{name}") for name, chart in charts.items()}
 
 
 def _make_room(rows: DataFrame, names: Sequence[str]) -> DataFrame:

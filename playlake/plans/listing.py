@@ -13,7 +13,8 @@ from playlake.sources.files import read_raw_folder
 
 
 def _row_counts(store: Store, folders: dict[str, DataFrame]) -> DataFrame:
-    counts = (rows.agg(F.lit(path).alias("dir_path"), F.count("*").alias("row_count")) for path, rows in folders.items())
+    row_count = F.count("*").alias("row_count")
+    counts = (rows.agg(F.lit(path).alias("dir_path"), row_count) for path, rows in folders.items())
     return reduce(DataFrame.unionByName, counts, local_table(store.spark, [], "dir_path string, row_count bigint"))
 
 

@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 
 from playlake import filesystem
 from playlake.functions.paths import CLASSIFICATION, CLUSTERING, REGRESSION
-from playlake.learning.queries import VOYAGE_FEATURES, WATER_FEATURES, WATER_MEASURES, measured_samples, measured_voyages
-from playlake.plans import checks, graph, intake, loads, steps
+from playlake.learning.datasets import (
+    VOYAGE_FEATURES,
+    WATER_FEATURES,
+    WATER_MEASURES,
+    measured_samples,
+    measured_voyages,
+)
+from playlake.plans import changes, checks, graph, intake, loads, steps
 from playlake.plans.jobs import cleaning_step, model_step
 from playlake.plans.store import Store
-from playlake.session import scratch_folder
+from playlake.session import scratch_folder, spread
 from playlake.sources.folders import write_folder, write_output, write_screened
 from playlake.sources.tables import read_table, table_path
 
@@ -31,8 +37,9 @@ def _store(spark: SparkSession, output_dir: str | None) -> Store:
 def accept_playbooks(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, token: str = SAMPLE_TOKEN
 ) -> DataFrame:
-    """Store the posted playbooks that are well formed and carry the token, quarantine the rest, and list the verdicts."""
-    screened = intake.refuse_incomplete(intake.screen_posts(read_table(spark, tables_dir, "playbook_posts"), token))
+    """Store the well-formed posts that carry the token as playbooks, quarantine the rest, and list the verdicts."""
+    posts = spread(read_table(spark, tables_dir, "playbook_posts"))
+    screened = intake.refuse_incomplete(intake.screen_posts(posts, token))
     accepted, refused = write_screened(screened, f"{output_dir or scratch_folder(spark)}/posts", "body")
     return accepted.select(
         "post_id", F.lit("accepted").alias("verdict"), "database_id", "analysis_id", "job_count", "analysis_time"
@@ -54,7 +61,8 @@ def cleaning_job(spark: SparkSession, tables_dir: str, output_dir: str | None =
 
 def classification_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The classification step: a decision tree of water quality, with each sample's leaf and its purity."""
-    store, source, target = _store(spark, output_dir), "lab/analysis-quality/cleaned-2", "lab/analysis-quality/classified-3"
+    store = _store(spark, output_dir)
+    source, target = "lab/analysis-quality/cleaned-2", "lab/analysis-quality/classified-3"
     write_folder(measured_samples(spark, tables_dir), store.location(source))
     options = {"features": WATER_FEATURES, "details": ["leaf", "probabilities"]}
     rows = model_step(store, CLASSIFICATION, "decision tree classifier", source, target, "quality", **options)
@@ -63,16 +71,18 @@ def classification_job(spark: SparkSession, tables_dir: str, output_dir: str | N
 
 def regression_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The regression step: a decision tree of fuel use, with each report's leaf."""
-    store, source, target = _store(spark, output_dir), "fleet/analysis-fuel/cleaned-2", "fleet/analysis-fuel/regressed-3"
-    write_folder(measured_voyages(spark, tables_dir).select("report_id", *VOYAGE_FEATURES, "fuel_t"), store.location(source))
+    store, columns = _store(spark, output_dir), ("report_id", *VOYAGE_FEATURES, "fuel_t")
+    source, target = "fleet/analysis-fuel/cleaned-2", "fleet/analysis-fuel/regressed-3"
+    write_folder(measured_voyages(spark, tables_dir).select(*columns), store.location(source))
     options = {"features": VOYAGE_FEATURES, "details": ["leaf"]}
     rows = model_step(store, REGRESSION, "decision tree regression", source, target, "fuel_t", **options)
-    return rows.select("report_id", *VOYAGE_FEATURES, "fuel_t", "leaf", "prediction")
+    return rows.select(*columns, "leaf", "prediction")
 
 
 def clustering_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The clustering step: four k-means clusters of standardized water measures, with the site carried along."""
-    store, source, target = _store(spark, output_dir), "lab/analysis-kinds/cleaned-2", "lab/analysis-kinds/clustered-3"
+    store = _store(spark, output_dir)
+    source, target = "lab/analysis-kinds/cleaned-2", "lab/analysis-kinds/clustered-3"
     write_folder(measured_samples(spark, tables_dir, WATER_MEASURES), store.location(source))
     rows = model_step(store, CLUSTERING, None, source, target, "site", features=WATER_MEASURES, standardize=True, k=4)
     return rows.select("sample_id", "site", "prediction")
@@ -89,6 +99,17 @@ def resolve_raw_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.select("submission_id", "job.step", "raw_path", "file_count", "last_uploaded_at")
 
 
+def find_unused_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploads that no current playbook loads, why, and how much they hold. Nothing is deleted."""
+    tables = (read_table(spark, tables_dir, name) for name in ("playbooks", "uploads", "raw_lines"))
+    return loads.unused_uploads(*tables)
+
+
+def compare_resubmissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each resubmitted analysis, which steps changed and so which folders are still good."""
+    return changes.changed_steps(_playbooks(spark, tables_dir))
+
+
 def flatten_playbook_jobs(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return the table of all playbooks' jobs."""
     return write_output(steps.jobs_table(_playbooks(spark, tables_dir)), output_dir, "jobs")

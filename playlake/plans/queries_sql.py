@@ -4,15 +4,17 @@ from playlake.sources.queries_sql import CURRENT_FILES, TEXT_ROWS
 
 _JOBS = """
 listed AS (
-    SELECT * EXCLUDE job, job IS NULL AS is_absent, job.*, lower(database_id) || '/analysis-' || lower(analysis_id) AS base
+    SELECT * EXCLUDE job, job IS NULL AS is_absent, job.*,
+           lower(database_id) || '/analysis-' || lower(analysis_id) AS base
     FROM (SELECT * EXCLUDE (jobs, nodes, connections, metadata), generate_subscripts(jobs, 1)::INT AS job_index,
                  unnest(jobs) AS job FROM playbooks)
 ),
 winners AS (
     SELECT *, min(job_index) OVER same AS first_index, (count(*) OVER same - 1)::INT AS overridden,
            first(column_name) OVER (same ORDER BY job_index) AS first_column,
-           CASE title WHEN 'data-load' THEN 'loaded' WHEN 'cleaning' THEN 'cleaned' WHEN 'classification' THEN 'classified'
-                      WHEN 'regression' THEN 'regressed' WHEN 'clustering' THEN 'clustered' END AS word,
+           CASE title WHEN 'data-load' THEN 'loaded' WHEN 'cleaning' THEN 'cleaned'
+                      WHEN 'classification' THEN 'classified' WHEN 'regression' THEN 'regressed'
+                      WHEN 'clustering' THEN 'clustered' END AS word,
            base || '/' || word || '-' || step AS folder
     FROM listed WHERE step IS NOT NULL
     WINDOW same AS (PARTITION BY submission_id, step) QUALIFY job_index = max(job_index) OVER same
@@ -30,6 +32,11 @@ loads AS (
     FROM winners WHERE title = 'data-load' AND base IS NOT NULL
 )"""
 
+_IS_LATEST = """submission_id IN (
+    SELECT max_by(submission_id, (received_at, submission_id)) FROM playbooks
+    GROUP BY lower(database_id), lower(analysis_id)
+)"""
+
 RAW_FOLDERS = f"""{CURRENT_FILES}, {_LOADS}
 SELECT submission_id, step, raw_path, count(file_path) AS file_count, max(uploaded_at) AS last_uploaded_at
 FROM loads LEFT JOIN files ON dir_path = raw_path GROUP BY ALL
@@ -38,16 +45,15 @@ FROM loads LEFT JOIN files ON dir_path = raw_path GROUP BY ALL
 LOADED_TEXT_ROWS = f"""{TEXT_ROWS}, {_LOADS}
 SELECT folder AS dir_path, upload_id, line_no, name, age, amount
 FROM loads JOIN text_rows ON text_rows.dir_path = raw_path
-WHERE is_kept AND submission_id IN (
-    SELECT max_by(submission_id, (received_at, submission_id)) FROM playbooks GROUP BY lower(database_id), lower(analysis_id)
-)
+WHERE is_kept AND {_IS_LATEST}
 """
 
 JOBS_TABLE = rf"""WITH {_JOBS}
 SELECT submission_id, job_index, lower(database_id) AS database_id, lower(analysis_id) AS analysis_id,
        if(regexp_full_match(analysis_datetime, '\d{{4}}-\d\d-\d\d \d\d:\d\d:\d\d:\d{{3}}'),
           try_strptime(analysis_datetime, '%Y-%m-%d %H:%M:%S:%g'), NULL) AS analysis_time,
-       automodel, job_id, step, from_step, next_steps, title, save, files, dataset_name, max_shrink, algorithm, column_name
+       automodel, job_id, step, from_step, next_steps, title, save, files, dataset_name,
+       max_shrink, algorithm, column_name
 FROM listed WHERE NOT is_absent
 """
 
@@ -69,7 +75,8 @@ FROM winners
 """
 
 STEP_FOLDERS = f"""WITH {_JOBS}
-SELECT job.submission_id, job.step, if(job.title <> 'data-load' AND job.from_step <> 0, parent.folder, NULL) AS input_path,
+SELECT job.submission_id, job.step,
+       if(job.title <> 'data-load' AND job.from_step <> 0, parent.folder, NULL) AS input_path,
        job.folder AS output_path
 FROM winners job LEFT JOIN winners parent ON parent.submission_id = job.submission_id AND parent.step = job.from_step
 WHERE job.folder IS NOT NULL
@@ -138,3 +145,16 @@ pairs AS (
 SELECT submission_id, from_id, to_id, min(side) AS side FROM pairs
 WHERE from_id IS NOT NULL AND to_id IS NOT NULL GROUP BY ALL HAVING count(*) = 1
 """
+
+UNUSED_UPLOADS = f"""{CURRENT_FILES}, {_LOADS}
+SELECT * FROM (
+    SELECT upload_id, uploads.file_path,
+           CASE WHEN dir_path IS NULL THEN 'replaced'
+                WHEN ending NOT IN ('txt', 'csv', 'tsv', 'jsonl') THEN 'unknown_format'
+                WHEN dir_path NOT IN (SELECT raw_path FROM loads WHERE {_IS_LATEST}) THEN 'no_reader' END AS reason,
+           coalesce(lines, 0) AS line_count, coalesce(bytes, 0)::BIGINT AS text_bytes
+    FROM uploads LEFT JOIN files USING (upload_id)
+    LEFT JOIN (SELECT upload_id, count(*) AS lines, sum(strlen(line_text)) AS bytes FROM raw_lines GROUP BY ALL)
+    USING (upload_id)
+) WHERE reason IS NOT NULL
+"""

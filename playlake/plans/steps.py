@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from playlake.functions.arrays import bind, index_of
 from playlake.functions.cells import parse_playbook_time
-from playlake.functions.paths import FOLDER_WORDS, LOAD, MODEL_TITLES, VISUALIZE, analysis_folder, step_folder, translate
+from playlake.functions.paths import (
+    FOLDER_WORDS,
+    LOAD,
+    MODEL_TITLES,
+    VISUALIZE,
+    analysis_folder,
+    step_folder,
+    translate,
+)
 from playlake.learning.algorithms import LENIENT_DEFAULTS, STRICT_DEFAULTS
 from playlake.operators.rows import latest
 from playlake.records.log import ANALYSIS_KEY
@@ -33,6 +41,11 @@ def latest_submissions(playbooks: DataFrame) -> DataFrame:
     return latest(named_submissions(playbooks), ANALYSIS_KEY, SUBMISSION_ORDER)
 
 
+def latest_jobs(playbooks: DataFrame) -> DataFrame:
+    """The ids, time and ``jobs`` of each analysis's latest submission; nothing else is read or shuffled."""
+    return latest_submissions(playbooks.select(*SUBMISSION_ORDER, *ANALYSIS_KEY, "jobs"))
+
+
 def with_winners(playbooks: DataFrame, *fields: str) -> DataFrame:
     """Add ``winners``: for each step, in the order of first mention, the last job listed for it.
 
@@ -46,10 +59,8 @@ def with_winners(playbooks: DataFrame, *fields: str) -> DataFrame:
 
     def winners(last_first: Column) -> Column:
         steps = F.array_distinct(F.array_compact(F.col("jobs")["step"]))
-        return bind(
-            last_first["step"],
-            lambda held: F.transform(steps, lambda step: F.element_at(last_first, F.array_position(held, step).cast("int"))),
-        )
+        places = bind(last_first["step"], lambda held: F.transform(steps, lambda step: F.array_position(held, step)))
+        return F.transform(places, lambda place: F.element_at(last_first, place.cast("int")))
 
     return playbooks.withColumn("winners", bind(F.reverse(F.transform(listed, numbered)), winners))
 
@@ -87,9 +98,8 @@ def _numbered_elements(playbooks: DataFrame, array: str, index: str) -> DataFram
 
 def jobs_table(playbooks: DataFrame) -> DataFrame:
     """Every listed job, winning or not, with its playbook's ids and time."""
-    described = playbooks.withColumns(
-        {"analysis_time": parse_playbook_time(F.col("analysis_datetime")), **{key: F.lower(key) for key in ANALYSIS_KEY}}
-    )
+    lowered = playbooks.withColumns({key: F.lower(key) for key in ANALYSIS_KEY})
+    described = lowered.withColumn("analysis_time", parse_playbook_time(F.col("analysis_datetime")))
     return _numbered_elements(described, "jobs", "job_index").select(
         "submission_id", "job_index", *ANALYSIS_KEY, "analysis_time", "automodel", "element.*"
     )
@@ -105,7 +115,7 @@ def nodes_table(playbooks: DataFrame) -> DataFrame:
     return _numbered_elements(playbooks, "nodes", "node_index").select(
         "submission_id",
         "node_index",
-        *(f"element.{name}" for name in ("node_id", "node_type", "caption", "field_name", "place.top_px", "place.left_px")),
+        *(f"element.{name}" for name in ("node_id", "node_type", "caption", "field_name", "place.*")),
         links("to_id").alias("links_in"),
         links("from_id").alias("links_out"),
     )
@@ -119,9 +129,10 @@ def connections_table(playbooks: DataFrame) -> DataFrame:
 
 def step_holders(playbooks: DataFrame) -> DataFrame:
     """The job that holds each step, how many it overrode, and the order in which start steps begin."""
-    listed = F.col("jobs.step")
-    with_starts = with_winners(playbooks, "job_id", "title", "from_step").withColumn("starts", start_steps())
-    return one_row_per(with_starts, "winners", "job").select(
+    settled = with_winners(playbooks, "job_id", "title", "from_step")
+    described = settled.withColumns({"starts": start_steps(), "listed": F.col("jobs.step")})
+    listed = F.col("listed")
+    return one_row_per(described, "winners", "job").select(
         "submission_id",
         *(f"job.{name}" for name in ("step", "job_index", "job_id", "title", "from_step")),
         (F.size(listed) - F.size(F.array_remove(listed, F.col("job.step"))) - 1).alias("overridden"),
@@ -147,15 +158,16 @@ def visualize_messages(playbooks: DataFrame) -> DataFrame:
 
     The column is that of the first job listed for the parent's step, even where a later one wins.
     """
-    jobs = winning_jobs(playbooks, "title", "from_step").where(F.col("job.title") == VISUALIZE)
+    listed = playbooks.withColumns({"listed_steps": F.col("jobs.step"), "listed_columns": F.col("jobs.column_name")})
+    jobs = winning_jobs(listed, "title", "from_step").where(F.col("job.title") == VISUALIZE)
     drawable = jobs.withColumn("parent", winner_of(F.col("job.from_step")))
-    first_listed = index_of(F.col("jobs.step"), F.col("job.from_step"))
+    first_listed = index_of(F.col("listed_steps"), F.col("job.from_step"))
     return drawable.where(F.col("parent.title").isin(*FOLDER_WORDS)).select(
         "submission_id",
         "job.step",
         step_folder(base_folder(), F.col("parent")).alias("dir_path"),
         F.col("parent.title").alias("job_kind"),
-        F.lower(F.get("jobs.column_name", first_listed)).alias("column_name"),
+        F.lower(F.get("listed_columns", first_listed)).alias("column_name"),
     )
 
 
@@ -163,7 +175,8 @@ def with_known_algorithm(jobs: DataFrame, algorithms: DataFrame) -> DataFrame:
     """Add ``is_known``: whether ``algorithms`` lists the ``job``'s algorithm under its title."""
     offered = algorithms.select(F.col("algorithm").alias("_offered"), F.col("title").alias("_serves"))
     matches = (F.col("job.algorithm") == F.col("_offered")) & (F.col("job.title") == F.col("_serves"))
-    return jobs.join(offered, matches, "left").withColumn("is_known", F.col("_offered").isNotNull()).drop(*offered.columns)
+    joined = jobs.join(offered, matches, "left")
+    return joined.withColumn("is_known", F.col("_offered").isNotNull()).drop(*offered.columns)
 
 
 def algorithm_choices(playbooks: DataFrame, algorithms: DataFrame) -> DataFrame:

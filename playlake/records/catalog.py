@@ -8,9 +8,20 @@ from playlake.operators.rows import latest
 from playlake.records.log import RECORD_ORDER
 from playlake.sources.keyed_table import KeyedTable
 
+_RECORD_COLUMNS = ("dir_path", "record_id", "inserted_at", "directory_kind", "job_json")
 
-def _latest_records(entries: DataFrame) -> DataFrame:
-    return latest(entries, ["dir_path"], RECORD_ORDER)
+
+def _entries(records: DataFrame) -> DataFrame:
+    """Each folder's latest record with its job's settings. Only these records are parsed."""
+    newest = latest(records.select(*_RECORD_COLUMNS), ["dir_path"], RECORD_ORDER)
+    job = F.col("job")
+    return newest.withColumn("job", parse_object(records.sparkSession, F.col("job_json"))).select(
+        *_RECORD_COLUMNS,
+        as_string(member(job, "title")).alias("title"),
+        as_string(member(job, "algorithm")).alias("algorithm"),
+        F.lower(as_string(member(job, "column"))).alias("column_name"),
+        as_number(member(job, "max-shrink")).alias("max_shrink"),
+    )
 
 
 class FolderCatalog:
@@ -21,20 +32,8 @@ class FolderCatalog:
 
     def merge(self, records: DataFrame) -> None:
         """Insert the folders that ``records`` name for the first time and update the others."""
-        folders = records.where(F.col("dir_path").isNotNull())
-        job = F.col("job")
-        entries = folders.withColumn("job", parse_object(records.sparkSession, F.col("job_json"))).select(
-            "dir_path",
-            "record_id",
-            "inserted_at",
-            "directory_kind",
-            as_string(member(job, "title")).alias("title"),
-            as_string(member(job, "algorithm")).alias("algorithm"),
-            F.lower(as_string(member(job, "column"))).alias("column_name"),
-            as_number(member(job, "max-shrink")).alias("max_shrink"),
-        )
-        self.table.merge(entries, _latest_records)
+        self.table.merge(records.where(F.col("dir_path").isNotNull()).select(*_RECORD_COLUMNS), _entries)
 
     def read(self) -> DataFrame:
         """The current catalogue."""
-        return self.table.read()
+        return self.table.read().drop("job_json")

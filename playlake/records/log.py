@@ -44,12 +44,9 @@ class AnalysisLog:
 
     def append(self, entries: DataFrame) -> None:
         """Store entries that have their id and time already. Columns that they lack are null."""
-        complete = entries.select(
-            *(
-                (F.col(field.name) if field.name in entries.columns else F.lit(None)).cast(field.dataType).alias(field.name)
-                for field in self._fields
-            )
-        )
+        nothing = local_table(self.spark, [], self.schema)
+        given = entries.select(*(name for name in nothing.columns if name in entries.columns))
+        complete = nothing.unionByName(given, allowMissingColumns=True)
         write_by_key(complete, f"{self.folder}/append=a{uuid.uuid4().hex}", ANALYSIS_KEY)
 
     def append_new(self, entries: DataFrame, place: Column) -> None:

@@ -24,6 +24,11 @@ def analysis_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.last_metadata(read_table(spark, tables_dir, "analysis_records"))
 
 
+def step_lead_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long users wait for each kind of job and algorithm once its input is ready."""
+    return reports.lead_times(read_table(spark, tables_dir, "analysis_records"))
+
+
 def folder_job_kind(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The kind of job that each recorded folder's path points to."""
     return reports.folder_kinds(read_table(spark, tables_dir, "analysis_records"))

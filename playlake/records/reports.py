@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.paths import CLUSTERING, FOLDER_WORDS, folder_word, job_kind
+from playlake.functions.strict_json import as_integer, as_string, member, parse_object
 from playlake.operators.rows import latest
 from playlake.records.log import ANALYSIS_KEY, METADATA, RAW_DATA, RECORD_ORDER
+from playlake.session import materialize, spread
 
 
 def summary_by_kind(records: DataFrame) -> DataFrame:
@@ -30,6 +32,31 @@ def last_metadata(records: DataFrame) -> DataFrame:
     )
 
 
+def lead_times(records: DataFrame) -> DataFrame:
+    """Per kind of job and algorithm, the seconds from the record of a step's input to that of its output.
+
+    Each step counts by its latest record, unless its input was written again since.
+    """
+    job = F.col("job")
+    with_job = spread(records.where(F.col("job_json").isNotNull()))
+    parsed = with_job.withColumn("job", parse_object(records.sparkSession, F.col("job_json"))).select(
+        *ANALYSIS_KEY,
+        *RECORD_ORDER,
+        *(as_integer(member(job, name)).alias(name) for name in ("step", "from")),
+        *(as_string(member(job, name)).alias(name) for name in ("title", "algorithm")),
+    )
+    steps = materialize(latest(parsed, [*ANALYSIS_KEY, "step"], RECORD_ORDER)).where(F.col("step").isNotNull())
+    inputs = steps.select(*ANALYSIS_KEY, F.col("step").alias("from"), F.col("inserted_at").alias("ready_at"))
+    timed = steps.where(F.col("from") != 0).join(inputs, [*ANALYSIS_KEY, "from"]).where("ready_at <= inserted_at")
+    seconds = F.timestamp_diff("MICROSECOND", "ready_at", "inserted_at") / 1e6
+    return timed.groupBy("title", "algorithm").agg(
+        F.count("*").alias("step_count"),
+        F.min(seconds).alias("min_seconds"),
+        F.avg(seconds).alias("mean_seconds"),
+        F.max(seconds).alias("max_seconds"),
+    )
+
+
 def folder_kinds(records: DataFrame) -> DataFrame:
     """The kind of job that the front end takes each recorded folder for, and whether only by default."""
     folders = records.select("dir_path").where(F.col("dir_path").isNotNull()).distinct()

@@ -63,3 +63,8 @@ def infer_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 def check_file_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each csv and tsv upload has a usable header, and which of its folder's columns it lacks."""
     return uploads.header_report(*_files_and_lines(spark, tables_dir, HEADER_ENDINGS))
+
+
+def report_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What loading each raw folder would set aside and why, so that its owner can mend the files first."""
+    return uploads.rejection_report(*_files_and_lines(spark, tables_dir, LINE_ENDINGS))

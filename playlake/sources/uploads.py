@@ -62,6 +62,22 @@ def load_cells(
     )
 
 
+def rejection_report(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per folder and reason: the files and lines that a load sets aside, and where to find the first of them."""
+    judged = load_cells(files, lines).groupBy("dir_path", "upload_id", "reason")
+    # Counting the kept lines too, and dropping them afterwards, keeps Spark from parsing each line twice.
+    per_file = judged.agg(
+        F.count("line_no").alias("lines"), F.min("line_no").alias("line_no"), F.count("reason").alias("rejected")
+    )
+    reasons = per_file.where(F.col("rejected") > 0).groupBy("dir_path", "reason")
+    return reasons.agg(
+        F.count("*").alias("file_count"),
+        F.sum("lines").alias("line_count"),
+        F.min("upload_id").alias("first_upload_id"),
+        F.min_by("line_no", "upload_id").alias("first_line_no"),
+    )
+
+
 def load_json_members(files: DataFrame, lines: DataFrame, readers: dict[str, Callable[[Column], Column]]) -> DataFrame:
     """JSON lines as typed columns, each read by its function, and ``other_keys`` for the members left."""
     own_lines = Lookup(files.select("upload_id"), ["upload_id"]).join(lines, "left_semi")

@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from playlake.functions.cells import all_of, column, is_finite, row_digest
 from playlake.learning.model import Model
@@ -18,14 +19,19 @@ from playlake.operators.lookup import Lookup
 from playlake.operators.rows import tidy
 from playlake.plans.intake import screen_posts
 from playlake.records.log import ANALYSIS_KEY, METADATA, RECORD_ORDER
-from playlake.session import default_setting
+from playlake.session import default_settings, local_table, spread
 from playlake.sources.folders import write_folder, write_screened
 from playlake.sources.keyed_table import KeyedTable
 from playlake.sources.lines import with_text_records
 from playlake.sources.uploads import current_files
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE = "spark.sql.streaming.stateStore"
+# State on the executors' disks, of which each batch uploads only its changes.
+_STATE_ON_DISK = {
+    f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class _Job:
@@ -38,50 +44,62 @@ class _Job:
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**self._trigger).start()
 
-    def _totals(self, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/totals", keys)
 
-    def _start_summing(
-        self, stream: DataFrame, keys: Sequence[str], store_batch: Callable[[DataFrame, str], DataFrame]
-    ) -> StreamingQuery:
-        """``store_batch`` writes a batch to its folder and returns amounts to add to the totals of ``keys``."""
+class _JobWithTotals(_Job):
+    """A job that keeps a table of schema ``TOTALS`` with one row per ``KEYS``."""
+
+    KEYS: Sequence[str]
+    TOTALS: str
+
+    @property
+    def _table(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/totals", self.KEYS)
+
+    def _totals(self) -> DataFrame:
+        nothing_yet = local_table(self.spark, [], self.TOTALS)
+        return self._table.read().select(*nothing_yet.columns) if self._table.next_version() else nothing_yet
+
+    def _start_summing(self, stream: DataFrame, store_batch: Callable[[DataFrame, str], DataFrame]) -> StreamingQuery:
+        """``store_batch`` writes a batch to its folder and returns the amounts to add to the totals."""
 
         def summed(amounts: DataFrame) -> DataFrame:
-            sums = (F.zeroifnull(F.sum(name)).alias(name) for name in amounts.columns if name not in keys)
-            return amounts.groupBy(*keys).agg(*sums)
+            sums = (F.zeroifnull(F.sum(name)).alias(name) for name in amounts.columns if name not in self.KEYS)
+            return amounts.groupBy(*self.KEYS).agg(*sums)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            self._totals(keys).merge(store_batch(batch, f"{self.rows_folder}/batch={batch_id}"), summed, batch_id)
+            self._table.merge(store_batch(batch, f"{self.rows_folder}/batch={batch_id}"), summed, batch_id)
 
         return self._start(stream.writeStream.foreachBatch(handle))
 
 
-class PlaybookIntake(_Job):
+class PlaybookIntake(_JobWithTotals):
     """Pass on posted playbooks that carry the token, quarantine the others, and count both by day."""
 
     KEYS = ("post_day", "verdict")
+    TOTALS = "post_day date, verdict string, post_count bigint, job_count bigint"
 
     def start(self, posts: DataFrame, token: str) -> StreamingQuery:
         """Start on a stream of posts."""
 
         def store_batch(batch: DataFrame, folder: str) -> DataFrame:
-            passed, refused = write_screened(batch, folder, "body")
+            passed, refused = write_screened(screen_posts(spread(batch), token), folder, "body")
             counted = (F.to_date("received_at").alias("post_day"), F.lit(1).alias("post_count"))
             return passed.select(*counted, F.lit("passed").alias("verdict"), "job_count").unionByName(
                 refused.select(*counted, F.col("reason").alias("verdict")), allowMissingColumns=True
             )
 
-        return self._start_summing(screen_posts(posts, token), self.KEYS, store_batch)
+        return self._start_summing(posts, store_batch)
 
     def daily_counts(self) -> DataFrame:
         """Posts, and the jobs of those that passed, per day and verdict."""
-        return self._totals(self.KEYS).read()
+        return self._totals()
 
 
-class LineLoader(_Job):
+class LineLoader(_JobWithTotals):
     """Load the lines of text uploads as they arrive, and keep totals per raw folder."""
 
     KEYS = ("dir_path",)
+    TOTALS = "dir_path string, loaded_rows bigint, rejected_lines bigint, amount_sum bigint"
 
     def start(self, lines: DataFrame, uploads: DataFrame) -> StreamingQuery:
         """Start on a stream of lines. ``uploads`` is read once, now."""
@@ -94,11 +112,11 @@ class LineLoader(_Job):
                 rejected.select("dir_path", F.lit(1).alias("rejected_lines")), allowMissingColumns=True
             )
 
-        return self._start_summing(lines, self.KEYS, store_batch)
+        return self._start_summing(lines, store_batch)
 
     def folder_totals(self) -> DataFrame:
         """Loaded rows, rejected lines and the sum of amounts per raw folder."""
-        return self._totals(self.KEYS).read().select("dir_path", "loaded_rows", "rejected_lines", "amount_sum")
+        return self._totals()
 
 
 class RowCleaner(_Job):
@@ -111,19 +129,21 @@ class RowCleaner(_Job):
         lies on the executors' disks (RocksDB) unless the session chooses another state store.
         """
         complete = tidy(rows).where(all_of(column(name).isNotNull() for name in rows.columns))
-        first_copies = complete.withColumn("_digest", row_digest(rows.schema)).dropDuplicates(["_digest"]).drop("_digest")
-        with default_setting(self.spark, _STATE_STORE, _ROCKS_DB):
+        digested = complete.withColumn("_digest", row_digest(rows.schema))
+        first_copies = digested.dropDuplicates(["_digest"]).drop("_digest")
+        with default_settings(self.spark, _STATE_ON_DISK):
             return self._start(first_copies.writeStream.format("parquet").option("path", self.rows_folder))
 
-    def cleaned(self) -> DataFrame:
-        """The cleaned rows of all committed batches."""
-        return self.spark.read.parquet(self.rows_folder)
+    def cleaned(self, schema: StructType) -> DataFrame:
+        """The cleaned rows of all committed batches of a stream with this schema."""
+        return self.spark.read.schema(schema).parquet(self.rows_folder)
 
 
-class RowScorer(_Job):
+class RowScorer(_JobWithTotals):
     """Apply a fixed regression model to arriving rows, and follow its error day by day."""
 
     KEYS = ("day",)
+    TOTALS = "day date, row_count bigint, predicted double, squared_error double"
 
     def start(self, rows: DataFrame, model: Model, target: str, time: str) -> StreamingQuery:
         """Start on a stream of rows. Those with a ``time``, a finite ``target`` and a prediction are measured."""
@@ -137,18 +157,25 @@ class RowScorer(_Job):
                 F.pow(column(target) - F.col("prediction"), 2).alias("squared_error"),
             )
 
-        return self._start_summing(model.predict(rows), self.KEYS, store_batch)
+        return self._start_summing(model.predict(rows), store_batch)
 
     def daily_errors(self) -> DataFrame:
         """The measured rows, their mean prediction and their root mean squared error per day."""
         rows = F.col("row_count")
         mean, rmse = F.col("predicted") / rows, F.sqrt(F.col("squared_error") / rows)
-        return self._totals(self.KEYS).read().select("day", rows, mean.alias("mean_prediction"), rmse.alias("rmse"))
+        return self._totals().select("day", rows, mean.alias("mean_prediction"), rmse.alias("rmse"))
 
 
-class ProgressTracker(_Job):
+class ProgressTracker(_JobWithTotals):
     """Follow the records as they are appended, and keep the current state of every analysis."""
 
+    KEYS = ANALYSIS_KEY
+    TOTALS = """
+        database_id string, analysis_id string, record_count bigint, times_ended bigint,
+        last_record struct<inserted_at: timestamp_ntz, record_id: bigint, ends: boolean>,
+        last_folder struct<inserted_at: timestamp_ntz, record_id: bigint, dir_path: string>
+    """
+
     def start(self, records: DataFrame) -> StreamingQuery:
         """Start on a stream of records. States combine by sums and maxima, so arrival order cannot matter."""
         ends = F.col("kind").eqNullSafe(METADATA)
@@ -166,21 +193,17 @@ class ProgressTracker(_Job):
             return parts.groupBy(*ANALYSIS_KEY).agg(*sums, *latest)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            self._totals(ANALYSIS_KEY).merge(batch, combined, batch_id)
+            self._table.merge(batch, combined, batch_id)
 
         return self._start(states.writeStream.foreachBatch(handle))
 
     def progress(self) -> DataFrame:
         """Per analysis: its records, its last folder, and whether its very last record ended it."""
-        return (
-            self._totals(ANALYSIS_KEY)
-            .read()
-            .select(
-                *ANALYSIS_KEY,
-                "record_count",
-                F.col("last_record.inserted_at").alias("last_at"),
-                F.col("last_folder.dir_path").alias("last_folder"),
-                F.col("last_record.ends").alias("ended"),
-                "times_ended",
-            )
+        return self._totals().select(
+            *ANALYSIS_KEY,
+            "record_count",
+            F.col("last_record.inserted_at").alias("last_at"),
+            F.col("last_folder.dir_path").alias("last_folder"),
+            F.col("last_record.ends").alias("ended"),
+            "times_ended",
         )

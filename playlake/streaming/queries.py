@@ -7,8 +7,8 @@ starts afresh in a scratch folder.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlake.learning.datasets import VOYAGE_FEATURES
 from playlake.learning.model import Model, fit_model
-from playlake.learning.queries import VOYAGE_FEATURES
 from playlake.plans.queries import SAMPLE_TOKEN
 from playlake.session import scratch_folder
 from playlake.sources.tables import read_table, stream_table
@@ -35,10 +35,13 @@ def stream_load_lines(spark: SparkSession, tables_dir: str, output_dir: str | No
 def stream_clean_reports(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the ship reports as a stream, and summarize the cleaned table by day and type of ship."""
     cleaner = RowCleaner(spark, output_dir or scratch_folder(spark))
-    cleaner.start(stream_table(spark, tables_dir, "ship_reports")).awaitTermination()
-    days = cleaner.cleaned().groupBy(F.to_date("reported_at").alias("report_day"), "ship_type")
+    reports = stream_table(spark, tables_dir, "ship_reports")
+    cleaner.start(reports).awaitTermination()
+    days = cleaner.cleaned(reports.schema).groupBy(F.to_date("reported_at").alias("report_day"), "ship_type")
     return days.agg(
-        F.count("*").alias("row_count"), F.count_distinct("ship_id").alias("ship_count"), F.sum("fuel_t").alias("fuel_sum")
+        F.count("*").alias("row_count"),
+        F.count_distinct("ship_id").alias("ship_count"),
+        F.sum("fuel_t").alias("fuel_sum"),
     )
 
 

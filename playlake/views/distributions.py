@@ -2,10 +2,12 @@
 
 import math
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playlake.functions.arrays import text_array
 from playlake.functions.cells import column, finite
 from playlake.operators.rows import stack
 from playlake.session import local_table
@@ -41,7 +43,8 @@ def histograms(rows: DataFrame, names: Sequence[str], bins: int = 10, min_range:
             edges += [(name, index, cuts[index], cuts[index + 1]) for index in range(bins)]
             place = ((number - low) / (high - low) * bins).cast("int")
             bin_of[name] = F.when(place >= bins, bins - 1).otherwise(place)
-    counts = stack(rows, bin_of).groupBy("column_name", F.col("value").alias("bin")).agg(F.count("*").alias("row_count"))
+    binned = stack(rows, bin_of).withColumnRenamed("value", "bin")
+    counts = binned.groupBy("column_name", "bin").agg(F.count("*").alias("row_count"))
     frame = local_table(rows.sparkSession, edges, "column_name string, bin int, low_edge double, high_edge double")
     # The broadcast side has at most one row per bin.
     return frame.join(F.broadcast(counts), ["column_name", "bin"], "left").fillna({"row_count": 0})
@@ -88,6 +91,20 @@ def quantiles(
     return pairs.select(column(by), "column_name", "pct", "value_count", "quantile")
 
 
+def correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Pearson's correlation of every two columns, over the rows that have both; null if one is constant there."""
+    pairs = list(combinations(names, 2))
+    both = (F.struct(column(first).alias("x"), column(second).alias("y")) for first, second in pairs)
+    points = rows.withColumns(_numbers(names)).select(F.posexplode(F.array(*both)).alias("pair", "point"))
+    is_complete = F.col("point.x").isNotNull() & F.col("point.y").isNotNull()
+    x, y = F.when(is_complete, F.col("point.x")), F.when(is_complete, F.col("point.y"))
+    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    correlation = F.when(both_vary, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
+    found = points.groupBy("pair").agg(F.count(x).alias("row_count"), correlation.alias("correlation"))
+    first, second = (F.get(text_array(side), "pair") for side in zip(*pairs, strict=True))
+    return found.select(first.alias("column_name"), second.alias("other_column"), "row_count", "correlation")
+
+
 def distinct_estimates(rows: DataFrame, by: str, name: str) -> DataFrame:
     """Per group, the exact ``value_count`` of a column and a HyperLogLog estimate of its different values."""
     hashed = rows.where(column(name).isNotNull()).select(column(by), F.xxhash64(column(name)).alias("_hash"))

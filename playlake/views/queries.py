@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.functions.cells import stripped
-from playlake.learning.model import fit_model
-from playlake.learning.queries import (
+from playlake.learning.datasets import (
     VOYAGE_FEATURES,
     WATER_FEATURES,
     WATER_MEASURES,
@@ -13,11 +12,13 @@ from playlake.learning.queries import (
     measured_voyages,
     samples_by_water_kind,
 )
+from playlake.learning.evaluation import out_of_fold_predictions
+from playlake.learning.model import entry_for_true, fit_model
 from playlake.operators.cleaning import cleaning_report
 from playlake.operators.lookup import Lookup
 from playlake.operators.profiles import column_profile
 from playlake.operators.rows import tidy
-from playlake.session import materialize
+from playlake.session import local_table, materialize
 from playlake.sources.tables import read_table
 from playlake.sources.uploads import current_files
 from playlake.views import distributions, results
@@ -30,6 +31,11 @@ def _fuel_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fit_model(reports, "linear regression", "fuel_t", VOYAGE_FEATURES).predict(reports)
 
 
+def _unseen_predictions(spark: SparkSession, tables_dir: str, target: str) -> DataFrame:
+    samples = measured_samples(spark, tables_dir).select("sample_id", *WATER_FEATURES, target)
+    return out_of_fold_predictions(samples, "random forest classifier", target, WATER_FEATURES, ["probabilities"])
+
+
 def view_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A histogram of ten bins for each measurement in the ship reports."""
     return distributions.histograms(read_table(spark, tables_dir, "ship_reports"), SHIP_MEASURES)
@@ -53,6 +59,11 @@ def view_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distributions.quantiles(reports, "ship_type", measures, percents=[1, 25, 50, 75, 99])
 
 
+def view_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly every two measurements of the ship reports go together, to spot redundant features."""
+    return distributions.correlations(read_table(spark, tables_dir, "ship_reports"), SHIP_MEASURES)
+
+
 def view_scatter_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A repeatable random sample of 200 (speed, fuel) points for each type of ship."""
     points = read_table(spark, tables_dir, "ship_reports").select("ship_type", "report_id", "speed_kn", "fuel_t")
@@ -62,10 +73,11 @@ def view_scatter_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 def estimate_distinct_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each user, the non-empty lines uploaded and an estimate of how many of them differ."""
     files = current_files(read_table(spark, tables_dir, "uploads"))
-    owners = Lookup(files.select("upload_id", F.substring_index("file_path", "/", 1).alias("database_id")), ["upload_id"])
+    owners = files.select("upload_id", F.substring_index("file_path", "/", 1).alias("database_id"))
     lines = read_table(spark, tables_dir, "raw_lines").where(F.col("line_text") != "")
-    hashes = owners.join(lines.select("upload_id", F.xxhash64("line_text").alias("line")))
-    return distributions.distinct_estimates(hashes, "database_id", "line").withColumnRenamed("value_count", "line_count")
+    hashes = Lookup(owners, ["upload_id"]).join(lines.select("upload_id", F.xxhash64("line_text").alias("line")))
+    estimates = distributions.distinct_estimates(hashes, "database_id", "line")
+    return estimates.withColumnRenamed("value_count", "line_count")
 
 
 def view_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,6 +97,27 @@ def view_confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return results.confusion_matrix(classified, "quality")
 
 
+def view_class_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision, recall and F1 of each water quality; every sample is judged by a forest that has not seen it."""
+    return results.class_scores(_unseen_predictions(spark, tables_dir, "quality"), "quality")
+
+
+def view_roc_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hits against false alarms at each threshold for calling a sample stable, by forests that have not seen it."""
+    scored = _unseen_predictions(spark, tables_dir, "stable")
+    return results.roc_curve(scored, F.col("stable"), entry_for_true("probabilities", 0.0))
+
+
+def view_feature_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which columns of the ship reports a forest relies on for fuel use, as a job names only its target."""
+    reports = read_table(spark, tables_dir, "ship_reports")
+    model = fit_model(reports, "random forest regression", "fuel_t", exclude=["report_id", "ship_id", "remark"])
+    shares = {} if model.fitted is None else model.importances()
+    ranking = sorted(shares, key=lambda name: (-shares[name], name))
+    rows = [(name, shares[name], place) for place, name in enumerate(ranking, start=1)]
+    return local_table(spark, rows, "column_name string, importance double, place int")
+
+
 def view_regression_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The errors of the linear fuel model, overall and for each type of ship."""
     scope = F.concat(F.lit("type:"), stripped(F.col("ship_type")))

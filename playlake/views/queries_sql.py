@@ -1,5 +1,9 @@
 """The exact chart tables stated in DuckDB SQL, which the tests compare them with."""
 
+from itertools import combinations
+
+from playlake.views.queries import SHIP_MEASURES
+
 HISTOGRAMS = """
 WITH cells AS (
     SELECT *, min(number) OVER same AS low, max(number) OVER same - min(number) OVER same AS span
@@ -9,7 +13,9 @@ WITH cells AS (
     )
     WHERE isfinite(number) WINDOW same AS (PARTITION BY column_name)
 ),
-bins AS (SELECT *, unnest(range(if(span = 0, 1, 10)))::INT AS bin FROM (SELECT DISTINCT column_name, low, span FROM cells)),
+bins AS (
+    SELECT *, unnest(range(if(span = 0, 1, 10)))::INT AS bin FROM (SELECT DISTINCT column_name, low, span FROM cells)
+),
 counts AS (
     SELECT column_name, if(span = 0, 0, least(9, floor((number - low) / span * 10)))::INT AS bin, count(*) AS found
     FROM cells GROUP BY ALL
@@ -43,3 +49,10 @@ COLUMN_PROFILE = "UNION ALL".join(
     [_NUMBER_PROFILE.format(name=name) for name in ("ph", "salinity", "oxygen", "turbidity", "temp_c", "nitrate")]
     + [_OTHER_PROFILE.format(name=name) for name in ("site", "stable", "quality")]
 )
+
+_CORRELATION = """
+SELECT '{x}' AS column_name, '{y}' AS other_column, count(*) AS row_count,
+       if(min({x}) < max({x}) AND min({y}) < max({y}), corr({x}, {y}), NULL) AS correlation
+FROM ship_reports WHERE isfinite({x}) AND isfinite({y})
+"""
+CORRELATIONS = "UNION ALL".join(_CORRELATION.format(x=x, y=y) for x, y in combinations(SHIP_MEASURES, 2))

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, NumericType
 
-from playlake.functions.cells import column, finite, tidy_cell
+from playlake.functions.arrays import text_array
+from playlake.functions.cells import as_double, column, finite, tidy_cell
 from playlake.functions.paths import CLASSIFICATION, CLUSTERING, REGRESSION
 from playlake.learning.evaluation import error_measures
 from playlake.learning.model import MAX_LABELS
@@ -17,27 +18,67 @@ from playlake.session import materialize
 from playlake.views.distributions import histograms, top_values
 
 
-def confusion_matrix(classified: DataFrame, target: str) -> DataFrame:
-    """The count of every pair of actual and predicted label among the labelled rows, with the accuracy."""
+def _total(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+
+def _pair_counts(classified: DataFrame, target: str) -> DataFrame:
     actual = tidy_cell(column(target), classified.schema[target].dataType).cast("string")
     pairs = classified.select(actual.alias("actual"), F.col("prediction").cast("string").alias("predicted")).dropna()
-    counts = materialize(pairs.groupBy("actual", "predicted").count())
-    labels = distinct_values(counts.select(F.explode(F.array("actual", "predicted")).alias("label")), "label", MAX_LABELS)
+    return pairs.groupBy("actual", "predicted").count()
+
+
+def confusion_matrix(classified: DataFrame, target: str) -> DataFrame:
+    """The count of every pair of actual and predicted label among the labelled rows, with the accuracy."""
+    counts = materialize(_pair_counts(classified, target))
+    both_sides = counts.select(F.explode(F.array("actual", "predicted")).alias("label"))
+    labels = distinct_values(both_sides, "label", MAX_LABELS)
     if labels is None:
         raise ValueError(f"{target} has more than {MAX_LABELS} labels, too many for a confusion matrix")
-    right = F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("count")).otherwise(0))
+    right = _total(F.col("actual") == F.col("predicted"))
     overall = Constants(counts.agg((right / F.sum("count")).alias("accuracy")))
     by_actual = counts.groupBy("actual").agg(
         F.map_from_entries(F.collect_list(F.struct("predicted", "count"))).alias("found"),
         F.sum("count").alias("actual_rows"),
     )
-    matrix = by_actual.withColumn("predicted", F.explode(F.lit(list(labels)).cast("array<string>")))
+    matrix = by_actual.withColumn("predicted", F.explode(text_array(labels)))
     row_count = F.zeroifnull(F.try_element_at("found", "predicted")).alias("row_count")
     return overall.join(matrix.select("actual", "predicted", row_count, "actual_rows"))
 
 
+def class_scores(classified: DataFrame, target: str) -> DataFrame:
+    """Precision, recall and F1 of every label. Accuracy alone hides a rare label that is never found."""
+    actual, predicted, label = F.col("actual"), F.col("predicted"), F.col("label")
+    concerned = F.explode(F.array_distinct(F.array(actual, predicted)))
+    sides = _pair_counts(classified, target).withColumn("label", concerned)
+    held, claimed, right = _total(actual == label), _total(predicted == label), _total(actual == predicted)
+    return sides.groupBy("label").agg(
+        held.alias("actual_rows"),
+        claimed.alias("predicted_rows"),
+        F.try_divide(right, claimed).alias("precision"),
+        F.try_divide(right, held).alias("recall"),
+        (2 * right / (held + claimed)).alias("f1"),
+    )
+
+
+def roc_curve(scored: DataFrame, is_positive: Column, probability: Column, steps: int = 100) -> DataFrame:
+    """What calling a row positive from each of ``steps`` + 1 evenly spaced probabilities on would give.
+
+    Rows are counted by the last threshold that they reach, so the curve needs no sort.
+    """
+    known = scored.select(is_positive.alias("positive"), (probability * steps).cast("int").alias("reached")).dropna()
+    counts = known.groupBy("positive", "reached").count().withColumn("step", F.explode(F.expr(f"sequence(0, {steps})")))
+    positive, flagged = F.col("positive"), F.col("reached") >= F.col("step")
+    return counts.groupBy((F.col("step") / steps).alias("threshold")).agg(
+        _total(flagged).alias("flagged_rows"),
+        F.try_divide(_total(flagged & positive), _total(positive)).alias("true_positive_rate"),
+        F.try_divide(_total(flagged & ~positive), _total(~positive)).alias("false_positive_rate"),
+        F.try_divide(_total(flagged & positive), _total(flagged)).alias("precision"),
+    )
+
+
 def _with_residuals(regressed: DataFrame, target: str) -> DataFrame:
-    known = regressed.withColumn("_actual", finite(column(target).try_cast("double")))
+    known = regressed.withColumn("_actual", as_double(column(target), regressed.schema[target].dataType))
     return known.withColumn("_residual", F.col("_actual") - F.col("prediction")).where(F.col("_residual").isNotNull())
 
 
@@ -79,7 +120,7 @@ def charts_for(rows: DataFrame, job_kind: str, column_name: str | None = None) -
     numbers = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
     if job_kind == CLUSTERING:
         return {"clusters": cluster_profile(rows, [name for name in numbers if name != "prediction"])}
-    others = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType) and field.name not in numbers]
+    others = [field.name for field in rows.drop(*numbers).schema if isinstance(field.dataType, AtomicType)]
     charts = {"profile": column_profile(rows)}
     if numbers:
         charts["histograms"] = histograms(rows, numbers)

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from playlake.session import build_session
-from tests.support.awkward import write_awkward_lake
+from tests.support.awkward import write_awkward_lake, write_empty_lake
 from tests.support.lake import Lake
 
 
@@ -15,6 +15,9 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
+        # The tests are many short jobs, on which the optimizing compiler would never pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
@@ -35,6 +38,11 @@ def awkward_lake(tmp_path_factory):
     return write_awkward_lake(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def empty_lake(tmp_path_factory):
+    return write_empty_lake(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture(params=["sample_lake", "awkward_lake"])
 def lake(request):
     return request.getfixturevalue(request.param)

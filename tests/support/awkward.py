@@ -46,6 +46,7 @@ COLUMNS = {
         **{"stable": BOOL, "quality": TEXT},
     },
     "visit_forms": {"form_id": LONG, **dict.fromkeys(["age", "weight_kg", "visit_date", "smoker", "details"], TEXT)},
+    "embeddings": {"vec_id": LONG, "embedding": pa.list_(pa.float32()), "label": INT},
 }
 SCHEMAS = {name: pa.schema(columns) for name, columns in COLUMNS.items()}
 
@@ -101,7 +102,8 @@ def _time(hours: float) -> datetime:
 
 
 def job(step, from_step, next_steps, title, **fields) -> dict:
-    return {"job_id": step and 10 + step, "step": step, "from_step": from_step, "next_steps": next_steps, "title": title} | fields
+    links = {"step": step, "from_step": from_step, "next_steps": next_steps}
+    return {"job_id": step and 10 + step, **links, "title": title, **fields}
 
 
 def _random_job(rng: random.Random) -> dict | None:
@@ -129,13 +131,15 @@ def _playbooks(rng: random.Random) -> list[dict]:
     named = [
         *[("Lab", "A1", chain), ("lab", "a1", two_loads), ("LAB", "a2", two_loads), ("lab", "A3", two_loads)],
         *[("lab", "ring", ring), ("lab", "chain", chain), ("007", "1e3", [*diamond, job(4, 2, [1], "visualize")])],
-        *[(None, "x", two_loads), ("", " ", two_loads), ("lab", "none", None), ("lab", "empty", []), ("lab", "null", [None])],
+        *[(None, "x", two_loads), ("", " ", two_loads)],
+        *[("lab", "none", None), ("lab", "empty", []), ("lab", "null", [None])],
     ]
     for number in range(150):
         named.append(("Fuzz", f"F{number // 2}", [_random_job(rng) for _ in range(rng.randrange(1, 8))]))
     ids, place = [None, 11, 12, 13], {"top_px": 1.5, "left_px": None}
     times = ["2024-02-29 23:59:59:007", "2023-02-29 10:00:00:000", "2024-01-01 24:00:00:000", "2024-01-01 10:00:00.000"]
-    times += ["2024-1-01 10:00:00:000", "2024-01-01 10:00:00:00", "2024-01-01 10:00:60:000", "2024-01-01 10:00:00:000\n", None]
+    times += ["2024-1-01 10:00:00:000", "2024-01-01 10:00:00:00", "2024-01-01 10:00:60:000"]
+    times += ["2024-01-01 10:00:00:000\n", None]
     return [
         {
             **{"submission_id": number, "received_at": _time(number // 4), "jobs": jobs},
@@ -160,7 +164,7 @@ def _posts() -> list[dict]:
     text = json.dumps(sound)
     bodies += [text, text + " x", text[:18], text[:-1] + ', "token": "other"}', '{"token": "other", ' + text[1:]]
     bodies += [text.replace('"token"', '"Token"'), text.replace("sample-token", "sample\\u002dtoken")]
-    return [{"post_id": number, "received_at": _time(number % 5 * 12), "body": body} for number, body in enumerate(bodies)]
+    return [{"post_id": n, "received_at": _time(n % 5 * 12), "body": body} for n, body in enumerate(bodies)]
 
 
 def _uploads() -> tuple[list[dict], list[dict]]:
@@ -168,7 +172,7 @@ def _uploads() -> tuple[list[dict], list[dict]]:
     files += [("lab/analysis-a1/raw/people.txt", 4, ["old 1 1"] * 20), ("lab/analysis-a1/raw/none.txt", 1, ["old 2 2"])]
     files += [("tie/again.txt", 2, ["first 1 1", "first 2 2"]), ("tie/again.txt", 2, ["second 1 1"])]
     files += [("u/f/a.csv", 0, ["gone", "1"]), ("tie/other.txt", 2, ["first 1 1"]), ("tie/other.txt", 2, ["bad"])]
-    uploads = [{"upload_id": n, "file_path": path, "uploaded_at": _time(hour)} for n, (path, hour, _) in enumerate(files)]
+    uploads = [{"upload_id": n, "file_path": path, "uploaded_at": _time(at)} for n, (path, at, _) in enumerate(files)]
     lines = [
         {"upload_id": upload_id, "line_no": line_no, "line_text": text}
         for upload_id, (_, _, texts) in enumerate(files)
@@ -181,9 +185,11 @@ def _records(rng: random.Random) -> list[dict]:
     words = ["loaded", "cleaned", "classified", "regressed", "clustered"]
     paths = [f"fuzz/analysis-f{n}/{word}-{step}" for n in range(0, 75, 3) for word in words for step in (1, 2, 3)]
     paths += [f"lab/analysis-{name}/cleaned-{step}" for name in ("chain", "ring") for step in range(2, 131)]
-    paths += 4 * [None, None, "", "a", "a/b", "a/b/", "a//raw-1", "a/b/Loaded-1", "a/b/loaded", "a/b/c/d", "a/b/cleaned-2"]
+    foreign = ["", "a", "a/b", "a/b/", "a//raw-1", "a/b/Loaded-1", "a/b/loaded", "a/b/c/d", "a/b/cleaned-2"]
+    paths += 4 * [None, None, *foreign]
     jobs = [None, '{"title": "x", "title": "cleaning", "max-shrink": 1, "column": "AGE"}', *NOT_ONE_OBJECT[::6]]
     jobs += ['{"title": 5, "algorithm": "Any", "max-shrink": "0.5", "column": null}', '{"max-shrink": 2.5e-1}']
+    jobs += ['{"step": 1, "from": 0}', '{"step": 2, "from": 1, "title": "cleaning"}', '{"step": "3", "from": 2}']
     return [
         {
             **{"record_id": number, "inserted_at": _time(rng.choice([1, 1, 24, 48, 48])), "dir_path": path},
@@ -214,22 +220,25 @@ def _spoil(rng: random.Random, row: dict, keep: str, rate: float) -> dict:
 
 
 def _ship_reports(rng: random.Random) -> list[dict]:
-    rows = []
+    rows, remarks = [], ["n/a", 'line\nbreak, "quoted"', "é", "e\u0301", "\U0001f6a2", "\uffee"]
     for number in range(-10, 230):
         speed, draft = rng.randrange(50, 200) / 10, rng.randrange(30, 150) / 10
         row = {
             **{"report_id": number - number % 17 // 16, "ship_id": min(rng.randrange(30), 20)},
             "reported_at": _time(rng.randrange(-2100, 900)) + timedelta(microseconds=number % 3),
             **{"ship_type": rng.choice(["tug", "ferry", "Ärger"]), "laden": rng.random() < 0.5, "speed_kn": speed},
-            **{"draft_m": draft, "wind_ms": 4.0, "wave_m": rng.choice([0.0, 1.5, 2.0]), "hull_days": rng.randrange(700)},
+            **{"draft_m": draft, "wind_ms": 4.0, "wave_m": rng.choice([0.0, 1.5, 2.0])},
+            "hull_days": rng.randrange(700),
             **{"fuel_t": speed**2 * draft / 50 + rng.random(), "alarms": rng.choice([0, 0, 0, 1, 3, -1])},
-            "remark": rng.choice(["n/a", 'line\nbreak, "quoted"', "é", "e\u0301", "\U0001f6a2", "\uffee", f"free {number}"]),
+            "remark": rng.choice([*remarks, f"free {number}"]),
         }
         rows.append(_spoil(rng, row, "report_id", 0.06))
     whole = {**row, "reported_at": _time(24), "ship_type": "new"}
     rows += [whole | {"ship_id": 100, "hull_days": None}, whole | {"ship_id": 101, "fuel_t": nan}]
-    rows += [whole | {"ship_id": 102}] * 3 + [whole | {"ship_id": 102, "wave_m": w, "speed_kn": 1.0} for w in (None, None, 9.0)]
-    rows += [whole | {"ship_id": 103, "wave_m": 0.0, "reported_at": _time(24) + timedelta(microseconds=n)} for n in (0, 1)]
+    rows += [whole | {"ship_id": 102}] * 3
+    rows += [whole | {"ship_id": 102, "wave_m": w, "speed_kn": 1.0} for w in (None, None, 9.0)]
+    close_times = (_time(24), _time(24) + timedelta(microseconds=1))
+    rows += [whole | {"ship_id": 103, "wave_m": 0.0, "reported_at": time} for time in close_times]
     return rows + rng.sample(rows[:200], 8)
 
 
@@ -246,8 +255,8 @@ def _lab_samples(rng: random.Random) -> list[dict]:
 def _visit_forms(rng: random.Random) -> list[dict]:
     cells = {
         "age": [" 30 ", "+30", "030", "-1", "0", "120", "121", "30.0", "1234567890", "٣٠", "30\n", "", None],
-        "weight_kg": ["70", "70.", ".5", "7e1", "1", "500.0", "500.01", "70,5", "1e999", "NaN", ".", "70d", "0x1p3", None],
-        "visit_date": ["2024-02-29", " 1500-01-01", "2023-02-29", "2024-2-9", "2024", "2024-02-29T00", "0000-01-01", " "],
+        "weight_kg": [*"70 70. .5 7e1 1 500.0 500.01 70,5 1e999 NaN . 70d 0x1p3".split(), None],
+        "visit_date": ["2024-02-29", " 1500-01-01", *"2023-02-29 2024-2-9 2024 2024-02-29T00 0000-01-01".split(), " "],
         "smoker": ["true", " FALSE", "yes", "1", "t", None],
         "details": [
             *[None, "{}", *NOT_ONE_OBJECT, '{"pulse": 60, "pulse": 61, "Pulse": 1, "symptoms": []}'],
@@ -261,6 +270,20 @@ def _visit_forms(rng: random.Random) -> list[dict]:
     return [{"form_id": rng.randrange(3), **sound, name: cell} for name, column in cells.items() for cell in column]
 
 
+def _embeddings(rng: random.Random) -> list[dict]:
+    whole = [[rng.gauss(0, 1) for _ in range(64)] for _ in range(10)]
+    broken = [None, [], whole[0][:63], [*whole[0], 1.0], *([*whole[0][:63], last] for last in (None, nan, inf))]
+    vectors = enumerate(whole + 30 * whole[:1] + broken)
+    return [{"vec_id": number, "embedding": vector, "label": number % 3 or None} for number, vector in vectors]
+
+
+def write_empty_lake(folder: Path) -> Lake:
+    lake = Lake(folder)
+    for name, schema in SCHEMAS.items():
+        lake.write(name, [], schema)
+    return lake
+
+
 def write_awkward_lake(folder: Path) -> Lake:
     rng, lake = random.Random(7), Lake(folder)
     uploads, lines = _uploads()
@@ -268,7 +291,7 @@ def write_awkward_lake(folder: Path) -> Lake:
         **{"playbooks": _playbooks(rng), "playbook_posts": _posts(), "uploads": uploads, "raw_lines": lines},
         "algorithms": [{"algorithm": name, "title": algorithm.title} for name, algorithm in ALGORITHMS.items()],
         **{"analysis_records": _records(rng), "store_objects": _objects(), "ship_reports": _ship_reports(rng)},
-        **{"lab_samples": _lab_samples(rng), "visit_forms": _visit_forms(rng)},
+        **{"lab_samples": _lab_samples(rng), "visit_forms": _visit_forms(rng), "embeddings": _embeddings(rng)},
     }
     for name, rows in tables.items():
         lake.write(name, rows, SCHEMAS[name])

@@ -1,6 +1,8 @@
 """Comparing results as multisets of rows, with a tolerance on doubles only."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +20,8 @@ def _sort_key(row: dict) -> tuple:
 def _agree(left, right, tolerance: float) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance) or math.isnan(left) and math.isnan(right)
+    if isinstance(left, list) and isinstance(right, list):
+        return len(left) == len(right) and all(_agree(*pair, tolerance) for pair in zip(left, right, strict=True))
     return type(left) is type(right) and left == right
 
 
@@ -30,4 +34,6 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: list[dict], toler
 
 
 def physical_plan(result: DataFrame) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()
+    with redirect_stdout(StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()

@@ -23,6 +23,12 @@ class Lake:
         pq.write_table(pa.Table.from_pylist(rows, schema), self.folder / f"{name}.parquet")
         return self
 
+    def deliver(self, name: str, rows: pa.Table) -> None:
+        """Add one more file to a table that is a folder."""
+        folder = self.folder / f"{name}.parquet"
+        folder.mkdir(parents=True, exist_ok=True)
+        pq.write_table(rows, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+
     def sql(self, statement: str) -> list[dict]:
         with duckdb.connect() as connection:
             for path in self.folder.glob("*.parquet"):

@@ -6,6 +6,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
+from operator import itemgetter
 from statistics import fmean
 
 
@@ -130,4 +131,4 @@ def latest_playbooks(lake) -> dict[str, dict]:
     """Each analysis's latest submission, by analysis folder."""
     named = having(lake.rows("playbooks"), ["database_id", "analysis_id"])
     analyses = group_by(named, lambda row: f"{row['database_id']}/analysis-{row['analysis_id']}".lower())
-    return {base: max(rows, key=lambda row: (row["received_at"], row["submission_id"])) for base, rows in analyses.items()}
+    return {base: max(rows, key=itemgetter("received_at", "submission_id")) for base, rows in analyses.items()}

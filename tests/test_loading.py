@@ -1,5 +1,6 @@
 """Loading uploads and raw folders. The broken lines here are made up for the tests."""
 
+from collections import Counter
 from datetime import date
 
 import pyarrow as pa
@@ -70,7 +71,9 @@ def _cells_by_line(path: str, lines: dict[int, str]) -> dict[int, dict]:
 def test_mixed_folders_match_columns_by_name(spark, lake, tmp_path):
     expected = [
         {
-            **{"upload_id": upload["upload_id"], "line_no": line_no, "dir_path": upload["file_path"].rpartition("/")[0]},
+            "upload_id": upload["upload_id"],
+            "line_no": line_no,
+            "dir_path": upload["file_path"].rpartition("/")[0],
             **{name: plain.tidy_value(cells.get(name)) for name in ("name", "town")},
             **{name: plain.small_integer(plain.tidy_value(cells.get(name))) for name in ("age", "amount")},
         }
@@ -94,6 +97,21 @@ def test_refused_files_and_rejected_lines_are_set_aside(spark, awkward_lake, tmp
     assert {("short,1", "field_count"), ("", "empty_line"), ('"a"b,1,2,3,4,5,6', "bad_quotes")} <= lines
 
 
+def test_every_line_is_either_loaded_or_reported_as_rejected(spark, lake):
+    expected = Counter()
+    for upload, lines in plain.current_files(lake):
+        path = upload["file_path"].lower()
+        if path.endswith((".txt", ".csv", ".tsv", ".jsonl")):
+            has_header = path.endswith("sv") and bool(_cells_by_line(path, dict.fromkeys((1, 2), lines.get(1, ""))))
+            rejected = len(lines) - has_header - len(_cells_by_line(path, lines))
+            expected[upload["file_path"].rpartition("/")[0]] += rejected
+    found = Counter()
+    for row in rows_of(queries.report_rejected_lines(spark, lake.path)):
+        found[row["dir_path"]] += row["line_count"]
+        assert row["reason"] and row["file_count"] > 0
+    assert found == expected
+
+
 class TestLoadedFiles:
     EXPECTED = f"{queries_sql.TEXT_ROWS} SELECT * EXCLUDE (dir_path, is_kept) FROM text_rows WHERE is_kept"
 
@@ -144,7 +162,8 @@ class TestRawFolder:
             {"name": "flo", "amount": 7},
         ]
         assert_same_rows(loaded, [blank | row for row in known])
-        assert sorted(row.reason for row in rejected.collect()) == ["bad_quotes", "malformed", "name_twice", "name_twice"]
+        reasons = sorted(row.reason for row in rejected.collect())
+        assert reasons == ["bad_quotes", "malformed", "name_twice", "name_twice"]
 
     def test_a_declared_schema_chooses_columns_and_types(self, spark, tmp_path):
         (tmp_path / "a.csv").write_text("id,size.m,other\n007,3,x\n")

@@ -1,5 +1,9 @@
 """The record log and the reports built on it."""
 
+from collections import defaultdict
+from operator import itemgetter
+from statistics import fmean
+
 import pytest
 
 from playlake.records import queries, queries_sql
@@ -45,7 +49,8 @@ def test_appending_keeps_order_and_leaves_earlier_files_alone(spark, tmp_path):
     log.add("lab", "a", [{"kind": "metadata", "metadata": {"key": None}}])
     assert all(file.read_bytes() == content for file, content in earlier.items())
     entries = log.read().orderBy("inserted_at").collect()
-    assert [(entry.dir_path, entry.metadata) for entry in entries] == [("first", None), ("second", None), (None, {"key": None})]
+    assert [entry.dir_path for entry in entries] == ["first", "second", None]
+    assert [entry.metadata for entry in entries] == [None, None, {"key": None}]
     assert len({entry.record_id for entry in entries}) == 3
 
 
@@ -55,3 +60,23 @@ def test_the_catalogue_holds_each_folders_latest_settings(spark, lake, tmp_path)
     for condition in ("record_id > 650", "record_id <= 650", "record_id <= 650"):
         catalog.merge(records.where(condition))
     assert_same_rows(catalog.read(), plain.folder_catalog(lake))
+
+
+def test_lead_times_run_from_the_input_record_to_the_output_record(spark, lake):
+    steps = {}
+    for record in sorted(lake.rows("analysis_records"), key=itemgetter("inserted_at", "record_id")):
+        job = plain.json_object(record["job_json"]) or {}
+        if plain.json_int(job.get("step")) is not None:
+            steps[record["database_id"], record["analysis_id"], job["step"]] = (record["inserted_at"], job)
+    waits = defaultdict(list)
+    for (*analysis, _), (written_at, job) in steps.items():
+        source = steps.get((*analysis, plain.json_int(job.get("from")) or None))
+        if source and source[0] <= written_at:
+            kind = tuple(plain.of_type(job.get(name), str) for name in ("title", "algorithm"))
+            waits[kind].append((written_at - source[0]).total_seconds())
+    expected = [
+        {"title": title, "algorithm": algorithm, "step_count": len(seconds)}
+        | {"min_seconds": min(seconds), "mean_seconds": fmean(seconds), "max_seconds": max(seconds)}
+        for (title, algorithm), seconds in waits.items()
+    ]
+    assert_same_rows(queries.step_lead_times(spark, lake.path), expected)
