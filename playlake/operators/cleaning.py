@@ -24,11 +24,13 @@ from playlake.functions.cells import all_of, column, is_floating
 from playlake.operators.lookup import Constants, Lookup, facts_by
 from playlake.operators.rows import tidy
 from playlake.operators.schemas import apply_schema
-from playlake.session import materialize
+from playlake.session import materialize, shuffle_tasks
 
 # How many input rows, and how many different ones, a row of a counted table stands for.
 _ROWS = "_rows"
 _DISTINCT = "_distinct"
+_REPEATS_KEPT = "_repeats_kept"
+_MAX_COPIES = 100_000
 
 
 class ShrinkLimitError(ValueError):
@@ -49,35 +51,44 @@ def clean(rows: DataFrame, max_shrink: float | None = None, json_schema: str | M
         return _complete(rows).distinct()
     limit = _checked_limit(max_shrink)
     counted = materialize(_count_copies(rows))
-    plan = Constants(_plan(counted, rows.columns, [], limit))
-    decision = plan.table.first()["_plan"]
-    if decision.filled_columns and decision.empty_columns:
-        empty = ", ".join(decision.empty_columns)
+    plan = _plan(counted, rows.columns, [], limit).first()["_plan"]
+    if plan.filled_columns and plan.empty_columns:
+        empty = ", ".join(plan.empty_columns)
         raise ShrinkLimitError(f"cannot keep within max-shrink {max_shrink}: no value to fill {empty} with")
-    return _apply(rows, counted, [], plan, decision.filled_columns)
+    base = rows if plan.repeats_kept else counted
+    if plan.filled_columns:
+        fills = Constants(_fill_values(counted, plan.filled_columns, [], _weight(F.lit(plan.repeats_kept))))
+        filled = {name: F.coalesce(column(name), F.col("_fills")[name]) for name in plan.filled_columns}
+        base = fills.join(base).withColumns(filled)
+    return _complete(base.select(*map(column, rows.columns)))
 
 
 def clean_each(rows: DataFrame, keys: Sequence[str], max_shrink: float | Column) -> CleanedSets:
     """Clean every group of ``keys`` as a data set of its own, with its own plan and fill values.
 
     ``max_shrink`` may be an expression over the keys. Rows with a null key belong to no set. No set
-    is gathered in one task: plans come from aggregates and go back to the rows by a skew-safe join.
+    is gathered in one task: plans come from aggregates and go back to the rows by one skew-safe join.
     """
     limit = max_shrink if isinstance(max_shrink, Column) else _checked_limit(max_shrink)
-    rows = tidy(rows).where(all_of(column(key).isNotNull() for key in keys))
-    counted = materialize(_count_copies(rows))
-    plan = Lookup(_plan(counted, [name for name in rows.columns if name not in keys], keys, limit), keys)
-    filled = plan.table.select(F.explode("_plan.filled_columns")).distinct().collect()
-    failures = plan.table.where((F.size("_plan.filled_columns") > 0) & (F.size("_plan.empty_columns") > 0))
+    names = [name for name in rows.columns if name not in keys]
+    counted = materialize(_count_copies(tidy(rows).where(all_of(column(key).isNotNull() for key in keys))))
+    plans = materialize(_plan(materialize(_count_patterns(counted, names, keys)), names, keys, limit))
+    failures = plans.where((F.size("_plan.filled_columns") > 0) & (F.size("_plan.empty_columns") > 0))
+
+    # At most one row per column.
+    filled = sorted(name for (name,) in plans.select(F.explode("_plan.filled_columns")).distinct().collect())
+    planned = Lookup(_fills_per_set(plans, counted, filled, keys), keys).join(_in_pieces(counted))
+    base = planned.withColumns({name: F.coalesce(column(name), F.col("_fills")[name]) for name in filled})
+    copies = F.explode(F.array_repeat(F.lit(True), _weight(F.col(_REPEATS_KEPT)).cast("int")))
     return CleanedSets(
-        _apply(rows, counted, keys, plan, sorted(name for (name,) in filled)),
+        _complete(base.withColumn("_copy", copies).select(*map(column, rows.columns))),
         failures.select(*map(column, keys), "_plan.rows_in", "_plan.empty_columns"),
     )
 
 
 def preview_limits(rows: DataFrame, percents: Sequence[int]) -> DataFrame:
     """What cleaning would fill and keep under each of several limits, from one pass over the rows."""
-    patterns = materialize(_count_patterns(tidy(rows))).withColumn("_percent", F.explode(F.lit(list(percents))))
+    patterns = _patterns_of(rows).withColumn("_percent", F.explode(F.lit(list(percents))))
     return _plan(patterns, rows.columns, ["_percent"], F.col("_percent") / 100).select(
         F.col("_percent").alias("limit_pct"),
         "_plan.repeats_kept",
@@ -90,7 +101,7 @@ def preview_limits(rows: DataFrame, percents: Sequence[int]) -> DataFrame:
 def cleaning_report(rows: DataFrame, max_shrink: float | None = None) -> DataFrame:
     """Per column, what :func:`clean` does: rows before and after, gaps found and cells filled."""
     names = rows.columns
-    patterns = materialize(_count_patterns(tidy(rows)))
+    patterns = _patterns_of(rows)
     plan = Constants(_plan(patterns, names, [], _checked_limit(1 if max_shrink is None else max_shrink)))
     is_filled = {name: F.array_contains("_plan.filled_columns", name) for name in names}
     survives = all_of(column(name).isNotNull() | is_filled[name] for name in names)
@@ -98,7 +109,7 @@ def cleaning_report(rows: DataFrame, max_shrink: float | None = None) -> DataFra
         F.struct(
             F.lit(name).alias("column_name"),
             _total(F.col(_ROWS), column(name).isNull()).alias("nulls_before"),
-            _total(_weight("_plan"), column(name).isNull() & survives).alias("cells_filled"),
+            _total(_weight(F.col("_plan.repeats_kept")), column(name).isNull() & survives).alias("cells_filled"),
         )
         for name in names
     )
@@ -116,7 +127,7 @@ def cleaning_report(rows: DataFrame, max_shrink: float | None = None) -> DataFra
 
 def null_patterns(rows: DataFrame) -> DataFrame:
     """How often each set of columns is missing together, with and without repeated rows."""
-    patterns = materialize(_count_patterns(tidy(rows)))
+    patterns = _patterns_of(rows)
     total = patterns.agg(F.sum(_ROWS)).first()[0] or 1
     return patterns.select(
         F.concat_ws(",", *(F.when(column(name).isNull(), name) for name in sorted(rows.columns))).alias("null_columns"),
@@ -145,19 +156,33 @@ def _count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*map(column, rows.columns)).agg(F.count("*").alias(_ROWS), F.lit(1).alias(_DISTINCT))
 
 
-def _count_patterns(rows: DataFrame) -> DataFrame:
-    """A counted table with one row per pattern of gaps: each column is true or null."""
-    present = (F.when(column(name).isNotNull(), True).alias(name) for name in rows.columns)
-    return _count_copies(rows).groupBy(*present).agg(F.sum(_ROWS).alias(_ROWS), F.count("*").alias(_DISTINCT))
+def _count_patterns(counted: DataFrame, names: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """A counted table with one row per data set and pattern of gaps: each of ``names`` is true or null."""
+    present = (F.when(column(name).isNotNull(), True).alias(name) for name in names)
+    patterns = counted.groupBy(*map(column, keys), *present)
+    return patterns.agg(F.sum(_ROWS).alias(_ROWS), F.count("*").alias(_DISTINCT))
+
+
+def _patterns_of(rows: DataFrame) -> DataFrame:
+    return materialize(_count_patterns(_count_copies(tidy(rows)), rows.columns, []))
+
+
+def _in_pieces(counted: DataFrame) -> DataFrame:
+    """A counted table in which no row stands for so many copies that unfolding it would swamp a task."""
+    is_heavy, start = F.col(_ROWS) > _MAX_COPIES, F.col("_start")
+    starts = F.explode(F.sequence(F.lit(0), F.col(_ROWS) - 1, F.lit(_MAX_COPIES)))
+    pieces = counted.where(is_heavy).withColumn("_start", starts).repartition(shuffle_tasks(counted.sparkSession))
+    sizes = {_ROWS: F.least(F.col(_ROWS) - start, F.lit(_MAX_COPIES)), _DISTINCT: (start == 0).cast("int")}
+    return counted.where(~is_heavy).unionByName(pieces.withColumns(sizes).drop("_start"))
 
 
 def _total(amount: Column, condition: Column | None = None) -> Column:
     return F.coalesce(F.sum(amount if condition is None else F.when(condition, amount)), F.lit(0))
 
 
-def _weight(facts: str) -> Column:
+def _weight(repeats_kept: Column) -> Column:
     """How many base rows a row of a counted table stands for."""
-    return F.when(F.col(facts)["repeats_kept"], F.col(_ROWS)).otherwise(F.col(_DISTINCT))
+    return F.when(repeats_kept, F.col(_ROWS)).otherwise(F.col(_DISTINCT))
 
 
 def _fill_order(counted: DataFrame, names: Sequence[str], keys: Sequence[str], limit: Column) -> DataFrame:
@@ -198,7 +223,9 @@ def _plan(counted: DataFrame, names: Sequence[str], keys: Sequence[str], limit:
     order = facts_by(_fill_order(counted, names, keys, limit), keys)
     gaps = (F.when(column(name).isNull(), F.col("_order.places")[index]) for index, name in enumerate(names))
     ranked = order.join(counted).select(
-        *map(column, keys), F.greatest(F.lit(0), *gaps).alias("_last_gap"), _weight("_order").alias("_weight")
+        *map(column, keys),
+        F.greatest(F.lit(0), *gaps).alias("_last_gap"),
+        _weight(F.col("_order.repeats_kept")).alias("_weight"),
     )
     kept_by_fills = (_total(F.col("_weight"), F.col("_last_gap") <= fills) for fills in range(len(names) + 1))
     outlook = ranked.groupBy(*map(column, keys)).agg(F.array(*kept_by_fills).alias("_kept"))
@@ -214,39 +241,35 @@ def _plan(counted: DataFrame, names: Sequence[str], keys: Sequence[str], limit:
     return order.join(outlook).select(*map(column, keys), plan.alias("_plan"))
 
 
-def _fill_values(planned: DataFrame, names: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """Per data set, a struct ``_fills`` with the value for each of ``names`` that its plan fills."""
+def _fill_values(counted: DataFrame, names: Sequence[str], keys: Sequence[str], weight: Column) -> DataFrame:
+    """Per group of ``keys``, a struct ``_fills`` with the mean or commonest value of each of ``names``."""
     by_set = [column(key) for key in keys]
-    floating = [name for name in names if is_floating(planned.schema[name].dataType)]
-
-    def counts(name: str) -> Column:
-        return column(name).isNotNull() & F.array_contains("_plan.filled_columns", name)
+    floating = [name for name in names if is_floating(counted.schema[name].dataType)]
 
     def mean(name: str) -> Column:
-        weight = F.when(counts(name), _weight("_plan"))
-        return (F.sum(column(name) * weight) / F.sum(weight)).cast(planned.schema[name].dataType).alias(name)
+        known = F.sum(F.when(column(name).isNotNull(), weight))
+        return (F.sum(column(name) * weight) / known).cast(counted.schema[name].dataType).alias(name)
 
     def commonest(name: str) -> DataFrame:
-        values = planned.where(counts(name)).groupBy(*by_set, column(name)).agg(F.sum(_weight("_plan")).alias(_ROWS))
+        values = counted.where(column(name).isNotNull()).groupBy(*by_set, column(name)).agg(F.sum(weight).alias(_ROWS))
         return values.groupBy(*by_set).agg(F.min_by(column(name), F.struct(-F.col(_ROWS), column(name))).alias(name))
 
     parts = [commonest(name) for name in names if name not in floating]
     if floating:
-        parts.append(planned.groupBy(*by_set).agg(*map(mean, floating)))
+        parts.append(counted.groupBy(*by_set).agg(*map(mean, floating)))
     together = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
     return together.groupBy(*by_set).agg(F.struct(*(F.max(column(name)).alias(name) for name in names)).alias("_fills"))
 
 
-def _apply(
-    rows: DataFrame, counted: DataFrame, keys: Sequence[str], plan: Lookup | Constants, filled: Sequence[str]
-) -> DataFrame:
-    """Carry a plan out. ``filled`` names the columns that at least one data set fills."""
-    # Repeats that stay come from the input: unfolding one counted row could swamp a task.
-    with_repeats = plan.join(rows).where("_plan.repeats_kept")
-    base = with_repeats.unionByName(plan.join(counted.drop(_ROWS, _DISTINCT)).where("not _plan.repeats_kept"))
-    if filled:
-        fills = facts_by(_fill_values(plan.join(counted), filled, keys), keys)
-        base = fills.join(base, "left").withColumns(
-            {name: F.coalesce(column(name), F.col("_fills")[name]) for name in filled}
-        )
-    return _complete(base.select(*map(column, rows.columns)))
+def _fills_per_set(plans: DataFrame, counted: DataFrame, names: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Per data set, whether its repeats stay, and ``_fills`` for those of ``names`` that its own plan fills.
+
+    Values are found both with and without repeats, which costs less than joining the rows to their plan.
+    """
+    decided, by_case = plans.withColumn(_REPEATS_KEPT, F.col("_plan.repeats_kept")), [*keys, _REPEATS_KEPT]
+    if not names:
+        return decided.drop("_plan")
+    either_way = counted.withColumn(_REPEATS_KEPT, F.explode(F.lit([True, False])))
+    values = _fill_values(either_way, names, by_case, _weight(F.col(_REPEATS_KEPT)))
+    own = (F.when(F.array_contains("_plan.filled_columns", name), F.col("_fills")[name]).alias(name) for name in names)
+    return decided.join(values, by_case, "left").select(*map(column, by_case), F.struct(*own).alias("_fills"))

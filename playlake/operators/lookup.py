@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from playlake.functions.cells import LOSSLESS_JSON, all_of, column
-from playlake.session import local_table, materialize, shuffle_tasks
+from playlake.session import materialize, shuffle_tasks
 
 # A key outside the heaviest HOT_KEYS holds less than one HOT_KEYS-th of the rows, so needs no salt.
 HOT_KEYS = 10_000
@@ -67,12 +67,9 @@ class Constants:
         text = table.select(F.to_json(F.struct("*"), LOSSLESS_JSON)).first()[0]
         row = F.from_json(F.lit(text), table.schema, LOSSLESS_JSON)
         self._values = {name: row[name] for name in table.columns}
-        self.table = self.join(local_table(table.sparkSession, [(1,)], "_one int")).drop("_one")
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """``rows`` with this table's columns. Every row matches, so an inner and a left join agree."""
-        if how not in ("inner", "left"):
-            raise ValueError(f"cannot attach constants by a {how} join")
+    def join(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with this table's columns."""
         return rows.withColumns(self._values)
 
 

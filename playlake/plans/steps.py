@@ -129,10 +129,9 @@ def connections_table(playbooks: DataFrame) -> DataFrame:
 
 def step_holders(playbooks: DataFrame) -> DataFrame:
     """The job that holds each step, how many it overrode, and the order in which start steps begin."""
-    settled = with_winners(playbooks, "job_id", "title", "from_step")
-    described = settled.withColumns({"starts": start_steps(), "listed": F.col("jobs.step")})
+    settled = with_winners(playbooks.withColumn("listed", F.col("jobs.step")), "job_id", "title", "from_step")
     listed = F.col("listed")
-    return one_row_per(described, "winners", "job").select(
+    return one_row_per(settled.withColumn("starts", start_steps()), "winners", "job").select(
         "submission_id",
         *(f"job.{name}" for name in ("step", "job_index", "job_id", "title", "from_step")),
         (F.size(listed) - F.size(F.array_remove(listed, F.col("job.step"))) - 1).alias("overridden"),

@@ -6,8 +6,10 @@ after a stop replaces itself instead of counting twice. No job has a watermark:
 own day however late it comes.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -119,6 +121,16 @@ class LineLoader(_JobWithTotals):
         return self._totals()
 
 
+def _thinned(stream: DataFrame, key: str) -> DataFrame:
+    """One row per ``key`` of each Arrow batch. A stream would otherwise shuffle all copies of a row to one task."""
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return stream.mapInArrow(first_copies, stream.schema)
+
+
 class RowCleaner(_Job):
     """Clean a growing data set: drop incomplete rows, and repeats however far apart they arrive."""
 
@@ -130,7 +142,7 @@ class RowCleaner(_Job):
         """
         complete = tidy(rows).where(all_of(column(name).isNotNull() for name in rows.columns))
         digested = complete.withColumn("_digest", row_digest(rows.schema))
-        first_copies = digested.dropDuplicates(["_digest"]).drop("_digest")
+        first_copies = _thinned(digested, "_digest").dropDuplicates(["_digest"]).drop("_digest")
         with default_settings(self.spark, _STATE_ON_DISK):
             return self._start(first_copies.writeStream.format("parquet").option("path", self.rows_folder))
 
