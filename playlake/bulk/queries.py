@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlake.bulk.runner import BulkRun
+from playlake.bulk.runner import BulkRunner
 from playlake.functions.delimited import TEXT_COLUMNS
 from playlake.plans.store import Store
 from playlake.session import scratch_folder
@@ -15,4 +15,4 @@ def run_stored_playbooks(spark: SparkSession, tables_dir: str, output_dir: str |
     The columns of headerless text files keep their types in files of every format.
     """
     tables = (read_table(spark, tables_dir, name) for name in ("playbooks", "uploads", "raw_lines", "algorithms"))
-    return BulkRun(Store(spark, output_dir or scratch_folder(spark)), declared=TEXT_COLUMNS).run(*tables)
+    return BulkRunner(Store(spark, output_dir or scratch_folder(spark)), declared=TEXT_COLUMNS).run(*tables)

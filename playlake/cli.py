@@ -64,7 +64,7 @@ def _parser() -> argparse.ArgumentParser:
     def add_step(title: str, command: Callable) -> argparse.ArgumentParser:
         subparser = add(title, command, f"run one {title} step from folder to folder")
         subparser.add_argument("input", help="a folder of the store, or an absolute path or URI")
-        subparser.add_argument("output", help="<database>/analysis-<analysis>/<folder>")
+        subparser.add_argument("output", help=f"<database>/analysis-<analysis>/{FOLDER_WORDS[title]}-<step>")
         return subparser
 
     run = add("run", _run, f"run a playbook whose token equals ${TOKEN_VARIABLE}")

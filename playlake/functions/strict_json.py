@@ -11,9 +11,7 @@ from playlake.functions.arrays import bind
 from playlake.functions.cells import finite
 
 # Variants hold whole numbers beyond 64 bits as decimals of 19 or more digits.
-_INTEGER_TYPE = r"\A(?:BIGINT|DECIMAL\((?:19|[23][0-9]),0\))\z"
-_NUMBER_TYPE = r"\A(?:BIGINT|DECIMAL|DOUBLE)"
-_NESTED_TYPE = r"\A(?:OBJECT|ARRAY)"
+_INTEGER_TYPES = ("BIGINT", *(f"DECIMAL({digits},0)" for digits in range(19, 39)))
 
 
 def parse_object(spark: SparkSession, text: Column) -> Column:
@@ -75,7 +73,8 @@ def as_long(value: Column) -> Column:
 
 def as_number(value: Column) -> Column:
     """Any finite JSON number."""
-    return F.when(F.schema_of_variant(value).rlike(_NUMBER_TYPE), finite(value.try_cast("double")))
+    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
+    return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), finite(value.try_cast("double")))
 
 
 def as_array(value: Column) -> Column:
@@ -90,10 +89,10 @@ def as_object(value: Column) -> Column:
 
 def string_or_integer_text(value: Column) -> Column:
     """The text of a JSON string or integer."""
-    kind = F.schema_of_variant(value)
-    return F.when((kind == "STRING") | kind.rlike(_INTEGER_TYPE), value.try_cast("string"))
+    return F.when(F.schema_of_variant(value).isin("STRING", *_INTEGER_TYPES), value.try_cast("string"))
 
 
 def scalar_text(value: Column) -> Column:
     """The text of a JSON string, number or boolean."""
-    return F.when(~F.schema_of_variant(value).rlike(_NESTED_TYPE), value.try_cast("string"))
+    kind = F.substring_index(F.schema_of_variant(value), "<", 1)
+    return F.when(~kind.isin("OBJECT", "ARRAY"), value.try_cast("string"))

@@ -32,7 +32,7 @@ def load_step(
     attempt: int = 1,
 ) -> DataFrame:
     """Load the files of a raw folder. Rejected lines go to the same path under the store's ``rejected``."""
-    _check_folders(store, input_folder, output_folder)
+    _check_folders(store, LOAD, input_folder, output_folder)
     job = job or {"title": LOAD}
     loaded, rejected = read_raw_folder(store.spark, store.location(input_folder), declared)
     write_folder(rejected, f"{store.root}/rejected/{output_folder}")
@@ -52,7 +52,7 @@ def cleaning_step(
     attempt: int = 1,
 ) -> DataFrame:
     """Clean a folder of repeats and gaps, losing at most ``max_shrink`` of its rows."""
-    _check_folders(store, input_folder, output_folder)
+    _check_folders(store, CLEANING, input_folder, output_folder)
     job = job or {"title": CLEANING, "max-shrink": max_shrink, "json-schema": json_schema}
     cleaned = clean(store.read(input_folder), max_shrink, json_schema)
     return _finish(store, cleaned, output_folder, job, {"attempt": attempt})
@@ -78,7 +78,7 @@ def model_step(
     record names the algorithm that ran, so a lenient substitution is never silent. ``options`` are
     those of :func:`fit_model`, and ``details`` those of :meth:`Model.predict`.
     """
-    _check_folders(store, input_folder, output_folder)
+    _check_folders(store, title, input_folder, output_folder)
     job = job or {"title": title, "algorithm": algorithm, "column": column, "options": options}
     chosen = resolve_algorithm(title, algorithm, lenient)
     rows = _make_room(store.read(input_folder), ["prediction", *details])
@@ -98,8 +98,11 @@ def _make_room(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.withColumnsRenamed({name: f"{name}_{number}" for name in names})
 
 
-def _check_folders(store: Store, input_folder: str, output_folder: str) -> None:
+def _check_folders(store: Store, title: str, input_folder: str, output_folder: str) -> None:
+    """A step may replace only a folder of its own kind, and so never anything that a user uploaded."""
     analysis_of(output_folder)
+    if not output_folder.rpartition("/")[2].startswith(f"{FOLDER_WORDS[title]}-"):
+        raise ValueError(f"a {title} step writes a folder named {FOLDER_WORDS[title]}-<step>, not {output_folder}")
     if filesystem.contains(store.spark, store.location(output_folder), store.location(input_folder)):
         raise ValueError(f"writing {output_folder} would replace the step's own input")
 

@@ -2,10 +2,11 @@
 
 import uuid
 from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from playlake import filesystem
 from playlake.session import local_table
@@ -32,52 +33,64 @@ MESSAGE_SCHEMA = """
 class AnalysisLog:
     """Entries that are only ever added, and can be read back for one analysis alone.
 
-    Every append goes to a new subfolder. It never touches earlier files, and jobs that append at the
-    same time do not share a staging folder.
+    Every append goes to a new subfolder, so it never touches earlier files and jobs may append at the
+    same time. Tables of entries are bucketed by analysis under ``shared``. The few entries of a single
+    run go to that analysis's folder under ``own``, where readers of other analyses never list them.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str = RECORD_SCHEMA):
         self.spark = spark
         self.folder = folder
         self.schema = schema
-        self._fields = StructType.fromDDL(schema).fields
+        self._nothing = local_table(spark, [], schema)
 
-    def append(self, entries: DataFrame) -> None:
-        """Store entries that have their id and time already. Columns that they lack are null."""
-        nothing = local_table(self.spark, [], self.schema)
-        given = entries.select(*(name for name in nothing.columns if name in entries.columns))
-        complete = nothing.unionByName(given, allowMissingColumns=True)
-        write_by_key(complete, f"{self.folder}/append=a{uuid.uuid4().hex}", ANALYSIS_KEY)
+    def append(self, entries: DataFrame, name: str | None = None) -> None:
+        """Store entries that have their id and time already. Columns that they lack are null.
 
-    def append_new(self, entries: DataFrame, place: Column) -> None:
+        An append with a ``name`` may be repeated after a stop, and still counts once.
+        """
+        given = entries.select(*(field for field in self._nothing.columns if field in entries.columns))
+        complete = self._nothing.unionByName(given, allowMissingColumns=True)
+        write_by_key(complete, f"{self.folder}/shared/append={name or uuid.uuid4()}", ANALYSIS_KEY)
+
+    def append_new(self, entries: DataFrame, place: Column, name: str | None = None) -> None:
         """Give entries an id and the present time, and store them. ``place`` orders those of one analysis."""
-        now = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.localtimestamp())
-        stamps = {
-            "record_id": F.xxhash64(F.lit(uuid.uuid4().hex), *ANALYSIS_KEY, place),
-            "inserted_at": F.timestamp_add("MICROSECOND", place, now),
-        }
-        self.append(entries.withColumns(stamps))
+        self.append(_stamped(entries, place), name)
 
     def add(self, database_id: str, analysis_id: str, entries: Sequence[Mapping]) -> None:
-        """Store a few new entries of one analysis, in order and in one commit."""
-        names = [field.name for field in self._fields]
+        """Store a few new entries of one analysis, in order and in one file."""
         owned = ({"database_id": database_id, "analysis_id": analysis_id, **entry} for entry in entries)
-        rows = [(place, *map(entry.get, names)) for place, entry in enumerate(owned)]
-        self.append_new(local_table(self.spark, rows, f"place int, {self.schema}"), F.col("place"))
-
-    def is_empty(self) -> bool:
-        """Whether nothing was ever appended."""
-        return not filesystem.exists(self.spark, self.folder)
+        rows = [(place, *map(entry.get, self._nothing.columns)) for place, entry in enumerate(owned)]
+        stamped = _stamped(local_table(self.spark, rows, f"place int, {self.schema}"), F.col("place"))
+        folder = f"{self._own_folder(database_id, analysis_id)}/{uuid.uuid4().hex}"
+        stamped.drop("place").coalesce(1).write.parquet(folder)
 
     def read(self) -> DataFrame:
         """All entries."""
-        if self.is_empty():
-            return local_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.folder).select(*(field.name for field in self._fields))
+        return self._all_below(self.folder)
 
     def read_analysis(self, database_id: str, analysis_id: str) -> DataFrame:
-        """The entries of one analysis, reading only its bucket."""
-        if self.is_empty():
-            return self.read()
+        """The entries of one analysis, reading only its own folder and its bucket."""
+        own, shared = self._all_below(self._own_folder(database_id, analysis_id)), f"{self.folder}/shared"
+        if not filesystem.exists(self.spark, shared):
+            return own
         key = {"database_id": database_id, "analysis_id": analysis_id}
-        return read_by_key(self.spark, self.folder, key, self.schema).drop("append")
+        return own.unionByName(read_by_key(self.spark, shared, key, self.schema).drop("append"))
+
+    def _own_folder(self, database_id: str, analysis_id: str) -> str:
+        return f"{self.folder}/own/database-{quote(database_id, safe='')}/analysis-{quote(analysis_id, safe='')}"
+
+    def _all_below(self, folder: str) -> DataFrame:
+        if not filesystem.exists(self.spark, folder):
+            return self._nothing
+        return self.spark.read.schema(self.schema).parquet(folder, recursiveFileLookup=True)
+
+
+def _stamped(entries: DataFrame, place: Column) -> DataFrame:
+    now = F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+    return entries.withColumns(
+        {
+            "record_id": F.xxhash64(F.lit(uuid.uuid4().hex), *ANALYSIS_KEY, place),
+            "inserted_at": F.timestamp_add("MICROSECOND", place, now),
+        }
+    )

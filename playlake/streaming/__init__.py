@@ -1 +1 @@
-"""Intake, loading, cleaning, scoring and progress tracking as restartable streams."""
+"""Intake, running, loading, cleaning, scoring and progress tracking as restartable streams."""

@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from playlake.bulk.runner import BulkRunner
 from playlake.functions.cells import all_of, column, is_finite, row_digest
+from playlake.functions.delimited import TEXT_COLUMNS
 from playlake.learning.model import Model
 from playlake.operators.lookup import Lookup
 from playlake.operators.rows import tidy
-from playlake.plans.intake import screen_posts
+from playlake.plans.intake import CurrentPlaybooks, screen_posts
+from playlake.plans.store import Store
 from playlake.records.log import ANALYSIS_KEY, METADATA, RECORD_ORDER
 from playlake.session import default_settings, local_table, spread
 from playlake.sources.folders import write_folder, write_screened
@@ -97,6 +100,39 @@ class PlaybookIntake(_JobWithTotals):
         return self._totals()
 
 
+class PlaybookService(_Job):
+    """Run playbooks as they are submitted, with the job's folder as the store.
+
+    A submission that arrives after a newer one of its analysis is not run.
+    """
+
+    @property
+    def runner(self) -> BulkRunner:
+        """Gives access to the step folders, records and messages."""
+        return BulkRunner(Store(self.spark, self.folder), declared=TEXT_COLUMNS)
+
+    @property
+    def _current(self) -> CurrentPlaybooks:
+        return CurrentPlaybooks(self.spark, f"{self.folder}/playbooks")
+
+    def start(self, playbooks: DataFrame, read: Callable[[str], DataFrame]) -> StreamingQuery:
+        """Start on a stream of playbooks. ``read`` gives a table of the lake as it is when a batch begins."""
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            self._current.merge(batch, batch_id)
+            newest = self._current.read().join(batch.select("submission_id"), "submission_id", "left_semi")
+            self.runner.run(newest, read("uploads"), read("raw_lines"), read("algorithms"), batch_id)
+
+        return self._start(playbooks.writeStream.foreachBatch(handle))
+
+    def report(self) -> DataFrame:
+        """How each step of every analysis's current playbook went."""
+        reports = self.runner.reports().drop("run")
+        if not self._current.table.next_version():
+            return reports
+        return reports.join(self._current.read().select("submission_id"), "submission_id", "left_semi")
+
+
 class LineLoader(_JobWithTotals):
     """Load the lines of text uploads as they arrive, and keep totals per raw folder."""
 
@@ -155,27 +191,27 @@ class RowScorer(_JobWithTotals):
     """Apply a fixed regression model to arriving rows, and follow its error day by day."""
 
     KEYS = ("day",)
-    TOTALS = "day date, row_count bigint, predicted double, squared_error double"
+    TOTALS = "day date, row_count bigint, predictions bigint, predicted double, squared_error double"
 
     def start(self, rows: DataFrame, model: Model, target: str, time: str) -> StreamingQuery:
-        """Start on a stream of rows. Those with a ``time``, a finite ``target`` and a prediction are measured."""
+        """Start on a stream of rows. Those with all features, a ``time`` and a finite ``target`` are measured."""
 
         def store_batch(batch: DataFrame, folder: str) -> DataFrame:
-            scored = write_folder(batch.where(F.col("prediction").isNotNull()), folder)
+            scored = write_folder(batch.where(F.col("outcome") == "scored").drop("outcome"), folder)
             return scored.where(column(time).isNotNull() & is_finite(column(target))).select(
                 F.to_date(column(time)).alias("day"),
                 F.lit(1).alias("row_count"),
+                F.col("prediction").isNotNull().cast("int").alias("predictions"),
                 F.col("prediction").alias("predicted"),
                 F.pow(column(target) - F.col("prediction"), 2).alias("squared_error"),
             )
 
-        return self._start_summing(model.predict(rows), store_batch)
+        return self._start_summing(model.predict(rows, ["outcome"]), store_batch)
 
     def daily_errors(self) -> DataFrame:
         """The measured rows, their mean prediction and their root mean squared error per day."""
-        rows = F.col("row_count")
-        mean, rmse = F.col("predicted") / rows, F.sqrt(F.col("squared_error") / rows)
-        return self._totals().select("day", rows, mean.alias("mean_prediction"), rmse.alias("rmse"))
+        mean, rmse = F.try_divide("predicted", "predictions"), F.sqrt(F.try_divide("squared_error", "predictions"))
+        return self._totals().select("day", "row_count", mean.alias("mean_prediction"), rmse.alias("rmse"))
 
 
 class ProgressTracker(_JobWithTotals):

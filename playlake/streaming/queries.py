@@ -4,6 +4,8 @@ Run again with the same ``output_dir``, a job takes in only the files that are n
 starts afresh in a scratch folder.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from playlake.learning.model import Model, fit_model
 from playlake.plans.queries import SAMPLE_TOKEN
 from playlake.session import scratch_folder
 from playlake.sources.tables import read_table, stream_table
-from playlake.streaming.jobs import LineLoader, PlaybookIntake, ProgressTracker, RowCleaner, RowScorer
+from playlake.streaming.jobs import LineLoader, PlaybookIntake, PlaybookService, ProgressTracker, RowCleaner, RowScorer
 
 
 def stream_playbook_intake(
@@ -24,6 +26,14 @@ def stream_playbook_intake(
     return intake.daily_counts()
 
 
+def stream_run_playbooks(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the playbooks that were submitted since the last call, and return the status of all current steps."""
+    service = PlaybookService(spark, output_dir or scratch_folder(spark))
+    submissions = stream_table(spark, tables_dir, "playbooks")
+    service.start(submissions, partial(read_table, spark, tables_dir)).awaitTermination()
+    return service.report()
+
+
 def stream_load_lines(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the lines of text uploads as a stream, and return the totals per raw folder."""
     loader = LineLoader(spark, output_dir or scratch_folder(spark))

@@ -13,37 +13,37 @@ from tests.support.lake import Lake
 
 TEXT, LONG, INT, DOUBLE, BOOL, TIME = pa.string(), pa.int64(), pa.int32(), pa.float64(), pa.bool_(), pa.timestamp("us")
 JOB = {
-    **{"job_id": LONG, "step": INT, "from_step": INT, "next_steps": pa.list_(INT), "title": TEXT, "save": BOOL},
-    **{"files": TEXT, "dataset_name": TEXT, "max_shrink": DOUBLE, "algorithm": TEXT, "column_name": TEXT},
+    "job_id": LONG, "step": INT, "from_step": INT, "next_steps": pa.list_(INT), "title": TEXT, "save": BOOL,
+    "files": TEXT, "dataset_name": TEXT, "max_shrink": DOUBLE, "algorithm": TEXT, "column_name": TEXT,
 }
 PLACE = pa.struct({"top_px": DOUBLE, "left_px": DOUBLE})
 NODE = {"node_id": LONG, "place": PLACE, "caption": TEXT, "field_name": TEXT, "node_type": TEXT}
 COLUMNS = {
     "playbooks": {
-        **{"submission_id": LONG, "received_at": TIME, "database_id": TEXT, "analysis_id": TEXT},
-        **{"analysis_datetime": TEXT, "jobs": pa.list_(pa.struct(JOB)), "nodes": pa.list_(pa.struct(NODE))},
+        "submission_id": LONG, "received_at": TIME, "database_id": TEXT, "analysis_id": TEXT,
+        "analysis_datetime": TEXT, "jobs": pa.list_(pa.struct(JOB)), "nodes": pa.list_(pa.struct(NODE)),
         "connections": pa.list_(pa.struct({"from_id": LONG, "to_id": LONG})),
-        **{"metadata": pa.map_(TEXT, TEXT), "automodel": BOOL},
+        "metadata": pa.map_(TEXT, TEXT), "automodel": BOOL,
     },
     "playbook_posts": {"post_id": LONG, "received_at": TIME, "body": TEXT},
     "algorithms": {"algorithm": TEXT, "title": TEXT},
     "uploads": {"upload_id": LONG, "file_path": TEXT, "uploaded_at": TIME},
     "raw_lines": {"upload_id": LONG, "line_no": LONG, "line_text": TEXT},
     "analysis_records": {
-        **{"record_id": LONG, "inserted_at": TIME, "database_id": TEXT, "analysis_id": TEXT, "kind": TEXT},
+        "record_id": LONG, "inserted_at": TIME, "database_id": TEXT, "analysis_id": TEXT, "kind": TEXT,
         **dict.fromkeys(["directory_kind", "dir_path", "for_job_step", "job_json"], TEXT),
         "metadata": pa.map_(TEXT, TEXT),
     },
     "store_objects": {"object_path": TEXT, "size_bytes": LONG, "modified_at": TIME},
     "ship_reports": {
-        **{"report_id": LONG, "ship_id": LONG, "reported_at": TIME, "ship_type": TEXT, "laden": BOOL},
+        "report_id": LONG, "ship_id": LONG, "reported_at": TIME, "ship_type": TEXT, "laden": BOOL,
         **dict.fromkeys(["speed_kn", "draft_m", "wind_ms", "wave_m"], DOUBLE),
-        **{"hull_days": INT, "fuel_t": DOUBLE, "alarms": INT, "remark": TEXT},
+        "hull_days": INT, "fuel_t": DOUBLE, "alarms": INT, "remark": TEXT,
     },
     "lab_samples": {
-        **{"sample_id": LONG, "site": TEXT},
+        "sample_id": LONG, "site": TEXT,
         **dict.fromkeys(["ph", "salinity", "oxygen", "turbidity", "temp_c", "nitrate"], DOUBLE),
-        **{"stable": BOOL, "quality": TEXT},
+        "stable": BOOL, "quality": TEXT,
     },
     "visit_forms": {"form_id": LONG, **dict.fromkeys(["age", "weight_kg", "visit_date", "smoker", "details"], TEXT)},
     "embeddings": {"vec_id": LONG, "embedding": pa.list_(pa.float32()), "label": INT},
@@ -51,15 +51,15 @@ COLUMNS = {
 SCHEMAS = {name: pa.schema(columns) for name, columns in COLUMNS.items()}
 
 NOT_ONE_OBJECT = [
-    *["", " ", "null", "7", '"text"', "[]", '[{"a": 1}]', "{", '{"a": 1', "{'a': 1}", "{a: 1}", '{"a": 1,}'],
-    *['{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1}, {"a": 2}', '{"a": 1}]', '{"a": 1}, 5]', '{"a": 1} // note'],
-    *['{"a": NaN}', '{"a": -Infinity}', '{"a": 01}', '{"a": +1}', '{"a": 1.}', '{"a": "x\ty"}', '{"a": "\\x"}'],
+    "", " ", "null", "7", '"text"', "[]", '[{"a": 1}]', "{", '{"a": 1', "{'a': 1}", "{a: 1}", '{"a": 1,}',
+    '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1}, {"a": 2}', '{"a": 1}]', '{"a": 1}, 5]', '{"a": 1} // note',
+    '{"a": NaN}', '{"a": -Infinity}', '{"a": 01}', '{"a": +1}', '{"a": 1.}', '{"a": "x\ty"}', '{"a": "\\x"}',
 ]
 
 FILES = {
     "lab/analysis-a1/raw/people.txt": [
-        *["ann 30 100", "ann 30 100", "Ann +31 -5", " 40 7", "bob x 1234567890", "", "a b", "a b c d", "  "],
-        *["cy ٤٢ 9", "di 007 0", "ed 5 6\t"],
+        "ann 30 100", "ann 30 100", "Ann +31 -5", " 40 7", "bob x 1234567890", "", "a b", "a b c d", "  ",
+        "cy ٤٢ 9", "di 007 0", "ed 5 6\t",
     ],
     "lab/analysis-a1/raw/MORE.Txt": ["flo 50 900", "gus 20 200"],
     "lab/analysis-a1/raw/sub/deeper.txt": ["hal 1 1"],
@@ -72,8 +72,8 @@ FILES = {
     "loose.txt": ["lee 5 5"],
     "txt": ["no 6 6"],
     "u/f/a.csv": [
-        *[' Name ,AGE,"to""wn",town,score,joined,active', 'ann,30,"a,b", x ,1.5,2024-02-29,TRUE', ",,,,,,", ""],
-        *['"",+7,"""",y,2,2024-01-01,false', 'a"b,1,2,3,4,5,6', '"a"b,1,2,3,4,5,6', '"open,1,2,3,4,5,6', "short,1"],
+        ' Name ,AGE,"to""wn",town,score,joined,active', 'ann,30,"a,b", x ,1.5,2024-02-29,TRUE', ",,,,,,", "",
+        '"",+7,"""",y,2,2024-01-01,false', 'a"b,1,2,3,4,5,6', '"a"b,1,2,3,4,5,6', '"open,1,2,3,4,5,6', "short,1",
         ' "a",1,2,3,4,5,6',
         '"' + 'long, ""text"" ' * 4000 + '", 8 ,c,d,.5e3,2020-12-31,true',
     ],
@@ -87,11 +87,11 @@ FILES = {
     "u/g/twice.tsv": ["Name\t name", "a\tb"],
     "u/f/c.jsonl": [
         *NOT_ONE_OBJECT,
-        *["{}", ' {"name": " \\u00e9\\n "} ', '{"NAME": "a", "name": "b", "Name": "c", "Z": 1, "z": 2, "É": 0}'],
-        *['{"name": "a", "Name": "b", "name": "c"}', '{"name": 5, "age": "30", "amount": " 7 ", "town": 12}'],
-        *['{"age": 30.0, "amount": 1e2, "score": 3}', '{"age": 2147483647, "amount": 2147483648, "score": 1e999}'],
-        *['{"age": -0, "score": "1.5", "active": "true"}', '{"age": true, "active": false, "town": null}'],
-        *['{"name": {"x": 1, "x": 2}, "amount": [5], "score": 0.1}', '{"town": 123456789012345678901234567890}'],
+        "{}", ' {"name": " \\u00e9\\n "} ', '{"NAME": "a", "name": "b", "Name": "c", "Z": 1, "z": 2, "É": 0}',
+        '{"name": "a", "Name": "b", "name": "c"}', '{"name": 5, "age": "30", "amount": " 7 ", "town": 12}',
+        '{"age": 30.0, "amount": 1e2, "score": 3}', '{"age": 2147483647, "amount": 2147483648, "score": 1e999}',
+        '{"age": -0, "score": "1.5", "active": "true"}', '{"age": true, "active": false, "town": null}',
+        '{"name": {"x": 1, "x": 2}, "amount": [5], "score": 0.1}', '{"town": 123456789012345678901234567890}',
         '{"name": "", "town": 1.5, "a.b": 1, "": 2, "score": -1.25E-3}',
     ],
 }
@@ -129,10 +129,10 @@ def _playbooks(rng: random.Random) -> list[dict]:
     diamond = [job(1, 0, [3, 2, 2], "data-load"), job(2, 1, [4], "cleaning"), job(3, 1, [4], "cleaning")]
     two_loads = [job(1, 0, [0], "data-load"), job(2, 0, [0], "data-load")]
     named = [
-        *[("Lab", "A1", chain), ("lab", "a1", two_loads), ("LAB", "a2", two_loads), ("lab", "A3", two_loads)],
-        *[("lab", "ring", ring), ("lab", "chain", chain), ("007", "1e3", [*diamond, job(4, 2, [1], "visualize")])],
-        *[(None, "x", two_loads), ("", " ", two_loads)],
-        *[("lab", "none", None), ("lab", "empty", []), ("lab", "null", [None])],
+        ("Lab", "A1", chain), ("lab", "a1", two_loads), ("LAB", "a2", two_loads), ("lab", "A3", two_loads),
+        ("lab", "ring", ring), ("lab", "chain", chain), ("007", "1e3", [*diamond, job(4, 2, [1], "visualize")]),
+        (None, "x", two_loads), ("", " ", two_loads),
+        ("lab", "none", None), ("lab", "empty", []), ("lab", "null", [None]),
     ]
     for number in range(150):
         named.append(("Fuzz", f"F{number // 2}", [_random_job(rng) for _ in range(rng.randrange(1, 8))]))
@@ -142,11 +142,11 @@ def _playbooks(rng: random.Random) -> list[dict]:
     times += ["2024-01-01 10:00:00:000\n", None]
     return [
         {
-            **{"submission_id": number, "received_at": _time(number // 4), "jobs": jobs},
-            **{"database_id": database_id, "analysis_id": analysis_id, "analysis_datetime": rng.choice(times)},
+            "submission_id": number, "received_at": _time(number // 4), "jobs": jobs,
+            "database_id": database_id, "analysis_id": analysis_id, "analysis_datetime": rng.choice(times),
             "nodes": rng.choice([None, [None, *({"node_id": rng.choice(ids), "place": p} for p in (None, place))]]),
             "connections": rng.choice([None, [None, *({"from_id": rng.choice(ids), "to_id": end} for end in ids * 2)]]),
-            **{"metadata": rng.choice([None, [("k", "v")]]), "automodel": rng.choice([None, True])},
+            "metadata": rng.choice([None, [("k", "v")]]), "automodel": rng.choice([None, True]),
         }
         for number, (database_id, analysis_id, jobs) in enumerate(named)
     ]
@@ -155,9 +155,9 @@ def _playbooks(rng: random.Random) -> list[dict]:
 def _posts() -> list[dict]:
     sound = {"token": "sample-token", "database-id": "Lab ", "analysis-id": 7, "jobs": [None, {"step": 1, "next": [0]}]}
     changes = [
-        *[{}, {"token": "Sample-token"}, {"token": ["sample-token"]}, {"token": None}, {"database-id": ""}],
-        *[{"analysis-id": 7.0}, {"analysis-id": True}, {"analysis-id": -(10**25)}, {"jobs": {}}, {"jobs": "[]"}],
-        *[{"jobs": []}, {"jobs": [1, "x", {"step": "two", "next": 3}]}, {"nodes": 5, "metadata": {"a": {"b": 1}}}],
+        {}, {"token": "Sample-token"}, {"token": ["sample-token"]}, {"token": None}, {"database-id": ""},
+        {"analysis-id": 7.0}, {"analysis-id": True}, {"analysis-id": -(10**25)}, {"jobs": {}}, {"jobs": "[]"},
+        {"jobs": []}, {"jobs": [1, "x", {"step": "two", "next": 3}]}, {"nodes": 5, "metadata": {"a": {"b": 1}}},
         *({"analysis-datetime": time} for time in ("2024-02-29 01:02:03:004", "2024-02-30 01:02:03:004", 5)),
     ]
     bodies = [None, "{}", *NOT_ONE_OBJECT, *(json.dumps(sound | change, indent=1) for change in changes)]
@@ -192,8 +192,8 @@ def _records(rng: random.Random) -> list[dict]:
     jobs += ['{"step": 1, "from": 0}', '{"step": 2, "from": 1, "title": "cleaning"}', '{"step": "3", "from": 2}']
     return [
         {
-            **{"record_id": number, "inserted_at": _time(rng.choice([1, 1, 24, 48, 48])), "dir_path": path},
-            **{"database_id": rng.choice(["007", "7", "lab", ""]), "analysis_id": rng.choice(["a/b", "1e3", "A", "a"])},
+            "record_id": number, "inserted_at": _time(rng.choice([1, 1, 24, 48, 48])), "dir_path": path,
+            "database_id": rng.choice(["007", "7", "lab", ""]), "analysis_id": rng.choice(["a/b", "1e3", "A", "a"]),
             "kind": rng.choice([None, None, "metadata", "Metadata"]),
             "directory_kind": rng.choice([None, "raw-data", "loaded-data"]),
             "job_json": rng.choice(jobs),
@@ -224,12 +224,12 @@ def _ship_reports(rng: random.Random) -> list[dict]:
     for number in range(-10, 230):
         speed, draft = rng.randrange(50, 200) / 10, rng.randrange(30, 150) / 10
         row = {
-            **{"report_id": number - number % 17 // 16, "ship_id": min(rng.randrange(30), 20)},
+            "report_id": number - number % 17 // 16, "ship_id": min(rng.randrange(30), 20),
             "reported_at": _time(rng.randrange(-2100, 900)) + timedelta(microseconds=number % 3),
-            **{"ship_type": rng.choice(["tug", "ferry", "Ärger"]), "laden": rng.random() < 0.5, "speed_kn": speed},
-            **{"draft_m": draft, "wind_ms": 4.0, "wave_m": rng.choice([0.0, 1.5, 2.0])},
+            "ship_type": rng.choice(["tug", "ferry", "Ärger"]), "laden": rng.random() < 0.5, "speed_kn": speed,
+            "draft_m": draft, "wind_ms": 4.0, "wave_m": rng.choice([0.0, 1.5, 2.0]),
             "hull_days": rng.randrange(700),
-            **{"fuel_t": speed**2 * draft / 50 + rng.random(), "alarms": rng.choice([0, 0, 0, 1, 3, -1])},
+            "fuel_t": speed**2 * draft / 50 + rng.random(), "alarms": rng.choice([0, 0, 0, 1, 3, -1]),
             "remark": rng.choice([*remarks, f"free {number}"]),
         }
         rows.append(_spoil(rng, row, "report_id", 0.06))
@@ -259,7 +259,7 @@ def _visit_forms(rng: random.Random) -> list[dict]:
         "visit_date": ["2024-02-29", " 1500-01-01", *"2023-02-29 2024-2-9 2024 2024-02-29T00 0000-01-01".split(), " "],
         "smoker": ["true", " FALSE", "yes", "1", "t", None],
         "details": [
-            *[None, "{}", *NOT_ONE_OBJECT, '{"pulse": 60, "pulse": 61, "Pulse": 1, "symptoms": []}'],
+            None, "{}", *NOT_ONE_OBJECT, '{"pulse": 60, "pulse": 61, "Pulse": 1, "symptoms": []}',
             '{"pulse": "60", "pressure": {"high": 120.0, "low": 1, "low": 80}, "symptoms": ["B", "a", "a"]}',
             '{"pulse": 2147483648, "pressure": [120, 80], "symptoms": ["a", null]}',
             '{"pulse": -5, "pressure": "{\\"high\\": 1}", "symptoms": ["a", 1]}',
@@ -288,10 +288,10 @@ def write_awkward_lake(folder: Path) -> Lake:
     rng, lake = random.Random(7), Lake(folder)
     uploads, lines = _uploads()
     tables = {
-        **{"playbooks": _playbooks(rng), "playbook_posts": _posts(), "uploads": uploads, "raw_lines": lines},
+        "playbooks": _playbooks(rng), "playbook_posts": _posts(), "uploads": uploads, "raw_lines": lines,
         "algorithms": [{"algorithm": name, "title": algorithm.title} for name, algorithm in ALGORITHMS.items()],
-        **{"analysis_records": _records(rng), "store_objects": _objects(), "ship_reports": _ship_reports(rng)},
-        **{"lab_samples": _lab_samples(rng), "visit_forms": _visit_forms(rng), "embeddings": _embeddings(rng)},
+        "analysis_records": _records(rng), "store_objects": _objects(), "ship_reports": _ship_reports(rng),
+        "lab_samples": _lab_samples(rng), "visit_forms": _visit_forms(rng), "embeddings": _embeddings(rng),
     }
     for name, rows in tables.items():
         lake.write(name, rows, SCHEMAS[name])

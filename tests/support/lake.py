@@ -36,3 +36,11 @@ class Lake:
                 connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
             relation = connection.sql(statement)
             return [dict(zip(relation.columns, row, strict=True)) for row in relation.fetchall()]
+
+
+def lose_last_commit(output: Path) -> None:
+    """Leave a stream's checkpoint as a stop would between storing a batch and noting that it is done."""
+    commits = output / "checkpoint" / "commits"
+    last = max(int(file.name) for file in commits.glob("[0-9]*"))
+    for file in (*commits.glob(str(last)), *commits.glob(f".{last}.crc")):
+        file.unlink()

@@ -157,8 +157,8 @@ class TestRawFolder:
         loaded, rejected = read_raw_folder(spark, str(tmp_path))
         blank = dict.fromkeys(["age", "amount", "joined", "score", "active"])
         known = [
-            *[{"name": "ann", "age": 22, "amount": 500}, {"name": "bo, jr", "age": 30, "joined": date(2024, 2, 29)}],
-            *[{"name": "cy"}, {"name": "di", "score": 1.0}, {"name": "ed", "score": 2.5, "active": True}],
+            {"name": "ann", "age": 22, "amount": 500}, {"name": "bo, jr", "age": 30, "joined": date(2024, 2, 29)},
+            {"name": "cy"}, {"name": "di", "score": 1.0}, {"name": "ed", "score": 2.5, "active": True},
             {"name": "flo", "amount": 7},
         ]
         assert_same_rows(loaded, [blank | row for row in known])

@@ -34,7 +34,8 @@ def test_one_analysis_is_read_from_its_own_bucket(spark, awkward_lake, tmp_path)
     log.append(read_table(spark, awkward_lake.path, "analysis_records"))
     by_analysis = plain.group_by(awkward_lake.rows("analysis_records"), lambda r: (r["database_id"], r["analysis_id"]))
     own = log.read_analysis("007", "1e3")
-    (own_file,) = {row[0] for row in own.select("_metadata.file_path").collect()}
+    among_all = log.read().where("database_id = '007' and analysis_id = '1e3'")
+    (own_file,) = {row[0] for row in among_all.select("_metadata.file_path").collect()}
     for file in tmp_path.rglob("*.parquet"):
         if file.parent.name not in own_file.split("/"):
             file.write_text("Made unreadable for the test: the other buckets must not be opened.")

@@ -130,8 +130,10 @@ def test_models_chain_and_a_load_prefers_its_own_folder(store, tmp_path):
     assert charts == {"clusters", "confusion_matrix"}
 
 
-def test_a_step_never_replaces_its_own_input(store):
+def test_a_step_never_replaces_its_own_input_or_an_upload(store):
     with pytest.raises(ValueError, match="own input"):
+        jobs.cleaning_step(store, f"{BASE}/cleaned-2", f"{BASE}/cleaned-2")
+    with pytest.raises(ValueError, match="writes a folder named loaded-"):
         jobs.load_step(store, f"{BASE}/raw", f"{BASE}/raw")
     with pytest.raises(ValueError, match="not of the form"):
         jobs.cleaning_step(store, f"{BASE}/raw", "club")
