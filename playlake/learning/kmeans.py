@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.ml.clustering import KMeans
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.learning.encoding import VECTOR
@@ -59,6 +60,12 @@ def _fill_empty_clusters(examples: Examples, centres: Centres, k: int, max_itera
         centres = moved if len(_cluster_means(examples, moved)) == len(grown) else grown
 
 
+def _is_one_point(vectors: DataFrame) -> bool:
+    """Whether all vectors are equal, on which MLlib fails. The scan ends at the first that differs."""
+    fingerprint = F.xxhash64(VECTOR)
+    return vectors.where(fingerprint != vectors.select(fingerprint).first()[0]).isEmpty()
+
+
 def fit_kmeans(
     examples: Examples, k: int = 2, start: Centres | None = None, max_iterations: int = 60, tolerance: float = 1e-4
 ) -> Fitted:
@@ -68,8 +75,11 @@ def fit_kmeans(
             raise ValueError(f"every start centre needs {examples.encoding.width} values")
         stored = replace(examples, rows=materialize(examples.rows))
         return _nearest_sql(examples, _move_centres(stored, [list(centre) for centre in start], max_iterations))
+    vectors = examples.vectors()
+    if k == 1 or _is_one_point(vectors):
+        return "0"
     estimator = KMeans(k=k, maxIter=max_iterations, tol=tolerance, seed=SEED)
-    model = estimator.setParams(featuresCol=VECTOR, predictionCol=PREDICTION).fit(examples.vectors())
+    model = estimator.setParams(featuresCol=VECTOR, predictionCol=PREDICTION).fit(vectors)
     if sum(size > 0 for size in model.summary.clusterSizes) == k:
         return [model]
     centres = [centre.tolist() for centre in model.clusterCenters()]

@@ -21,7 +21,7 @@ from playlake.learning.encoding import VECTOR, sql_number
 from playlake.learning.examples import LABEL, PREDICTION, Examples, Fitted
 
 # Beyond these sizes the aggregate would be unwieldy, and MLlib's solver takes over.
-MAX_NUMBERS = 16
+MAX_NUMBERS = 32
 MAX_GROUPS = 2_000
 # A direction in which standardized features vary less than this is rounding noise.
 RANK_TOLERANCE = 1e-11
@@ -62,22 +62,26 @@ class Line:
 
 
 def moments_by(rows: DataFrame, names: Sequence[str], keys: Sequence[str] = ()) -> dict[tuple, Moments]:
-    """The moments of finite, complete columns for each of at most MAX_GROUPS groups."""
+    """The moments of finite, complete columns for each of at most MAX_GROUPS groups.
+
+    All covariances in one row would be too wide for Spark to compile. So each column gets a row of its
+    own, with its covariances with the next half of the columns, wrapping past the last.
+    """
+    size, offsets = len(names), range(len(names) // 2 + 1)
     values = [column(name).cast("double") for name in names]
-    upper = np.triu_indices(len(values))
-    summary = rows.groupBy(*keys).agg(
-        F.count("*").alias("size"),
-        *(F.array(*map(summarize, values)) for summarize in (F.avg, F.min, F.max)),
-        F.array(*(F.covar_pop(values[i], values[j]) for i, j in zip(*upper, strict=True))),
-    )
-    groups = summary.where("size > 0").take(MAX_GROUPS + 1)
-    if len(groups) > MAX_GROUPS:
+    arcs = (F.struct(*(values[(place + step) % size].alias(f"_{step}") for step in offsets)) for place in range(size))
+    by_column = rows.select(*keys, F.posexplode(F.array(*arcs)).alias("place", "arc")).groupBy(*keys, "place")
+    own = F.col("arc._0")
+    covariances = F.array(*(F.covar_pop(own, f"arc._{step}") for step in offsets))
+    summary = by_column.agg(F.count("*"), F.avg(own), F.min(own), F.max(own), covariances).take(MAX_GROUPS * size + 1)
+    if len(summary) > MAX_GROUPS * size:
         raise ValueError(f"more than {MAX_GROUPS} groups of {', '.join(keys)}")
     found = {}
-    for *key, count, mean, low, high, covariances in groups:
-        scatter = np.zeros((len(values), len(values)))
-        scatter[upper] = scatter.T[upper] = np.array(covariances) * count
-        found[tuple(key)] = Moments(count, np.array(mean), np.array(low), np.array(high), scatter)
+    for *key, place, count, mean, low, high, with_next in summary:
+        group = found.setdefault(tuple(key), Moments(count, *np.zeros((3, size)), np.zeros((size, size))))
+        group.mean[place], group.low[place], group.high[place] = mean, low, high
+        partners = [(place + step) % size for step in offsets]
+        group.scatter[place, partners] = group.scatter[partners, place] = np.array(with_next) * count
     return found
 
 

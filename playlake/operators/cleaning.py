@@ -14,7 +14,6 @@ which they have a gap, because a row survives exactly if filling gets that far.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions.cells import all_of, column, is_floating
 from playlake.operators.lookup import Constants, Lookup, facts_by
-from playlake.operators.rows import tidy
+from playlake.operators.rows import tidy, unite, where_complete
 from playlake.operators.schemas import apply_schema
 from playlake.session import materialize, shuffle_tasks
 
@@ -48,7 +47,7 @@ def clean(rows: DataFrame, max_shrink: float | None = None, json_schema: str | M
     """Clean one data set. Without ``max_shrink`` nothing is filled; 0 means that no row may be lost."""
     rows = tidy(apply_schema(rows, json_schema) if json_schema else rows)
     if max_shrink is None:
-        return _complete(rows).distinct()
+        return where_complete(rows).distinct()
     limit = _checked_limit(max_shrink)
     counted = materialize(_count_copies(rows))
     plan = _plan(counted, rows.columns, [], limit).first()["_plan"]
@@ -60,7 +59,7 @@ def clean(rows: DataFrame, max_shrink: float | None = None, json_schema: str | M
         fills = Constants(_fill_values(counted, plan.filled_columns, [], _weight(F.lit(plan.repeats_kept))))
         filled = {name: F.coalesce(column(name), F.col("_fills")[name]) for name in plan.filled_columns}
         base = fills.join(base).withColumns(filled)
-    return _complete(base.select(*map(column, rows.columns)))
+    return where_complete(base.select(*map(column, rows.columns)))
 
 
 def clean_each(rows: DataFrame, keys: Sequence[str], max_shrink: float | Column) -> CleanedSets:
@@ -81,7 +80,7 @@ def clean_each(rows: DataFrame, keys: Sequence[str], max_shrink: float | Column)
     base = planned.withColumns({name: F.coalesce(column(name), F.col("_fills")[name]) for name in filled})
     copies = F.explode(F.array_repeat(F.lit(True), _weight(F.col(_REPEATS_KEPT)).cast("int")))
     return CleanedSets(
-        _complete(base.withColumn("_copy", copies).select(*map(column, rows.columns))),
+        where_complete(base.withColumn("_copy", copies).select(*map(column, rows.columns))),
         failures.select(*map(column, keys), "_plan.rows_in", "_plan.empty_columns"),
     )
 
@@ -148,10 +147,6 @@ def _checked_limit(max_shrink: float) -> Column:
     return F.lit(float(max_shrink))
 
 
-def _complete(rows: DataFrame) -> DataFrame:
-    return rows.where(all_of(column(name).isNotNull() for name in rows.columns))
-
-
 def _count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*map(column, rows.columns)).agg(F.count("*").alias(_ROWS), F.lit(1).alias(_DISTINCT))
 
@@ -257,8 +252,8 @@ def _fill_values(counted: DataFrame, names: Sequence[str], keys: Sequence[str],
     parts = [commonest(name) for name in names if name not in floating]
     if floating:
         parts.append(counted.groupBy(*by_set).agg(*map(mean, floating)))
-    together = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    return together.groupBy(*by_set).agg(F.struct(*(F.max(column(name)).alias(name) for name in names)).alias("_fills"))
+    fills = F.struct(*(F.max(column(name)).alias(name) for name in names))
+    return unite(parts).groupBy(*by_set).agg(fills.alias("_fills"))
 
 
 def _fills_per_set(plans: DataFrame, counted: DataFrame, names: Sequence[str], keys: Sequence[str]) -> DataFrame:

@@ -1,7 +1,8 @@
 """Small whole-table operations that most jobs start with."""
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +18,16 @@ def tidy(rows: DataFrame) -> DataFrame:
     return rows.select(*(tidy_cell(column(field.name), field.dataType).alias(field.name) for field in rows.schema))
 
 
+def unite(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more tables, matched by column name. Columns that a table lacks are null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+
+
+def where_complete(rows: DataFrame) -> DataFrame:
+    """The rows that hold no null."""
+    return rows.where(all_of(column(name).isNotNull() for name in rows.columns))
+
+
 def where_finite(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """The rows in which all the named numbers are present and finite."""
     return rows.where(all_of(is_finite(column(name)) for name in names))

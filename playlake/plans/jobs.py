@@ -27,6 +27,7 @@ def load_step(
     input_folder: str,
     output_folder: str,
     declared: Mapping[str, str] | None = None,
+    line_separator: str | None = None,
     *,
     job: Mapping | None = None,
     attempt: int = 1,
@@ -34,7 +35,7 @@ def load_step(
     """Load the files of a raw folder. Rejected lines go to the same path under the store's ``rejected``."""
     _check_folders(store, LOAD, input_folder, output_folder)
     job = job or {"title": LOAD}
-    loaded, rejected = read_raw_folder(store.spark, store.location(input_folder), declared)
+    loaded, rejected = read_raw_folder(store.spark, store.location(input_folder), declared, line_separator)
     write_folder(rejected, f"{store.root}/rejected/{output_folder}")
     step = str(job["step"]) if "step" in job else None
     raw = {"directory_kind": RAW_DATA, "dir_path": input_folder, "for_job_step": step, "attempt": attempt}

@@ -16,11 +16,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from playlake.bulk.runner import BulkRunner
-from playlake.functions.cells import all_of, column, is_finite, row_digest
+from playlake.functions.cells import column, is_finite, row_digest
 from playlake.functions.delimited import TEXT_COLUMNS
 from playlake.learning.model import Model
 from playlake.operators.lookup import Lookup
-from playlake.operators.rows import tidy
+from playlake.operators.rows import tidy, where_complete
 from playlake.plans.intake import CurrentPlaybooks, screen_posts
 from playlake.plans.store import Store
 from playlake.records.log import ANALYSIS_KEY, METADATA, RECORD_ORDER
@@ -176,8 +176,7 @@ class RowCleaner(_Job):
         Every distinct row must be remembered for good, so the state holds only its 32-byte digest, and
         lies on the executors' disks (RocksDB) unless the session chooses another state store.
         """
-        complete = tidy(rows).where(all_of(column(name).isNotNull() for name in rows.columns))
-        digested = complete.withColumn("_digest", row_digest(rows.schema))
+        digested = where_complete(tidy(rows)).withColumn("_digest", row_digest(rows.schema))
         first_copies = _thinned(digested, "_digest").dropDuplicates(["_digest"]).drop("_digest")
         with default_settings(self.spark, _STATE_ON_DISK):
             return self._start(first_copies.writeStream.format("parquet").option("path", self.rows_folder))

@@ -50,3 +50,8 @@ def test_rare_points_get_a_cluster_as_long_as_there_are_any(spark, k, clusters):
     rows = local_table(spark, [(0.0,)] * 500 + [(1e-6,), (1.0,), (1e9,)], "x double")
     found = with_predictions(rows, "k-means clustering", None, k=k).distinct().collect()
     assert len({row.prediction for row in found}) == clusters
+
+
+def test_copies_of_one_point_are_one_cluster(spark):
+    rows = local_table(spark, [(0.0, "a")] * 3, "x double, kind string")
+    assert [row.prediction for row in with_predictions(rows, "k-means clustering", None, k=3).collect()] == [0, 0, 0]

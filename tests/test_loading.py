@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from playlake.session import default_settings
 from playlake.sources import queries, queries_sql
 from playlake.sources.files import read_raw_folder
 from playlake.sources.folders import read_by_key
@@ -170,6 +171,13 @@ class TestRawFolder:
         loaded = read_raw_folder(spark, str(tmp_path), {"ID": "string", "size.m": "double"}).kept
         assert rows_of(loaded) == [{"id": "007", "size.m": 3.0}]
 
+    def test_every_split_of_a_large_file_gets_the_header(self, spark, tmp_path):
+        (tmp_path / "a.csv").write_text("x,y\r\n" + "".join(f"{n},{-n}\r\n" for n in range(2000)), newline="")
+        (tmp_path / "b.csv").write_text("y,x\n" + "".join(f"{-n},{n}\n" for n in range(2000, 4000)))
+        with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+            loaded = read_raw_folder(spark, str(tmp_path)).kept
+        assert sorted(map(tuple, loaded.collect())) == [(n, -n) for n in range(4000)]
+
     def test_a_folder_without_loadable_files_fails(self, spark, tmp_path):
         (tmp_path / "notes.md").write_text("nothing")
         with pytest.raises(FileNotFoundError):
