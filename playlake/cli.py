@@ -23,6 +23,7 @@ from playlake.sources.folders import write_folder
 # The token comes from the environment, because arguments show up in process listings and cluster logs.
 TOKEN_VARIABLE = "PLAYLAKE_TOKEN"
 
+_CHART_ROWS = 200
 _PACKAGES = ("plans", "bulk", "sources", "operators", "learning", "views", "records", "streaming")
 
 
@@ -137,7 +138,7 @@ def _model(arguments: argparse.Namespace) -> None:
 def _visualize(arguments: argparse.Namespace) -> None:
     for name, chart in jobs.chart_step(_store(arguments), arguments.folder, arguments.kind, arguments.column).items():
         print(name)
-        chart.show(truncate=40)
+        chart.orderBy(*chart.columns[:2]).show(_CHART_ROWS, truncate=40)
 
 
 def _list_jobs(_: argparse.Namespace) -> None:

@@ -44,3 +44,10 @@ def make_temporary_folder(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(folder)
     store.mkdirs(hadoop_path)
     store.deleteOnExit(hadoop_path)
+
+
+def remove_temporary_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder now if :func:`make_temporary_folder` made it. Any other path is left alone."""
+    store, hadoop_path = _locate(spark, folder)
+    if store.cancelDeleteOnExit(hadoop_path):
+        store.delete(hadoop_path, True)

@@ -18,7 +18,7 @@ from playlake.learning.encoding import Encoding, Feature, usable_cell
 from playlake.learning.examples import LABEL, LEAF, MARGIN, PREDICTION, PROBABILITY, Examples, Fitted
 from playlake.learning.features import choose_features
 from playlake.operators.rows import distinct_values, find_column
-from playlake.session import local_table
+from playlake.session import local_table, scratch_scope
 
 MAX_LABELS = 1_000
 
@@ -110,6 +110,7 @@ def entry_for_true(per_label: str, if_never_true: float) -> Column:
     return F.when(never_true, if_never_true).otherwise(F.element_at(per_label, -1))
 
 
+@scratch_scope()
 def fit_model(
     rows: DataFrame,
     algorithm: str,

@@ -29,6 +29,7 @@ from playlake.session import materialize, shuffle_tasks
 _ROWS = "_rows"
 _DISTINCT = "_distinct"
 _REPEATS_KEPT = "_repeats_kept"
+# The most copies that one task unfolds from a single counted row.
 _MAX_COPIES = 100_000
 
 
@@ -47,7 +48,7 @@ def clean(rows: DataFrame, max_shrink: float | None = None, json_schema: str | M
     """Clean one data set. Without ``max_shrink`` nothing is filled; 0 means that no row may be lost."""
     rows = tidy(apply_schema(rows, json_schema) if json_schema else rows)
     if max_shrink is None:
-        return where_complete(rows).distinct()
+        return _count_copies(where_complete(rows)).drop(_ROWS, _DISTINCT)
     limit = _checked_limit(max_shrink)
     counted = materialize(_count_copies(rows))
     plan = _plan(counted, rows.columns, [], limit).first()["_plan"]

@@ -43,6 +43,8 @@ class Playbook:
         if not isinstance(members.get("jobs"), list):
             raise RefusedPlaybook("no_jobs")
         jobs = [job for job in members["jobs"] if isinstance(job, Mapping) and type(job.get("step")) is int]
+        if not all(map(_is_well_typed, jobs)):
+            raise RefusedPlaybook("malformed")
         return cls(*ids, jobs, _text_values(members.get("metadata")))
 
     @property
@@ -68,6 +70,20 @@ class Playbook:
         return name.lower() if isinstance(name, str) else None
 
 
+def setting(job: Mapping, name: str):
+    """An optional setting of a job, or None. Clients that must send every member write ``false`` for "none"."""
+    value = job.get(name)
+    return None if value is False else value
+
+
+def _is_well_typed(job: Mapping) -> bool:
+    """Whether the title and links have the types that walking the playbook needs; any of them may be null."""
+    following = job.get("next") or []
+    if not isinstance(job.get("title"), str | None) or not isinstance(following, list):
+        return False
+    return all(link is None or type(link) is int for link in (job.get("from"), *following))
+
+
 def _identifier(value: object) -> str:
     if type(value) not in (str, int):
         raise RefusedPlaybook("no_id")

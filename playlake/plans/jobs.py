@@ -17,11 +17,13 @@ from playlake.learning.model import with_predictions
 from playlake.operators.cleaning import clean
 from playlake.plans.store import Store, analysis_of
 from playlake.records.log import RAW_DATA
+from playlake.session import scratch_scope
 from playlake.sources.files import read_raw_folder
 from playlake.sources.folders import write_folder
 from playlake.views.results import charts_for
 
 
+@scratch_scope()
 def load_step(
     store: Store,
     input_folder: str,
@@ -42,6 +44,7 @@ def load_step(
     return _finish(store, loaded, output_folder, job, {"attempt": attempt}, earlier=[raw])
 
 
+@scratch_scope()
 def cleaning_step(
     store: Store,
     input_folder: str,
@@ -59,6 +62,7 @@ def cleaning_step(
     return _finish(store, cleaned, output_folder, job, {"attempt": attempt})
 
 
+@scratch_scope()
 def model_step(
     store: Store,
     title: str,
@@ -87,6 +91,7 @@ def model_step(
     return _finish(store, predicted, output_folder, job, {"attempt": attempt, "algorithm_run": chosen})
 
 
+@scratch_scope()
 def chart_step(store: Store, dir_path: str, job_kind: str, column_name: str | None = None) -> dict[str, DataFrame]:
     """Write the small tables that show a step folder, to the same path under the store's ``charts``."""
     analysis_of(dir_path)

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -24,6 +25,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scope: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("scratch folders of the innermost scope")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Without ``master`` the one given to spark-submit applies."""
@@ -47,12 +50,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder inside the shared one. It lasts until the application ends."""
+    """Make a new folder inside the shared one. It lasts until its :func:`scratch_scope` or the application ends."""
     folder = f"{shared_folder(spark)}/playlake-{uuid.uuid4().hex}"
     filesystem.make_temporary_folder(spark, folder)
+    _scope.get([]).append((spark, folder))
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders of a block or function when it ends. Its results must not read from them."""
+    made = []
+    outer = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for spark, folder in made:
+            filesystem.remove_temporary_folder(spark, folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which outlives the loss of any executor."""
     spark = rows.sparkSession
@@ -95,5 +112,5 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 def side_by_side[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T], threads: int = 8) -> list[R]:
     """Apply ``work`` to each item on a few threads, so that their Spark jobs share the cluster."""
     with ThreadPoolExecutor(threads) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]

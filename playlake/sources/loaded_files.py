@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from playlake.operators.lookup import Lookup
 from playlake.operators.rows import latest
+from playlake.session import scratch_scope
 from playlake.sources.folders import write_screened
 from playlake.sources.keyed_table import KeyedTable
 from playlake.sources.lines import with_text_records
@@ -30,6 +31,7 @@ class LoadedFiles:
         self.rows_folder = f"{folder}/rows"
         self.index = KeyedTable(spark, f"{folder}/index", ["file_path"])
 
+    @scratch_scope()
     def merge(self, uploads: DataFrame, lines: DataFrame) -> None:
         """Load those of ``uploads`` that are new files, or later than the stored upload of their path."""
         batch = self.index.next_version()

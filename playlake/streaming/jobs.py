@@ -24,7 +24,7 @@ from playlake.operators.rows import tidy, where_complete
 from playlake.plans.intake import CurrentPlaybooks, screen_posts
 from playlake.plans.store import Store
 from playlake.records.log import ANALYSIS_KEY, METADATA, RECORD_ORDER
-from playlake.session import default_settings, local_table, spread
+from playlake.session import default_settings, local_table, scratch_scope, spread
 from playlake.sources.folders import write_folder, write_screened
 from playlake.sources.keyed_table import KeyedTable
 from playlake.sources.lines import with_text_records
@@ -71,6 +71,7 @@ class _JobWithTotals(_Job):
             sums = (F.zeroifnull(F.sum(name)).alias(name) for name in amounts.columns if name not in self.KEYS)
             return amounts.groupBy(*self.KEYS).agg(*sums)
 
+        @scratch_scope()
         def handle(batch: DataFrame, batch_id: int) -> None:
             self._table.merge(store_batch(batch, f"{self.rows_folder}/batch={batch_id}"), summed, batch_id)
 

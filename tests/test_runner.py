@@ -27,8 +27,8 @@ def playbook(*listed: dict, **members) -> dict:
 
 
 LOAD = job(1, 0, [2], "data-load")
-CLEAN = job(2, 1, [3], "cleaning")
-REGRESS = job(3, 2, [4], "regression", column="AMOUNT", options={"features": ["age"]})
+CLEAN = job(2, 1, [3], "cleaning") | {"max-shrink": False}
+REGRESS = job(3, 2, [4], "regression", algorithm=False, column="AMOUNT", options={"features": ["age"]})
 DRAW = job(4, 3, [0], "visualize")
 
 
@@ -73,6 +73,8 @@ def test_a_playbook_runs_from_raw_files_to_charts(store, tmp_path):
     [
         ("{'token': 1}", "malformed"),
         ("[]", "malformed"),
+        (playbook(LOAD | {"next": 2}), "malformed"),
+        (playbook(LOAD | {"from": [0]}), "malformed"),
         (playbook(LOAD, token="other"), "wrong_token"),
         (playbook(LOAD, **{"database-id": None}), "no_id"),
         (playbook(LOAD, **{"database-id": ".."}), "no_id"),

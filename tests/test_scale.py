@@ -5,11 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from playlake import filesystem
 from playlake.cli import lake_jobs
 from playlake.operators.lookup import Lookup
 from playlake.operators.rows import latest, number_in_order
 from playlake.plans import queries as plans
-from playlake.session import local_table, materialize, shared_folder
+from playlake.session import local_table, materialize, scratch_folder, scratch_scope, shared_folder, side_by_side
 from playlake.sources.keyed_table import KeyedTable
 from playlake.views import queries as views
 from tests.support.compare import assert_same_rows, physical_plan, rows_of
@@ -50,6 +51,16 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in materialize(spark.range(5)).inputFiles())
 
 
+def test_a_scope_frees_the_folders_made_inside_it_and_no_others(spark, tmp_path):
+    earlier = scratch_folder(spark)
+    with scratch_scope():
+        inside = [scratch_folder(spark), *side_by_side(spark, scratch_folder, [spark, spark])]
+        assert all(filesystem.exists(spark, folder) for folder in inside)
+    assert filesystem.exists(spark, earlier) and not any(filesystem.exists(spark, folder) for folder in inside)
+    filesystem.remove_temporary_folder(spark, str(tmp_path))
+    assert tmp_path.exists()
+
+
 class TestKeyedTable:
     @staticmethod
     def _merge(table: KeyedTable, pairs: list[tuple]) -> None:
