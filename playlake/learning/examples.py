@@ -28,6 +28,7 @@ class Examples:
     rows: DataFrame
     encoding: Encoding
     label_count: int = 0
+    shared_vectors: DataFrame | None = None
 
     def vectors(self) -> DataFrame:
         """The rows as vector and label, laid out for the many passes of an MLlib fit.
@@ -35,4 +36,6 @@ class Examples:
         Every pass waits for its slowest task, so the rows are spread evenly. They are then stored, so
         that no task carries the plan that made them and a lost executor costs only a re-read.
         """
+        if self.shared_vectors is not None:
+            return self.shared_vectors
         return materialize(self.encoding.with_vector(self.rows).select(VECTOR, LABEL).hint("rebalance"))

@@ -1,8 +1,8 @@
 """Fitting a model by algorithm name, applying it to rows, and storing it with its encoding."""
 
 import json
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -18,7 +18,7 @@ from playlake.learning.encoding import Encoding, Feature, usable_cell
 from playlake.learning.examples import LABEL, LEAF, MARGIN, PREDICTION, PROBABILITY, Examples, Fitted
 from playlake.learning.features import choose_features
 from playlake.operators.rows import distinct_values, find_column
-from playlake.session import local_table, scratch_scope
+from playlake.session import local_table, scratch_scope, side_by_side
 
 MAX_LABELS = 1_000
 
@@ -110,7 +110,6 @@ def entry_for_true(per_label: str, if_never_true: float) -> Column:
     return F.when(never_true, if_never_true).otherwise(F.element_at(per_label, -1))
 
 
-@scratch_scope()
 def fit_model(
     rows: DataFrame,
     algorithm: str,
@@ -125,24 +124,38 @@ def fit_model(
     Without ``features``, all usable columns except ``target`` and ``exclude`` are taken; an array of
     numbers is a feature only if it is named. Names may be given in any case. ``options`` go to the algorithm.
     """
-    spec = ALGORITHMS[algorithm]
-    if target is None and spec.title != CLUSTERING:
-        raise ValueError(f"{spec.title} needs a target column")
+    (model,) = fit_models(rows, [(algorithm, options)], target, features, exclude, standardize)
+    return model
+
+
+@scratch_scope()
+def fit_models(
+    rows: DataFrame,
+    candidates: Sequence[tuple[str, Mapping]],
+    target: str | None = None,
+    features: Sequence[str] | None = None,
+    exclude: Sequence[str] = (),
+    standardize: bool | None = None,
+) -> list[Model]:
+    """As :func:`fit_model` for several (algorithm, options) of one kind, side by side on rows encoded once."""
+    specs = [ALGORITHMS[algorithm] for algorithm, _ in candidates]
+    title = specs[0].title
+    if any(spec.title != title for spec in specs):
+        raise ValueError("the algorithms serve different kinds of job")
+    if target is None and title != CLUSTERING:
+        raise ValueError(f"{title} needs a target column")
+    if standardize is None:
+        standardize = any(spec.standardize for spec in specs)
+
     names = _feature_names(rows, features, [name for name in (target, *exclude) if name is not None])
-    training = _training_rows(rows, names, target, spec.title)
-    encoding = Encoding.fit(training, names, spec.standardize if standardize is None else standardize)
-    labels = distinct_values(training, LABEL, MAX_LABELS) if spec.title == CLASSIFICATION else []
+    training = _training_rows(rows, names, target, title)
+    encoding = Encoding.fit(training, names, standardize)
+    labels = distinct_values(training, LABEL, MAX_LABELS) if title == CLASSIFICATION else []
     if labels is None:
         raise ValueError(f"{target} has more than {MAX_LABELS} different values and cannot be a label")
-
-    if not labels and training.isEmpty():
-        fitted = None
-    elif len(labels) == 1:
-        fitted = "0"
-    else:
-        coded = encoding.with_slots(training).select(*encoding.slots, _label_code(labels))
-        fitted = spec.fit(Examples(coded, encoding, len(labels)), **options)
-    return Model(algorithm, encoding, labels, training.schema[LABEL].dataType.simpleString(), fitted)
+    prediction_type = training.schema[LABEL].dataType.simpleString()
+    fits = zip(candidates, _fit_each(training, encoding, labels, candidates), strict=True)
+    return [Model(algorithm, encoding, labels, prediction_type, fitted) for (algorithm, _), fitted in fits]
 
 
 def with_predictions(
@@ -176,6 +189,25 @@ def _training_rows(rows: DataFrame, names: Sequence[str], target: str | None, ti
     return rows.where(is_complete).select(*map(column, names), label.alias(LABEL))
 
 
+def _fit_each(
+    training: DataFrame, encoding: Encoding, labels: Sequence[str], candidates: Sequence[tuple[str, Mapping]]
+) -> list[Fitted | None]:
+    if not labels and training.isEmpty():
+        return [None] * len(candidates)
+    if len(labels) == 1:
+        return ["0"] * len(candidates)
+    coded = encoding.with_slots(training).select(*encoding.slots, _label_code(labels))
+    examples = Examples(coded, encoding, len(labels))
+    if len(candidates) > 1:
+        examples = replace(examples, shared_vectors=examples.vectors())
+
+    def fit(candidate: tuple[str, Mapping]) -> Fitted:
+        algorithm, options = candidate
+        return ALGORITHMS[algorithm].fit(examples, **options)
+
+    return side_by_side(training.sparkSession, fit, candidates)
+
+
 def _label_code(labels: Sequence[str]) -> Column:
     if not labels:
         return F.col(LABEL)

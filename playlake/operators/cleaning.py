@@ -13,6 +13,7 @@ the nulls and so fixes the order. The second counts the rows by the last column
 which they have a gap, because a row survives exactly if filling gets that far.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -25,6 +26,8 @@ from playlake.operators.rows import tidy, unite, where_complete
 from playlake.operators.schemas import apply_schema
 from playlake.session import materialize, shuffle_tasks
 
+logger = logging.getLogger(__name__)
+
 # How many input rows, and how many different ones, a row of a counted table stands for.
 _ROWS = "_rows"
 _DISTINCT = "_distinct"
@@ -55,6 +58,7 @@ def clean(rows: DataFrame, max_shrink: float | None = None, json_schema: str | M
     if plan.filled_columns and plan.empty_columns:
         empty = ", ".join(plan.empty_columns)
         raise ShrinkLimitError(f"cannot keep within max-shrink {max_shrink}: no value to fill {empty} with")
+    logger.info("cleaning within max-shrink %s: %s", max_shrink, plan.asDict())
     base = rows if plan.repeats_kept else counted
     if plan.filled_columns:
         fills = Constants(_fill_values(counted, plan.filled_columns, [], _weight(F.lit(plan.repeats_kept))))

@@ -109,8 +109,10 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def side_by_side[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T], threads: int = 8) -> list[R]:
+def side_by_side[T, R](spark: SparkSession, work: Callable[[T], R], items: Sequence[T], threads: int = 8) -> list[R]:
     """Apply ``work`` to each item on a few threads, so that their Spark jobs share the cluster."""
+    if len(items) == 1:
+        return [work(items[0])]
     with ThreadPoolExecutor(threads) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]

@@ -178,6 +178,12 @@ class TestRawFolder:
             loaded = read_raw_folder(spark, str(tmp_path)).kept
         assert sorted(map(tuple, loaded.collect())) == [(n, -n) for n in range(4000)]
 
+    def test_a_header_that_comes_again_is_reported(self, spark, tmp_path):
+        (tmp_path / "joined.csv").write_text("x,y\n1,2\nx,y\n3,4\n")
+        loaded, rejected = read_raw_folder(spark, str(tmp_path))
+        assert sorted(map(tuple, loaded.collect())) == [(1, 2), (3, 4)]
+        assert [(row.line_text, row.reason) for row in rejected.collect()] == [("x,y", "repeated_header")]
+
     def test_a_folder_without_loadable_files_fails(self, spark, tmp_path):
         (tmp_path / "notes.md").write_text("nothing")
         with pytest.raises(FileNotFoundError):

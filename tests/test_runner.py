@@ -1,6 +1,8 @@
 """Running one playbook, from Python and from the command line. Tokens and people are made up for the tests."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -170,6 +172,10 @@ class TestCommandLine:
         assert [cli.main([*command, "--store", store.root]) for command in commands] == [0] * 4
         assert store.read(f"{BASE}/regressed-3").count() == 4 and "rmse" in capsys.readouterr().out
 
+    def test_the_documentation_lists_every_job(self):
+        listing = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text(encoding="utf-8")
+        assert re.findall(r"^\| `(\w+)`", listing, re.MULTILINE) == list(cli.lake_jobs())
+
     def test_a_job_writes_its_result(self, spark, awkward_lake, tmp_path, capsys):
         assert cli.main(["jobs"]) == 0 and "flatten_playbook_jobs" in capsys.readouterr().out
         assert cli.main(["job", "flatten_playbook_jobs", "--tables", awkward_lake.path, "--output", str(tmp_path)]) == 0
