@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from playlake.functions.cells import LOSSLESS_JSON, all_of, column
-from playlake.session import materialize, shuffle_tasks
+from playlake.session import materialize_measured, shuffle_tasks
 
 # A key outside the heaviest HOT_KEYS holds less than one HOT_KEYS-th of the rows, so needs no salt.
 HOT_KEYS = 10_000
@@ -26,12 +26,13 @@ class Lookup:
     It is broadcast if its uncompressed size is within the session's broadcast threshold. Beyond
     that the join shuffles, and each hot key is salted over as many tasks as its rows need. Adaptive
     skew handling is not relied on: it stands down when an aggregate on the key precedes or follows.
+    If the table has a column with each key's number of rows, naming it as ``weight`` spares counting them.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], weight: str | None = None):
         self.keys = list(keys)
-        self.table = materialize(table)
-        size = self.table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+        self.weight = weight
+        self.table, size = materialize_measured(table, F.sum(F.octet_length(F.to_json(F.struct("*")))))
         self.is_small = size <= _broadcast_limit(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
@@ -53,8 +54,11 @@ class Lookup:
     def _hot_keys(self, rows: DataFrame) -> DataFrame:
         """At most HOT_KEYS keys that would fill over half a task, with the number of slices for each."""
         keys = [column(key) for key in self.keys]
-        counts = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
-        total = counts.agg(F.sum("_rows")).first()[0] or 0
+        if self.weight:
+            counts = self.table.select(*keys, column(self.weight).alias("_rows"))
+            total = counts.agg(F.sum("_rows")).first()[0] or 0
+        else:
+            counts, total = materialize_measured(rows.groupBy(*keys).agg(F.count("*").alias("_rows")), F.sum("_rows"))
         slice_rows = max(1, total // (2 * shuffle_tasks(rows.sparkSession)))
         heaviest = counts.where(F.col("_rows") > slice_rows).orderBy(F.desc("_rows"), *keys).limit(HOT_KEYS)
         return heaviest.select(*keys, F.ceil(F.col("_rows") / slice_rows).cast("int").alias("_slices"))

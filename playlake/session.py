@@ -10,7 +10,7 @@ from contextvars import ContextVar, copy_context
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -25,6 +25,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Without it, shuffle files outlive their job until the JVM happens to collect its garbage.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _scope: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("scratch folders of the innermost scope")
 
 
@@ -72,10 +75,26 @@ def scratch_scope() -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which outlives the loss of any executor."""
-    spark = rows.sparkSession
-    folder = f"{scratch_folder(spark)}/table"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _store(rows, scratch_folder(rows.sparkSession))
+
+
+def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
+    """:func:`materialize`, with a count or sum over the stored rows, which is 0 if there are none."""
+    # An Observation would spare this read, but in Spark 4.1 it leaves the session's MLlib models unserializable.
+    table = materialize(rows)
+    return table, table.agg(measure).first()[0] or 0
+
+
+def distill(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of ``build``, and free the scratch tables and shuffle files that led to it."""
+    folder = scratch_folder(spark)
+    with scratch_scope(), default_settings(spark, _FREE_SHUFFLES):
+        return _store(build(), folder)
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/table")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/table")
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -89,12 +108,18 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for the length of a block, except those that the session has set itself."""
+def adopt_settings(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings that the session has not set itself, and return their keys."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])
+    return unset
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """:func:`adopt_settings` for the length of a block."""
+    unset = adopt_settings(spark, settings)
     try:
         yield
     finally:
