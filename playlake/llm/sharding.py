@@ -12,6 +12,8 @@ from playlake.llm.documents import fresh_name
 from playlake.operators.lookup import Lookup
 from playlake.session import shuffle_tasks
 
+_RANGES_PER_TASK = 16
+
 
 def equal_weights(shards: int) -> dict[int, float]:
     """Shards numbered from 0, all of one weight."""
@@ -48,10 +50,9 @@ def assign_shards(records: DataFrame, weights: Mapping[int, float], key: str = "
     records = records.drop("shard", "slot")
     content = [column(field.name) for field in records.schema if isinstance(field.dataType, AtomicType)]
     rank, hash_range, offset = (fresh_name(records, name) for name in ("rank", "hash_range", "offset"))
-    range_bits = math.ceil(math.log2(1 + 16 * shuffle_tasks(records.sparkSession) / len(weights)))
-    placed = records.withColumns(
-        {"shard": rendezvous_shard(column(key), weights), rank: F.xxhash64(*content)}
-    ).withColumn(hash_range, F.shiftright(rank, 64 - range_bits))
+    placed = records.withColumns({"shard": rendezvous_shard(column(key), weights), rank: F.xxhash64(*content)})
+    range_bits = math.ceil(math.log2(1 + _RANGES_PER_TASK * shuffle_tasks(records.sparkSession) / len(weights)))
+    placed = placed.withColumn(hash_range, F.shiftright(rank, 64 - range_bits))
 
     earlier_ranges = Window.partitionBy("shard").orderBy(hash_range)
     sizes = placed.groupBy("shard", hash_range).count()
