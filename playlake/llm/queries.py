@@ -33,7 +33,7 @@ def license_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def contamination_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How much of each document repeats ten or more words of a ``benchmark`` item, where, and of which items."""
+    """How much of each document repeats ten or more words of a ``benchmark`` item, and of which items."""
     return find_contamination(_documents(spark, tables_dir), _table(spark, tables_dir, "benchmark")).select(
         "doc_id",
         "n_words",
@@ -41,7 +41,6 @@ def contamination_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
-        "hit_spans",
     )
 
 
