@@ -62,7 +62,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
             signals.duplicate_line_count(text).alias("n_dup_lines"),
             signals.repeated_word_count(words, REPEAT_WINDOW).alias("n_repeat_words"),
             signals.match_count(text, signals.CAPITALS).alias("n_capitals"),
-            signals.match_count(text, signals.STUTTERED_WORD).alias("n_stutters"),
+            signals.stutter_count(words).alias("n_stutters"),
         )
 
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")

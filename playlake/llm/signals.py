@@ -25,6 +25,11 @@ def distinct_count(values: Column) -> Column:
     return F.size(F.array_distinct(values))
 
 
+def stutter_count(words: Column) -> Column:
+    """The words that equal the word before them."""
+    return F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1))).cast("long")
+
+
 def duplicate_line_count(text: Column) -> Column:
     """The lines with a word that equal an earlier line."""
     worded = F.filter(lines_of(text), lambda line: line.rlike(WORD))
