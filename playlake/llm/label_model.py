@@ -1,12 +1,9 @@
 """Estimating how far to trust heuristic labellers from their agreement alone (Dawid and Skene, 1979)."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 GOOD, BAD, ABSTAIN = 1, -1, 0
 
@@ -43,25 +40,10 @@ class LabelModel:
 
     def posteriors(self, patterns: np.ndarray) -> np.ndarray:
         """The probability that a document is good, for each row of votes."""
-        prior, if_good, if_bad = self._log_odds()
-        return 1 / (1 + np.exp(-prior - (patterns == GOOD) @ if_good - (patterns == BAD) @ if_bad))
-
-    def posterior_column(self, votes: Sequence[Column]) -> Column:
-        """:meth:`posteriors` as a column expression."""
-        prior, if_good, if_bad = self._log_odds()
-        evidence = [
-            F.when(vote == GOOD, up).when(vote == BAD, down).otherwise(0.0)
-            for vote, up, down in zip(votes, if_good.tolist(), if_bad.tolist(), strict=True)
-        ]
-        return 1 / (1 + F.exp(-sum(evidence, F.lit(prior))))
-
-    def _log_odds(self) -> tuple[float, np.ndarray, np.ndarray]:
-        """The log odds of "good" before any vote, and what each labeller adds by voting good or bad."""
-        return (
-            float(np.log(self.good_share / (1 - self.good_share))),
-            np.log(self.accuracy_on_good / (1 - self.accuracy_on_bad)),
-            np.log((1 - self.accuracy_on_good) / self.accuracy_on_bad),
-        )
+        for_good = np.log(self.accuracy_on_good / (1 - self.accuracy_on_bad))
+        against = np.log((1 - self.accuracy_on_good) / self.accuracy_on_bad)
+        prior = np.log(self.good_share / (1 - self.good_share))
+        return 1 / (1 + np.exp(-prior - (patterns == GOOD) @ for_good - (patterns == BAD) @ against))
 
 
 def _smoothed(part: np.ndarray, whole: np.ndarray) -> np.ndarray:

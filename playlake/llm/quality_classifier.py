@@ -1,102 +1,64 @@
 """A quality classifier that needs no labelled data.
 
 Heuristic labellers vote on every document, a label model learns their accuracies from all votes, and its posteriors
-are the soft labels of a logistic regression over hashed word shapes.
+are the soft labels of a logistic regression. Its features are the shares of a text's words by their hashed shape.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from playlake.functions.arrays import bind
-from playlake.llm import signals
-from playlake.llm.documents import WORD, or_empty, window_hashes, with_fields, words_of
-from playlake.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel
+from playlake.llm.documents import WORD, with_fields
+from playlake.llm.label_model import LabelModel
+from playlake.llm.labellers import LABELLERS, Labeller
+from playlake.llm.words import Words, hash_spellings
 from playlake.session import materialize, scratch_scope
 
 # The label model collects one row per pattern of votes, of which there are at most three to this power.
 MAX_LABELLERS = 12
 
 # Patterns and their replacements, applied in order. Short words, which carry a language's grammar, stay as they are.
-_WORD_SHAPES = (
-    (signals.STUTTERED_WORD, "="),
-    (r"\p{Ll}{4,}+", "aaaa"),
-    (signals.CAPITALS, "AA"),
-    (r"[0-9]++", "0"),
-)
+_WORD_SHAPES = ((r"\p{Ll}{4,}", "aaaa"), (r"\p{Lu}{2,}", "AA"), (r"[0-9]+", "0"))
+# The feature of a word that repeats the one before it, whatever its shape.
+_STUTTER = 0
 
-
-@dataclass(frozen=True)
-class Labeller:
-    """Votes by a ``measure`` of a text and its words: good at ``good`` or beyond, bad at ``bad`` or beyond.
-
-    It abstains between the two, and on texts of under ``min_words`` words.
-    """
-
-    measure: Callable[[Column, Column], Column]
-    good: float
-    bad: float
-    min_words: int = 1
-
-    def vote(self, text: Column, words: Column) -> Column:
-        """``GOOD``, ``BAD`` or ``ABSTAIN``."""
-        badness = (self.measure(text, words) - self.good) / (self.bad - self.good)
-        verdict = bind(badness, lambda value: F.when(value <= 0, GOOD).when(value >= 1, BAD))
-        return F.coalesce(F.when(F.size(words) >= self.min_words, verdict), F.lit(ABSTAIN))
-
-
-def _per_word(pattern: str) -> Callable[[Column, Column], Column]:
-    return lambda text, words: signals.match_count(text, pattern) / F.size(words)
-
-
-def _word_variety(_: Column, words: Column) -> Column:
-    """Herdan's ratio of logarithms, which unlike the plain share of distinct words hardly depends on length."""
-    return F.log(signals.distinct_count(words)) / F.log(F.size(words))
-
-
-def _pair_variety(_: Column, words: Column) -> Column:
-    return signals.distinct_count(window_hashes(words, 2)) / (F.size(words) - 1)
-
-
-LABELLERS = {
-    "symbols": Labeller(_per_word(signals.SYMBOL), good=0.05, bad=0.25),
-    "punctuation": Labeller(_per_word(signals.PUNCTUATION), good=0.3, bad=0.5, min_words=20),
-    "stray_punctuation": Labeller(_per_word(signals.STRAY_PUNCTUATION), good=0.1, bad=0.3),
-    "capitals": Labeller(_per_word(signals.CAPITALS), good=0.1, bad=0.4, min_words=5),
-    "stutters": Labeller(_per_word(signals.STUTTERED_WORD), good=0.05, bad=0.3, min_words=10),
-    "short_words": Labeller(_per_word(signals.SHORT_WORD), good=0.15, bad=0.05, min_words=30),
-    "word_variety": Labeller(_word_variety, good=0.82, bad=0.75, min_words=20),
-    "pair_variety": Labeller(_pair_variety, good=0.6, bad=0.45, min_words=20),
-}
+_EXAMPLES = StructType().add("features", VectorUDT()).add("posterior", "double")
 
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """What :func:`fit_quality_classifier` learns. There is no scorer if there was no text to learn from."""
+    """What :func:`fit_quality_classifier` learns: the label model, and a weight per hashed feature."""
 
     label_model: LabelModel
-    scorer: LogisticRegressionModel | None
+    weights: np.ndarray
+    intercept: float
 
     def classify(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
         """Every row with its ``quality_score`` from 0 to 1, and ``kept`` if that is ``min_score`` or more.
 
         The score depends on the whole text and on nothing else, so null and repeated ids change nothing. A text without
-        words, null included, scores 0. Without a scorer all others score 1.
+        words, null included, scores 0. If there was no text to learn from, all others score 1.
         """
-        rows = docs.drop("quality_score", "kept").select(F.struct("*").alias("row"), "text")
-        score = F.lit(1.0)
-        if self.scorer:
-            rows = self.scorer.transform(_with_features(rows, self.scorer.numFeatures))
-            score = vector_to_array(F.col("probability"))[1]
-        score = F.when(F.col("text").rlike(WORD), score).otherwise(0.0)
-        verdict = bind(score, lambda value: F.struct(value.alias("quality_score"), (value >= min_score).alias("kept")))
-        return with_fields(rows, verdict).select("row.*", "quality_score", "kept")
+        weights, intercept = self.weights, self.intercept
+
+        @F.arrow_udf("quality_score double, kept boolean")
+        def judge(texts: pa.Array) -> pa.Array:
+            words = Words.of(texts)
+            log_odds = intercept + words.mean(weights[_features(words, len(weights))])
+            scores = (1 + np.tanh(log_odds / 2)) / 2 * (words.lengths > 0)
+            return pa.StructArray.from_arrays([scores, scores >= min_score], ["quality_score", "kept"])
+
+        return with_fields(docs, judge(F.make_valid_utf8("text")))
 
 
 def fit_quality_classifier(
@@ -112,38 +74,55 @@ def fit_quality_classifier(
     """
     if not 0 < len(labellers) <= MAX_LABELLERS:
         raise ValueError(f"between 1 and {MAX_LABELLERS} labellers are needed")
-    texts = docs.select("text").where(F.col("text").rlike(WORD))
-    tally = sorted(_with_votes(texts, labellers).groupBy("votes").count().collect())
+    texts = docs.where(F.col("text").rlike(WORD)).select(F.make_valid_utf8("text").alias("text"))
+    per_batch = texts.mapInArrow(partial(_count_patterns, labellers=labellers), "votes array<long>, count long")
+    tally = sorted(per_batch.groupBy("votes").sum("count").collect())
     patterns = np.array([votes for votes, _ in tally]).reshape(len(tally), len(labellers))
     counts = np.array([count for _, count in tally])
     label_model = LabelModel.fit(patterns, counts)
 
     drawn = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53 * float(counts.sum()) < training_rows
-    sample = _with_features(_with_votes(texts.where(drawn).distinct(), labellers), n_features)
-    posterior = label_model.posterior_column([F.col("votes")[index] for index in range(len(labellers))])
+    labelled = partial(_examples, labellers=labellers, label_model=label_model, n_features=n_features)
     with scratch_scope():
-        examples = materialize(sample.select("features", posterior.alias("posterior")))
-        return QualityClassifier(label_model, None if examples.isEmpty() else _fit_scorer(examples))
+        examples = materialize(texts.where(drawn).distinct().mapInArrow(labelled, _EXAMPLES))
+        if examples.isEmpty():
+            return QualityClassifier(label_model, np.zeros(n_features), np.inf)
+        # A soft label is the same example under both labels, weighted by their probabilities.
+        weights = F.posexplode(F.array(1 - F.col("posterior"), F.col("posterior"))).alias("label", "weight")
+        estimator = LogisticRegression(weightCol="weight", family="binomial", regParam=0.01, tol=1e-4)
+        scorer = estimator.fit(examples.select("features", weights))
+    return QualityClassifier(label_model, scorer.coefficients.toArray(), scorer.intercept)
 
 
-def _with_votes(texts: DataFrame, labellers: Mapping[str, Labeller]) -> DataFrame:
-    text = F.col("text")
-    votes = bind(words_of(text), lambda words: F.array(*(each.vote(text, words) for each in labellers.values())))
-    return with_fields(texts, F.struct(votes.alias("votes")))
+def _votes(words: Words, labellers: Mapping[str, Labeller]) -> np.ndarray:
+    return np.column_stack([labeller.votes(words) for labeller in labellers.values()])
 
 
-def _with_features(texts: DataFrame, n_features: int) -> DataFrame:
-    """``features``: the share of the text's words whose shape falls into each hash bucket."""
-    shaped = or_empty(F.col("text"))
-    for pattern, replacement in _WORD_SHAPES:
-        shaped = F.regexp_replace(shaped, pattern, replacement)
-    hashing = HashingTF(inputCol="shapes", outputCol="shape_counts", numFeatures=n_features)
-    counted = hashing.transform(texts.withColumn("shapes", words_of(shaped)))
-    return Normalizer(inputCol="shape_counts", outputCol="features", p=1.0).transform(counted)
+def _count_patterns(batches: Iterator[pa.RecordBatch], labellers: Mapping[str, Labeller]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        patterns, counts = np.unique(_votes(Words.of(batch["text"]), labellers), axis=0, return_counts=True)
+        yield pa.record_batch({"votes": patterns.tolist(), "count": counts})
 
 
-def _fit_scorer(examples: DataFrame) -> LogisticRegressionModel:
-    """A soft label is the same example under both labels, weighted by their probabilities."""
-    weights = F.array(1 - F.col("posterior"), F.col("posterior"))
-    weighted = examples.select("features", F.posexplode(weights).alias("label", "weight"))
-    return LogisticRegression(weightCol="weight", family="binomial", regParam=0.01, tol=1e-4).fit(weighted)
+def _features(words: Words, n_features: int) -> np.ndarray:
+    """The feature of each word."""
+    shapes, codes = words.spellings, np.arange(len(words.spellings))
+    for pattern, replacement in _WORD_SHAPES:
+        fewer = pc.replace_substring_regex(shapes, pattern, replacement).dictionary_encode()
+        shapes, codes = fewer.dictionary, fewer.indices.to_numpy()[codes]
+    of_spellings = (hash_spellings(shapes) % n_features).astype(np.int32)[codes]
+    return np.where(words.codes == words.previous(), _STUTTER, of_spellings[words.codes])
+
+
+def _examples(
+    batches: Iterator[pa.RecordBatch], labellers: Mapping[str, Labeller], label_model: LabelModel, n_features: int
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words = Words.of(batch["text"])
+        cells, counts = np.unique(words.texts * n_features + _features(words, n_features), return_counts=True)
+        texts, features = np.divmod(cells, n_features)
+        ends = np.searchsorted(texts, np.arange(1, len(batch)))
+        rows = zip(np.split(np.int32(features), ends), np.split(counts / words.lengths[texts], ends), strict=True)
+        vectors = [{"type": 0, "size": n_features, "indices": indices, "values": shares} for indices, shares in rows]
+        posteriors = label_model.posteriors(_votes(words, labellers))
+        yield pa.record_batch([vectors, posteriors], schema=to_arrow_schema(_EXAMPLES))

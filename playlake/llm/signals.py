@@ -6,13 +6,8 @@ from pyspark.sql import functions as F
 from playlake.functions.arrays import bind
 from playlake.llm.documents import WORD, lines_of, or_empty, window_hashes, word_windows
 
-# Patterns in Java's syntax, where \s is ASCII white space.
 SYMBOL = r"[#*$%&|<>]"
 CAPITALS = r"\p{Lu}{2,}+"
-STUTTERED_WORD = r"(?<!\S)(\S++)(?=\s++\1(?!\S))"
-PUNCTUATION = r"[\p{P}\p{S}]"
-STRAY_PUNCTUATION = rf"{PUNCTUATION}(?:{PUNCTUATION}++|(?<!\S.)(?!\S))"
-SHORT_WORD = r"(?<!\S)\p{L}{1,3}+(?!\S)"
 
 
 def match_count(text: Column, pattern: str) -> Column:
