@@ -98,12 +98,14 @@ class Encoding:
     features: Sequence[Feature]
 
     @classmethod
-    def fit(cls, rows: DataFrame, names: Sequence[str], standardize: bool = False) -> "Encoding":
+    def fit(
+        cls, rows: DataFrame, names: Sequence[str], standardize: bool = False, max_levels: int = MAX_LEVELS
+    ) -> "Encoding":
         """Learn categories and array lengths and, on request, scale numbers to mean 0 and deviation 1."""
         texts = [name for name in names if is_text(rows.schema[name].dataType)]
         arrays = [name for name in names if isinstance(rows.schema[name].dataType, ArrayType)]
         numbers = [name for name in names if name not in texts + arrays]
-        learnt = _shaped_features(rows, texts, arrays) if texts or arrays else {}
+        learnt = _shaped_features(rows, texts, arrays, max_levels) if texts or arrays else {}
         if standardize and numbers:
             learnt |= _standardized_features(rows, numbers)
         return cls([learnt.get(name, Feature(name)) for name in names])
@@ -190,11 +192,13 @@ class Encoding:
         return _sql_sum(terms)
 
 
-def _shaped_features(rows: DataFrame, texts: Sequence[str], arrays: Sequence[str]) -> dict[str, Feature]:
+def _shaped_features(
+    rows: DataFrame, texts: Sequence[str], arrays: Sequence[str], max_levels: int
+) -> dict[str, Feature]:
     cells = {name: usable_cell(rows, name) for name in texts} | {name: F.array_size(column(name)) for name in arrays}
-    found = distinct_texts(rows, cells, MAX_LEVELS)
+    found = distinct_texts(rows, cells, max_levels)
     if found is None:
-        raise ValueError(f"the features {', '.join(texts)} have more than {MAX_LEVELS} different values")
+        raise ValueError(f"the features {', '.join(texts)} have more than {max_levels} different values")
     if ragged := [name for name in arrays if len(found[name]) > 1]:
         raise ValueError(f"the arrays in {', '.join(ragged)} differ in length")
     categories = {name: Feature(name, levels=found[name]) for name in texts}

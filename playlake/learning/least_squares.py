@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.ml import Estimator
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,8 +62,10 @@ class Line:
         return sum(terms, F.lit(self.intercept))
 
 
-def moments_by(rows: DataFrame, names: Sequence[str], keys: Sequence[str] = ()) -> dict[tuple, Moments]:
-    """The moments of finite, complete columns for each of at most MAX_GROUPS groups.
+def moments_by(
+    rows: DataFrame, names: Sequence[str], keys: Sequence[str] = (), max_groups: int = MAX_GROUPS
+) -> dict[tuple, Moments]:
+    """The moments of finite, complete columns for each group; more than ``max_groups`` are an error.
 
     All covariances in one row would be too wide for Spark to compile. So each column gets a row of its
     own, with its covariances with the next half of the columns, wrapping past the last.
@@ -73,9 +76,9 @@ def moments_by(rows: DataFrame, names: Sequence[str], keys: Sequence[str] = ())
     by_column = rows.select(*keys, F.posexplode(F.array(*arcs)).alias("place", "arc")).groupBy(*keys, "place")
     own = F.col("arc._0")
     covariances = F.array(*(F.covar_pop(own, f"arc._{step}") for step in offsets))
-    summary = by_column.agg(F.count("*"), F.avg(own), F.min(own), F.max(own), covariances).take(MAX_GROUPS * size + 1)
-    if len(summary) > MAX_GROUPS * size:
-        raise ValueError(f"more than {MAX_GROUPS} groups of {', '.join(keys)}")
+    summary = by_column.agg(F.count("*"), F.avg(own), F.min(own), F.max(own), covariances).take(max_groups * size + 1)
+    if len(summary) > max_groups * size:
+        raise ValueError(f"more than {max_groups} groups of {', '.join(keys)}")
     found = {}
     for *key, place, count, mean, low, high, with_next in summary:
         group = found.setdefault(tuple(key), Moments(count, *np.zeros((3, size)), np.zeros((size, size))))
@@ -150,32 +153,40 @@ def _vector_moments(examples: Examples) -> Moments | None:
     return pooled
 
 
-def _independent_places(examples: Examples, moments: Moments | None) -> list[int]:
-    """Places of the vector that the earlier ones do not determine. Without moments: all but one level per category."""
-    if moments is None:
-        features = examples.encoding.features
-        is_free = [not feature.is_category or level > 0 for feature in features for level in range(feature.width)]
-        return np.flatnonzero(is_free).tolist()
-    unexplained, _ = moments.correlation()
-    places = []
-    for place in range(len(unexplained)):
-        if unexplained[place, place] > RANK_TOLERANCE:
+def _independent_places(correlation: np.ndarray) -> list[int]:
+    """Places of the vector that the earlier ones do not determine, by a Cholesky factorization that skips the rest."""
+    factor, places = np.zeros_like(correlation), []
+    for place in range(len(correlation)):
+        unexplained = correlation[place] - factor[: len(places), place] @ factor[: len(places)]
+        if unexplained[place] > RANK_TOLERANCE:
+            factor[len(places)] = unexplained / math.sqrt(unexplained[place])
             places.append(place)
-            unexplained = unexplained - np.outer(unexplained[place], unexplained[place]) / unexplained[place, place]
     return places
 
 
-def _fit_on_places(examples: Examples, places: list[int], estimator: Estimator) -> Fitted:
+def _wide_correlation(vectors: DataFrame) -> np.ndarray:
+    """As :meth:`Moments.correlation`, from MLlib's distributed Gram matrix."""
+    matrix = Correlation.corr(vectors, VECTOR).first()[0].toArray()
+    low, high = vectors.agg(Summarizer.metrics("min", "max").summary(F.col(VECTOR))).first()[0]
+    varies = high.toArray() > low.toArray()
+    return np.where(np.outer(varies, varies), np.nan_to_num(matrix), 0.0)
+
+
+def _fit_on_places(vectors: DataFrame, places: list[int], estimator: Estimator) -> Fitted:
     slicer = VectorSlicer(inputCol=VECTOR, outputCol=_INDEPENDENT, indices=places)
     estimator.setParams(featuresCol=_INDEPENDENT, labelCol=LABEL, predictionCol=PREDICTION)
-    return [slicer, estimator.fit(slicer.transform(examples.vectors()))]
+    return [slicer, estimator.fit(slicer.transform(vectors))]
 
 
 def fit_linear(examples: Examples) -> Fitted:
     """Least squares with an intercept and no penalty."""
     moments = _vector_moments(examples)
     if moments is None:
-        return _fit_on_places(examples, _independent_places(examples, None), LinearRegression(tol=1e-12, maxIter=500))
+        # MLlib's linear solver copes with collinear numbers, so only the first level of each category is left out.
+        features = examples.encoding.features
+        is_free = [not feature.is_category or level > 0 for feature in features for level in range(feature.width)]
+        estimator = LinearRegression(tol=1e-12, maxIter=500)
+        return _fit_on_places(examples.vectors(), np.flatnonzero(is_free).tolist(), estimator)
     line = solve(moments)
     return f"{sql_number(line.intercept)} + {examples.encoding.dot_sql(line.slopes)}"
 
@@ -185,11 +196,12 @@ def fit_generalized(
 ) -> Fitted:
     """A generalized linear model by maximum likelihood; ``link`` defaults to the family's canonical one.
 
-    Collinear features are left out first, which changes no fitted mean and keeps MLlib's solver exact.
+    Collinear features are left out first, at any width, which changes no fitted mean and keeps MLlib's
+    solver exact.
     """
-    moments = _vector_moments(examples)
-    places = _independent_places(examples, moments)
+    moments, vectors = _vector_moments(examples), examples.vectors()
+    places = _independent_places(_wide_correlation(vectors) if moments is None else moments.correlation()[0])
     if not places:
-        return sql_number(moments.mean[-1])
+        return sql_number(vectors.agg(F.avg(LABEL)).first()[0])
     estimator = GeneralizedLinearRegression(family=family, maxIter=max_iterations, tol=1e-9)
-    return _fit_on_places(examples, places, estimator.setLink(link) if link else estimator)
+    return _fit_on_places(vectors, places, estimator.setLink(link) if link else estimator)

@@ -14,7 +14,7 @@ from playlake.functions.arrays import place_among, text_array
 from playlake.functions.cells import all_of, as_double, column, tidy_cell
 from playlake.functions.paths import CLASSIFICATION, CLUSTERING, REGRESSION
 from playlake.learning.algorithms import ALGORITHMS
-from playlake.learning.encoding import Encoding, Feature, usable_cell
+from playlake.learning.encoding import MAX_LEVELS, Encoding, Feature, usable_cell
 from playlake.learning.examples import LABEL, LEAF, MARGIN, PREDICTION, PROBABILITY, Examples, Fitted
 from playlake.learning.features import choose_features
 from playlake.operators.rows import distinct_values, find_column
@@ -117,14 +117,17 @@ def fit_model(
     features: Sequence[str] | None = None,
     exclude: Sequence[str] = (),
     standardize: bool | None = None,
+    max_labels: int = MAX_LABELS,
+    max_levels: int = MAX_LEVELS,
     **options,
 ) -> Model:
     """Fit an algorithm to all rows that have every feature and, unless it clusters, the ``target``.
 
     Without ``features``, all usable columns except ``target`` and ``exclude`` are taken; an array of
     numbers is a feature only if it is named. Names may be given in any case. ``options`` go to the algorithm.
+    A model holds its labels and categories, so over ``max_labels`` or ``max_levels`` of them are an error.
     """
-    (model,) = fit_models(rows, [(algorithm, options)], target, features, exclude, standardize)
+    (model,) = fit_models(rows, [(algorithm, options)], target, features, exclude, standardize, max_labels, max_levels)
     return model
 
 
@@ -136,6 +139,8 @@ def fit_models(
     features: Sequence[str] | None = None,
     exclude: Sequence[str] = (),
     standardize: bool | None = None,
+    max_labels: int = MAX_LABELS,
+    max_levels: int = MAX_LEVELS,
 ) -> list[Model]:
     """As :func:`fit_model` for several (algorithm, options) of one kind, side by side on rows encoded once."""
     specs = [ALGORITHMS[algorithm] for algorithm, _ in candidates]
@@ -149,23 +154,36 @@ def fit_models(
 
     names = _feature_names(rows, features, [name for name in (target, *exclude) if name is not None])
     training = _training_rows(rows, names, target, title)
-    encoding = Encoding.fit(training, names, standardize)
-    labels = distinct_values(training, LABEL, MAX_LABELS) if title == CLASSIFICATION else []
+    encoding = Encoding.fit(training, names, standardize, max_levels)
+    labels = distinct_values(training, LABEL, max_labels) if title == CLASSIFICATION else []
     if labels is None:
-        raise ValueError(f"{target} has more than {MAX_LABELS} different values and cannot be a label")
+        raise ValueError(f"{target} has more than {max_labels} different values and cannot be a label")
     prediction_type = training.schema[LABEL].dataType.simpleString()
     fits = zip(candidates, _fit_each(training, encoding, labels, candidates), strict=True)
     return [Model(algorithm, encoding, labels, prediction_type, fitted) for (algorithm, _), fitted in fits]
 
 
-def with_predictions(
-    rows: DataFrame, algorithm: str, target: str | None, details: Sequence[str] = (), **options
-) -> DataFrame:
-    """``rows`` with the answers of a model fitted to them. It is an error if none of them can train it."""
+def fit_to_own_rows(rows: DataFrame, algorithm: str, target: str | None, **options) -> Model:
+    """:func:`fit_model` for rows that the model is to answer for. It is an error if none of them can train it."""
     model = fit_model(rows, algorithm, target, **options)
     if model.fitted is None and not rows.isEmpty():
         raise ValueError("the data set has no complete row to learn from")
-    return model.predict(rows, details)
+    return model
+
+
+def with_predictions(
+    rows: DataFrame, algorithm: str, target: str | None, details: Sequence[str] = (), **options
+) -> DataFrame:
+    """``rows`` with the answers of a model fitted to them."""
+    return fit_to_own_rows(rows, algorithm, target, **options).predict(rows, details)
+
+
+def input_counts(model: Model, rows: DataFrame, target: str | None) -> dict[str, Column]:
+    """Aggregates over the rows that a model was fitted to: all, those that lack a feature, and those that trained."""
+    has_features = _has_features(rows, [feature.name for feature in model.encoding.features])
+    has_label = _label(rows, target, ALGORITHMS[model.algorithm].title).isNotNull()
+    skipped, trained = F.count_if(~has_features), F.count_if(has_features & has_label)
+    return {"rows_in": F.count("*"), "rows_skipped": skipped, "train_rows": trained}
 
 
 def _feature_names(rows: DataFrame, features: Sequence[str] | None, left_out: Sequence[str]) -> list[str]:
@@ -179,14 +197,20 @@ def _feature_names(rows: DataFrame, features: Sequence[str] | None, left_out: Se
     return names
 
 
-def _training_rows(rows: DataFrame, names: Sequence[str], target: str | None, title: str) -> DataFrame:
+def _label(rows: DataFrame, target: str | None, title: str) -> Column:
     if title == CLUSTERING:
-        label = F.lit(0)
-    else:
-        field = rows.schema[find_column(rows, target)]
-        label = (as_double if title == REGRESSION else tidy_cell)(column(field.name), field.dataType)
-    is_complete = all_of(usable_cell(rows, name).isNotNull() for name in names) & label.isNotNull()
-    return rows.where(is_complete).select(*map(column, names), label.alias(LABEL))
+        return F.lit(0)
+    field = rows.schema[find_column(rows, target)]
+    return (as_double if title == REGRESSION else tidy_cell)(column(field.name), field.dataType)
+
+
+def _has_features(rows: DataFrame, names: Sequence[str]) -> Column:
+    return all_of(usable_cell(rows, name).isNotNull() for name in names)
+
+
+def _training_rows(rows: DataFrame, names: Sequence[str], target: str | None, title: str) -> DataFrame:
+    label = _label(rows, target, title)
+    return rows.where(_has_features(rows, names) & label.isNotNull()).select(*map(column, names), label.alias(LABEL))
 
 
 def _fit_each(

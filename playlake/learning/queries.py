@@ -147,7 +147,7 @@ def cluster_wide_vectors(spark: SparkSession, tables_dir: str, output_dir: str |
 def cluster_choose_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clusters of the lab samples for two to eight clusters, to choose a number by their cost."""
     samples = materialize(measured_samples(spark, tables_dir, WATER_MEASURES).select(*WATER_MEASURES))
-    return evaluation.compare_cluster_counts(samples, WATER_MEASURES, range(2, 9), max_iterations=20)
+    return evaluation.compare_cluster_counts(samples, WATER_MEASURES, range(2, 9))
 
 
 def compare_classifiers(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

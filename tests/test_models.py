@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from playlake.learning.algorithms import ALGORITHMS, resolve_algorithm
 from playlake.learning.features import choose_features
 from playlake.learning.model import Model, fit_model, with_predictions
 from playlake.session import local_table
+from tests.support import fits
 from tests.support.compare import assert_same_rows, rows_of
 
 
@@ -107,3 +109,21 @@ def test_numeric_labels_keep_their_type_and_order(people):
 def test_a_model_that_cannot_be_fitted_says_why(spark, columns, target, message):
     with pytest.raises(ValueError, match=message):
         with_predictions(spark.range(1001).selectExpr(*columns), "logistic regression", target)
+
+
+def test_a_wide_generalized_model_with_collinear_features_matches_an_independent_fit(spark):
+    rng = np.random.default_rng(6)
+    free = rng.normal(size=(400, 37))
+    counts = rng.poisson(np.exp(1 + free[:, :3].sum(axis=1) / 4))
+    x = np.column_stack([free, free[:, 0] - 2 * free[:, 1], free[:, 2], np.full(400, 0.1)])
+    rows = local_table(spark, zip(range(400), x, counts, strict=True), "id int, x array<double>, y long")
+    predicted = with_predictions(rows, "generalized linear regression", "y", features=["x"], family="poisson")
+    expected = fits.log_link_means(np.column_stack([np.ones(400), free]), counts, 1)
+    assert fits.values(rows_of(predicted.orderBy("id")), "prediction") == pytest.approx(expected, rel=1e-7)
+
+
+def test_the_bounds_on_labels_and_categories_are_the_callers(people):
+    with pytest.raises(ValueError, match="more than 2 different values and cannot be a label"):
+        fit_model(people, "logistic regression", "home.town", ["age"], max_labels=2)
+    with pytest.raises(ValueError, match="home.town have more than 2"):
+        fit_model(people, "linear regression", "age", ["home.town"], max_levels=2)
