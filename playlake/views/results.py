@@ -28,13 +28,13 @@ def _pair_counts(classified: DataFrame, target: str) -> DataFrame:
     return pairs.groupBy("actual", "predicted").count()
 
 
-def confusion_matrix(classified: DataFrame, target: str) -> DataFrame:
+def confusion_matrix(classified: DataFrame, target: str, max_labels: int = MAX_LABELS) -> DataFrame:
     """The count of every pair of actual and predicted label among the labelled rows, with the accuracy."""
     counts = materialize(_pair_counts(classified, target))
     both_sides = counts.select(F.explode(F.array("actual", "predicted")).alias("label"))
-    labels = distinct_values(both_sides, "label", MAX_LABELS)
+    labels = distinct_values(both_sides, "label", max_labels)
     if labels is None:
-        raise ValueError(f"{target} has more than {MAX_LABELS} labels, too many for a confusion matrix")
+        raise ValueError(f"{target} has more than {max_labels} labels, too many for a confusion matrix")
     right = _total(F.col("actual") == F.col("predicted"))
     overall = Constants(counts.agg((right / F.sum("count")).alias("accuracy")))
     by_actual = counts.groupBy("actual").agg(
@@ -66,7 +66,10 @@ def roc_curve(scored: DataFrame, is_positive: Column, probability: Column, steps
 
     Rows are counted by the last threshold that they reach, so the curve needs no sort.
     """
-    known = scored.select(is_positive.alias("positive"), (probability * steps).cast("int").alias("reached")).dropna()
+    # The product may fall just short of a whole number, so the probability is compared with the nearest threshold.
+    nearest = F.rint(probability * steps).cast("int")
+    reached = nearest - (probability < nearest / steps).cast("int")
+    known = scored.select(is_positive.alias("positive"), reached.alias("reached")).dropna()
     counts = known.groupBy("positive", "reached").count().withColumn("step", F.explode(F.expr(f"sequence(0, {steps})")))
     positive, flagged = F.col("positive"), F.col("reached") >= F.col("step")
     return counts.groupBy((F.col("step") / steps).alias("threshold")).agg(
