@@ -1 +1,8 @@
 """Declared data-science workflows on Spark: load, clean, classify, regress, cluster, visualize."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Task code travels with each job, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
