@@ -1,18 +1,109 @@
-"""The run of all playbooks that the lake stores."""
+"""Runs of all playbooks of the lake at once: the stored ones, and those that were posted with their files.
+
+Each job takes the root of its store as ``output_dir``; without one it writes to a scratch folder. Run again on the
+same store, it does only what has changed.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from playlake.bulk.datasets import Limits, value_of
+from playlake.bulk.loading import load_all, typed_cells
 from playlake.bulk.runner import BulkRunner
-from playlake.functions.delimited import TEXT_COLUMNS
+from playlake.functions.paths import CLASSIFICATION, CLUSTERING, MODEL_TITLES, REGRESSION
+from playlake.operators.rows import latest
+from playlake.plans.intake import accept_posts, as_submissions
+from playlake.plans.queries import SAMPLE_TOKEN
 from playlake.plans.store import Store
+from playlake.records.log import RECORD_ORDER
 from playlake.session import scratch_folder
+from playlake.sources.raw_files import UploadedLines, WholeFiles
 from playlake.sources.tables import read_table
 
+# The column that numbers the records of the lake's study files.
+ENTRY_ID = "entry_id"
+
 
 def run_stored_playbooks(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run each analysis's latest playbook on its own uploads; one row per step, with its status and row count.
+    """Run each analysis's latest playbook on its own uploads; one row per step, with its status and row count."""
+    return _run_on_uploads(read_table(spark, tables_dir, "playbooks"), tables_dir, output_dir).report()
+
+
+def run_revised_playbooks(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring a store up to the revised playbooks, and tell which folders were kept, rewritten, new or withdrawn."""
+    output_dir = output_dir or scratch_folder(spark)
+    before = BulkRunner(Store(spark, output_dir)).steps()
+    playbooks = read_table(spark, tables_dir, "playbooks").union(read_table(spark, tables_dir, "playbook_revisions"))
+    return _run_on_uploads(playbooks, tables_dir, output_dir).changes_since(before)
+
+
+def load_posted_datasets(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, token: str = SAMPLE_TOKEN
+) -> DataFrame:
+    """Load the files of the posted playbooks into typed tables; one row per value, with its file and record."""
+    store, files = _study_store(spark, output_dir), WholeFiles.of_lake(spark, tables_dir)
+    return typed_cells(load_all(store, _accepted(store, tables_dir, token), files, Limits()))
+
+
+def run_posted_playbooks(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, token: str = SAMPLE_TOKEN
+) -> DataFrame:
+    """Take posted playbooks from the token check to their models; one row per model step and row that it answers."""
+    runner = _run_posts(spark, tables_dir, output_dir, token)
+    rows = runner.rows(_model_steps(runner), "submission_id", "step", "job.title", "folder.names")
+    title, prediction = F.col("title"), value_of("prediction")
+    return rows.where(prediction.isNotNull()).select(
+        F.col("submission_id").alias("post_id"),
+        "step",
+        value_of(ENTRY_ID).try_cast("decimal(38,0)").try_cast("bigint").alias(ENTRY_ID),
+        F.when(title == CLASSIFICATION, prediction).alias("predicted_label"),
+        F.when(title == REGRESSION, prediction.try_cast("double")).alias("predicted_value"),
+        F.when(title == CLUSTERING, prediction.try_cast("int")).alias("cluster_no"),
+    )
+
+
+def visualize_cleaning_steps(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, token: str = SAMPLE_TOKEN
+) -> DataFrame:
+    """Run the posted playbooks, and give each visualize step after a cleaning the before and after of every column."""
+    charts = _run_posts(spark, tables_dir, output_dir, token).cleaning_charts()
+    counts = ("rows_before", "rows_after", "repeats_dropped", "nulls_before", "cells_refused", "cells_filled")
+    return charts.select(F.col("submission_id").alias("post_id"), "step", "column_name", "dir_path", *counts)
+
+
+def record_model_inputs(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, token: str = SAMPLE_TOKEN
+) -> DataFrame:
+    """Run the posted playbooks, and list from the records which algorithm, columns and rows each model used."""
+    runner = _run_posts(spark, tables_dir, output_dir, token)
+    records = latest(runner.store.records.read().where(F.col("features").isNotNull()), ["dir_path"], RECORD_ORDER)
+    steps = _model_steps(runner).select(F.col("submission_id").alias("post_id"), "step", "dir_path")
+    inputs = ("column_name", "features", "left_out", "rows_in", "rows_skipped", "train_rows")
+    return steps.join(records, "dir_path").select("post_id", "step", F.col("algorithm_run").alias("algorithm"), *inputs)
+
+
+def _run_on_uploads(playbooks: DataFrame, tables_dir: str, output_dir: str | None) -> BulkRunner:
+    spark = playbooks.sparkSession
+    runner = BulkRunner(Store(spark, output_dir or scratch_folder(spark)))
+    runner.run(playbooks, UploadedLines.of_lake(spark, tables_dir), read_table(spark, tables_dir, "algorithms"))
+    return runner
+
+
+def _study_store(spark: SparkSession, output_dir: str | None) -> Store:
+    return Store(spark, output_dir or scratch_folder(spark), identifiers=[ENTRY_ID])
+
+
+def _accepted(store: Store, tables_dir: str, token: str) -> DataFrame:
+    posts = read_table(store.spark, tables_dir, "study_posts")
+    return as_submissions(accept_posts(posts, token, f"{store.root}/posts").kept)
+
+
+def _run_posts(spark: SparkSession, tables_dir: str, output_dir: str | None, token: str) -> BulkRunner:
+    runner = BulkRunner(_study_store(spark, output_dir))
+    files, algorithms = WholeFiles.of_lake(spark, tables_dir), read_table(spark, tables_dir, "algorithms")
+    runner.run(_accepted(runner.store, tables_dir, token), files, algorithms)
+    return runner
+
 
-    The columns of headerless text files keep their types in files of every format.
-    """
-    tables = (read_table(spark, tables_dir, name) for name in ("playbooks", "uploads", "raw_lines", "algorithms"))
-    return BulkRunner(Store(spark, output_dir or scratch_folder(spark)), declared=TEXT_COLUMNS).run(*tables)
+def _model_steps(runner: BulkRunner) -> DataFrame:
+    return runner.steps().where(F.col("job.title").isin(*MODEL_TITLES) & F.col("folder").isNotNull())

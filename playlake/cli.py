@@ -60,6 +60,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command, title=name)
         if needs_store:
             subparser.add_argument("--store", required=True, help="root folder of data, records and messages")
+            subparser.add_argument("--identifiers", nargs="*", default=[], help="columns that are no model's features")
         return subparser
 
     def add_step(title: str, command: Callable) -> argparse.ArgumentParser:
@@ -103,7 +104,7 @@ def _token() -> str:
 
 
 def _store(arguments: argparse.Namespace) -> Store:
-    return Store(build_session(), arguments.store)
+    return Store(build_session(), arguments.store, arguments.identifiers)
 
 
 def _run(arguments: argparse.Namespace) -> None:

@@ -1,8 +1,22 @@
 """The few file system calls that jobs need, on any store that Spark can reach."""
 
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 
+class Entry(NamedTuple):
+    """A file or subfolder of a folder."""
+
+    path: str
+    is_folder: bool
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
+
+
 def _locate(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
@@ -14,6 +28,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(hadoop_path)
 
 
+def entries(spark: SparkSession, folder: str) -> list[Entry]:
+    """What lies directly in a folder; nothing if there is no such folder."""
+    store, hadoop_path = _locate(spark, folder)
+    listed = store.listStatus(hadoop_path) if store.exists(hadoop_path) else []
+    return [Entry(status.getPath().toString(), status.isDirectory()) for status in listed]
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below a path."""
+    store, hadoop_path = _locate(spark, path)
+    return store.getContentSummary(hadoop_path).getLength()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in order."""
     store, hadoop_path = _locate(spark, pattern)
@@ -37,6 +64,12 @@ def contains(spark: SparkSession, folder: str, path: str) -> bool:
     return f"{qualified(spark, path)}/".startswith(f"{qualified(spark, folder)}/")
 
 
+def make_marker(spark: SparkSession, path: str) -> None:
+    """Make an empty file that does not exist yet."""
+    store, hadoop_path = _locate(spark, path)
+    store.create(hadoop_path, False).close()
+
+
 def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     """Make a folder that does not exist yet, and have it removed when the application ends."""
     store, hadoop_path = _locate(spark, folder)

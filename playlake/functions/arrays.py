@@ -1,7 +1,7 @@
 """Array expressions for work that stays inside one row."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ def index_of(values: Column, value: Column) -> Column:
     return (F.nullif(F.array_position(values, value), F.lit(0)) - 1).cast("int")
 
 
-def text_array(values: Sequence[str]) -> Column:
+def text_array(values: Iterable[str]) -> Column:
     """A constant array of any number of texts. As JSON it reaches the JVM in one call, not one per value."""
     return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from playlake.functions.arrays import bind
 from playlake.functions.cells import non_empty, parse_as
 
 # The columns of a headerless text file and their types, in the order of its fields.
@@ -11,6 +12,26 @@ TEXT_COLUMNS = {"name": "string", "age": "int", "amount": "int"}
 # One RFC 4180 field. Possessive quantifiers keep matching linear and off the stack on long lines.
 _CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _CSV_LINE = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"
+# The next record of a file and its LF or CRLF. In csv, a line end between quotes belongs to the record.
+_RECORD = r"\G(?!\z)((?:[^\r\n]++|\r(?!\n))*+)(?:\r?\n|\z)"
+_CSV_RECORD = r'\G(?!\z)((?:"[^"]*+"|[^"\r\n]++|\r(?!\n))*+)(?:\r?\n|\z)'
+
+
+def has_open_quote(text: Column) -> Column:
+    """Whether a text has an odd number of double quotes."""
+    return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1
+
+
+def file_records(content: Column, is_csv: Column) -> Column:
+    """The records of a whole file, without a byte-order mark; null if it is csv and its quotes break RFC 4180."""
+    text = F.regexp_replace(content, "\\A\ufeff", "")
+
+    def if_well_quoted(records: Column) -> Column:
+        are_sound = F.forall(records, lambda record: ~record.contains('"') | record.rlike(_CSV_LINE))
+        return F.when(~has_open_quote(content) & are_sound, records)
+
+    csv_records = bind(F.regexp_extract_all(text, F.lit(_CSV_RECORD)), if_well_quoted)
+    return F.when(is_csv, csv_records).otherwise(F.regexp_extract_all(text, F.lit(_RECORD)))
 
 
 def _unquote(field: Column) -> Column:

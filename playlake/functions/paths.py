@@ -46,6 +46,11 @@ def parent_folder(path: Column) -> Column:
     return F.left(path, F.length(path) - F.length(F.substring_index(path, "/", -1)) - 1)
 
 
+def raw_folder_of(path: Column) -> Column:
+    """The raw folder in or below which an uploaded file lies; empty if there is none."""
+    return F.regexp_extract(path, r"(?s)\A(.*?/analysis-.*?/raw(?:-[^/]*+)?)/", 1)
+
+
 def file_ending(path: Column) -> Column:
     """The lower-cased text after the last dot; null if there is no dot."""
     return F.when(path.contains("."), F.lower(F.substring_index(path, ".", -1)))

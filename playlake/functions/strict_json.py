@@ -4,25 +4,26 @@ An object is a ``map<string, variant>``. The ``as_*`` functions take one of its
 null unless it has that JSON type, so a member of the wrong type leaves its neighbours alone.
 """
 
-from pyspark.sql import Column, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from playlake.functions.arrays import bind
 from playlake.functions.cells import finite
 
-# Variants hold whole numbers beyond 64 bits as decimals of 19 or more digits.
-_INTEGER_TYPES = ("BIGINT", *(f"DECIMAL({digits},0)" for digits in range(19, 39)))
+_INTEGER = r"-?(?:0|[1-9][0-9]*+)"
+_NUMBER = rf"{_INTEGER}(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
 
-def parse_object(spark: SparkSession, text: Column) -> Column:
+def parse_object(text: Column) -> Column:
     """The members of ``text`` if it is exactly one JSON object, else null.
 
-    A repeated key keeps its last value; Spark offers that only as a session setting, which this
-    turns on. Spark's parser also stops after the first value and ignores what follows. The text
-    is therefore parsed as a list ``[text, seal]``: the parser finds the seal in second place only
-    if nothing trails the object. The seal is the text's own hash, so the text cannot contain it.
+    A repeated key keeps its last value, given the session's ``REQUIRED_SETTINGS``. Spark's parser stops after the
+    first value and ignores what follows. The text is therefore parsed as a list ``[text, seal]``: the parser finds
+    the seal in second place only if nothing trails the object. The seal is the text's own hash, so the text cannot
+    contain it.
     """
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
 
@@ -33,13 +34,22 @@ def parse_object(spark: SparkSession, text: Column) -> Column:
     return bind(sealed, members)
 
 
-def lower_keys(members: Column, text: Column) -> Column:
-    """``members`` under lower-cased keys; of keys then equal, the last one in ``text`` counts."""
-    lowered = F.transform(F.map_keys(members), lambda key: F.lower(key))
-    names = F.array_distinct(lowered)
+def with_numbers_quoted(text: Column, only_integers: bool = False) -> Column:
+    """JSON text in which each number is a string of its own spelling. Broken JSON stays broken.
+
+    Parsing forgets how a number was written: whether it had a fraction, and its digits beyond the 38th.
+    """
+    number = rf"{_INTEGER if only_integers else _NUMBER}(?=\s*+[,\]}}])"
+    skipped = rf'(?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|(?!{number})[0-9.eE+-]++)*+'
+    return F.regexp_replace(text, rf"\G({skipped})({number})", '$1"$2"')
+
+
+def rename_keys(members: Column, text: Column, renamed: Callable[[Column], Column] = F.lower) -> Column:
+    """``members`` under ``renamed`` keys; of keys then equal, the last one in ``text`` counts."""
+    names = F.array_distinct(F.transform(F.map_keys(members), lambda key: renamed(key)))
 
     def last_value(name: Column) -> Column:
-        spellings = F.filter(F.json_object_keys(text), lambda key: F.lower(key) == name)
+        spellings = F.filter(F.json_object_keys(text), lambda key: renamed(key) == name)
         return F.try_element_at(members, F.try_element_at(spellings, F.lit(-1)))
 
     values = F.when(F.size(names) == F.size(members), F.map_values(members)).otherwise(F.transform(names, last_value))
@@ -87,12 +97,6 @@ def as_object(value: Column) -> Column:
     return value.try_cast("map<string,variant>")
 
 
-def string_or_integer_text(value: Column) -> Column:
-    """The text of a JSON string or integer."""
-    return F.when(F.schema_of_variant(value).isin("STRING", *_INTEGER_TYPES), value.try_cast("string"))
-
-
-def scalar_text(value: Column) -> Column:
-    """The text of a JSON string, number or boolean."""
-    kind = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return F.when(~kind.isin("OBJECT", "ARRAY"), value.try_cast("string"))
+def is_nested(value: Column) -> Column:
+    """Whether a value is a JSON object or array."""
+    return F.substring_index(F.schema_of_variant(value), "<", 1).isin("OBJECT", "ARRAY")

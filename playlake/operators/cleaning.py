@@ -13,7 +13,6 @@ the nulls and so fixes the order. The second counts the rows by the last column
 which they have a gap, because a row survives exactly if filling gets that far.
 """
 
-import logging
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -26,8 +25,6 @@ from playlake.operators.rows import tidy, unite, where_complete
 from playlake.operators.schemas import apply_schema
 from playlake.session import materialize, shuffle_tasks
 
-logger = logging.getLogger(__name__)
-
 # How many input rows, and how many different ones, a row of a counted table stands for.
 _ROWS = "_rows"
 _DISTINCT = "_distinct"
@@ -47,24 +44,64 @@ class CleanedSets(NamedTuple):
     failures: DataFrame
 
 
+class _Cleaned(NamedTuple):
+    """The base rows that survive, before their gaps are filled, and the same rows afterwards."""
+
+    survivors: DataFrame
+    rows: DataFrame
+    filled_columns: Sequence[str] = ()
+    repeats_dropped: int | None = None
+
+
 def clean(rows: DataFrame, max_shrink: float | None = None, json_schema: str | Mapping | None = None) -> DataFrame:
     """Clean one data set. Without ``max_shrink`` nothing is filled; 0 means that no row may be lost."""
-    rows = tidy(apply_schema(rows, json_schema) if json_schema else rows)
+    return _clean(_converted(rows, json_schema), max_shrink).rows
+
+
+def clean_and_report(
+    rows: DataFrame, max_shrink: float | None = None, json_schema: str | Mapping | None = None
+) -> tuple[DataFrame, dict]:
+    """:func:`clean`, and its report: ``rows_in``, ``repeats_dropped`` and the ``gaps`` of each column.
+
+    Without ``max_shrink``, incomplete rows go before repeats are looked for, so ``repeats_dropped`` is unknown.
+    """
+
+    def nulls(table: DataFrame, names: Sequence[str], weight: Column) -> dict[str, int]:
+        sums = table.agg(_total(weight), *(_total(weight, column(name).isNull()) for name in names)).first()
+        return dict(zip([_ROWS, *names], sums, strict=True))
+
+    converted = _converted(rows, json_schema)
+    cleaned = _clean(converted, max_shrink)
+    before = nulls(tidy(rows), rows.columns, F.lit(1))
+    after = nulls(converted, rows.columns, F.lit(1)) if json_schema else before
+    filled = nulls(cleaned.survivors, cleaned.filled_columns, F.col(_ROWS)) if cleaned.filled_columns else {}
+    gaps = [(name, before[name], after[name] - before[name], filled.get(name, 0)) for name in rows.columns]
+    return cleaned.rows, {"rows_in": before[_ROWS], "repeats_dropped": cleaned.repeats_dropped, "gaps": gaps}
+
+
+def _converted(rows: DataFrame, json_schema: str | Mapping | None) -> DataFrame:
+    return tidy(apply_schema(rows, json_schema) if json_schema else rows)
+
+
+def _clean(rows: DataFrame, max_shrink: float | None) -> _Cleaned:
     if max_shrink is None:
-        return _count_copies(where_complete(rows)).drop(_ROWS, _DISTINCT)
+        counted = _count_copies(where_complete(rows))
+        return _Cleaned(counted, counted.drop(_ROWS, _DISTINCT))
     limit = _checked_limit(max_shrink)
     counted = materialize(_count_copies(rows))
     plan = _plan(counted, rows.columns, [], limit).first()["_plan"]
     if plan.filled_columns and plan.empty_columns:
         empty = ", ".join(plan.empty_columns)
         raise ShrinkLimitError(f"cannot keep within max-shrink {max_shrink}: no value to fill {empty} with")
-    logger.info("cleaning within max-shrink %s: %s", max_shrink, plan.asDict())
-    base = rows if plan.repeats_kept else counted
+    base, weight = rows if plan.repeats_kept else counted, _weight(F.lit(plan.repeats_kept))
     if plan.filled_columns:
-        fills = Constants(_fill_values(counted, plan.filled_columns, [], _weight(F.lit(plan.repeats_kept))))
-        filled = {name: F.coalesce(column(name), F.col("_fills")[name]) for name in plan.filled_columns}
+        fills = Constants(_fill_values(counted, plan.filled_columns, [], [weight]))
+        filled = {name: F.coalesce(column(name), F.col("_fills")[name][0]) for name in plan.filled_columns}
         base = fills.join(base).withColumns(filled)
-    return where_complete(base.select(*map(column, rows.columns)))
+    survives = all_of(column(name).isNotNull() for name in rows.columns if name not in plan.filled_columns)
+    survivors = counted.where(survives).withColumn(_ROWS, weight)
+    kept = where_complete(base.select(*map(column, rows.columns)))
+    return _Cleaned(survivors, kept, plan.filled_columns, plan.repeats_dropped)
 
 
 def clean_each(rows: DataFrame, keys: Sequence[str], max_shrink: float | Column) -> CleanedSets:
@@ -241,22 +278,26 @@ def _plan(counted: DataFrame, names: Sequence[str], keys: Sequence[str], limit:
     return order.join(outlook).select(*map(column, keys), plan.alias("_plan"))
 
 
-def _fill_values(counted: DataFrame, names: Sequence[str], keys: Sequence[str], weight: Column) -> DataFrame:
-    """Per group of ``keys``, a struct ``_fills`` with the mean or commonest value of each of ``names``."""
+def _fill_values(counted: DataFrame, names: Sequence[str], keys: Sequence[str], weights: Sequence[Column]) -> DataFrame:
+    """Per group of ``keys``, a struct ``_fills``: for each of ``names``, its mean or commonest value per weighting."""
     by_set = [column(key) for key in keys]
     floating = [name for name in names if is_floating(counted.schema[name].dataType)]
 
-    def mean(name: str) -> Column:
-        known = F.sum(F.when(column(name).isNotNull(), weight))
-        return (F.sum(column(name) * weight) / known).cast(counted.schema[name].dataType).alias(name)
+    def means(name: str) -> Column:
+        value = column(name)
+        weighted = (F.sum(value * weight) / F.sum(F.when(value.isNotNull(), weight)) for weight in weights)
+        return F.array(*(mean.cast(counted.schema[name].dataType) for mean in weighted)).alias(name)
 
     def commonest(name: str) -> DataFrame:
-        values = counted.where(column(name).isNotNull()).groupBy(*by_set, column(name)).agg(F.sum(weight).alias(_ROWS))
-        return values.groupBy(*by_set).agg(F.min_by(column(name), F.struct(-F.col(_ROWS), column(name))).alias(name))
+        value = column(name)
+        by_value = counted.where(value.isNotNull()).groupBy(*by_set, value)
+        tallies = by_value.agg(F.array(*map(F.sum, weights)).alias(_ROWS))
+        modes = (F.min_by(value, F.struct(-F.col(_ROWS)[index], value)) for index in range(len(weights)))
+        return tallies.groupBy(*by_set).agg(F.array(*modes).alias(name))
 
     parts = [commonest(name) for name in names if name not in floating]
     if floating:
-        parts.append(counted.groupBy(*by_set).agg(*map(mean, floating)))
+        parts.append(counted.groupBy(*by_set).agg(*map(means, floating)))
     fills = F.struct(*(F.max(column(name)).alias(name) for name in names))
     return unite(parts).groupBy(*by_set).agg(fills.alias("_fills"))
 
@@ -266,10 +307,11 @@ def _fills_per_set(plans: DataFrame, counted: DataFrame, names: Sequence[str], k
 
     Values are found both with and without repeats, which costs less than joining the rows to their plan.
     """
-    decided, by_case = plans.withColumn(_REPEATS_KEPT, F.col("_plan.repeats_kept")), [*keys, _REPEATS_KEPT]
+    decided = plans.withColumn(_REPEATS_KEPT, F.col("_plan.repeats_kept"))
     if not names:
         return decided.drop("_plan")
-    either_way = counted.withColumn(_REPEATS_KEPT, F.explode(F.lit([True, False])))
-    values = _fill_values(either_way, names, by_case, _weight(F.col(_REPEATS_KEPT)))
-    own = (F.when(F.array_contains("_plan.filled_columns", name), F.col("_fills")[name]).alias(name) for name in names)
-    return decided.join(values, by_case, "left").select(*map(column, by_case), F.struct(*own).alias("_fills"))
+    values = _fill_values(counted, names, keys, [F.col(_DISTINCT), F.col(_ROWS)])
+    chosen = {name: F.get(F.col("_fills")[name], F.col(_REPEATS_KEPT).cast("int")) for name in names}
+    own = (F.when(F.array_contains("_plan.filled_columns", name), chosen[name]).alias(name) for name in names)
+    joined = decided.join(values, list(keys), "left")
+    return joined.select(*map(column, keys), _REPEATS_KEPT, F.struct(*own).alias("_fills"))

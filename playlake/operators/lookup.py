@@ -14,7 +14,8 @@ from playlake.session import materialize_measured, shuffle_tasks
 HOT_KEYS = 10_000
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session lets a join broadcast."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     amount, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting).groups()
     return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
@@ -33,7 +34,7 @@ class Lookup:
         self.keys = list(keys)
         self.weight = weight
         self.table, size = materialize_measured(table, F.sum(F.octet_length(F.to_json(F.struct("*")))))
-        self.is_small = size <= _broadcast_limit(table.sparkSession)
+        self.is_small = size <= broadcast_limit(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` with this table's columns; ``how`` is inner, left, left_semi or left_anti."""

@@ -7,7 +7,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructType
 
 from playlake.functions.cells import all_of, column, is_finite, tidy_cell
 from playlake.session import materialize
@@ -23,6 +23,13 @@ def unite(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
+def conform(rows: DataFrame, schema: str) -> DataFrame:
+    """Exactly the columns of ``schema``, in its order and types. Those that ``rows`` lack are null."""
+    fields = StructType.fromDDL(schema)
+    values = (column(field.name) if field.name in rows.columns else F.lit(None) for field in fields)
+    return rows.select(*(value.cast(f.dataType).alias(f.name) for value, f in zip(values, fields, strict=True)))
+
+
 def where_complete(rows: DataFrame) -> DataFrame:
     """The rows that hold no null."""
     return rows.where(all_of(column(name).isNotNull() for name in rows.columns))

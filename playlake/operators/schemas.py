@@ -104,7 +104,7 @@ def apply_schema(rows: DataFrame, document: str | Mapping) -> DataFrame:
     """Convert the listed columns. A cell that does not fit becomes null and never fails the job."""
     rules = column_rules(rows, document)
     objects = [name for name, rule in rules.items() if rule.kind == "object"]
-    parsed = rows.withColumns({name: strict_json.parse_object(rows.sparkSession, _text(name)) for name in objects})
+    parsed = rows.withColumns({name: strict_json.parse_object(_text(name)) for name in objects})
     return parsed.withColumns(
         {
             name: rule.from_members(column(name)) if name in objects else rule.from_text(_text(name))
@@ -122,7 +122,7 @@ def schema_violations(rows: DataFrame, document: str | Mapping) -> DataFrame:
     def judged(name: str, rule: Rule) -> Column:
         text = _text(name)
         is_object = rule.kind == "object"
-        value = strict_json.parse_object(rows.sparkSession, text) if is_object else _FROM_TEXT[rule.kind](text)
+        value = strict_json.parse_object(text) if is_object else _FROM_TEXT[rule.kind](text)
         outcome = (
             F.when(text.isNull(), "missing")
             .when(value.isNull(), "wrong_type")

@@ -8,15 +8,18 @@ import json
 from collections.abc import Mapping, Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from playlake import filesystem
 from playlake.functions.paths import CLEANING, FOLDER_WORDS, LOAD
 from playlake.learning.algorithms import resolve_algorithm
-from playlake.learning.model import with_predictions
-from playlake.operators.cleaning import clean
+from playlake.learning.model import fit_to_own_rows, input_counts
+from playlake.operators.cleaning import clean_and_report
+from playlake.operators.rows import latest
 from playlake.plans.store import Store, analysis_of
-from playlake.records.log import RAW_DATA
+from playlake.records.log import RAW_DATA, RECORD_ORDER
+from playlake.records.reports import before_and_after
 from playlake.session import scratch_scope
 from playlake.sources.files import read_raw_folder
 from playlake.sources.folders import write_folder
@@ -30,14 +33,15 @@ def load_step(
     output_folder: str,
     declared: Mapping[str, str] | None = None,
     line_separator: str | None = None,
+    columns: Sequence[str] | None = None,
     *,
     job: Mapping | None = None,
     attempt: int = 1,
 ) -> DataFrame:
-    """Load the files of a raw folder. Rejected lines go to the same path under the store's ``rejected``."""
+    """Load the files of a raw folder. Rejected lines and files go to the same path under the store's ``rejected``."""
     _check_folders(store, LOAD, input_folder, output_folder)
     job = job or {"title": LOAD}
-    loaded, rejected = read_raw_folder(store.spark, store.location(input_folder), declared, line_separator)
+    loaded, rejected = read_raw_folder(store.spark, store.location(input_folder), declared, line_separator, columns)
     write_folder(rejected, f"{store.root}/rejected/{output_folder}")
     step = str(job["step"]) if "step" in job else None
     raw = {"directory_kind": RAW_DATA, "dir_path": input_folder, "for_job_step": step, "attempt": attempt}
@@ -55,11 +59,11 @@ def cleaning_step(
     job: Mapping | None = None,
     attempt: int = 1,
 ) -> DataFrame:
-    """Clean a folder of repeats and gaps, losing at most ``max_shrink`` of its rows."""
+    """Clean a folder of repeats and gaps, losing at most ``max_shrink`` of its rows. The record has the report."""
     _check_folders(store, CLEANING, input_folder, output_folder)
     job = job or {"title": CLEANING, "max-shrink": max_shrink, "json-schema": json_schema}
-    cleaned = clean(store.read(input_folder), max_shrink, json_schema)
-    return _finish(store, cleaned, output_folder, job, {"attempt": attempt})
+    cleaned, report = clean_and_report(store.read(input_folder), max_shrink, json_schema)
+    return _finish(store, cleaned, output_folder, job, {"attempt": attempt, **report})
 
 
 @scratch_scope()
@@ -80,22 +84,36 @@ def model_step(
     """Classify, regress or cluster a folder, writing its columns and ``prediction``.
 
     The answers of an earlier model step are kept under a numbered name, such as ``prediction_1``. The
-    record names the algorithm that ran, so a lenient substitution is never silent. ``options`` are
-    those of :func:`fit_model`, and ``details`` those of :meth:`Model.predict`.
+    record names the algorithm that ran, the features, the columns left out and the rows skipped, so
+    no substitution or omission is silent. The store's identifiers are features only if they are listed.
+    ``options`` are those of :func:`fit_model`, and ``details`` those of :meth:`Model.predict`.
     """
     _check_folders(store, title, input_folder, output_folder)
     job = job or {"title": title, "algorithm": algorithm, "column": column, "options": options}
     chosen = resolve_algorithm(title, algorithm, lenient)
     rows = _make_room(store.read(input_folder), ["prediction", *details])
-    predicted = with_predictions(rows, chosen, column, details, **options)
-    return _finish(store, predicted, output_folder, job, {"attempt": attempt, "algorithm_run": chosen})
+    if options.get("features") is None:
+        identifiers = [name for name in rows.columns if name.lower() in store.identifiers]
+        options = options | {"exclude": [*options.get("exclude", ()), *identifiers]}
+    model = fit_to_own_rows(rows, chosen, column, **options)
+    target, features = column and column.lower(), sorted(feature.name for feature in model.encoding.features)
+    left_out = sorted(name for name in rows.columns if name not in features and name.lower() != target)
+    facts = {"algorithm_run": chosen, "column_name": target, "features": features, "left_out": left_out}
+    counts = input_counts(model, rows, column)
+    return _finish(store, model.predict(rows, details), output_folder, job, {"attempt": attempt, **facts}, **counts)
 
 
 @scratch_scope()
 def chart_step(store: Store, dir_path: str, job_kind: str, column_name: str | None = None) -> dict[str, DataFrame]:
-    """Write the small tables that show a step folder, to the same path under the store's ``charts``."""
-    analysis_of(dir_path)
+    """Write the small tables that show a step folder, to the same path under the store's ``charts``.
+
+    A cleaned folder also gets its ``before_and_after``, from the report in its record.
+    """
+    analysis = analysis_of(dir_path)
     charts = charts_for(store.read(dir_path), job_kind, column_name)
+    if job_kind == CLEANING:
+        records = store.records.read_analysis(*analysis).where(F.col("dir_path") == dir_path)
+        charts["before_and_after"] = before_and_after(latest(records, ["dir_path"], RECORD_ORDER))
     return {name: write_folder(chart, f"{store.root}/charts/{dir_path}/{name}") for name, chart in charts.items()}
 
 
@@ -114,14 +132,22 @@ def _check_folders(store: Store, title: str, input_folder: str, output_folder: s
 
 
 def _finish(
-    store: Store, rows: DataFrame, folder: str, job: Mapping, facts: Mapping, earlier: Sequence[Mapping] = ()
+    store: Store,
+    rows: DataFrame,
+    folder: str,
+    job: Mapping,
+    facts: Mapping,
+    earlier: Sequence[Mapping] = (),
+    **measures: Column,
 ) -> DataFrame:
+    """Write a step's folder, and record it with ``facts`` and with aggregates over its rows."""
     written = write_folder(rows, store.location(folder))
+    measured = written.agg(F.count("*").alias("row_count"), *(value.alias(name) for name, value in measures.items()))
     record = {
         "directory_kind": f"{FOLDER_WORDS[job['title']]}-data",
         "dir_path": folder,
         "job_json": json.dumps(job),
-        "row_count": written.count(),
+        **measured.first().asDict(),
         **facts,
     }
     store.records.add(*analysis_of(folder), [*earlier, record])

@@ -18,7 +18,7 @@ from playlake.learning.datasets import (
 from playlake.plans import changes, checks, graph, intake, loads, steps
 from playlake.plans.jobs import cleaning_step, model_step
 from playlake.plans.store import Store
-from playlake.session import scratch_folder, spread
+from playlake.session import scratch_folder
 from playlake.sources.folders import write_folder, write_output, write_screened
 from playlake.sources.tables import read_table, table_path
 
@@ -38,9 +38,8 @@ def accept_playbooks(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, token: str = SAMPLE_TOKEN
 ) -> DataFrame:
     """Store the well-formed posts that carry the token as playbooks, quarantine the rest, and list the verdicts."""
-    posts = spread(read_table(spark, tables_dir, "playbook_posts"))
-    screened = intake.refuse_incomplete(intake.screen_posts(posts, token))
-    accepted, refused = write_screened(screened, f"{output_dir or scratch_folder(spark)}/posts", "body")
+    posts = read_table(spark, tables_dir, "playbook_posts")
+    accepted, refused = intake.accept_posts(posts, token, f"{output_dir or scratch_folder(spark)}/posts")
     return accepted.select(
         "post_id", F.lit("accepted").alias("verdict"), "database_id", "analysis_id", "job_count", "analysis_time"
     ).unionByName(refused.select("post_id", F.col("reason").alias("verdict")), allowMissingColumns=True)

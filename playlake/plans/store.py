@@ -1,10 +1,12 @@
 """Where analyses keep their folders, records and visualize messages."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playlake.records.log import MESSAGE_SCHEMA, AnalysisLog
+from playlake.session import prepare
 
 _STEP_FOLDER = re.compile(r"(?P<database_id>[^/]+)/analysis-(?P<analysis_id>[^/]+)/(?P<name>[^/]+)")
 # Characters that a file system reads as a separator, a scheme or a glob.
@@ -28,10 +30,14 @@ def analysis_of(dir_path: str) -> tuple[str, str]:
 
 
 class Store:
-    """A root folder with ``data/<database>/analysis-<analysis>/<folder>``, ``records`` and ``messages``."""
+    """A root folder with ``data/<database>/analysis-<analysis>/<folder>``, ``records`` and ``messages``.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+    Columns named in ``identifiers`` are no model's features, unless its job lists them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, identifiers: Sequence[str] = ()):
+        self.spark = prepare(spark)
+        self.identifiers = [name.lower() for name in identifiers]
         self.root = root.rstrip("/")
         self.records = AnalysisLog(spark, f"{self.root}/records")
         self.messages = AnalysisLog(spark, f"{self.root}/messages", MESSAGE_SCHEMA)

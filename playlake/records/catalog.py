@@ -11,11 +11,13 @@ from playlake.sources.keyed_table import KeyedTable
 _RECORD_COLUMNS = ("dir_path", "record_id", "inserted_at", "directory_kind", "job_json")
 
 
-def _entries(records: DataFrame) -> DataFrame:
-    """Each folder's latest record with its job's settings. Only these records are parsed."""
-    newest = latest(records.select(*_RECORD_COLUMNS), ["dir_path"], RECORD_ORDER)
+def _latest_records(records: DataFrame) -> DataFrame:
+    return latest(records, ["dir_path"], RECORD_ORDER)
+
+
+def _with_settings(records: DataFrame) -> DataFrame:
     job = F.col("job")
-    return newest.withColumn("job", parse_object(records.sparkSession, F.col("job_json"))).select(
+    return records.withColumn("job", parse_object(F.col("job_json"))).select(
         *_RECORD_COLUMNS,
         as_string(member(job, "title")).alias("title"),
         as_string(member(job, "algorithm")).alias("algorithm"),
@@ -28,12 +30,12 @@ class FolderCatalog:
     """One row per folder, from its latest record. Neither the order of batches nor a replay matters."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, folder, ["dir_path"])
+        self.table = KeyedTable(spark, folder, ["dir_path"], _latest_records)
 
     def merge(self, records: DataFrame) -> None:
         """Insert the folders that ``records`` name for the first time and update the others."""
-        self.table.merge(records.where(F.col("dir_path").isNotNull()).select(*_RECORD_COLUMNS), _entries)
+        self.table.merge(records.where(F.col("dir_path").isNotNull()).select(*_RECORD_COLUMNS))
 
     def read(self) -> DataFrame:
         """The current catalogue."""
-        return self.table.read().drop("job_json")
+        return _with_settings(self.table.read()).drop("job_json")

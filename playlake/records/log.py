@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake import filesystem
+from playlake.operators.rows import conform
 from playlake.session import local_table
-from playlake.sources.folders import read_by_key, write_by_key
+from playlake.sources.folders import where_key, write_by_key
 
 ANALYSIS_KEY = ("database_id", "analysis_id")
 RECORD_ORDER = ("inserted_at", "record_id")
@@ -19,23 +20,33 @@ RECORD_ORDER = ("inserted_at", "record_id")
 METADATA = "metadata"
 RAW_DATA = "raw-data"
 
-RECORD_SCHEMA = """
+# What a step reports about its folder: a cleaning the gaps of each column, a model what it learnt from.
+STEP_FACTS = """
+    row_count bigint, rows_in bigint, repeats_dropped bigint,
+    gaps array<struct<column_name: string, nulls_before: bigint, cells_refused: bigint, cells_filled: bigint>>,
+    algorithm_run string, column_name string, features array<string>, left_out array<string>, rows_skipped bigint,
+    train_rows bigint
+"""
+RECORD_SCHEMA = f"""
     record_id bigint, inserted_at timestamp_ntz, database_id string, analysis_id string, kind string,
     directory_kind string, dir_path string, for_job_step string, job_json string, metadata map<string,string>,
-    attempt int, row_count bigint, algorithm_run string
+    attempt int, {STEP_FACTS}
 """
 MESSAGE_SCHEMA = """
     record_id bigint, inserted_at timestamp_ntz, database_id string, analysis_id string,
     step int, dir_path string, job_kind string, column_name string
 """
 
+_COMMITTED = "_COMMITTED"
+
 
 class AnalysisLog:
     """Entries that are only ever added, and can be read back for one analysis alone.
 
     Every append goes to a new subfolder, so it never touches earlier files and jobs may append at the
-    same time. Tables of entries are bucketed by analysis under ``shared``. The few entries of a single
-    run go to that analysis's folder under ``own``, where readers of other analyses never list them.
+    same time. Tables of entries are bucketed by analysis under ``shared``, and count once a marker says that
+    all their files are there. The few entries of a single run are one file in that analysis's folder under
+    ``own``, where readers of other analyses never list them.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str = RECORD_SCHEMA):
@@ -47,11 +58,21 @@ class AnalysisLog:
     def append(self, entries: DataFrame, name: str | None = None) -> None:
         """Store entries that have their id and time already. Columns that they lack are null.
 
-        An append with a ``name`` may be repeated after a stop, and still counts once.
+        An append with a ``name`` may be repeated after a stop: it does nothing once one of that name is committed.
         """
-        given = entries.select(*(field for field in self._nothing.columns if field in entries.columns))
-        complete = self._nothing.unionByName(given, allowMissingColumns=True)
-        write_by_key(complete, f"{self.folder}/shared/append={name or uuid.uuid4()}", ANALYSIS_KEY)
+        if name and self.has_append(name):
+            return
+        folder = f"{self.folder}/shared/append={name or 'unnamed'}.{uuid.uuid4().hex}"
+        write_by_key(conform(entries, self.schema), folder, ANALYSIS_KEY)
+        filesystem.make_marker(self.spark, f"{folder}/{_COMMITTED}")
+
+    def append_missing(self, entries: DataFrame) -> None:
+        """Store those of ``entries`` whose ``record_id`` the log does not hold yet."""
+        self.append(entries.join(self.read(), "record_id", "left_anti"))
+
+    def has_append(self, name: str) -> bool:
+        """Whether an append of this name is committed."""
+        return filesystem.any_match(self.spark, f"{self.folder}/shared/append={name}.*/{_COMMITTED}")
 
     def append_new(self, entries: DataFrame, place: Column, name: str | None = None) -> None:
         """Give entries an id and the present time, and store them. ``place`` orders those of one analysis."""
@@ -67,23 +88,28 @@ class AnalysisLog:
 
     def read(self) -> DataFrame:
         """All entries."""
-        return self._all_below(self.folder)
+        return self._all_below(f"{self.folder}/own", *self._committed())
 
     def read_analysis(self, database_id: str, analysis_id: str) -> DataFrame:
         """The entries of one analysis, reading only its own folder and its bucket."""
-        own, shared = self._all_below(self._own_folder(database_id, analysis_id)), f"{self.folder}/shared"
-        if not filesystem.exists(self.spark, shared):
-            return own
-        key = {"database_id": database_id, "analysis_id": analysis_id}
-        return own.unionByName(read_by_key(self.spark, shared, key, self.schema).drop("append"))
+        own, key = self._own_folder(database_id, analysis_id), {"database_id": database_id, "analysis_id": analysis_id}
+        if not (appends := self._committed()):
+            return self._all_below(own)
+        shared = self.spark.read.schema(self.schema).option("basePath", f"{self.folder}/shared").parquet(*appends)
+        return self._all_below(own).unionByName(where_key(shared, key).drop("append"))
+
+    def _committed(self) -> list[str]:
+        markers = filesystem.matching_paths(self.spark, f"{self.folder}/shared/*/{_COMMITTED}")
+        return [marker.rpartition("/")[0] for marker in markers]
 
     def _own_folder(self, database_id: str, analysis_id: str) -> str:
         return f"{self.folder}/own/database-{quote(database_id, safe='')}/analysis-{quote(analysis_id, safe='')}"
 
-    def _all_below(self, folder: str) -> DataFrame:
-        if not filesystem.exists(self.spark, folder):
+    def _all_below(self, *folders: str) -> DataFrame:
+        present = [folder for folder in folders if filesystem.exists(self.spark, folder)]
+        if not present:
             return self._nothing
-        return self.spark.read.schema(self.schema).parquet(folder, recursiveFileLookup=True)
+        return self.spark.read.schema(self.schema).parquet(*present, recursiveFileLookup=True)
 
 
 def _stamped(entries: DataFrame, place: Column) -> DataFrame:

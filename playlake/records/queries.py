@@ -14,8 +14,8 @@ def records_by_kind(spark: SparkSession, tables_dir: str, output_dir: str | None
     records = read_table(spark, tables_dir, "analysis_records")
     log = AnalysisLog(spark, f"{output_dir or scratch_folder(spark)}/records")
     is_early = F.col("inserted_at") < F.lit("2024-04-01").cast("timestamp_ntz")
-    log.append(records.where(is_early), "until-march")
-    log.append(records.where(~is_early), "from-april")
+    log.append_missing(records.where(is_early))
+    log.append_missing(records.where(~is_early))
     return reports.summary_by_kind(log.read())
 
 

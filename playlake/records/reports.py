@@ -39,7 +39,7 @@ def lead_times(records: DataFrame) -> DataFrame:
     """
     job = F.col("job")
     with_job = spread(records.where(F.col("job_json").isNotNull()))
-    parsed = with_job.withColumn("job", parse_object(records.sparkSession, F.col("job_json"))).select(
+    parsed = with_job.withColumn("job", parse_object(F.col("job_json"))).select(
         *ANALYSIS_KEY,
         *RECORD_ORDER,
         *(as_integer(member(job, name)).alias(name) for name in ("step", "from")),
@@ -117,3 +117,14 @@ def storage_totals(objects: DataFrame) -> DataFrame:
         F.sum("bytes").alias("total_bytes"),
     )
     return totals.select("grain", "database_id", "folder_word", "analysis_count", "object_count", "total_bytes")
+
+
+def before_and_after(cleanings: DataFrame, *keep: str) -> DataFrame:
+    """What each cleaning did to each column, from the report that the step stored. No cleaned row has a null."""
+    return cleanings.select(
+        *keep,
+        F.col("rows_in").alias("rows_before"),
+        F.col("row_count").alias("rows_after"),
+        "repeats_dropped",
+        F.inline("gaps"),
+    )

@@ -16,7 +16,10 @@ from pyspark.sql.types import StructType
 
 from playlake import filesystem
 
+# Settings on which results depend. A JSON key that is repeated keeps its last value only with this one.
+REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 DEFAULT_SETTINGS = {
+    **REQUIRED_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -37,6 +40,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def prepare(spark: SparkSession) -> SparkSession:
+    """Make a session that :func:`build_session` did not start fit for a job. Opening a table or store does so."""
+    adopt_settings(spark, REQUIRED_SETTINGS)
+    return spark
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -10,7 +10,9 @@ from pyspark.sql.types import StructType
 from playlake.functions.cells import all_of, column
 from playlake.session import scratch_folder
 
-MAX_BUCKETS = 1024
+# The session setting for the number of buckets of a keyed table. Raise it with the size of the store.
+BUCKETS_SETTING = "spark.playlake.keyBuckets"
+DEFAULT_BUCKETS = 8
 
 
 def write_folder(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -35,10 +37,10 @@ def write_by_key(rows: DataFrame, folder: str, keys: Sequence[str], partition_by
     """Write ``rows`` so that :func:`read_by_key` finds one key without scanning the rest.
 
     A subfolder per key would mean millions of tiny files. Keys are hashed into buckets instead, and
-    sorted inside each file for row-group skipping. The bucket count grows with the cluster and is
+    sorted inside each file for row-group skipping. The bucket count is a setting and is
     part of the path, so readers need not know it. Rebalancing splits the bucket of a hot key.
     """
-    buckets = F.lit(min(MAX_BUCKETS, rows.sparkSession.sparkContext.defaultParallelism))
+    buckets = F.lit(int(rows.sparkSession.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))))
     placed = rows.withColumns({"key_buckets": buckets, "key_bucket": _bucket([column(key) for key in keys], buckets)})
     layout = [*partition_by, "key_buckets", "key_bucket"]
     arranged = placed.hint("rebalance", "key_bucket").sortWithinPartitions(*layout, *map(column, keys))
@@ -47,7 +49,11 @@ def write_by_key(rows: DataFrame, folder: str, keys: Sequence[str], partition_by
 
 def read_by_key(spark: SparkSession, folder: str, key: dict, schema: StructType | str | None = None) -> DataFrame:
     """The rows of one key, given as column name to value in the order of the writer's keys."""
-    rows = (spark.read.schema(schema) if schema else spark.read).parquet(folder)
+    return where_key((spark.read.schema(schema) if schema else spark.read).parquet(folder), key)
+
+
+def where_key(rows: DataFrame, key: dict) -> DataFrame:
+    """As :func:`read_by_key`, on a scan of one or more folders that :func:`write_by_key` wrote."""
     if "key_bucket" in rows.columns:
         rows = rows.where(F.col("key_bucket") == _bucket([F.lit(part) for part in key.values()], F.col("key_buckets")))
     return rows.where(all_of(column(name) == part for name, part in key.items())).drop("key_buckets", "key_bucket")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions import delimited, strict_json
+from playlake.functions.arrays import bind
 from playlake.functions.cells import BOOLEAN_PATTERN, NUMBER_PATTERN, parse_date, stripped
 
 HEADER_ENDINGS = ("csv", "tsv")
@@ -32,6 +33,16 @@ def describe_headers(files: DataFrame) -> DataFrame:
     return named.withColumn("header_verdict", verdict).drop("first_line")
 
 
+def name_text_fields(lines: DataFrame, names: Column) -> DataFrame:
+    """Give the fields of headerless text other ``names``, which are judged like a header."""
+    is_text = F.col("ending") == "txt"
+    tidied = F.transform(names, lambda name: F.lower(F.trim(F.coalesce(name, F.lit("")))))
+    named = lines.withColumn("names", F.when(is_text, tidied).otherwise(F.col("names")))
+    verdict = delimited.header_verdict(F.array_join("names", " "), F.col("names"))
+    is_judged = is_text & (F.col("header_verdict") == "ok")
+    return named.withColumn("header_verdict", F.when(is_judged, verdict).otherwise(F.col("header_verdict")))
+
+
 def with_text_records(lines: DataFrame) -> DataFrame:
     """Add the typed columns of headerless text lines, and a ``reason`` where a line is rejected."""
     split = lines.withColumn("_fields", F.split("line_text", " "))
@@ -40,15 +51,32 @@ def with_text_records(lines: DataFrame) -> DataFrame:
 
 def with_json_members(lines: DataFrame, text: Column) -> DataFrame:
     """Add ``members``, the JSON object in ``text`` under lower-cased keys; null if it is no object."""
-    parsed = lines.withColumn("members", strict_json.parse_object(lines.sparkSession, text))
-    return parsed.withColumn("members", strict_json.lower_keys(F.col("members"), text))
+    parsed = lines.withColumn("members", strict_json.parse_object(text))
+    return parsed.withColumn("members", strict_json.rename_keys(F.col("members"), text))
 
 
-def with_cells(lines: DataFrame, json_text: Callable[[Column], Column] = strict_json.scalar_text) -> DataFrame:
-    """Add ``cells`` to data lines that carry their file's header, or the ``reason`` for rejecting them.
+def all_values(line: Column) -> Column:
+    """The cells of a JSON line: each value as it is written there, under its stripped and lower-cased key."""
 
-    ``json_text`` says which JSON values have a text; the others give null.
-    """
+    def members(text: Column) -> Column:
+        parsed = strict_json.parse_object(text)
+        return bind(parsed, lambda found: strict_json.rename_keys(found, line, lambda key: F.lower(F.trim(key))))
+
+    def as_text(name: Column, value: Column) -> Column:
+        return F.when(strict_json.is_nested(value), members(line)[name]).otherwise(value).try_cast("string")
+
+    return F.transform_values(members(strict_json.with_numbers_quoted(line)), as_text)
+
+
+def strings_and_integers(line: Column) -> Column:
+    """The cells of a JSON line under lower-cased keys, where only strings and integers have a text."""
+    parsed = strict_json.parse_object(strict_json.with_numbers_quoted(line, only_integers=True))
+    members = bind(parsed, lambda found: strict_json.rename_keys(found, line))
+    return F.transform_values(members, lambda _, value: strict_json.as_string(value))
+
+
+def with_cells(lines: DataFrame, json_cells: Callable[[Column], Column] = all_values) -> DataFrame:
+    """Add ``cells`` to data lines that carry their file's header, or the ``reason`` for rejecting them."""
     line, is_json = F.col("line_text"), F.col("ending") == "jsonl"
     split = lines.withColumn("_fields", delimited.delimited_fields(line, F.col("ending")))
     reason = (
@@ -58,14 +86,18 @@ def with_cells(lines: DataFrame, json_text: Callable[[Column], Column] = strict_
         .when(F.col("_fields").isNull(), "bad_quotes")
         .when(F.size("_fields") != F.size("names"), "field_count")
     )
-    cells = F.when(is_json, F.transform_values("members", lambda _, value: json_text(value))).otherwise(
-        F.map_from_arrays("names", "_fields")
-    )
-    judged = with_json_members(split, F.when(is_json, line)).withColumn("reason", reason)
+    cells = F.when(is_json, F.col("members")).otherwise(F.map_from_arrays("names", "_fields"))
+    judged = split.withColumn("members", F.when(is_json, json_cells(line))).withColumn("reason", reason)
     parsed = judged.withColumn("cells", F.when(F.col("reason").isNull(), cells))
     return parsed.drop("_fields", "members", "names", "header_verdict", "ending")
 
 
+def note_refused_cells(parsed: DataFrame, has_refused_cell: Column) -> DataFrame:
+    """List each kept line that loses a cell to a declared type a second time, with the ``reason`` ``cell_refused``."""
+    both = F.when(F.col("reason").isNull() & has_refused_cell, F.array("reason", F.lit("cell_refused")))
+    return parsed.withColumn("reason", F.explode(both.otherwise(F.array("reason"))))
+
+
 def column_types(cells: DataFrame, keys: list[str]) -> DataFrame:
     """Per ``keys`` and ``column_name``, the narrowest type that fits every non-empty ``cell``.
 

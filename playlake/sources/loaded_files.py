@@ -29,7 +29,7 @@ class LoadedFiles:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.rows_folder = f"{folder}/rows"
-        self.index = KeyedTable(spark, f"{folder}/index", ["file_path"])
+        self.index = KeyedTable(spark, f"{folder}/index", ["file_path"], _latest_uploads)
 
     @scratch_scope()
     def merge(self, uploads: DataFrame, lines: DataFrame) -> None:
@@ -37,13 +37,13 @@ class LoadedFiles:
         batch = self.index.next_version()
         files = current_files(uploads, ["txt"]).select("file_path", *UPLOAD_ORDER)
         if batch > 0:
-            stored = self.index.read().select("file_path", F.struct(*UPLOAD_ORDER).alias("stored"))
+            stored = self.index.read(uploads).select("file_path", F.struct(*UPLOAD_ORDER).alias("stored"))
             is_later = F.col("stored").isNull() | (F.struct(*UPLOAD_ORDER) > F.col("stored"))
             files = files.join(stored, "file_path", "left").where(is_later).drop("stored")
         winners = Lookup(files, ["upload_id"])
         rows = with_text_records(winners.join(lines, "left_semi"))
         write_screened(rows, f"{self.rows_folder}/batch={batch}", "line_text")
-        self.index.merge(winners.table.withColumn("batch", F.lit(batch).cast("bigint")), _latest_uploads)
+        self.index.merge(winners.table.withColumn("batch", F.lit(batch).cast("bigint")))
 
     def read(self) -> DataFrame:
         """One row per loaded line of each file's latest upload."""

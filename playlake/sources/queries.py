@@ -11,7 +11,7 @@ from playlake.functions.cells import non_empty, parse_as, stripped
 from playlake.session import scratch_folder
 from playlake.sources import uploads
 from playlake.sources.folders import write_screened
-from playlake.sources.lines import HEADER_ENDINGS, LINE_ENDINGS, one_row_per_cell
+from playlake.sources.lines import HEADER_ENDINGS, LINE_ENDINGS, one_row_per_cell, strings_and_integers
 from playlake.sources.tables import read_table
 
 JSON_MEMBERS = {
@@ -49,7 +49,7 @@ def load_json_lines(spark: SparkSession, tables_dir: str, output_dir: str | None
 def load_mixed_folders(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load each raw folder as one data set, matching columns by name across all four formats."""
     files, lines = _files_and_lines(spark, tables_dir, LINE_ENDINGS)
-    parsed = uploads.load_cells(files, lines, strict_json.string_or_integer_text)
+    parsed = uploads.load_cells(files, lines, strings_and_integers)
     typed = {name: parse_as(stripped(F.col("cells")[name]), sql_type) for name, sql_type in COMMON_COLUMNS.items()}
     rows = parsed.withColumns(typed).select("upload_id", "line_no", "dir_path", *typed, "line_text", "reason")
     return write_screened(rows, _loaded_folder(spark, output_dir), "line_text", keys=["dir_path"]).kept

@@ -2,23 +2,32 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playlake.session import prepare
+
+# One row per accepted submission. The lower-cased ids name the analysis; nodes and connections are its drawing.
+_PLAYBOOKS = """
+    submission_id bigint, received_at timestamp_ntz, database_id string, analysis_id string, analysis_datetime string,
+    jobs array<struct<
+        job_id: bigint, step: int, from_step: int, next_steps: array<int>, title: string, save: boolean,
+        files: string, dataset_name: string, max_shrink: double, algorithm: string, column_name: string>>,
+    nodes array<struct<
+        node_id: bigint, place: struct<top_px: double, left_px: double>, caption: string, field_name: string,
+        node_type: string>>,
+    connections array<struct<from_id: bigint, to_id: bigint>>,
+    metadata map<string, string>, automodel boolean
+"""
+# One row per request at the entry point; the body is an unchecked playbook document.
+_POSTS = "post_id bigint, received_at timestamp_ntz, body string"
+
 # Declared schemas spare every read a job that opens files to infer one.
 SCHEMAS = {
-    # One row per accepted submission. The lower-cased ids name the analysis; nodes and connections are its drawing.
-    "playbooks": """
-        submission_id bigint, received_at timestamp_ntz, database_id string, analysis_id string,
-        analysis_datetime string,
-        jobs array<struct<
-            job_id: bigint, step: int, from_step: int, next_steps: array<int>, title: string, save: boolean,
-            files: string, dataset_name: string, max_shrink: double, algorithm: string, column_name: string>>,
-        nodes array<struct<
-            node_id: bigint, place: struct<top_px: double, left_px: double>, caption: string, field_name: string,
-            node_type: string>>,
-        connections array<struct<from_id: bigint, to_id: bigint>>,
-        metadata map<string, string>, automodel boolean
-    """,
-    # One row per request at the entry point; the body is an unchecked playbook document.
-    "playbook_posts": "post_id bigint, received_at timestamp_ntz, body string",
+    "playbooks": _PLAYBOOKS,
+    # Later submissions of analyses in ``playbooks``.
+    "playbook_revisions": _PLAYBOOKS,
+    "playbook_posts": _POSTS,
+    # Posts whose raw files lie in ``study_files``, each file whole in one row.
+    "study_posts": _POSTS,
+    "study_files": "file_path string, modified_at timestamp_ntz, content string",
     # The names that a model job may ask for, each with the kind of job that it serves.
     "algorithms": "algorithm string, title string",
     # A later upload of a path replaces the earlier one.
@@ -52,11 +61,11 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A whole table."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    return prepare(spark).read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """A table as a stream of its files, those present and those still to come."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = prepare(spark).readStream.schema(SCHEMAS[name])
     # A plain path would have to be a folder; a glob may also match a single file.
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(table_path(tables_dir, f"{{{name}}}"))

@@ -15,6 +15,7 @@ from playlake.operators.lookup import Lookup
 from playlake.operators.rows import latest
 from playlake.sources.lines import (
     HEADER_ENDINGS,
+    all_values,
     column_types,
     describe_headers,
     one_row_per_cell,
@@ -39,27 +40,24 @@ def with_headers(files: DataFrame, lines: DataFrame) -> DataFrame:
     return describe_headers(files.join(first_lines, "upload_id", "left"))
 
 
-def _header_lookup(files: DataFrame, lines: DataFrame) -> Lookup:
-    return Lookup(with_headers(files.select("upload_id", "dir_path", "ending"), lines), ["upload_id"])
-
-
 def _data_lines(headers: Lookup, lines: DataFrame) -> DataFrame:
     is_header = F.col("ending").isin(*HEADER_ENDINGS) & (F.col("line_no") == 1)
     return headers.join(lines).where(~is_header | (F.col("header_verdict") != "ok"))
 
 
-def load_cells(
-    files: DataFrame, lines: DataFrame, json_text: Callable[[Column], Column] = strict_json.scalar_text
-) -> DataFrame:
-    """Every data line of ``files`` with its ``cells`` or the ``reason`` for rejecting it.
+def load_cells(files: DataFrame, lines: DataFrame, json_cells: Callable[[Column], Column] = all_values) -> DataFrame:
+    """Every line of :func:`described_lines` with its ``cells`` or the ``reason`` for rejecting it."""
+    return with_cells(described_lines(files.select("upload_id", "dir_path", "ending"), lines), json_cells)
+
 
-    A refused file has all its lines rejected, and one more row without a line that stands for the file.
+def described_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every data line of ``files``, with the columns and the header of its file.
+
+    A refused file gives all its lines, and one more row without a line that stands for the file.
     """
-    headers = _header_lookup(files, lines)
+    headers = Lookup(with_headers(files, lines), ["upload_id"])
     refused = headers.table.where(F.col("header_verdict") != "ok")
-    return with_cells(_data_lines(headers, lines), json_text).unionByName(
-        refused.select("upload_id", "dir_path", F.col("header_verdict").alias("reason")), allowMissingColumns=True
-    )
+    return _data_lines(headers, lines).unionByName(refused, allowMissingColumns=True)
 
 
 def rejection_report(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -92,7 +90,7 @@ def load_json_members(files: DataFrame, lines: DataFrame, readers: dict[str, Cal
 
 def folder_schemas(files: DataFrame, lines: DataFrame) -> DataFrame:
     """The type of every column of every folder, inferred from all its cells and not from a sample."""
-    headers = _header_lookup(files, lines)
+    headers = Lookup(with_headers(files.select("upload_id", "dir_path", "ending"), lines), ["upload_id"])
     declared = headers.table.where(F.col("header_verdict") == "ok")
     cells = one_row_per_cell(with_cells(_data_lines(headers, lines)), "dir_path").unionByName(
         declared.select("dir_path", F.explode("names").alias("column_name")), allowMissingColumns=True

@@ -17,17 +17,17 @@ from pyspark.sql.types import StructType
 
 from playlake.bulk.runner import BulkRunner
 from playlake.functions.cells import column, is_finite, row_digest
-from playlake.functions.delimited import TEXT_COLUMNS
 from playlake.learning.model import Model
 from playlake.operators.lookup import Lookup
 from playlake.operators.rows import tidy, where_complete
-from playlake.plans.intake import CurrentPlaybooks, screen_posts
+from playlake.plans.intake import screen_posts
 from playlake.plans.store import Store
 from playlake.records.log import ANALYSIS_KEY, METADATA, RECORD_ORDER
 from playlake.session import default_settings, local_table, scratch_scope, spread
 from playlake.sources.folders import write_folder, write_screened
 from playlake.sources.keyed_table import KeyedTable
 from playlake.sources.lines import with_text_records
+from playlake.sources.raw_files import RawFiles
 from playlake.sources.uploads import current_files
 
 _STATE = "spark.sql.streaming.stateStore"
@@ -58,7 +58,11 @@ class _JobWithTotals(_Job):
 
     @property
     def _table(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/totals", self.KEYS)
+        return KeyedTable(self.spark, f"{self.folder}/totals", self.KEYS, self._combined)
+
+    def _combined(self, amounts: DataFrame) -> DataFrame:
+        sums = (F.zeroifnull(F.sum(name)).alias(name) for name in amounts.columns if name not in self.KEYS)
+        return amounts.groupBy(*self.KEYS).agg(*sums)
 
     def _totals(self) -> DataFrame:
         nothing_yet = local_table(self.spark, [], self.TOTALS)
@@ -67,13 +71,9 @@ class _JobWithTotals(_Job):
     def _start_summing(self, stream: DataFrame, store_batch: Callable[[DataFrame, str], DataFrame]) -> StreamingQuery:
         """``store_batch`` writes a batch to its folder and returns the amounts to add to the totals."""
 
-        def summed(amounts: DataFrame) -> DataFrame:
-            sums = (F.zeroifnull(F.sum(name)).alias(name) for name in amounts.columns if name not in self.KEYS)
-            return amounts.groupBy(*self.KEYS).agg(*sums)
-
         @scratch_scope()
         def handle(batch: DataFrame, batch_id: int) -> None:
-            self._table.merge(store_batch(batch, f"{self.rows_folder}/batch={batch_id}"), summed, batch_id)
+            self._table.merge(store_batch(batch, f"{self.rows_folder}/batch={batch_id}"), batch_id)
 
         return self._start(stream.writeStream.foreachBatch(handle))
 
@@ -104,35 +104,23 @@ class PlaybookIntake(_JobWithTotals):
 class PlaybookService(_Job):
     """Run playbooks as they are submitted, with the job's folder as the store.
 
-    A submission that arrives after a newer one of its analysis is not run.
+    The store knows which submission each analysis last ran. So one that is replayed, that a batch run has already
+    seen, or that arrives after a newer one is not run, whatever the stream's batches are numbered.
     """
 
     @property
     def runner(self) -> BulkRunner:
         """Gives access to the step folders, records and messages."""
-        return BulkRunner(Store(self.spark, self.folder), declared=TEXT_COLUMNS)
+        return BulkRunner(Store(self.spark, self.folder))
 
-    @property
-    def _current(self) -> CurrentPlaybooks:
-        return CurrentPlaybooks(self.spark, f"{self.folder}/playbooks")
+    def start(self, playbooks: DataFrame, files: Callable[[], RawFiles], algorithms: DataFrame) -> StreamingQuery:
+        """Start on a stream of playbooks. ``files`` gives the raw files as they are when a batch begins."""
 
-    def start(self, playbooks: DataFrame, read: Callable[[str], DataFrame]) -> StreamingQuery:
-        """Start on a stream of playbooks. ``read`` gives a table of the lake as it is when a batch begins."""
-
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            self._current.merge(batch, batch_id)
-            newest = self._current.read().join(batch.select("submission_id"), "submission_id", "left_semi")
-            self.runner.run(newest, read("uploads"), read("raw_lines"), read("algorithms"), batch_id)
+        def handle(batch: DataFrame, _: int) -> None:
+            self.runner.run(batch, files(), algorithms)
 
         return self._start(playbooks.writeStream.foreachBatch(handle))
 
-    def report(self) -> DataFrame:
-        """How each step of every analysis's current playbook went."""
-        reports = self.runner.reports().drop("run")
-        if not self._current.table.next_version():
-            return reports
-        return reports.join(self._current.read().select("submission_id"), "submission_id", "left_semi")
-
 
 class LineLoader(_JobWithTotals):
     """Load the lines of text uploads as they arrive, and keep totals per raw folder."""
@@ -234,16 +222,12 @@ class ProgressTracker(_JobWithTotals):
             F.struct(*RECORD_ORDER, ends.alias("ends")).alias("last_record"),
             F.when(F.col("dir_path").isNotNull(), F.struct(*RECORD_ORDER, "dir_path")).alias("last_folder"),
         )
+        return self._start(states.writeStream.foreachBatch(self._table.merge))
 
-        def combined(parts: DataFrame) -> DataFrame:
-            sums = (F.sum(name).alias(name) for name in ("record_count", "times_ended"))
-            latest = (F.max(name).alias(name) for name in ("last_record", "last_folder"))
-            return parts.groupBy(*ANALYSIS_KEY).agg(*sums, *latest)
-
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            self._table.merge(batch, combined, batch_id)
-
-        return self._start(states.writeStream.foreachBatch(handle))
+    def _combined(self, parts: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("record_count", "times_ended"))
+        latest = (F.max(name).alias(name) for name in ("last_record", "last_folder"))
+        return parts.groupBy(*ANALYSIS_KEY).agg(*sums, *latest)
 
     def progress(self) -> DataFrame:
         """Per analysis: its records, its last folder, and whether its very last record ended it."""

@@ -13,6 +13,7 @@ from playlake.learning.datasets import VOYAGE_FEATURES
 from playlake.learning.model import Model, fit_model
 from playlake.plans.queries import SAMPLE_TOKEN
 from playlake.session import scratch_folder
+from playlake.sources.raw_files import UploadedLines
 from playlake.sources.tables import read_table, stream_table
 from playlake.streaming.jobs import LineLoader, PlaybookIntake, PlaybookService, ProgressTracker, RowCleaner, RowScorer
 
@@ -30,8 +31,9 @@ def stream_run_playbooks(spark: SparkSession, tables_dir: str, output_dir: str |
     """Run the playbooks that were submitted since the last call, and return the status of all current steps."""
     service = PlaybookService(spark, output_dir or scratch_folder(spark))
     submissions = stream_table(spark, tables_dir, "playbooks")
-    service.start(submissions, partial(read_table, spark, tables_dir)).awaitTermination()
-    return service.report()
+    files = partial(UploadedLines.of_lake, spark, tables_dir)
+    service.start(submissions, files, read_table(spark, tables_dir, "algorithms")).awaitTermination()
+    return service.runner.report()
 
 
 def stream_load_lines(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

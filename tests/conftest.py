@@ -14,6 +14,7 @@ from tests.support.lake import Lake
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.playlake.keyBuckets": "4",
         "spark.driver.memory": "4g",
         # The tests are many short jobs, on which the optimizing compiler would never pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
@@ -29,6 +30,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_lake():
     """The example tables; TEST_DATA_SIZE picks another of the folders in TEST_DATA_DIR."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Lake(Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_DATA_SIZE", "sf0.01"))
 
 

@@ -47,7 +47,9 @@ COLUMNS = {
     },
     "visit_forms": {"form_id": LONG, **dict.fromkeys(["age", "weight_kg", "visit_date", "smoker", "details"], TEXT)},
     "embeddings": {"vec_id": LONG, "embedding": pa.list_(pa.float32()), "label": INT},
+    "study_files": {"file_path": TEXT, "modified_at": TIME, "content": TEXT},
 }
+COLUMNS |= {"playbook_revisions": COLUMNS["playbooks"], "study_posts": COLUMNS["playbook_posts"]}
 SCHEMAS = {name: pa.schema(columns) for name, columns in COLUMNS.items()}
 
 NOT_ONE_OBJECT = [
@@ -163,6 +165,7 @@ def _posts() -> list[dict]:
     bodies = [None, "{}", *NOT_ONE_OBJECT, *(json.dumps(sound | change, indent=1) for change in changes)]
     text = json.dumps(sound)
     bodies += [text, text + " x", text[:18], text[:-1] + ', "token": "other"}', '{"token": "other", ' + text[1:]]
+    bodies += [text.replace(": 7,", f": {number},") for number in ("1234567890123456789.0", "9" * 40, "7e0", "07")]
     bodies += [text.replace('"token"', '"Token"'), text.replace("sample-token", "sample\\u002dtoken")]
     return [{"post_id": n, "received_at": _time(n % 5 * 12), "body": body} for n, body in enumerate(bodies)]
 
@@ -285,7 +288,7 @@ def write_empty_lake(folder: Path) -> Lake:
 
 
 def write_awkward_lake(folder: Path) -> Lake:
-    rng, lake = random.Random(7), Lake(folder)
+    rng, lake = random.Random(7), write_empty_lake(folder)
     uploads, lines = _uploads()
     tables = {
         "playbooks": _playbooks(rng), "playbook_posts": _posts(), "uploads": uploads, "raw_lines": lines,

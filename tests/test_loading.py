@@ -1,5 +1,6 @@
 """Loading uploads and raw folders. The broken lines here are made up for the tests."""
 
+import gzip
 from collections import Counter
 from datetime import date
 
@@ -137,6 +138,10 @@ class TestLoadedFiles:
         assert_same_rows(table.read(), awkward_lake.sql(self.EXPECTED))
 
 
+def _reasons(rejected) -> list[tuple[str, str]]:
+    return sorted((row.file_path.rpartition("/")[2], row.reason) for row in rejected.collect())
+
+
 class TestRawFolder:
     def test_text_files_are_one_data_set(self, spark, tmp_path):
         (tmp_path / "one.txt").write_text("ann 22 500\nbob 21 0\nno fields")
@@ -145,8 +150,31 @@ class TestRawFolder:
         (tmp_path / "sub").mkdir()
         (tmp_path / "sub" / "deeper.txt").write_text("di 1 1")
         loaded, rejected = read_raw_folder(spark, str(tmp_path))
-        assert sorted(map(tuple, loaded.collect())) == [("ann", 22, 500), ("bob", 21, 0), ("cy", None, 800)]
-        assert [(row.line_text, row.reason) for row in rejected.collect()] == [("no fields", "field_count")]
+        assert sorted(map(tuple, loaded.collect())) == [("ann", "22", 500), ("bob", "21", 0), ("cy", "x", 800)]
+        assert _reasons(rejected) == [("notes.md", "unknown_format"), ("one.txt", "field_count"), ("sub", "subfolder")]
+
+    def test_a_column_widens_to_hold_the_values_of_all_files(self, spark, tmp_path):
+        (tmp_path / "a.txt").write_text("ann 22 500")
+        (tmp_path / "_c.csv").write_text("amount\n1\n")
+        (tmp_path / "d.csv.gz").write_bytes(gzip.compress(b"age,amount\n3000000000,12.5\n"))
+        pq.write_table(pa.table({"age": pa.array([7], pa.int32()), "name": [True]}), tmp_path / "e.parquet")
+        loaded, rejected = read_raw_folder(spark, str(tmp_path))
+        rows = set(map(tuple, loaded.select("name", "age", "amount").collect()))
+        assert rows == {("ann", 22, 500.0), (None, 3_000_000_000, 12.5), ("true", 7, None)}
+        assert _reasons(rejected) == [("_c.csv", "hidden_name")]
+
+    def test_a_quoted_field_may_span_lines(self, spark, tmp_path):
+        (tmp_path / "a.csv").write_text('note,n\n"x\nmid,dle\ny",1\nplain,2\n')
+        (tmp_path / "b.csv").write_text('note,n\n"a longer file\nthan may be held whole",3\n')
+        loaded, rejected = read_raw_folder(spark, str(tmp_path), max_whole_file_bytes=40)
+        assert_same_rows(loaded, [{"note": "x\nmid,dle\ny", "n": 1}, {"note": "plain", "n": 2}])
+        assert _reasons(rejected) == [("b.csv", "too_large_to_split")]
+
+    def test_headerless_text_takes_declared_columns_and_reports_refused_cells(self, spark, tmp_path):
+        (tmp_path / "a.txt").write_text("1.5 2.5 3.5\n1 n/a 3\n")
+        loaded, rejected = read_raw_folder(spark, str(tmp_path), {"Z": "double", "y": "double", "x": "double"})
+        assert_same_rows(loaded, [{"z": 1.5, "y": 2.5, "x": 3.5}, {"z": 1.0, "y": None, "x": 3.0}])
+        assert [(row.line_text, row.reason) for row in rejected.collect()] == [("1 n/a 3", "cell_refused")]
 
     def test_formats_and_headers_may_differ_from_file_to_file(self, spark, tmp_path):
         (tmp_path / "a.txt").write_text("ann 22 500")
@@ -158,8 +186,8 @@ class TestRawFolder:
         loaded, rejected = read_raw_folder(spark, str(tmp_path))
         blank = dict.fromkeys(["age", "amount", "joined", "score", "active"])
         known = [
-            {"name": "ann", "age": 22, "amount": 500}, {"name": "bo, jr", "age": 30, "joined": date(2024, 2, 29)},
-            {"name": "cy"}, {"name": "di", "score": 1.0}, {"name": "ed", "score": 2.5, "active": True},
+            {"name": "ann", "age": "22", "amount": 500}, {"name": "bo, jr", "age": "30", "joined": date(2024, 2, 29)},
+            {"name": "cy", "age": "?"}, {"name": "di", "score": 1.0}, {"name": "ed", "score": 2.5, "active": True},
             {"name": "flo", "amount": 7},
         ]
         assert_same_rows(loaded, [blank | row for row in known])
@@ -179,10 +207,10 @@ class TestRawFolder:
         assert sorted(map(tuple, loaded.collect())) == [(n, -n) for n in range(4000)]
 
     def test_a_header_that_comes_again_is_reported(self, spark, tmp_path):
-        (tmp_path / "joined.csv").write_text("x,y\n1,2\nx,y\n3,4\n")
+        (tmp_path / "joined.csv").write_text("x,y\n1,2\nx,y\n3,4\nx,y\n")
         loaded, rejected = read_raw_folder(spark, str(tmp_path))
         assert sorted(map(tuple, loaded.collect())) == [(1, 2), (3, 4)]
-        assert [(row.line_text, row.reason) for row in rejected.collect()] == [("x,y", "repeated_header")]
+        assert [(row.line_text, row.reason) for row in rejected.collect()] == [("x,y", "repeated_header")] * 2
 
     def test_a_folder_without_loadable_files_fails(self, spark, tmp_path):
         (tmp_path / "notes.md").write_text("nothing")

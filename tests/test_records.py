@@ -11,7 +11,9 @@ from playlake.records.catalog import FolderCatalog
 from playlake.records.log import AnalysisLog
 from playlake.sources.tables import read_table
 from tests.support import plain
+from tests.support.awkward import SCHEMAS
 from tests.support.compare import assert_same_rows
+from tests.support.lake import Lake
 
 
 @pytest.mark.parametrize(
@@ -55,6 +57,14 @@ def test_appending_keeps_order_and_leaves_earlier_files_alone(spark, tmp_path):
     assert len({entry.record_id for entry in entries}) == 3
 
 
+def test_a_second_call_adds_its_records_and_skips_those_that_are_stored(spark, awkward_lake, tmp_path):
+    records = awkward_lake.rows("analysis_records")
+    for name, part in (("first", records[: 2 * len(records) // 3]), ("second", records[len(records) // 3 :])):
+        lake = Lake(tmp_path / name).write("analysis_records", part, SCHEMAS["analysis_records"])
+        summary = queries.records_by_kind(spark, lake.path, str(tmp_path / "store"))
+    assert_same_rows(summary, awkward_lake.sql(queries_sql.SUMMARY_BY_KIND))
+
+
 def test_the_catalogue_holds_each_folders_latest_settings(spark, lake, tmp_path):
     records = read_table(spark, lake.path, "analysis_records")
     catalog = FolderCatalog(spark, str(tmp_path))

@@ -134,6 +134,24 @@ def test_models_chain_and_a_load_prefers_its_own_folder(store, tmp_path):
     assert charts == {"clusters", "confusion_matrix"}
 
 
+def test_records_and_charts_tell_what_cleaning_and_a_plain_model_did(spark, tmp_path):
+    store = Store(spark, str(tmp_path), identifiers=["Member_ID"])
+    (tmp_path / "data" / BASE / "raw-101" / "only-a-subfolder").mkdir(parents=True)
+    (tmp_path / "data" / BASE / "raw").mkdir()
+    lines = ["member_id,age,amount", "1,20,210", "2,30,310", "2,30,310", "3,old,410", "4,,", "5,60,610"]
+    (tmp_path / "data" / BASE / "raw" / "members.csv").write_text("\n".join(lines))
+    clean = CLEAN | {"next": [4], "max-shrink": 0.34, "json-schema": {"age": "integer"}}
+    regress = job(3, 1, [0], "regression", column="Amount")
+    run_analysis(store, playbook(LOAD | {"next": [2, 3]}, clean, regress, DRAW | {"from": 2}), TOKEN, charts=True)
+
+    chart = spark.read.parquet(f"{tmp_path}/charts/{BASE}/cleaned-2/before_and_after")
+    gaps = [("age", 1, 1, 1), ("amount", 1, 0, 0), ("member_id", 0, 0, 0)]
+    assert sorted(map(tuple, chart.collect())) == [(6, 4, 1, *column) for column in gaps]
+    record = _records(store)[-2]
+    assert (record.column_name, record.features, record.left_out) == ("amount", ["age"], ["member_id"])
+    assert (record.rows_in, record.rows_skipped, record.train_rows) == (6, 1, 5)
+
+
 def test_a_step_never_replaces_its_own_input_or_an_upload(store):
     with pytest.raises(ValueError, match="own input"):
         jobs.cleaning_step(store, f"{BASE}/cleaned-2", f"{BASE}/cleaned-2")

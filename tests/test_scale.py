@@ -62,25 +62,33 @@ def test_a_scope_frees_the_folders_made_inside_it_and_no_others(spark, tmp_path)
 
 
 class TestKeyedTable:
+    @pytest.fixture
+    def table(self, spark, tmp_path):
+        return KeyedTable(spark, str(tmp_path), ["key"], lambda rows: latest(rows, ["key"], ["at"]), max_segments=3)
+
     @staticmethod
-    def _merge(table: KeyedTable, pairs: list[tuple]) -> None:
-        table.merge(local_table(table.spark, pairs, "key int, at int"), lambda rows: latest(rows, ["key"], ["at"]))
-
-    def test_a_merge_writes_only_its_keys_until_a_new_snapshot_is_due(self, spark, tmp_path):
-        table = KeyedTable(spark, str(tmp_path), ["key"], max_changes=2)
-        for pairs in ([(1, 1), (2, 1), (3, 1)], [(1, 2)], [(1, 3), (2, 0)], [(4, 1)], [(3, 9)]):
-            self._merge(table, pairs)
-        assert sorted(map(tuple, table.read().collect())) == [(1, 3), (2, 1), (3, 9), (4, 1)]
-        assert [spark.read.parquet(str(folder)).count() for folder in sorted(tmp_path.iterdir())] == [3, 1, 2, 4, 1]
-
-    def test_an_unfinished_merge_is_never_read(self, spark, tmp_path):
-        table = KeyedTable(spark, str(tmp_path), ["key"])
-        for pairs in ([(1, 1)], [(1, 2), (2, 2)]):
-            self._merge(table, pairs)
+    def _merge(table: KeyedTable, *batches: list[tuple]) -> None:
+        for pairs in batches:
+            table.merge(local_table(table.spark, pairs, "key int, at int"))
+
+    def test_small_merges_never_read_the_bulk_of_the_table(self, table, tmp_path):
+        self._merge(table, [(key, 1) for key in range(10_000)])
+        bulk = {file: file.read_bytes() for file in tmp_path.rglob("*.parquet")}
+        for file, content in bulk.items():
+            # Made unreadable for the test.
+            file.write_bytes(bytes(len(content)))
+        self._merge(table, [(1, 2)], [(1, 3), (2, 0)], [(-4, 1)], [(3, 9)], [(1, 0)])
+        for file, content in bulk.items():
+            file.write_bytes(content)
+        assert dict(table.read().collect()) == dict.fromkeys(range(10_000), 1) | {1: 3, 3: 9, -4: 1}
+        assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 3
+
+    def test_an_unfinished_merge_is_never_read(self, table, tmp_path):
+        self._merge(table, [(1, 1)], [(1, 2), (2, 2)])
         (max(tmp_path.iterdir()) / "_SUCCESS").unlink()
-        assert sorted(map(tuple, table.read().collect())) == [(1, 1)]
+        assert dict(table.read().collect()) == {1: 1}
         self._merge(table, [(3, 3)])
-        assert sorted(map(tuple, table.read().collect())) == [(1, 1), (3, 3)]
+        assert dict(table.read().collect()) == {1: 1, 3: 3}
 
 
 @pytest.mark.parametrize(
