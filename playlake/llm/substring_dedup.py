@@ -32,8 +32,8 @@ def dedup_substrings(docs: DataFrame, window: int = 50, block_bytes: int = BLOCK
     """Remove each word that lies in ``window`` consecutive words which a document with a smaller id also holds.
 
     Words are runs without ASCII white space, compared as they are, and windows are judged on the input. Recompression
-    gives every window an anchor that equal windows share and that serves some ten neighbours. Anchors are counted over
-    the corpus; only stretches whose anchor occurs again are verified, window by window, by 128-bit fingerprints.
+    gives every window an anchor that equal windows share and that serves some ten neighbours. Only stretches whose
+    anchor occurs in another row too are verified, window by window, by 128-bit fingerprints.
 
     Every row is returned, with ``n_words``, ``removed_spans`` (word positions from 0, ends excluded), ``n_removed``
     and ``kept_text``, in which each word keeps the white space behind it. Null and empty texts have no words; long
@@ -64,14 +64,17 @@ def _without(text: Column, spans: Column) -> Column:
     return F.array_join(F.flatten(bind(words_of(text, rf"{WORD}\s*"), gaps)), "")
 
 
-def _repeated_spans(docs: DataFrame, width: int, block_bytes: int) -> DataFrame:
-    spark = docs.sparkSession
+def _suspects(docs: DataFrame, width: int, block_bytes: int) -> DataFrame:
+    """Blocks of the stretches whose windows have an anchor that several rows hold."""
     blocks, n_words = word_blocks(docs.where(F.col("doc_id").isNotNull()), False, block_bytes)
-    anchors = key_space(spark, n_words)
+    anchors = key_space(docs.sparkSession, n_words)
     counts = anchors.combined(anchors.entries(blocks, partial(_count_anchors, width=width)), np.add)
-    suspects = map_answered(blocks, counts, partial(_suspect_stretches, width=width), BLOCK_SCHEMA)
+    return map_answered(blocks, counts, partial(_suspect_stretches, width=width), BLOCK_SCHEMA)
+
 
-    suspects, n_suspect_words = store_blocks(suspects)
+def _repeated_spans(docs: DataFrame, width: int, block_bytes: int) -> DataFrame:
+    spark = docs.sparkSession
+    suspects, n_suspect_words = store_blocks(spark, partial(_suspects, docs, width, block_bytes))
     windows = key_space(spark, n_suspect_words, KEY_128)
     holders = windows.combined(windows.entries(suspects, partial(_first_holders, width=width)), np.minimum)
     spans = map_answered(suspects, holders, partial(_later_copies, width=width), _KEYED_SPAN)
@@ -84,10 +87,13 @@ def _windows(block: WordBlock, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_anchors(block: WordBlock, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Consecutive windows of one text with one anchor count as one occurrence of it."""
+    """A block's anchors, each with the number of texts that hold it."""
     texts, starts = _windows(block, width)
     anchors = window_anchors(block.words, starts, width)
-    return np.unique(anchors[run_starts(texts, anchors)], return_counts=True)
+    occurrences = np.flatnonzero(run_starts(texts, anchors))
+    occurrences = occurrences[np.argsort(anchors[occurrences], kind="stable")]
+    once_per_text = occurrences[run_starts(anchors[occurrences], texts[occurrences])]
+    return np.unique(anchors[once_per_text], return_counts=True)
 
 
 def _suspect_stretches(block: WordBlock, counts: np.ndarray, width: int) -> pa.RecordBatch:

@@ -12,12 +12,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from playlake.llm.documents import keyed_texts
-from playlake.session import materialize_measured
+from playlake.session import distill
 
 BLOCK_BYTES = 4 << 20
 
@@ -107,14 +107,14 @@ def word_blocks(docs: DataFrame, lower_case: bool, block_bytes: int = BLOCK_BYTE
             for first, length in zip(firsts, np.diff(firsts, append=len(batch)), strict=True):
                 yield WordBlock.of_texts(batch.slice(first, length), lower_case).as_row()
 
-    return store_blocks(keyed_texts(docs).mapInArrow(cut, BLOCK_SCHEMA))
+    return store_blocks(docs.sparkSession, lambda: keyed_texts(docs).mapInArrow(cut, BLOCK_SCHEMA))
 
 
-def store_blocks(blocks: DataFrame) -> tuple[DataFrame, int]:
+def store_blocks(spark: SparkSession, build: Callable[[], DataFrame]) -> tuple[DataFrame, int]:
     """Give blocks a ``block_id`` and store them, so that the id means the same in every pass and after every retry."""
     n_words = F.aggregate("lengths", F.lit(0).cast("long"), lambda total, length: total + length)
-    numbered = blocks.withColumns({"block_id": F.monotonically_increasing_id(), "n_words": n_words})
-    return materialize_measured(numbered, F.sum("n_words"))
+    blocks = distill(spark, lambda: build().withColumn("block_id", F.monotonically_increasing_id()))
+    return blocks, blocks.agg(F.sum(n_words)).first()[0] or 0
 
 
 def map_blocks(blocks: DataFrame, work: Callable[[int, WordBlock], pa.RecordBatch], schema: str) -> DataFrame:
