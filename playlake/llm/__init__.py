@@ -4,10 +4,3 @@ Every operator takes documents as a DataFrame with an integer ``doc_id`` and a s
 an empty one. An input column that has the name of a result column is replaced by it, and a table without rows gives
 a result without rows.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with the job, so executors need only third-party libraries, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

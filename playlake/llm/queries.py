@@ -20,7 +20,7 @@ from playlake.llm.quality_rules import filter_by_rules
 from playlake.llm.sharding import assign_shards, equal_weights, rendezvous_shard
 from playlake.llm.substring_dedup import dedup_substrings
 from playlake.llm.tokenization import decode_tokens, encode_texts, load_vocabulary
-from playlake.session import materialize
+from playlake.session import materialize, spread
 from playlake.sources.tables import table_path
 
 # The length and the two checksums that frame each record in a shard file.
@@ -34,7 +34,7 @@ def license_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def contamination_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document repeats ten or more words of a ``benchmark`` item, and of which items."""
-    return find_contamination(_documents(spark, tables_dir), _table(spark, tables_dir, "benchmark")).select(
+    return find_contamination(_texts(spark, tables_dir), _table(spark, tables_dir, "benchmark")).select(
         "doc_id",
         "n_words",
         "n_hit",
@@ -57,7 +57,7 @@ def line_dedup_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def substring_dedup_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words each document loses to passages of fifty words in earlier ones, and which words remain."""
     kept_words = F.array_join(words_of(F.col("kept_text")), " ")
-    deduplicated = dedup_substrings(_documents(spark, tables_dir))
+    deduplicated = dedup_substrings(_texts(spark, tables_dir))
     return deduplicated.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
@@ -74,7 +74,7 @@ def shard_manifest(spark: SparkSession, tables_dir: str, shards: int = 40) -> Da
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's trigram score and perplexity under the counts of all other documents."""
-    return score_documents(_documents(spark, tables_dir))
+    return score_documents(_texts(spark, tables_dir))
 
 
 def quality_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,19 +86,19 @@ def quality_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_classifier_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's score and verdict from a classifier that the corpus trains without labels."""
-    docs = _documents(spark, tables_dir).select("doc_id", "text")
+    docs = _texts(spark, tables_dir)
     return fit_quality_classifier(docs).classify(docs).drop("text")
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's group of exact and near copies, and its number of links."""
-    return jaccard_components(_documents(spark, tables_dir))
+    return jaccard_components(_texts(spark, tables_dir))
 
 
 def tokenization_report(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
     vocabulary = load_vocabulary(folder=tokenizer_dir)
-    return decode_tokens(encode_texts(_documents(spark, tables_dir), vocabulary), vocabulary).select(
+    return decode_tokens(encode_texts(_texts(spark, tables_dir), vocabulary), vocabulary).select(
         "doc_id",
         "n_tokens",
         _ids_digest(F.col("token_ids")).alias("ids_sha256"),
@@ -111,10 +111,15 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    limit_batch_bytes(spark)
     return _table(spark, tables_dir, "documents")
 
 
+def _texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids and texts for work in Python tasks: in small batches, and on all cores even if they lie in one file."""
+    limit_batch_bytes(spark)
+    return spread(_documents(spark, tables_dir).select("doc_id", "text"))
+
+
 def _ids_digest(token_ids: Column) -> Column:
     """SHA-256 of the ids as little-endian unsigned 32-bit integers."""
 
