@@ -1,7 +1,7 @@
 """Runs of all playbooks of the lake at once: the stored ones, and those that were posted with their files.
 
 Each job takes the root of its store as ``output_dir``; without one it writes to a scratch folder. Run again on the
-same store, it does only what has changed.
+same store, those that run whole playbooks do only what has changed.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from playlake import filesystem
 from playlake.functions.arrays import place_among, text_array
@@ -17,7 +18,7 @@ from playlake.learning.algorithms import ALGORITHMS
 from playlake.learning.encoding import MAX_LEVELS, Encoding, Feature, usable_cell
 from playlake.learning.examples import LABEL, LEAF, MARGIN, PREDICTION, PROBABILITY, Examples, Fitted
 from playlake.learning.features import choose_features
-from playlake.operators.rows import distinct_values, find_column
+from playlake.operators.rows import find_column
 from playlake.session import local_table, scratch_scope, side_by_side
 
 MAX_LABELS = 1_000
@@ -154,9 +155,11 @@ def fit_models(
 
     names = _feature_names(rows, features, [name for name in (target, *exclude) if name is not None])
     training = _training_rows(rows, names, target, title)
-    encoding = Encoding.fit(training, names, standardize, max_levels)
-    labels = distinct_values(training, LABEL, max_labels) if title == CLASSIFICATION else []
-    if labels is None:
+    if title == CLASSIFICATION:
+        encoding, labels = _encoding_and_labels(training, names, standardize, max_levels + max_labels)
+    else:
+        encoding, labels = Encoding.fit(training, names, standardize, max_levels), []
+    if len(labels) > max_labels:
         raise ValueError(f"{target} has more than {max_labels} different values and cannot be a label")
     prediction_type = training.schema[LABEL].dataType.simpleString()
     fits = zip(candidates, _fit_each(training, encoding, labels, candidates), strict=True)
@@ -213,6 +216,16 @@ def _training_rows(rows: DataFrame, names: Sequence[str], target: str | None, ti
     return rows.where(_has_features(rows, names) & label.isNotNull()).select(*map(column, names), label.alias(LABEL))
 
 
+def _encoding_and_labels(
+    training: DataFrame, names: Sequence[str], standardize: bool, max_values: int
+) -> tuple[Encoding, list[str]]:
+    """The labels are found like one more category, in the same pass over the rows."""
+    as_text = training.withColumn(LABEL, F.col(LABEL).cast("string"))
+    *features, label = Encoding.fit(as_text, [*names, LABEL], standardize, max_values).features
+    is_number = isinstance(training.schema[LABEL].dataType, NumericType)
+    return Encoding(features), sorted(label.levels, key=float if is_number else str)
+
+
 def _fit_each(
     training: DataFrame, encoding: Encoding, labels: Sequence[str], candidates: Sequence[tuple[str, Mapping]]
 ) -> list[Fitted | None]:

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
+from playlake import filesystem
 from playlake.functions.cells import LOSSLESS_JSON, all_of, column
-from playlake.session import materialize_measured, shuffle_tasks
+from playlake.session import materialize, materialize_measured, scratch_folder, shuffle_tasks
 
 # A key outside the heaviest HOT_KEYS holds less than one HOT_KEYS-th of the rows, so needs no salt.
 HOT_KEYS = 10_000
@@ -21,6 +22,13 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
+def _fits(table: DataFrame, folder: str, limit: int) -> bool:
+    """Whether a stored table has at most ``limit`` bytes uncompressed. It is read only if its files are that small."""
+    if filesystem.size_of(table.sparkSession, folder) > limit:
+        return False
+    return (table.coalesce(1).agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= limit
+
+
 class Lookup:
     """A table with one or a few rows per key, computed once and measured.
 
@@ -33,8 +41,9 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str], weight: str | None = None):
         self.keys = list(keys)
         self.weight = weight
-        self.table, size = materialize_measured(table, F.sum(F.octet_length(F.to_json(F.struct("*")))))
-        self.is_small = size <= broadcast_limit(table.sparkSession)
+        folder = scratch_folder(table.sparkSession)
+        self.table = materialize(table, folder)
+        self.is_small = _fits(self.table, folder, broadcast_limit(table.sparkSession))
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` with this table's columns; ``how`` is inner, left, left_semi or left_anti."""

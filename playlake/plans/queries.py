@@ -19,7 +19,7 @@ from playlake.plans import changes, checks, graph, intake, loads, steps
 from playlake.plans.jobs import cleaning_step, model_step
 from playlake.plans.store import Store
 from playlake.session import scratch_folder
-from playlake.sources.folders import write_folder, write_output, write_screened
+from playlake.sources.folders import write_folder, write_output
 from playlake.sources.tables import read_table, table_path
 
 # The token that the lake's example posts carry. A deployment passes its own.

@@ -82,9 +82,11 @@ def scratch_scope() -> Iterator[None]:
             filesystem.remove_temporary_folder(spark, folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table, which outlives the loss of any executor."""
-    return _store(rows, scratch_folder(rows.sparkSession))
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch folder, by default a new one. They outlive the loss of any executor."""
+    table = f"{folder or scratch_folder(rows.sparkSession)}/table"
+    rows.write.parquet(table)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table)
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
@@ -98,12 +100,7 @@ def distill(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Store the result of ``build``, and free the scratch tables and shuffle files that led to it."""
     folder = scratch_folder(spark)
     with scratch_scope(), default_settings(spark, _FREE_SHUFFLES):
-        return _store(build(), folder)
-
-
-def _store(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/table")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/table")
+        return materialize(build(), folder)
 
 
 def spread(rows: DataFrame) -> DataFrame:
