@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlake.llm.documents import with_fields
 from playlake.llm.transducers import Decoder, Encoder, Vocabulary
 
 _CHUNK = 1 << 16
@@ -35,7 +36,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         offsets = np.cumsum([0, *map(len, ids)]) // 4
         return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(ids), np.int32))
 
-    encoded = docs.withColumn("token_ids", encode(F.make_valid_utf8("text")))
+    encoded = with_fields(docs, F.struct(encode(F.make_valid_utf8("text")).alias("token_ids")))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 

@@ -19,7 +19,7 @@ from playlake.llm.tokenization import decode_tokens, encode_texts, load_vocabula
 from playlake.llm.transducers import Decoder, Encoder, Vocabulary, sufficient_lookahead
 from playlake.session import local_table
 from tests.llm.corpus import ODD_ROWS, prose, table
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, physical_plan, rows_of
 
 FRAGMENTS = ["'", "'l", "l", "s", "re", " ", "  ", "\n", " ", "!", "7", "é", "<|endoftext|>", "<|endof", "text|>"]
 RUNS = st.builds(str.__mul__, st.sampled_from(FRAGMENTS), st.sampled_from([1, 1, 1, 2, 70]))
@@ -127,4 +127,5 @@ def test_the_report_matches_the_library(spark, sample_lake, library):
         }
 
     report = queries.tokenization_report(spark, sample_lake.path)
+    assert physical_plan(report).count("encode(") == 1
     assert_same_rows(report, list(map(digests, sample_lake.rows("documents"))))
