@@ -1,8 +1,9 @@
 """Encoding documents to BPE token ids and decoding them again, without a shuffle."""
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
+from itertools import batched, starmap
 from pathlib import Path
 
 import numpy as np
@@ -11,9 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.llm.documents import with_fields
-from playlake.llm.transducers import Decoder, Encoder, Vocabulary
+from playlake.llm.transducers import Decoder, Encoder
+from playlake.llm.vocabulary import Vocabulary
 
-_CHUNK = 1 << 16
+_CHUNK = 1 << 13
+_CHUNKS_EXPECTED_AT_ONCE = 256
 
 
 def load_vocabulary(name: str = "byte_bpe_50k.json", folder: str | None = None) -> Vocabulary:
@@ -32,9 +35,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        ids = [b"".join(_in_chunks(encoding.encoder.feed, text.as_py() or "")) for text in texts]
-        offsets = np.cumsum([0, *map(len, ids)]) // 4
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(ids), np.int32))
+        return _encoded(encoding.encoder, (text.as_py() or "" for text in texts))
 
     encoded = with_fields(docs, F.struct(encode(F.make_valid_utf8("text")).alias("token_ids")))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
@@ -50,18 +51,27 @@ def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
         decoder = Decoder(tokens)
-
-        def feed(ids: np.ndarray, final: bool) -> str:
-            return decoder.feed(ids.tolist(), final)
-
         rows = (row.values.to_numpy(zero_copy_only=False) if row.is_valid else () for row in lists)
-        return pa.array(["".join(_in_chunks(feed, ids)) for ids in rows], pa.string())
+        return pa.array(["".join(starmap(decoder.feed, _chunks(ids))) for ids in rows], pa.string())
 
     return encoded.withColumn("decoded_text", decode("token_ids"))
 
 
-def _in_chunks[T: Sequence, R](feed: Callable[[T, bool], R], whole: T) -> list[R]:
-    return [feed(whole[start : start + _CHUNK], start + _CHUNK >= len(whole)) for start in range(0, len(whole), _CHUNK)]
+def _chunks(whole: Sequence) -> Iterator[tuple[Sequence, bool]]:
+    """One chunk at least, each with whether it is the last."""
+    for start in range(0, max(len(whole), 1), _CHUNK):
+        yield whole[start : start + _CHUNK], start + _CHUNK >= len(whole)
+
+
+def _encoded(encoder: Encoder, texts: Iterable[str]) -> pa.Array:
+    ids, ends = bytearray(), [0]
+    for chunks in batched((chunk for text in texts for chunk in _chunks(text)), _CHUNKS_EXPECTED_AT_ONCE):
+        encoder.expect(" ".join(chunk for chunk, _ in chunks))
+        for chunk, is_last in chunks:
+            ids += encoder.feed(chunk, is_last)
+            if is_last:
+                ends.append(len(ids) // 4)
+    return pa.ListArray.from_arrays(ends, np.frombuffer(ids, np.int32))
 
 
 class _TaskEncoding:

@@ -1,128 +1,31 @@
 """Byte-level BPE as two streaming machines with bounded state: text to token ids, and token ids to text."""
 
 import codecs
-import json
+import re
 from array import array
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
-from functools import lru_cache
-from itertools import pairwise, repeat
-from typing import Self
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 import regex
-from tokenizers import Regex
-from tokenizers.pre_tokenizers import Split
 
-_CACHED_PIECES = 1 << 18
-# Longer pieces are not cached, and go through the bounded buffer instead.
-_SHORT_PIECE = 64
+from playlake.llm.vocabulary import Vocabulary
 
+_REMEMBERED_WORDS = 1 << 19
+# Longer words are not remembered, and longer pieces go through the bounded buffer.
+_SHORT = 64
 
-def sufficient_lookahead(merges: Iterable[tuple[bytes, bytes]]) -> int:
-    """A number of bytes such that a token which so many follow is final, whatever comes after them.
-
-    Unread input can change the last token only through a merge that has it on the left. That puts the token before
-    it in doubt, but only through a later merge whose right side begins with it, and so on. The heaviest such chain
-    of ever later merges bounds how far back doubt reaches (compare Berglund and van der Merwe, 2023).
-    """
-    reach: dict[bytes, int] = {}
-    for left, right in merges:
-        behind = max(reach.get(right[:length], 0) for length in range(1, len(right) + 1))
-        reach[left] = max(reach.get(left, 0), behind + len(left))
-    return max(reach.values(), default=0)
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """The tokens and merge list of a byte-level BPE, with the pattern that cuts text into pieces before merging."""
-
-    tokens: dict[int, bytes]
-    byte_ids: list[int]
-    ranks: dict[tuple[int, int], int]
-    merged_ids: list[int]
-    special_ids: dict[str, int]
-    lookahead: int
-    piece_pattern: str
-
-    @classmethod
-    def from_json(cls, content: str) -> Self:
-        """Read the file format of the tokenizers library. Settings that would change the result are refused."""
-        settings = json.loads(content)
-        _check_supported(settings)
-        byte_of = _bytes_by_character()
-
-        def spelled(token: str) -> bytes:
-            return bytes(map(byte_of.get, token)) if set(token) <= byte_of.keys() else token.encode()
-
-        special_ids = {token["content"]: token["id"] for token in settings["added_tokens"]}
-        ids = {spelled(token): token_id for token, token_id in settings["model"]["vocab"].items()}
-        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in settings["model"]["merges"])
-        merges = [(spelled(left), spelled(right)) for left, right in pairs]
-        made_at = {left + right: rank for rank, (left, right) in enumerate(merges)}
-        if any(made_at.get(part, -1) >= rank for rank, merge in enumerate(merges) for part in merge):
-            raise ValueError("a merge uses a token that a later merge makes, so no lookahead is sure to suffice")
-        return cls(
-            tokens={token_id: token for token, token_id in ids.items()}
-            | {token_id: spelled(token) for token, token_id in special_ids.items()},
-            byte_ids=[ids[bytes([byte])] for byte in range(256)],
-            ranks={(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)},
-            merged_ids=[ids[left + right] for left, right in merges],
-            special_ids=special_ids,
-            lookahead=sufficient_lookahead(merges),
-            piece_pattern=_piece_pattern(),
-        )
-
-    def merge(self, data: bytes) -> list[int]:
-        """The tokens of a bounded stretch of bytes: the earliest merge goes first, and its leftmost place first."""
-        never, rank_of = len(self.merged_ids), self.ranks.get
-        ids = list(map(self.byte_ids.__getitem__, data))
-        ranks = list(map(rank_of, pairwise(ids), repeat(never)))
-        while ranks and (rank := min(ranks)) < never:
-            place = ranks.index(rank)
-            ids[place] = merged = self.merged_ids[rank]
-            del ids[place + 1], ranks[place]
-            if place:
-                ranks[place - 1] = rank_of((ids[place - 1], merged), never)
-            if place < len(ranks):
-                ranks[place] = rank_of((merged, ids[place + 1]), never)
-        return ids
-
-
-def _check_supported(settings: dict) -> None:
-    model, splitter = settings["model"], settings["pre_tokenizer"] or {}
-    extras = [settings["normalizer"], splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
-    extras += map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
-    extras += [token[key] for token in settings["added_tokens"] for key in ("single_word", "lstrip", "rstrip")]
-    if model.get("type") != "BPE" or splitter.get("type") != "ByteLevel" or any(extras):
-        raise ValueError("only plain byte-level BPE is supported")
-
-
-def _bytes_by_character() -> dict[str, int]:
-    """Vocabulary files spell a visible Latin-1 byte as itself, and the others in turn from U+0100 on."""
-    visible = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]
-    hidden = sorted(set(range(256)) - set(visible))
-    return {chr(byte): byte for byte in visible} | {chr(256 + place): byte for place, byte in enumerate(hidden)}
-
-
-def _piece_pattern() -> str:
-    """The byte-level split pattern, with letters and digits as of the tokenizers library's version of Unicode."""
-    own = "".join(regex.findall(r"[\p{L}\p{N}]+", "".join(map(chr, range(0x110000)))))
-    unknown = Split(Regex(r"[\p{L}\p{N}]+"), "removed").pre_tokenize_str(own)
-    newer = {ord(character) for run, _ in unknown for character in run}
-    letter, digit = r"\p{L}", r"\p{N}"
-    if newer:
-        firsts, lasts = (sorted(point for point in newer if point + step not in newer) for step in (-1, 1))
-        spans = "".join(f"{chr(first)}-{chr(last)}" for first, last in zip(firsts, lasts, strict=True))
-        # The first range lets common letters pass without a look at the others.
-        excluded = f"[[{chr(firsts[0])}-{chr(lasts[-1])}]&&[{spans}]]"
-        letter, digit = f"[{letter}--{excluded}]", f"[{digit}--{excluded}]"
-    return rf"(?V1)'(?:s|t|re|ve|m|ll|d)| ?{letter}+| ?{digit}+| ?[^\s{letter}{digit}]+|\s+(?!\S)|\s+"
+# A space that something visible follows always begins a piece, and changes nothing about the pieces before it.
+_WORD_BREAK = re.compile(r" (?=\S)")
+_UP_TO_LAST_BREAK = re.compile(r"(?s).*(?= \S)|")
 
 
 class Encoder:
     """Takes a text in chunks and emits each token, as a 32-bit id, once no further input can change it.
 
     Between chunks it holds a few dozen characters, and about twice the lookahead in bytes of an unfinished piece.
+    It also remembers the ids of a bounded number of short words.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -131,7 +34,8 @@ class Encoder:
         specials = sorted(vocabulary.special_ids, key=len, reverse=True)
         self._around_specials = regex.compile(f"({'|'.join(map(regex.escape, specials)) or '(?!)'})").split
         self._special_prefix = max(map(len, specials), default=1) - 1
-        self._short_piece = lru_cache(_CACHED_PIECES)(lambda piece: _packed(vocabulary.merge(piece.encode())))
+        # The ids of a space and a word, by the word.
+        self._words: dict[str, bytes] = {}
         self._unsplit = ""
         self._unmerged = b""
 
@@ -140,24 +44,46 @@ class Encoder:
         """How much input has been read but not yet emitted."""
         return len(self._unsplit.encode()) + len(self._unmerged)
 
+    def expect(self, text: str) -> None:
+        """Merge the new words of some coming text all at once, and remember them. This changes only the speed."""
+        if len(self._words) >= _REMEMBERED_WORDS:
+            self._words.clear()
+        unknown = set(text.split(" ")).difference(self._words)
+        new = [word for word in unknown if 0 < len(word) <= _SHORT and not word[0].isspace()]
+        ids, starts = self._vocabulary.merge_all(list(map(str.encode, self._pieces(" ".join(["", *new])))))
+        edges = np.searchsorted(starts, np.cumsum([0, *(1 + len(word.encode()) for word in new)])) * ids.itemsize
+        packed = ids.tobytes()
+        self._words.update(zip(new, (packed[first:end] for first, end in pairwise(edges.tolist())), strict=True))
+
     def feed(self, chunk: str, final: bool = False) -> bytes:
         """The ids that ``chunk`` settles. ``final`` ends the text, and leaves the machine ready for another."""
         *ended, rest = self._around_specials(self._unsplit + chunk)
         emitted = []
         for text, special in zip(ended[::2], ended[1::2], strict=True):
-            emitted += [self._close(self._pieces(text)), _packed([self._vocabulary.special_ids[special]])]
+            emitted += [self._complete(text), _packed([self._vocabulary.special_ids[special]])]
         self._unsplit = ""
-        emitted.append(self._close(self._pieces(rest)) if final else self._advance(rest))
+        emitted.append(self._complete(rest) if final else self._advance(rest))
         return b"".join(emitted)
 
+    def _complete(self, text: str) -> bytes:
+        """Emit all of a text that ends where a piece ends."""
+        first, *words = text.split(" ")
+        known = list(map(self._words.get, words))
+        if all(known):
+            return self._close(self._pieces(first)) + b"".join(known)
+        first, *words = _WORD_BREAK.split(text)
+        opening = self._close(self._pieces(first))
+        return opening + b"".join(self._words.get(word) or self._close(self._pieces(f" {word}")) for word in words)
+
     def _advance(self, text: str) -> bytes:
         """Emit what is settled of a text that goes on, whose last characters may begin a special token."""
         certain = max(0, len(text) - self._special_prefix)
-        pieces = self._pieces(text[:certain])
+        last_break = _UP_TO_LAST_BREAK.match(text, 0, certain).end()
+        emitted, pieces = self._complete(text[:last_break]), self._pieces(text[last_break:certain])
         # The pattern looks at most two characters beyond a piece, so one that two characters follow is complete.
         n_open = 1 if pieces and len(pieces[-1]) > 1 else 2
-        emitted, unfinished = self._close(pieces[:-n_open]), pieces[-n_open:]
-        if unfinished and len(unfinished[0]) > _SHORT_PIECE:
+        emitted, unfinished = emitted + self._close(pieces[:-n_open]), pieces[-n_open:]
+        if unfinished and len(unfinished[0]) > _SHORT:
             # The last two characters of a run split again as the start of the same kind of run.
             emitted += self._extend(unfinished[0][:-2].encode())
             unfinished[0] = unfinished[0][-2:]
@@ -166,15 +92,13 @@ class Encoder:
 
     def _close(self, pieces: Sequence[str]) -> bytes:
         """Emit complete pieces. The first is the end of the unfinished piece, if there is one."""
-        if not self._unmerged and max(map(len, pieces), default=0) <= _SHORT_PIECE:
-            return b"".join(map(self._short_piece, pieces))
         emitted = []
         for piece in pieces:
-            if self._unmerged or len(piece) > _SHORT_PIECE:
-                emitted += [self._extend(piece.encode()), _packed(self._vocabulary.merge(self._unmerged))]
-                self._unmerged = b""
-            else:
-                emitted.append(self._short_piece(piece))
+            data = piece.encode()
+            if self._unmerged or len(piece) > _SHORT:
+                emitted.append(self._extend(data))
+                data, self._unmerged = self._unmerged, b""
+            emitted.append(_packed(self._vocabulary.merge(data)))
         return b"".join(emitted)
 
     def _extend(self, data: bytes) -> bytes:
@@ -203,9 +127,11 @@ class Decoder:
     """
 
     def __init__(self, tokens: dict[int, bytes]):
-        self._tokens = tokens
+        self._tokens = pa.array([tokens.get(token_id, b"") for token_id in range(max(tokens) + 1)])
         self._characters = codecs.getincrementaldecoder("utf-8")(errors="replace")
 
-    def feed(self, ids: Iterable[int], final: bool = False) -> str:
+    def feed(self, ids: Sequence[int], final: bool = False) -> str:
         """The text that ``ids`` complete. ``final`` ends the text, and leaves the machine ready for another."""
-        return self._characters.decode(b"".join(map(self._tokens.get, ids, repeat(b""))), final)
+        ids = np.asarray(ids)
+        tokens = self._tokens.take(ids[(ids >= 0) & (ids < len(self._tokens))].astype(np.int32))
+        return self._characters.decode(tokens.buffers()[2][: tokens.total_values_length].to_pybytes(), final)

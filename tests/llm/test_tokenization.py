@@ -16,7 +16,8 @@ from tokenizers import Tokenizer
 
 from playlake.llm import queries
 from playlake.llm.tokenization import decode_tokens, encode_texts, load_vocabulary
-from playlake.llm.transducers import Decoder, Encoder, Vocabulary, sufficient_lookahead
+from playlake.llm.transducers import Decoder, Encoder
+from playlake.llm.vocabulary import Vocabulary, sufficient_lookahead
 from playlake.session import local_table
 from tests.llm.corpus import ODD_ROWS, prose, table
 from tests.support.compare import assert_same_rows, physical_plan, rows_of
@@ -57,7 +58,10 @@ def streamed(encoder, text, size):
 @settings(deadline=None, max_examples=400, database=None)
 @given(TEXTS, st.sampled_from([1, 2, 7, 100]))
 def test_any_chunking_gives_the_ids_of_the_library(library, vocabulary, text, size):
-    assert streamed(Encoder(vocabulary), text, size)[0] == library_ids(library, text)
+    encoder = Encoder(vocabulary)
+    assert streamed(encoder, text, size)[0] == library_ids(library, text)
+    encoder.expect(text)
+    assert streamed(encoder, text, size)[0] == library_ids(library, text)
 
 
 def test_letters_that_are_new_in_unicode_split_as_in_the_library(library, vocabulary):
