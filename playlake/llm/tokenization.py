@@ -8,10 +8,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.llm.documents import with_fields
+from playlake.llm.documents import or_empty, with_fields
 from playlake.llm.transducers import Decoder, Encoder
 from playlake.llm.vocabulary import Vocabulary
 
@@ -24,20 +25,24 @@ def load_vocabulary(name: str = "byte_bpe_50k.json", folder: str | None = None)
     return Vocabulary.from_json(Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8"))
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, verify: bool = False) -> DataFrame:
     """Every row with the ``token_ids`` of its text and their number, ``n_tokens``.
 
     The ids are those of the tokenizers library: no special token is added, and one that the text spells out is
     recognised. A text of any length is streamed through an :class:`Encoder`, so the memory needed beyond the text and
     its ids is constant. Null and empty texts have no tokens. Ids and repeated rows play no part.
+    With ``verify`` the same task decodes the ids again, and ``lossless`` tells whether that gives the text.
     """
     encoding = _TaskEncoding(vocabulary)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("token_ids array<int>, lossless boolean" if verify else "token_ids array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return _encoded(encoding.encoder, (text.as_py() or "" for text in texts))
+        results = {"token_ids": _encoded(encoding.encoder, (text.as_py() for text in texts))}
+        if verify:
+            results["lossless"] = pc.equal(_decoded(Decoder(vocabulary.tokens), results["token_ids"]), texts)
+        return pa.record_batch(results).to_struct_array()
 
-    encoded = with_fields(docs, F.struct(encode(F.make_valid_utf8("text")).alias("token_ids")))
+    encoded = with_fields(docs, encode(F.make_valid_utf8(or_empty(F.col("text")))))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
@@ -50,9 +55,7 @@ def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        decoder = Decoder(tokens)
-        rows = (row.values.to_numpy(zero_copy_only=False) if row.is_valid else () for row in lists)
-        return pa.array(["".join(starmap(decoder.feed, _chunks(ids))) for ids in rows], pa.string())
+        return _decoded(Decoder(tokens), lists)
 
     return encoded.withColumn("decoded_text", decode("token_ids"))
 
@@ -74,6 +77,11 @@ def _encoded(encoder: Encoder, texts: Iterable[str]) -> pa.Array:
     return pa.ListArray.from_arrays(ends, np.frombuffer(ids, np.int32))
 
 
+def _decoded(decoder: Decoder, lists: pa.Array) -> pa.Array:
+    rows = (row.values.to_numpy(zero_copy_only=False) if row.is_valid else () for row in lists)
+    return pa.array(["".join(starmap(decoder.feed, _chunks(ids))) for ids in rows], pa.string())
+
+
 class _TaskEncoding:
     """Builds the encoder where it is first used, so that all batches of a task share its cache of pieces."""
 
