@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.llm.decontamination import find_contamination
-from playlake.llm.documents import limit_batch_bytes, or_empty
+from playlake.llm.documents import limit_batch_bytes
 from playlake.llm.jaccard_join import drop_near_duplicates
 from playlake.llm.line_dedup import dedup_lines
 from playlake.llm.quality_classifier import fit_quality_classifier
-from playlake.llm.tokenization import decode_tokens, encode_texts, load_vocabulary
+from playlake.llm.tokenization import encode_texts, load_vocabulary
 from playlake.session import scratch_folder, scratch_scope
 from playlake.sources.tables import table_path
 
@@ -56,10 +56,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids``, their number, and whether they decode to its text. A null text has no tokens."""
     limit_batch_bytes(spark)
-    vocabulary = load_vocabulary()
-    decoded = decode_tokens(encode_texts(docs.select("doc_id", "text"), vocabulary), vocabulary)
-    lossless = F.col("decoded_text") == or_empty(F.col("text"))
-    return decoded.select("doc_id", "n_tokens", "token_ids", lossless.alias("lossless"))
+    return encode_texts(docs.select("doc_id", "text"), load_vocabulary(), verify=True).drop("text")
 
 
 STAGES = [
