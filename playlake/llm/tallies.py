@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,9 +21,13 @@ from playlake.session import shuffle_tasks
 KEYS_PER_BUCKET = 1 << 19
 KEY_64, KEY_128 = np.dtype(np.uint64), np.dtype("S16")
 
-_ENTRIES = "block_id long, bucket long, keys binary, values binary"
-_TOTALS = pa.schema({"bucket": pa.int64(), "keys": pa.binary(), "values": pa.binary()})
-_ANSWERS = pa.schema({"block_id": pa.int64(), "bucket": pa.int64(), "values": pa.binary()})
+# Most counts are tiny, so a number takes one byte, and those that do not fit follow in a list of their own.
+_NUMBERS = pa.struct({"small": pa.binary(), "large": pa.binary()})
+_TOO_LARGE = 255
+
+_ENTRIES = pa.schema({"block_id": pa.int64(), "bucket": pa.int64(), "keys": pa.binary(), "values": _NUMBERS})
+_TOTALS = pa.schema({"bucket": pa.int64(), "keys": pa.binary(), "values": _NUMBERS})
+_ANSWERS = pa.schema({"block_id": pa.int64(), "bucket": pa.int64(), "values": _NUMBERS})
 
 
 def combine_by_key(keys: np.ndarray, values: np.ndarray, combine: np.ufunc) -> tuple[np.ndarray, ...]:
@@ -45,6 +50,20 @@ def unpacked(column: pa.Array | pa.ChunkedArray, dtype: np.dtype | type = np.int
     return np.frombuffer(b"".join(column.to_pylist()), dtype)
 
 
+def _packed_numbers(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    small = np.minimum(values.view(np.uint64), _TOO_LARGE).astype(np.uint8)
+    large = np.flatnonzero(small == _TOO_LARGE)
+    large_per_row = np.diff(np.searchsorted(large, np.cumsum(lengths)), prepend=0)
+    return pa.StructArray.from_arrays([packed(small, lengths), packed(values[large], large_per_row)], fields=_NUMBERS)
+
+
+def _numbers(rows: pa.Table) -> np.ndarray:
+    small, large = rows["values"].flatten()
+    values = unpacked(small, np.uint8).astype(np.int64)
+    values[values == _TOO_LARGE] = unpacked(large)
+    return values
+
+
 @dataclass(frozen=True)
 class KeySpace:
     """Uniformly distributed keys of one type, cut into equal ranges."""
@@ -63,17 +82,18 @@ class KeySpace:
         def by_bucket(block_id: int, block: WordBlock) -> pa.RecordBatch:
             keys, values = listing(block)
             buckets, sizes = np.unique(self.bucket_of(keys), return_counts=True)
-            content = {"keys": packed(keys, sizes), "values": packed(values.astype(np.int64), sizes)}
-            return pa.record_batch({"block_id": np.full(len(buckets), block_id), "bucket": buckets, **content})
+            content = packed(keys, sizes), _packed_numbers(values, sizes)
+            return pa.record_batch([np.full(len(buckets), block_id), buckets, *content], schema=_ENTRIES)
 
-        return map_blocks(blocks, by_bucket, _ENTRIES)
+        return map_blocks(blocks, by_bucket, from_arrow_schema(_ENTRIES))
 
     def totals(self, entries: DataFrame) -> DataFrame:
         """The table of all distinct keys with the sums of their numbers, one row per bucket."""
 
         def summed(bucket: pa.Table) -> pa.Table:
-            keys, sums, _ = combine_by_key(unpacked(bucket["keys"], self.dtype), unpacked(bucket["values"]), np.add)
-            return pa.table([bucket["bucket"][:1], [keys.tobytes()], [sums.tobytes()]], schema=_TOTALS)
+            keys, sums, _ = combine_by_key(unpacked(bucket["keys"], self.dtype), _numbers(bucket), np.add)
+            size = np.array([len(keys)])
+            return pa.table([bucket["bucket"][:1], packed(keys, size), _packed_numbers(sums, size)], schema=_TOTALS)
 
         return entries.groupBy("bucket").applyInArrow(summed, from_arrow_schema(_TOTALS))
 
@@ -85,7 +105,7 @@ class KeySpace:
             if not len(keys):
                 return _answers(asked, np.zeros(len(wanted), np.int64))
             nearest = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-            return _answers(asked, np.where(keys[nearest] == wanted, unpacked(known["values"])[nearest], 0))
+            return _answers(asked, np.where(keys[nearest] == wanted, _numbers(known)[nearest], 0))
 
         sides = entries.groupBy("bucket").cogroup(totals.groupBy("bucket"))
         return sides.applyInArrow(matched, from_arrow_schema(_ANSWERS))
@@ -94,7 +114,7 @@ class KeySpace:
         """Answer each entry with the sum or minimum over all entries of its key, in a single shuffle."""
 
         def answered(bucket: pa.Table) -> pa.Table:
-            _, totals, index = combine_by_key(unpacked(bucket["keys"], self.dtype), unpacked(bucket["values"]), combine)
+            _, totals, index = combine_by_key(unpacked(bucket["keys"], self.dtype), _numbers(bucket), combine)
             return _answers(bucket, totals[index])
 
         return entries.groupBy("bucket").applyInArrow(answered, from_arrow_schema(_ANSWERS))
@@ -106,8 +126,8 @@ def key_space(spark: SparkSession, n_keys: int, dtype: np.dtype = KEY_64) -> Key
 
 
 def _answers(asked: pa.Table, values: np.ndarray) -> pa.Table:
-    sizes = np.array([row.as_buffer().size for row in asked["values"]], np.int64) // values.itemsize
-    return pa.table([asked["block_id"], asked["bucket"], packed(values, sizes)], schema=_ANSWERS)
+    sizes = pc.binary_length(pc.struct_field(asked["values"], "small")).to_numpy()
+    return pa.table([asked["block_id"], asked["bucket"], _packed_numbers(values, sizes)], schema=_ANSWERS)
 
 
 def map_answered(
@@ -119,6 +139,6 @@ def map_answered(
     """The rows that ``work`` makes of each block and the answers to its distinct keys, in the keys' order."""
 
     def each(block: pa.Table, own: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([work(WordBlock.of_row(block, 0), unpacked(own.sort_by("bucket")["values"]))])
+        return pa.Table.from_batches([work(WordBlock.of_row(block, 0), _numbers(own.sort_by("bucket")))])
 
     return blocks.groupBy("block_id").cogroup(answers.groupBy("block_id")).applyInArrow(each, schema)

@@ -15,6 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from playlake.llm.documents import keyed_texts
 from playlake.session import distill
@@ -117,7 +118,7 @@ def store_blocks(spark: SparkSession, build: Callable[[], DataFrame]) -> tuple[D
     return blocks, blocks.agg(F.sum(n_words)).first()[0] or 0
 
 
-def map_blocks(blocks: DataFrame, work: Callable[[int, WordBlock], pa.RecordBatch], schema: str) -> DataFrame:
+def map_blocks(blocks: DataFrame, work: Callable[[int, WordBlock], pa.RecordBatch], schema: StructType) -> DataFrame:
     """The rows that ``work`` makes of each block's id and content."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
