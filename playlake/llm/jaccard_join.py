@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from playlake.llm.components import smallest_reachable
 from playlake.llm.documents import attach, fresh_name
-from playlake.llm.tallies import key_space, map_answered, packed
+from playlake.llm.tallies import index_keys, key_space, map_answered, packed
 from playlake.llm.token_groups import GROUPS_SCHEMA, LINKS_SCHEMA, MEMBER_FIELDS, build_groups, open_groups
 from playlake.llm.word_blocks import BLOCK_BYTES, WordBlock, pair_hash, run_starts, word_blocks
 from playlake.operators.lookup import Lookup
@@ -107,7 +107,7 @@ def _shingle_sets(block: WordBlock, ngram: int) -> tuple[np.ndarray, np.ndarray,
     lengths, hashes = block.lengths[texts], np.zeros(len(starts), np.uint64)
     for place in range(ngram):
         hashes = np.where(place < lengths, pair_hash(hashes, block.words.take(starts + place, mode="clip")), hashes)
-    shingles, index = np.unique(hashes, return_inverse=True)
+    shingles, index = index_keys(hashes)
     pairs = np.sort(texts << 32 | index)
     pairs = pairs[run_starts(pairs)]
     return shingles, pairs >> 32, pairs & 0xFFFFFFFF

@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.llm.tallies import KeySpace, key_space, map_answered
-from playlake.llm.word_blocks import BLOCK_BYTES, WordBlock, pair_hash, word_blocks
+from playlake.llm.tallies import KeySpace, key_space, map_answered, sort_keys
+from playlake.llm.word_blocks import BLOCK_BYTES, WordBlock, pair_hash, run_starts, word_blocks
 from playlake.session import distill, materialize
 
 _SCORES = "doc_id long, n_words long, n_unseen long, n_backed_off long, log10_score double"
@@ -67,7 +67,7 @@ def _ngrams(block: WordBlock, order: int) -> Iterator[tuple[np.ndarray, np.ndarr
 
 
 def _count_ngrams(block: WordBlock, order: int, space: KeySpace, turn: int, passes: int) -> tuple[np.ndarray, ...]:
-    in_turn = [hashes[space.bucket_of(hashes) % passes == turn] for _, hashes in _ngrams(block, order)]
+    in_turn = [space.share(hashes, turn, passes) for _, hashes in _ngrams(block, order)]
     return np.unique(np.concatenate(in_turn), return_counts=True)
 
 
@@ -76,21 +76,21 @@ def _counts_by_position(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """As :func:`_ngrams`, with each n-gram's count in place of its hash; ``counts`` has one per distinct hash."""
     ends_by_length, hashes_by_length = zip(*_ngrams(block, order), strict=True)
-    _, index = np.unique(np.concatenate(hashes_by_length), return_inverse=True)
-    text_at, _ = block.first_positions(block.lengths)
-    for ends in ends_by_length:
-        ngram, index = index[: len(ends)], index[len(ends) :]
-        own = 0
-        if leave_out:
-            in_text = pa.array(ngram * len(block.lengths) + text_at[ends]).dictionary_encode().indices.to_numpy()
-            own = np.bincount(in_text)[in_text]
-        yield ends, counts[ngram] - own
+    hashes, places = sort_keys(np.concatenate(hashes_by_length))
+    text_at = np.repeat(np.arange(len(block.lengths), dtype=np.int32), block.lengths)
+    # Equal n-grams keep their order, so those of one text lie together.
+    heads = np.flatnonzero(run_starts(hashes, np.concatenate([text_at[ends] for ends in ends_by_length])[places]))
+    in_own_text = np.diff(heads, append=len(hashes))
+    in_corpus = counts[np.cumsum(run_starts(hashes[heads])) - 1]
+    found = np.empty(len(hashes), np.int64)
+    found[places] = np.repeat(in_corpus - in_own_text if leave_out else in_corpus, in_own_text)
+    return zip(ends_by_length, np.split(found, np.cumsum([len(ends) for ends in ends_by_length])[:-1]), strict=True)
 
 
 def _score_block(
     block: WordBlock, counts: np.ndarray, order: int, backoff: float, n_known: int, leave_out: bool
 ) -> pa.RecordBatch:
-    text_at, _ = block.first_positions(block.lengths)
+    text_at = np.repeat(np.arange(len(block.lengths)), block.lengths)
     levels = _counts_by_position(block, counts, order, leave_out)
     _, shorter = next(levels)
     unseen = shorter == 0

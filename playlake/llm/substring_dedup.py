@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playlake.functions.arrays import bind
 from playlake.llm.documents import ROW_KEY, WORD, attach, or_empty, span_total, words_of
 from playlake.llm.recompression import window_anchors
-from playlake.llm.tallies import KEY_128, combine_by_key, key_space, map_answered
+from playlake.llm.tallies import KEY_128, combine_by_key, index_keys, key_space, map_answered, sort_keys
 from playlake.llm.word_blocks import (
     BLOCK_BYTES,
     BLOCK_SCHEMA,
@@ -90,17 +90,16 @@ def _count_anchors(block: WordBlock, width: int) -> tuple[np.ndarray, np.ndarray
     """A block's anchors, each with the number of texts that hold it."""
     texts, starts = _windows(block, width)
     anchors = window_anchors(block.words, starts, width)
-    occurrences = np.flatnonzero(run_starts(texts, anchors))
-    occurrences = occurrences[np.argsort(anchors[occurrences], kind="stable")]
-    once_per_text = occurrences[run_starts(anchors[occurrences], texts[occurrences])]
-    return np.unique(anchors[once_per_text], return_counts=True)
+    occurrences = run_starts(texts, anchors)
+    ordered, places = sort_keys(anchors[occurrences])
+    return np.unique(ordered[run_starts(ordered, texts[occurrences][places])], return_counts=True)
 
 
 def _suspect_stretches(block: WordBlock, counts: np.ndarray, width: int) -> pa.RecordBatch:
     texts, starts = _windows(block, width)
     anchors = window_anchors(block.words, starts, width)
     occurrences = run_starts(texts, anchors)
-    _, index = np.unique(anchors[occurrences], return_inverse=True)
+    _, index = index_keys(anchors[occurrences])
     is_suspect = (counts[index] > 1)[np.cumsum(occurrences) - 1]
     return _covered(block, texts[is_suspect], starts[is_suspect], width).as_row()
 
@@ -135,7 +134,7 @@ def _first_holders(block: WordBlock, width: int) -> tuple[np.ndarray, np.ndarray
 
 def _later_copies(block: WordBlock, holders: np.ndarray, width: int) -> pa.RecordBatch:
     texts, starts = _windows(block, width)
-    _, index = np.unique(_fingerprints(block.words, starts, width), return_inverse=True)
+    _, index = index_keys(_fingerprints(block.words, starts, width))
     is_copy = holders[index] < block.origins.field("doc_id").to_numpy()[texts]
     copies = _covered(block, texts[is_copy], starts[is_copy], width)
     spans = pa.RecordBatch.from_struct_array(copies.origins)

@@ -30,13 +30,42 @@ _TOTALS = pa.schema({"bucket": pa.int64(), "keys": pa.binary(), "values": _NUMBE
 _ANSWERS = pa.schema({"block_id": pa.int64(), "bucket": pa.int64(), "values": _NUMBERS})
 
 
-def combine_by_key(keys: np.ndarray, values: np.ndarray, combine: np.ufunc) -> tuple[np.ndarray, ...]:
-    """The distinct keys in order, the combined value of each, and for every given key its index among them."""
-    order = np.argsort(keys)
-    is_first = run_starts(keys[order])
+def _leading_bits(keys: np.ndarray) -> np.ndarray:
+    return keys if keys.dtype == KEY_64 else keys.view(">u8")[::2].astype(np.uint64)
+
+
+def sort_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed keys in order, and the places that they came from; equal keys stay in the order of their places.
+
+    Sorting plain numbers is ten times as fast as sorting indexes. So each key's last bits give way to its place,
+    and a second sort, which finds almost everything in order, settles what those bits would have decided.
+    """
+    place_bits = np.uint64((1 << len(keys).bit_length()) - 1)
+    tagged = _leading_bits(keys) & ~place_bits | np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    places = (tagged & place_bits).view(np.int64)
+    ordered = keys[places]
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        return ordered[mended], places[mended]
+    return ordered, places
+
+
+def index_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and for every given key its index among them."""
+    ordered, places = sort_keys(keys)
+    is_first = run_starts(ordered)
     index = np.empty(len(keys), np.int64)
-    index[order] = np.cumsum(is_first) - 1
-    return keys[order[is_first]], combine.reduceat(values[order], np.flatnonzero(is_first)), index
+    index[places] = np.cumsum(is_first) - 1
+    return ordered.compress(is_first), index
+
+
+def combine_by_key(keys: np.ndarray, values: np.ndarray, combine: np.ufunc) -> tuple[np.ndarray, ...]:
+    """The distinct keys in order, the sum or minimum of the values of each, and every given key's index."""
+    distinct, index = index_keys(keys)
+    totals = np.full(len(distinct), 0 if combine is np.add else np.iinfo(np.int64).max)
+    combine.at(totals, index, values)
+    return distinct, totals, index
 
 
 def packed(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
@@ -73,8 +102,13 @@ class KeySpace:
 
     def bucket_of(self, keys: np.ndarray) -> np.ndarray:
         """The range that holds each key."""
-        leading = keys >> np.uint64(32) if self.dtype == KEY_64 else keys.view(">u4")[::4]
-        return (leading.astype(np.int64) * self.buckets) >> 32
+        return ((_leading_bits(keys) >> np.uint64(32)).view(np.int64) * self.buckets) >> 32
+
+    def share(self, keys: np.ndarray, part: int, parts: int) -> np.ndarray:
+        """Those of ``keys`` that lie in one of ``parts`` equal runs of buckets."""
+        first, end = (-(-(self.buckets * edge // parts << 32) // self.buckets) << 32 for edge in (part, part + 1))
+        leading = _leading_bits(keys)
+        return keys.compress((leading >= first) & (leading < end))
 
     def entries(self, blocks: DataFrame, listing: Callable[[WordBlock], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
         """Explode blocks to their keys. ``listing`` gives a block's distinct keys in order, and a number for each."""
