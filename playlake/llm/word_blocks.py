@@ -11,13 +11,13 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from playlake.llm.documents import keyed_texts
+from playlake.llm.words import Words, hash_spellings
 from playlake.session import distill
 
 BLOCK_BYTES = 4 << 20
@@ -62,15 +62,10 @@ class WordBlock:
     @classmethod
     def of_texts(cls, rows: pa.RecordBatch, lower_case: bool) -> Self:
         """Split keyed texts at ASCII white space."""
-        parts = pc.ascii_split_whitespace(pc.ascii_lower(rows["text"]) if lower_case else rows["text"])
-        encoded = parts.flatten().dictionary_encode()
-        spellings = encoded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        vocabulary = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-        is_word = pc.binary_length(parts.flatten()).to_numpy() > 0
-        lengths = np.bincount(parts.value_parent_indices().to_numpy()[is_word], minlength=len(rows))
+        words = Words.of(pc.ascii_lower(rows["text"]) if lower_case else rows["text"])
         origins = [rows["doc_id"], rows["text_hash"], pa.repeat(0, len(rows))]
-        words = vocabulary[encoded.indices.to_numpy()[is_word]]
-        return cls(pa.StructArray.from_arrays(origins, fields=ORIGIN), lengths, words)
+        hashes = hash_spellings(words.spellings)[words.codes]
+        return cls(pa.StructArray.from_arrays(origins, fields=ORIGIN), words.lengths, hashes)
 
     @classmethod
     def of_row(cls, stored: pa.RecordBatch | pa.Table, index: int) -> Self:
