@@ -20,7 +20,7 @@ ODD_ROWS: Rows = [
     (9001, None),
     (9002, ""),
     (9003, " \t\n\r\x0b\x0c "),
-    (9004, "Ünï cödé İ 😀 wide\x1cseparator\x00nul"),
+    (9004, "Ünï\u00a0cödé İ 😀\u2003wide\x1cseparator\x00nul"),
     (9005, "twice the same row"),
     (9005, "twice the same row"),
     (9006, "one id"),

@@ -35,7 +35,7 @@ def test_every_occurrence_of_a_window_is_hit(spark, automaton_bytes):
     rng = random.Random(2)
     long_item, other = invent_words(rng, 30), invent_words(rng, 14)
     items = [(10, " ".join(long_item)), (9, " ".join(long_item[5:20])), (2, "Same row"), (2, "one ID"), (3, "?!")]
-    items += [(4, None), (None, " ".join(other)), (5, "İ 😀 WIDE"), (6, "x x")]
+    items += [(4, None), (None, " ".join(other)), (5, "İ 😀\u2003WIDE"), (6, "x x")]
     rows = [
         (1, f"{prose(rng, 20)} {', '.join(long_item[3:16]).title()} {prose(rng, 9)}"),
         (2, " ".join(long_item[:9])),

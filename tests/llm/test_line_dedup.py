@@ -34,7 +34,7 @@ def test_shared_lines_stay_only_in_the_largest_id(spark, request, broadcasts):
     if not broadcasts:
         request.getfixturevalue("without_broadcasts")
     rng = random.Random(1)
-    edge_cases = ["x" * 19, "é" * 20, "É" * 20, " " + FOOTER, f" \t{FOOTER.upper()}\r", ""]
+    edge_cases = ["x" * 19, "é" * 20, "É" * 20, "\u00a0" + FOOTER, f" \t{FOOTER.upper()}\r", ""]
     rare = [prose(rng, 6) for _ in range(60)]
     rows = [(i, "\n".join(rng.choices([FOOTER] * 20 + edge_cases + rare, k=4))) for i in range(60)]
     rows += [(70, "\n".join([FOOTER, prose(rng, 9)] * 1000)), (None, FOOTER), (71, f"a\n{FOOTER}"), (71, FOOTER)]

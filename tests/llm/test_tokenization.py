@@ -22,7 +22,7 @@ from playlake.session import local_table
 from tests.llm.corpus import ODD_ROWS, prose, table
 from tests.support.compare import assert_same_rows, physical_plan, rows_of
 
-FRAGMENTS = ["'", "'l", "l", "s", "re", " ", "  ", "\n", " ", "!", "7", "é", "<|endoftext|>", "<|endof", "text|>"]
+FRAGMENTS = ["'", "'l", "l", "s", "re", " ", "  ", "\n", "\u00a0", "!", "7", "é", "<|endoftext|>", "<|endof", "text|>"]
 RUNS = st.builds(str.__mul__, st.sampled_from(FRAGMENTS), st.sampled_from([1, 1, 1, 2, 70]))
 TEXTS = st.lists(RUNS | st.text(max_size=4), max_size=25).map("".join)
 
