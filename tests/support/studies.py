@@ -32,7 +32,7 @@ def current_posts(lake) -> dict[str, tuple[int, dict[int, dict]]]:
 
 
 def file_records(path: str, content: str, text_names: list[str]) -> list[dict]:
-    ending, text = path.rpartition(".")[2].lower(), content.removeprefix("﻿")
+    ending, text = path.rpartition(".")[2].lower(), content.removeprefix("\ufeff")
     lines = re.split(r"\r?\n", text)
     if ending == "jsonl":
         sound = (line for line in lines if plain.json_object(line) is not None)
