@@ -2,7 +2,7 @@
 
 1. Shingles are counted over the corpus. One that occurs in a single row adds to no overlap, so only its number is
    kept, and a row with too many of them links to nothing. Rows with equal sets go on as one.
-2. Sets with the same smallest shingle hash, as similar sets tend to have, form a group. Large groups are split.
+2. Sets with the same signature, a minimum hash that similar sets tend to share, form a group. Large groups are split.
 3. The matrix says which groups hold which tokens. Its rows for rare tokens tell which groups can matter to each other.
 4. Each set is bounded against the token union of such a group, which is opened only for the sets that qualify.
 """
@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 from playlake.llm.components import smallest_reachable
 from playlake.llm.documents import attach, fresh_name
 from playlake.llm.tallies import index_keys, key_space, map_answered, packed
-from playlake.llm.token_groups import GROUPS_SCHEMA, LINKS_SCHEMA, MEMBER_FIELDS, build_groups, open_groups
+from playlake.llm.token_groups import (
+    GROUPS_SCHEMA,
+    LINKS_SCHEMA,
+    MEMBER_FIELDS,
+    build_groups,
+    open_groups,
+    overlap_needed,
+)
 from playlake.llm.word_blocks import BLOCK_BYTES, WordBlock, pair_hash, run_starts, word_blocks
 from playlake.operators.lookup import Lookup
 from playlake.session import distill, materialize
@@ -126,17 +133,22 @@ def _profile(block: WordBlock, frequencies: np.ndarray, ngram: int, threshold: F
     stored = is_shared & may_link[texts]
     texts, index = texts[stored], index[stored]
     # The sort is stable, so tokens of equal frequency stay in the order of their hashes, alike in every block.
-    tokens = shingles[index[np.lexsort((frequencies[index], texts))]].view(np.int64)
+    index = index[np.lexsort((frequencies[index], texts))]
+    tokens, n_shared = shingles[index].view(np.int64), count_per_text(texts)
+    last_rare = (np.cumsum(n_shared) - overlap_needed(sizes, threshold))[texts]
+    # Shingles about as frequent as a set's last rare one are those of its family. Far commoner ones are boilerplate,
+    # which would lump strangers together, and far rarer ones are edits, which would scatter a large family.
+    is_typical = np.abs(np.log2(frequencies[index] / frequencies[index[last_rare]])) <= 1
     signatures = np.full(len(sizes), np.iinfo(np.int64).max)
-    np.minimum.at(signatures, texts, tokens)
+    np.minimum.at(signatures, texts[is_typical], tokens[is_typical])
     return pa.record_batch(
         {
             "doc_id": block.origins.field("doc_id"),
             "text_hash": block.origins.field("text_hash"),
             "n_shingles": sizes,
-            "n_shared": count_per_text(texts),
+            "n_shared": n_shared,
             "signature": signatures,
-            "tokens": packed(tokens, count_per_text(texts)),
+            "tokens": packed(tokens, n_shared),
         }
     )
 

@@ -23,6 +23,11 @@ GROUPS_SCHEMA, LINKS_SCHEMA = from_arrow_schema(_GROUPS), from_arrow_schema(_LIN
 _COLUMNS_PER_PRODUCT = 4096
 
 
+def overlap_needed(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """The fewest tokens that a set of each size has in common with any set that it is linked to."""
+    return -(-sizes * threshold.numerator // threshold.denominator)
+
+
 @dataclass(frozen=True)
 class TokenGroup:
     """Sets as a sparse matrix: a row per member, a column per token of the sorted ``union``."""
@@ -51,7 +56,7 @@ class TokenGroup:
         """
         inside = np.isin(self.union, tokens, assume_unique=True)
         bound = np.bincount(self.rows[inside[self.columns]], minlength=len(self.members))
-        qualifies = bound * threshold.denominator >= self.field("n_shingles") * threshold.numerator
+        qualifies = bound >= overlap_needed(self.field("n_shingles"), threshold)
         cells = inside[self.columns] & qualifies[self.rows]
         rows, columns = (np.cumsum(qualifies) - 1)[self.rows[cells]], (np.cumsum(inside) - 1)[self.columns[cells]]
         return TokenGroup(self.members.filter(qualifies), tokens, rows, columns)
@@ -77,7 +82,7 @@ def build_groups(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iter
             members = pa.RecordBatch.from_struct_array(listed.values)
             tokens, stored = unpacked(members["tokens"]), members["n_shared"].to_numpy()
             union, columns = np.unique(tokens, return_inverse=True)
-            needed = -(-members["n_shingles"].to_numpy() * threshold.numerator // threshold.denominator)
+            needed = overlap_needed(members["n_shingles"].to_numpy(), threshold)
             rare_tokens.append(np.unique(tokens[ranges(np.cumsum(stored) - stored, stored - needed + 1)]))
             groups.append((members.select(MEMBER_FIELDS).to_pylist(), union.tobytes(), np.int32(columns).tobytes()))
         yield pa.record_batch([groups, rare_tokens], schema=_GROUPS)

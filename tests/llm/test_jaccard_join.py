@@ -76,6 +76,15 @@ def test_other_settings_on_sets_that_all_overlap(spark):
     assert_same_rows(jaccard_components(table(spark, rows), 1, 0.6, group_size=4), brute_force(rows, 1, 60))
 
 
+def test_masses_of_exact_and_near_copies_are_counted_in_full(spark):
+    rng = random.Random(18)
+    base = " ".join(invent_words(rng, 60))
+    texts = [base] * 1500 + [f"{base} {number}" for number in range(1500)]
+    texts += [" ".join(invent_words(rng, 30)) for _ in range(1500)]
+    found = jaccard_components(table(spark, list(enumerate(texts)))).drop("n_shingles").collect()
+    assert sorted(map(tuple, found)) == [(i, 0, 2999) if i < 3000 else (i, i, 0) for i in range(4500)]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "nothing in common")]])
 def test_tables_without_links(spark, rows):
     assert_same_rows(jaccard_components(table(spark, rows)), brute_force(rows))
