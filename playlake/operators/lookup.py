@@ -9,6 +9,7 @@ from pyspark.sql.types import AtomicType
 
 from playlake import filesystem
 from playlake.functions.cells import LOSSLESS_JSON, all_of, column
+from playlake.operators.rows import fresh_name
 from playlake.session import materialize, materialize_measured, scratch_folder, shuffle_tasks
 
 # A key outside the heaviest HOT_KEYS holds less than one HOT_KEYS-th of the rows, so needs no salt.
@@ -49,17 +50,18 @@ class Lookup:
         """``rows`` with this table's columns; ``how`` is inner, left, left_semi or left_anti."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        hot = F.broadcast(self._hot_keys(rows))
-        slices = F.coalesce("_slices", F.lit(1))
+        salt, n_slices = fresh_name(rows, "_salt"), fresh_name(rows, "_slices")
+        hot = F.broadcast(self._hot_keys(rows).toDF(*self.keys, n_slices))
+        slices = F.coalesce(n_slices, F.lit(1))
         # The partition id parts exact copies, and unlike a random salt it is the same when a task reruns.
         content = [column(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType)]
-        salted = rows.withColumn("_salt", F.hash(F.spark_partition_id(), *content)).join(hot, self.keys, "left")
+        salted = rows.withColumn(salt, F.hash(F.spark_partition_id(), *content)).join(hot, self.keys, "left")
         # Rows without a key match nothing, so they may go to any task.
         has_key = all_of(column(key).isNotNull() for key in self.keys)
-        salted = salted.withColumn("_salt", F.when(has_key, F.pmod("_salt", slices)).otherwise(F.col("_salt")))
+        salted = salted.withColumn(salt, F.when(has_key, F.pmod(salt, slices)).otherwise(F.col(salt)))
         every_salt = F.explode(F.sequence(F.lit(0), slices - 1))
-        copied = self.table.join(hot, self.keys, "left").withColumn("_salt", every_salt)
-        return salted.drop("_slices").join(copied.drop("_slices"), [*self.keys, "_salt"], how).drop("_salt")
+        copied = self.table.join(hot, self.keys, "left").withColumn(salt, every_salt)
+        return salted.drop(n_slices).join(copied.drop(n_slices), [*self.keys, salt], how).drop(salt)
 
     def _hot_keys(self, rows: DataFrame) -> DataFrame:
         """At most HOT_KEYS keys that would fill over half a task, with the number of slices for each."""
@@ -71,7 +73,7 @@ class Lookup:
             counts, total = materialize_measured(rows.groupBy(*keys).agg(F.count("*").alias("_rows")), F.sum("_rows"))
         slice_rows = max(1, total // (2 * shuffle_tasks(rows.sparkSession)))
         heaviest = counts.where(F.col("_rows") > slice_rows).orderBy(F.desc("_rows"), *keys).limit(HOT_KEYS)
-        return heaviest.select(*keys, F.ceil(F.col("_rows") / slice_rows).cast("int").alias("_slices"))
+        return heaviest.select(*keys, F.ceil(F.col("_rows") / slice_rows).cast("int"))
 
 
 class Constants:

@@ -59,6 +59,14 @@ def find_column(rows: DataFrame, name: str) -> str:
     raise ValueError(f"no column {name!r}; the data set has {', '.join(rows.columns)}")
 
 
+def fresh_name(rows: DataFrame, name: str) -> str:
+    """``name`` behind as many underscores as make it differ from every column of ``rows``."""
+    taken = {own.lower() for own in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
     """The last row of each key by ``order``; ``aggregates`` add columns or replace the row's own.
 
