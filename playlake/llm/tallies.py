@@ -2,16 +2,21 @@
 
 A block lists each of its keys once, in order, with one row per hash bucket. So a key that is everywhere costs one entry
 per block, and buckets are even whatever the data. Answers go back as bare numbers in the order of the keys.
+
+Where even one entry per block would overfill a task, the blocks are dealt into stripes. Each stripe merges its entries,
+takes part as if it were one block, and hands the answers down.
 """
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -19,6 +24,7 @@ from playlake.llm.word_blocks import WordBlock, map_blocks, run_starts
 from playlake.session import shuffle_tasks
 
 KEYS_PER_BUCKET = 1 << 19
+KEYS_PER_STRIPE = 1 << 37
 KEY_64, KEY_128 = np.dtype(np.uint64), np.dtype("S16")
 
 # Most counts are tiny, so a number takes one byte, and those that do not fit follow in a list of their own.
@@ -26,7 +32,6 @@ _NUMBERS = pa.struct({"small": pa.binary(), "large": pa.binary()})
 _TOO_LARGE = 255
 
 _ENTRIES = pa.schema({"block_id": pa.int64(), "bucket": pa.int64(), "keys": pa.binary(), "values": _NUMBERS})
-_TOTALS = pa.schema({"bucket": pa.int64(), "keys": pa.binary(), "values": _NUMBERS})
 _ANSWERS = pa.schema({"block_id": pa.int64(), "bucket": pa.int64(), "values": _NUMBERS})
 
 
@@ -95,10 +100,11 @@ def _numbers(rows: pa.Table) -> np.ndarray:
 
 @dataclass(frozen=True)
 class KeySpace:
-    """Uniformly distributed keys of one type, cut into equal ranges."""
+    """Uniformly distributed keys of one type, cut into equal ranges. No answer depends on the ``stripes``."""
 
     dtype: np.dtype
     buckets: int
+    stripes: int = 1
 
     def bucket_of(self, keys: np.ndarray) -> np.ndarray:
         """The range that holds each key."""
@@ -123,16 +129,14 @@ class KeySpace:
 
     def totals(self, entries: DataFrame) -> DataFrame:
         """The table of all distinct keys with the sums of their numbers, one row per bucket."""
-
-        def summed(bucket: pa.Table) -> pa.Table:
-            keys, sums, _ = combine_by_key(unpacked(bucket["keys"], self.dtype), _numbers(bucket), np.add)
-            size = np.array([len(keys)])
-            return pa.table([bucket["bucket"][:1], packed(keys, size), _packed_numbers(sums, size)], schema=_TOTALS)
-
-        return entries.groupBy("bucket").applyInArrow(summed, from_arrow_schema(_TOTALS))
+        if self.stripes > 1:
+            entries = self._merged(entries, np.add)
+        return self._unstriped._merged(entries, np.add).drop("block_id")
 
     def join(self, entries: DataFrame, totals: DataFrame) -> DataFrame:
         """Answer each entry with its key's number in ``totals``, or with 0 if the key is not there."""
+        if self.stripes > 1:
+            return self._handed_down(entries, self._unstriped.join(self._merged(entries, np.add), totals))
 
         def matched(asked: pa.Table, known: pa.Table) -> pa.Table:
             wanted, keys = unpacked(asked["keys"], self.dtype), unpacked(known["keys"], self.dtype)
@@ -145,7 +149,9 @@ class KeySpace:
         return sides.applyInArrow(matched, from_arrow_schema(_ANSWERS))
 
     def combined(self, entries: DataFrame, combine: np.ufunc) -> DataFrame:
-        """Answer each entry with the sum or minimum over all entries of its key, in a single shuffle."""
+        """Answer each entry with the sum or minimum over all entries of its key; one stripe takes a single shuffle."""
+        if self.stripes > 1:
+            return self._handed_down(entries, self._unstriped.combined(self._merged(entries, combine), combine))
 
         def answered(bucket: pa.Table) -> pa.Table:
             _, totals, index = combine_by_key(unpacked(bucket["keys"], self.dtype), _numbers(bucket), combine)
@@ -153,10 +159,39 @@ class KeySpace:
 
         return entries.groupBy("bucket").applyInArrow(answered, from_arrow_schema(_ANSWERS))
 
+    @property
+    def _unstriped(self) -> Self:
+        return replace(self, stripes=1)
+
+    def _by_stripe(self, entries: DataFrame) -> GroupedData:
+        return entries.withColumn("stripe", F.pmod(F.xxhash64("block_id"), self.stripes)).groupBy("stripe", "bucket")
+
+    def _merged(self, entries: DataFrame, combine: np.ufunc) -> DataFrame:
+        """The entries of each stripe as those of one block, whose id is the stripe's number."""
+
+        def merge(rows: pa.Table) -> pa.Table:
+            keys, totals, _ = combine_by_key(unpacked(rows["keys"], self.dtype), _numbers(rows), combine)
+            size = np.array([len(keys)])
+            content = packed(keys, size), _packed_numbers(totals, size)
+            return pa.table([rows["stripe"][:1], rows["bucket"][:1], *content], schema=_ENTRIES)
+
+        return self._by_stripe(entries).applyInArrow(merge, from_arrow_schema(_ENTRIES))
+
+    def _handed_down(self, entries: DataFrame, answers: DataFrame) -> DataFrame:
+        """Answer each entry from the ``answers`` to the merged entries of its stripe."""
+
+        def picked(asked: pa.Table, known: pa.Table) -> pa.Table:
+            _, index = index_keys(unpacked(asked["keys"], self.dtype))
+            return _answers(asked, _numbers(known)[index])
+
+        sides = self._by_stripe(entries).cogroup(answers.groupBy("block_id", "bucket"))
+        return sides.applyInArrow(picked, from_arrow_schema(_ANSWERS))
+
 
 def key_space(spark: SparkSession, n_keys: int, dtype: np.dtype = KEY_64) -> KeySpace:
-    """Enough buckets that each stays small, and that every task has one."""
-    return KeySpace(dtype, max(shuffle_tasks(spark), math.ceil(n_keys / KEYS_PER_BUCKET)))
+    """Enough buckets that each stays small and every task has one, and enough stripes for a key that is everywhere."""
+    buckets = max(shuffle_tasks(spark), math.ceil(n_keys / KEYS_PER_BUCKET))
+    return KeySpace(dtype, buckets, max(1, math.ceil(n_keys / KEYS_PER_STRIPE)))
 
 
 def _answers(asked: pa.Table, values: np.ndarray) -> pa.Table:

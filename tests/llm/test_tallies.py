@@ -7,9 +7,19 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from playlake.llm.tallies import KEY_64, KEY_128, KeySpace, combine_by_key, map_answered, sort_keys
+from playlake.llm.tallies import (
+    KEY_64,
+    KEY_128,
+    KEYS_PER_STRIPE,
+    KeySpace,
+    combine_by_key,
+    key_space,
+    map_answered,
+    sort_keys,
+)
 from playlake.llm.word_blocks import word_blocks
 from tests.llm.corpus import table
+from tests.support.compare import assert_same_rows, rows_of
 
 # Many of these differ only in their last bits, which the fast sort cannot see.
 KEYS = st.lists(st.integers(0, 9) | st.integers(2**64 - 9, 2**64 - 1) | st.integers(0, 2**64 - 1), max_size=60)
@@ -49,3 +59,18 @@ def test_a_word_that_is_everywhere_makes_no_bucket_large(spark, combine, expecte
     assert n_words == 36_000 and max(sizes) < 1.25 * min(sizes)
     totals = map_answered(blocks, space.combined(entries, combine), of_first_word, "total long")
     assert {total for (total,) in totals.collect()} == {expected}
+
+
+def test_stripes_change_no_answer(spark):
+    rows = [(doc_id, "hot " * 30 + f"w{doc_id} v{doc_id % 7}") for doc_id in range(200)]
+    blocks, _ = word_blocks(table(spark, rows), lower_case=False, block_bytes=1000)
+    plain, striped = KeySpace(KEY_64, 4), KeySpace(KEY_64, 4, stripes=5)
+    entries = plain.entries(blocks, lambda block: np.unique(block.words, return_counts=True))
+    some = entries.where("block_id % 2 = 0")
+    assert_same_rows(striped.join(entries, striped.totals(some)), rows_of(plain.join(entries, plain.totals(some))))
+    for combine in (np.add, np.minimum):
+        assert_same_rows(striped.combined(entries, combine), rows_of(plain.combined(entries, combine)))
+
+
+def test_stripes_grow_with_the_corpus(spark):
+    assert [key_space(spark, n_keys).stripes for n_keys in (0, KEYS_PER_STRIPE, 100 * KEYS_PER_STRIPE)] == [1, 1, 100]
