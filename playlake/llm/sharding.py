@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from playlake.functions.cells import column
-from playlake.llm.documents import fresh_name
 from playlake.operators.lookup import Lookup
-from playlake.session import shuffle_tasks
+from playlake.operators.rows import fresh_name
+from playlake.session import materialize, shuffle_tasks
 
 _RANGES_PER_TASK = 16
 
@@ -37,28 +37,38 @@ def rendezvous_shard(key: Column, weights: Mapping[int, float]) -> Column:
     return F.array_max(F.zip_with(shards, shares, bid))["shard"]
 
 
-def assign_shards(records: DataFrame, weights: Mapping[int, float], key: str = "doc_id") -> DataFrame:
+def assign_shards(
+    records: DataFrame, weights: Mapping[int, float], key: str = "doc_id", copies_per_task: int = 100_000
+) -> DataFrame:
     """Every record with its ``shard`` and its ``slot``, a place in the shard that counts from 0 without gaps.
 
     Slots follow a hash of the record's plain columns, which shuffles each shard in a way that does not depend on
     partitioning. No shard is sorted in one task: ranges of that hash are numbered apart and offset by the sizes of
-    the ranges before them, which also parts the records of a hot key. ``records`` is read twice.
+    the ranges before them, which also parts the records of a hot key. A row with over ``copies_per_task`` copies goes
+    to the end of its shard, and is numbered in as many pieces as it was read in. ``records`` is read several times.
 
-    Records with the same key, null included, share a shard, and repeated rows get consecutive slots. Columns named
-    ``shard`` or ``slot`` are replaced.
+    Records with the same key, null included, share a shard, and repeated rows get consecutive slots. Null, empty and
+    long texts are placed like any other, and no rows give no rows. Columns named ``shard`` or ``slot`` are replaced.
     """
     records = records.drop("shard", "slot")
     content = [column(field.name) for field in records.schema if isinstance(field.dataType, AtomicType)]
-    rank, hash_range, offset = (fresh_name(records, name) for name in ("rank", "hash_range", "offset"))
-    placed = records.withColumns({"shard": rendezvous_shard(column(key), weights), rank: F.xxhash64(*content)})
+    rank, hash_range, piece, offset = (fresh_name(records, name) for name in ("rank", "hash_range", "piece", "offset"))
+    ranked = records.withColumns({"shard": rendezvous_shard(column(key), weights), rank: F.xxhash64(*content)})
     range_bits = math.ceil(math.log2(1 + _RANGES_PER_TASK * shuffle_tasks(records.sparkSession) / len(weights)))
-    placed = placed.withColumn(hash_range, F.shiftright(rank, 64 - range_bits))
 
-    earlier_ranges = Window.partitionBy("shard").orderBy(hash_range)
-    sizes = placed.groupBy("shard", hash_range).count()
-    offsets = sizes.select("shard", hash_range, (F.sum("count").over(earlier_ranges) - F.col("count")).alias(offset))
-    within_range = F.row_number().over(Window.partitionBy("shard", hash_range).orderBy(rank, *content))
-    numbered = Lookup(offsets, ["shard", hash_range]).join(placed).withColumn("slot", F.col(offset) + within_range - 1)
+    masses = Lookup(ranked.groupBy(rank).count().where(F.col("count") > copies_per_task), [rank], weight="count")
+    in_ranges = {hash_range: F.shiftright(rank, 64 - range_bits), piece: F.lit(0)}
+    in_pieces = {hash_range: F.col(rank), piece: F.spark_partition_id() + 1}
+    # Pieces are stored, so that they are the same when they are counted and when they are numbered.
+    copies = materialize(masses.join(ranked, "left_semi").withColumns(in_pieces))
+    placed = masses.join(ranked, "left_anti").withColumns(in_ranges).union(copies)
+
+    cell = ["shard", hash_range, piece]
+    earlier_cells = Window.partitionBy("shard").orderBy(F.col(piece) > 0, hash_range, piece)
+    sizes = placed.groupBy(*cell).count()
+    offsets = sizes.select(*cell, (F.sum("count").over(earlier_cells) - F.col("count")).alias(offset))
+    within_cell = F.row_number().over(Window.partitionBy(*cell).orderBy(rank, *content))
+    numbered = Lookup(offsets, cell).join(placed).withColumn("slot", F.col(offset) + within_cell - 1)
     return numbered.select(*map(column, records.columns), "shard", "slot")
 
 

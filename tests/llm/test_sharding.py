@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playlake.llm import queries
 from playlake.llm.sharding import assign_shards, equal_weights, rendezvous_shard, write_shards
+from playlake.session import default_settings
 from tests.llm.corpus import ODD_ROWS, table
 from tests.support.compare import assert_same_rows, physical_plan, rows_of
 
@@ -42,6 +43,19 @@ def test_slots_are_gapless_whatever_the_partitioning(spark, without_broadcasts):
     assert_same_rows(assign_shards(docs.repartition(7), equal_weights(3)), assigned)
 
 
+def test_a_mass_of_equal_rows_is_numbered_by_several_tasks(spark):
+    records = spark.range(0, 3000, 1, 12).selectExpr("if(id % 3 = 0, id, 7) as doc_id", "'extra' as piece")
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assigned = assign_shards(records, equal_weights(3), copies_per_task=100)
+        rows = rows_of(assigned.withColumn("task", F.spark_partition_id()))
+    tasks = [row.pop("task") for row in rows]
+    assert max(Counter(task for task, row in zip(tasks, rows, strict=True) if row["doc_id"] == 7).values()) < 1200
+    slots = sorted(row["slot"] for row in rows if row["doc_id"] == 7)
+    assert slots == list(range(slots[0], slots[0] + 2000)) and len(rows) == 3000
+    assert_gapless(rows)
+    assert_same_rows(assign_shards(records.repartition(5), equal_weights(3), copies_per_task=100), rows)
+
+
 def test_shard_files_are_in_slot_order(spark, tmp_path):
     write_shards(assign_shards(spark.range(500), equal_weights(2), "id"), str(tmp_path / "shards"))
     for shard in (0, 1):
