@@ -5,6 +5,9 @@
 2. Sets with the same signature, a minimum hash that similar sets tend to share, form a group. Large groups are split.
 3. The matrix says which groups hold which tokens. Its rows for rare tokens tell which groups can matter to each other.
 4. Each set is bounded against the token union of such a group, which is opened only for the sets that qualify.
+
+Where links need not be counted, large families of near copies are connected first, at a cost linear in their size.
+Groups of one such family are then never compared with each other, since no link between them could change a component.
 """
 
 from fractions import Fraction
@@ -16,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.llm.components import smallest_reachable
-from playlake.llm.documents import attach, fresh_name
+from playlake.llm.documents import attach
 from playlake.llm.tallies import index_keys, key_space, map_answered, packed
 from playlake.llm.token_groups import (
     GROUPS_SCHEMA,
@@ -28,28 +31,37 @@ from playlake.llm.token_groups import (
 )
 from playlake.llm.word_blocks import BLOCK_BYTES, WordBlock, pair_hash, run_starts, word_blocks
 from playlake.operators.lookup import Lookup
+from playlake.operators.rows import fresh_name
 from playlake.session import distill, materialize
 
-_PROFILES = "doc_id long, text_hash long, n_shingles long, n_shared long, signature long, tokens binary"
+_PROFILES = """
+    doc_id long, text_hash long, n_shingles long, n_shared long, signature long, second_signature long, tokens binary
+"""
 # Groups are also split by their tokens: a set counts as one member for each so many, or part thereof.
 _TOKENS_PER_MEMBER = 512
 
 
 def jaccard_components(
-    docs: DataFrame, ngram: int = 5, threshold: float = 0.75, group_size: int = 512, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    ngram: int = 5,
+    threshold: float = 0.75,
+    group_size: int = 512,
+    block_bytes: int = BLOCK_BYTES,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the documents whose sets of ``ngram`` words have a Jaccard similarity of ``threshold`` or more.
 
     Words are runs without ASCII white space, with A-Z lower-cased; fewer than ``ngram`` words are one shingle.
     No link is lost and nothing is capped. Groups have about ``group_size`` sets at most, so a family of m different
     near copies costs (m / group_size)² small matrix products spread over the cluster; exact copies cost nothing.
+    Without ``count_links`` it costs a few times m / group_size, the components are the same, and ``n_links`` is absent.
 
     Returns one row per input row and no other input column: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest
     id that links lead to, its own included) and ``n_links`` (other rows that it is linked to). Null and empty texts
     link to nothing; long ones are taken whole. Rows that share an id share a component. A row without id has no links
     and no component.
     """
-    build = partial(_linked_rows, docs, ngram, threshold, group_size, block_bytes)
+    build = partial(_linked_rows, docs, ngram, threshold, group_size, block_bytes, count_links)
     return distill(docs.sparkSession, build).drop("text_hash")
 
 
@@ -60,7 +72,7 @@ def drop_near_duplicates(docs: DataFrame, ngram: int = 5, threshold: float = 0.7
     """
 
     def duplicates() -> DataFrame:
-        rows = _linked_rows(docs, ngram, threshold, group_size, BLOCK_BYTES)
+        rows = _linked_rows(docs, ngram, threshold, group_size, BLOCK_BYTES, count_links=False)
         return rows.where(F.col("component_id") < F.col("doc_id")).distinct()
 
     keeper = fresh_name(docs, "keeper")
@@ -68,32 +80,36 @@ def drop_near_duplicates(docs: DataFrame, ngram: int = 5, threshold: float = 0.7
     return attach(docs, found, keeper, distinct=True).where(F.col(keeper).isNull()).drop(keeper)
 
 
-def _linked_rows(docs: DataFrame, ngram: int, similarity: float, group_size: int, block_bytes: int) -> DataFrame:
+def _linked_rows(
+    docs: DataFrame, ngram: int, similarity: float, group_size: int, block_bytes: int, count_links: bool
+) -> DataFrame:
     if ngram < 1 or not 0 < similarity <= 1:
         raise ValueError("ngram must be positive, and the threshold must be above 0 and at most 1")
     threshold = Fraction(similarity).limit_denominator(1_000_000)
     profiles = distill(docs.sparkSession, partial(_profiles, docs, ngram, threshold, block_bytes))
-    same_in_copies = [F.first(name).alias(name) for name in ("n_shingles", "n_shared", "signature", "tokens")]
+    same_in_copies = [F.first(name).alias(name) for name in profiles.drop("doc_id", "text_hash", "set_hash").columns]
     sets = materialize(
         profiles.where(F.col("set_hash").isNotNull())
         .groupBy("set_hash")
         .agg(F.min("doc_id").alias("leader"), F.count("*").alias("copies"), *same_in_copies)
     )
-    groups = _groups(sets, threshold, group_size)
-    links = materialize(_pairs_to_open(groups).mapInArrow(partial(open_groups, threshold=threshold), LINKS_SCHEMA))
+    sets = _without_families(sets) if count_links else _with_families(sets, threshold, group_size)
+    links = _links(_pairs_to_open(_groups(sets, threshold, group_size)), threshold)
 
     to_other_sets = links.groupBy("set_hash").agg(F.sum("n_links").alias("n_links"))
     per_set = sets.select("set_hash", "leader", "copies").join(to_other_sets, "set_hash", "left")
     rows = profiles.select("doc_id", "text_hash", "n_shingles", "set_hash")
     rows = materialize(Lookup(per_set, ["set_hash"], weight="copies").join(rows, "left").drop("set_hash"))
-    roots = smallest_reachable(links.select("leader", "root").union(rows.select("doc_id", "leader")))
-    return rows.join(roots, F.col("doc_id") == F.col("node"), "left").select(
+    known = rows.select("doc_id", "leader").union(sets.select("leader", "family"))
+    roots = smallest_reachable(links.select("leader", "root").union(known))
+    linked = rows.join(roots, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id",
         "text_hash",
         "n_shingles",
         F.coalesce("root", "doc_id").alias("component_id"),
         (F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("n_links")).alias("n_links"),
     )
+    return linked if count_links else linked.drop("n_links")
 
 
 def _profiles(docs: DataFrame, ngram: int, threshold: Fraction, block_bytes: int) -> DataFrame:
@@ -139,8 +155,9 @@ def _profile(block: WordBlock, frequencies: np.ndarray, ngram: int, threshold: F
     # Shingles about as frequent as a set's last rare one are those of its family. Far commoner ones are boilerplate,
     # which would lump strangers together, and far rarer ones are edits, which would scatter a large family.
     is_typical = np.abs(np.log2(frequencies[index] / frequencies[index[last_rare]])) <= 1
-    signatures = np.full(len(sizes), np.iinfo(np.int64).max)
+    signatures, second_signatures = np.full((2, len(sizes)), np.iinfo(np.int64).max)
     np.minimum.at(signatures, texts[is_typical], tokens[is_typical])
+    np.minimum.at(second_signatures, texts[is_typical], pair_hash(shingles[index[is_typical]], 1).view(np.int64))
     return pa.record_batch(
         {
             "doc_id": block.origins.field("doc_id"),
@@ -148,27 +165,78 @@ def _profile(block: WordBlock, frequencies: np.ndarray, ngram: int, threshold: F
             "n_shingles": sizes,
             "n_shared": n_shared,
             "signature": signatures,
+            "second_signature": second_signatures,
             "tokens": packed(tokens, n_shared),
         }
     )
 
 
+def _without_families(sets: DataFrame) -> DataFrame:
+    return sets.withColumn("family", F.lit(None).cast("long"))
+
+
+def _with_families(sets: DataFrame, threshold: Fraction, group_size: int) -> DataFrame:
+    """``sets`` with a ``family``: an id that they are proven to reach with more sets than fill a group, or else null.
+
+    The sets of crowded signatures are grouped in two independent ways, and each group is compared only within itself.
+    The groups of one way cut across those of the other, which ties a family together.
+    """
+    crowded = _overloaded(sets, "signature", group_size)
+    if crowded.table.isEmpty():
+        return _without_families(sets)
+
+    def families() -> DataFrame:
+        either = F.explode(F.array("signature", "second_signature"))
+        twice = crowded.join(_without_families(sets), "left_semi").withColumn("signature", either)
+        links = _links(_on_their_own(_groups(twice, threshold, group_size)), threshold)
+        roots = smallest_reachable(links.select("leader", "root")).toDF("leader", "family")
+        return _overloaded(sets.join(roots, "leader"), "family", group_size).join(roots, "left_semi")
+
+    return sets.join(distill(sets.sparkSession, families), "leader", "left")
+
+
+def _overloaded(sets: DataFrame, key: str, group_size: int) -> Lookup:
+    """The values of ``key`` whose sets overfill a group, each with its ``load``."""
+    loads = sets.groupBy(key).agg(F.sum(F.ceil(F.col("n_shared") / _TOKENS_PER_MEMBER)).alias("load"))
+    return Lookup(loads.where(F.col("load") > group_size), [key], weight="load")
+
+
 def _groups(sets: DataFrame, threshold: Fraction, group_size: int) -> DataFrame:
-    loads = sets.groupBy("signature").agg(F.sum(F.ceil(F.col("n_shared") / _TOKENS_PER_MEMBER)).alias("load"))
-    too_large = Lookup(loads.where(F.col("load") > group_size), ["signature"], weight="load")
-    part = F.pmod(F.xxhash64("set_hash"), F.ceil(F.col("load") / group_size))
+    """Groups of sets that share a ``family``, or that have none and share a signature."""
+    family = F.col("family")
+    sets = sets.withColumn("signature", F.when(family.isNull(), F.col("signature")).otherwise(F.xxhash64(family)))
+    part = F.pmod(F.xxhash64("signature", "set_hash"), F.ceil(F.col("load") / group_size))
     members = F.collect_list(F.struct(*MEMBER_FIELDS, "tokens")).alias("members")
-    listed = too_large.join(sets, "left").groupBy("signature", part).agg(members).select("members")
-    groups = listed.mapInArrow(partial(build_groups, threshold=threshold), GROUPS_SCHEMA)
+    loaded = _overloaded(sets, "signature", group_size).join(sets, "left")
+    listed = loaded.groupBy("signature", family, part).agg(members)
+    groups = listed.select(family, "members").mapInArrow(partial(build_groups, threshold=threshold), GROUPS_SCHEMA)
     return materialize(groups.withColumn("group_id", F.monotonically_increasing_id()))
 
 
+def _meetings(groups: DataFrame) -> DataFrame:
+    """``group_id`` and ``other_id``, once for each two groups that have a rare token in common but not a family."""
+    matrix = groups.select(F.explode("rare_tokens").alias("token"), "group_id", "family")
+    others = matrix.toDF("token", "other_id", "other_family")
+    is_first = F.col("other_family").isNotNull() | (F.col("group_id") < F.col("other_id"))
+    loose = matrix.where(F.col("family").isNull()).join(others, "token").where(is_first)
+    # A group meets the families that hold a token before it meets their groups, so its own are never listed.
+    holders = others.select("token", "other_family").dropna().distinct()
+    foreign = matrix.join(holders, "token").where(F.col("family") < F.col("other_family"))
+    across = foreign.join(others, ["token", "other_family"])
+    return loose.unionByName(across).select("group_id", "other_id").distinct()
+
+
+def _on_their_own(groups: DataFrame) -> DataFrame:
+    unsettled = groups.where(F.col("family").isNull() & (F.size("group.members") > 1))
+    return unsettled.select("group", F.lit(None).cast(groups.schema["group"].dataType).alias("other"))
+
+
 def _pairs_to_open(groups: DataFrame) -> DataFrame:
-    """``group`` and ``other`` for groups with a rare token in common, and each group of several sets on its own."""
-    matrix = groups.select(F.explode("rare_tokens").alias("token"), "group_id")
-    meetings = matrix.join(matrix.toDF("token", "other_id"), "token").where(F.col("group_id") < F.col("other_id"))
+    """``group`` and ``other`` for groups that meet, and each group of several sets without a family on its own."""
     content = groups.select("group_id", "group")
-    pairs = meetings.select("group_id", "other_id").distinct()
-    between = pairs.join(content, "group_id").join(content.toDF("other_id", "other"), "other_id")
-    within = content.where(F.size("group.members") > 1)
-    return between.unionByName(within, allowMissingColumns=True).select("group", "other")
+    between = _meetings(groups).join(content.toDF("other_id", "other"), "other_id").join(content, "group_id")
+    return between.select("group", "other").union(_on_their_own(groups))
+
+
+def _links(pairs: DataFrame, threshold: Fraction) -> DataFrame:
+    return materialize(pairs.mapInArrow(partial(open_groups, threshold=threshold), LINKS_SCHEMA))

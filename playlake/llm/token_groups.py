@@ -16,7 +16,7 @@ from playlake.llm.word_blocks import ranges
 MEMBER_FIELDS = ("set_hash", "leader", "copies", "n_shingles", "n_shared")
 _MEMBER = pa.struct([(name, pa.binary() if name == "set_hash" else pa.int64()) for name in MEMBER_FIELDS])
 _GROUP = pa.struct([("members", pa.list_(_MEMBER)), ("union", pa.binary()), ("cells", pa.binary())])
-_GROUPS = pa.schema({"group": _GROUP, "rare_tokens": pa.list_(pa.int64())})
+_GROUPS = pa.schema({"group": _GROUP, "rare_tokens": pa.list_(pa.int64()), "family": pa.int64()})
 _LINKS = pa.schema({"set_hash": pa.binary(), "leader": pa.int64(), "root": pa.int64(), "n_links": pa.int64()})
 GROUPS_SCHEMA, LINKS_SCHEMA = from_arrow_schema(_GROUPS), from_arrow_schema(_LINKS)
 
@@ -75,6 +75,7 @@ def build_groups(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iter
     """Turn lists of ``members``, each with its ``tokens`` from rarest to commonest, into rows of ``GROUPS_SCHEMA``.
 
     Two linked sets share a token before the last ``overlap needed - 1`` of either. Those are the ``rare_tokens``.
+    Each list's ``family`` is carried along.
     """
     for batch in batches:
         groups, rare_tokens = [], []
@@ -85,7 +86,7 @@ def build_groups(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iter
             needed = overlap_needed(members["n_shingles"].to_numpy(), threshold)
             rare_tokens.append(np.unique(tokens[ranges(np.cumsum(stored) - stored, stored - needed + 1)]))
             groups.append((members.select(MEMBER_FIELDS).to_pylist(), union.tobytes(), np.int32(columns).tobytes()))
-        yield pa.record_batch([groups, rare_tokens], schema=_GROUPS)
+        yield pa.record_batch([groups, rare_tokens, batch["family"]], schema=_GROUPS)
 
 
 def open_groups(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:

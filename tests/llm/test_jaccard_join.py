@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from playlake.llm import queries
+from playlake.llm import jaccard_join, queries
 from playlake.llm.components import smallest_reachable
 from playlake.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from playlake.session import local_table
@@ -52,6 +52,10 @@ def brute_force(rows, ngram=5, percent=75):
     ]
 
 
+def without_counts(rows):
+    return [{name: value for name, value in row.items() if name != "n_links"} for row in rows]
+
+
 def test_families_of_near_copies_are_linked_exactly(spark, without_broadcasts):
     rng = random.Random(4)
     base, long_text, chain = invent_words(rng, 120), invent_words(rng, 30_000), invent_words(rng, 400)
@@ -68,12 +72,42 @@ def test_families_of_near_copies_are_linked_exactly(spark, without_broadcasts):
     rows += [(2000, "a b c"), (2000, "k l m n o p"), (2001, " ".join(long_text))]
     docs = table(spark, rows, ["n_shingles", "text_hash", "leader", "tokens"])
     assert_same_rows(jaccard_components(docs, group_size=8, block_bytes=20_000), brute_force(rows))
+    assert_same_rows(jaccard_components(docs, group_size=8, count_links=False), without_counts(brute_force(rows)))
 
 
 def test_other_settings_on_sets_that_all_overlap(spark):
     rng = random.Random(5)
     rows = [(doc_id, " ".join(rng.choices("abcdefghijklmnop", k=rng.randint(1, 9)))) for doc_id in range(150)]
     assert_same_rows(jaccard_components(table(spark, rows), 1, 0.6, group_size=4), brute_force(rows, 1, 60))
+    uncounted = jaccard_components(table(spark, rows), 1, 0.6, group_size=4, count_links=False)
+    assert_same_rows(uncounted, without_counts(brute_force(rows, 1, 60)))
+
+
+def test_a_single_link_joins_two_large_families(spark):
+    def text(first, *extra):
+        return " ".join([*(f"w{number}" for number in range(first, first + 100)), *extra])
+
+    # Shifts by ten words link and shifts by twenty do not, so the first two families touch only through rows 1 and 2.
+    rows = [(100 * first + n + 10, text(first, f"own{first}.{n}")) for first in (0, 30, 50) for n in range(40)]
+    rows += [(1, text(10)), (2, text(20))]
+    expected = without_counts(brute_force(rows, ngram=1))
+    assert {row["component_id"] for row in expected} == {1, 5010}
+    assert_same_rows(jaccard_components(table(spark, rows), 1, group_size=8, count_links=False), expected)
+
+
+def test_a_large_family_is_thinned_without_comparing_all_its_groups(spark, monkeypatch):
+    opened, links = [], jaccard_join._links
+
+    def counted_links(pairs, threshold):
+        opened.append(pairs.count())
+        return links(pairs, threshold)
+
+    monkeypatch.setattr(jaccard_join, "_links", counted_links)
+    base = " ".join(invent_words(random.Random(19), 60))
+    docs = table(spark, [(number, f"{base} {number}") for number in range(1600)])
+    assert [row.doc_id for row in drop_near_duplicates(docs, group_size=16).collect()] == [0]
+    # The hundred groups would make 5,050 comparisons with each other.
+    assert sum(opened) < 400
 
 
 def test_masses_of_exact_and_near_copies_are_counted_in_full(spark):
