@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import ArrayType, AtomicType, DataType
 
 from playlake import filesystem
 from playlake.functions.cells import LOSSLESS_JSON, all_of, column
@@ -30,6 +30,11 @@ def _fits(table: DataFrame, folder: str, limit: int) -> bool:
     return (table.coalesce(1).agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= limit
 
 
+def _is_plain(data_type: DataType) -> bool:
+    """Whether a type is a single value or a list of such, which Spark can always hash."""
+    return isinstance(data_type.elementType if isinstance(data_type, ArrayType) else data_type, AtomicType)
+
+
 class Lookup:
     """A table with one or a few rows per key, computed once and measured.
 
@@ -54,7 +59,7 @@ class Lookup:
         hot = F.broadcast(self._hot_keys(rows).toDF(*self.keys, n_slices))
         slices = F.coalesce(n_slices, F.lit(1))
         # The partition id parts exact copies, and unlike a random salt it is the same when a task reruns.
-        content = [column(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType)]
+        content = [column(field.name) for field in rows.schema if _is_plain(field.dataType)]
         salted = rows.withColumn(salt, F.hash(F.spark_partition_id(), *content)).join(hot, self.keys, "left")
         # Rows without a key match nothing, so they may go to any task.
         has_key = all_of(column(key).isNotNull() for key in self.keys)
@@ -70,7 +75,11 @@ class Lookup:
             counts = self.table.select(*keys, column(self.weight).alias("_rows"))
             total = counts.agg(F.sum("_rows")).first()[0] or 0
         else:
-            counts, total = materialize_measured(rows.groupBy(*keys).agg(F.count("*").alias("_rows")), F.sum("_rows"))
+            # A key's rows are multiplied by its facts, and they are shuffled even if it has none.
+            is_fact = fresh_name(rows, "_is_fact")
+            both = self.table.select(*keys, F.lit(True).alias(is_fact)).union(rows.select(*keys, F.lit(False)))
+            joined_rows = F.count_if(~F.col(is_fact)) * F.greatest(F.count_if(is_fact), F.lit(1))
+            counts, total = materialize_measured(both.groupBy(*keys).agg(joined_rows.alias("_rows")), F.sum("_rows"))
         slice_rows = max(1, total // (2 * shuffle_tasks(rows.sparkSession)))
         heaviest = counts.where(F.col("_rows") > slice_rows).orderBy(F.desc("_rows"), *keys).limit(HOT_KEYS)
         return heaviest.select(*keys, F.ceil(F.col("_rows") / slice_rows).cast("int"))

@@ -127,3 +127,13 @@ def test_every_job_copes_with_empty_tables_and_pairs_no_rows(spark, empty_lake,
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", physical_plan(result))
     describes_columns_or_limits = {"column_name", "limit_pct"} & set(result.columns)
     assert not rows_of(result) or describes_columns_or_limits
+
+
+@pytest.mark.parametrize(("hot_rows", "hot_facts"), [(9000, 1), (900, 100)], ids=["many rows", "many facts"])
+def test_a_hot_key_of_one_file_is_spread_by_its_lists(
+    spark, without_broadcasts, without_adaptive_plans, hot_rows, hot_facts
+):
+    rows = spark.range(10_000, numPartitions=1).selectExpr(f"if(id < {hot_rows}, 0, id) as key", "array(id) as values")
+    facts = spark.range(10_000).selectExpr(f"if(id < {hot_facts}, 0, id) as key", "id as fact")
+    sizes = dict(Lookup(facts, ["key"]).join(rows).groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(sizes) == hot_rows * hot_facts + 10_000 - hot_rows and max(sizes) < 0.6 * sum(sizes)
