@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 import numpy as np
 import pytest
+from pyspark import ml
 from pyspark.sql import functions as F
 
 from playlake.learning import queries, queries_sql
@@ -127,3 +128,23 @@ def test_the_bounds_on_labels_and_categories_are_the_callers(people):
         fit_model(people, "logistic regression", "home.town", ["age"], max_labels=2)
     with pytest.raises(ValueError, match="home.town have more than 2"):
         fit_model(people, "linear regression", "age", ["home.town"], max_levels=2)
+
+
+def _rows_per_task(spark, monkeypatch, estimator, algorithm: str, target: str | None, **options) -> list[int]:
+    """How many of 4,000 rows each task of an MLlib fit gets, where a task may hold about 200."""
+    fit, sizes = estimator.fit, []
+
+    def noting(self, vectors):
+        sizes.extend(size for _, size in vectors.groupBy(F.spark_partition_id()).count().collect())
+        return fit(self, vectors)
+
+    monkeypatch.setattr("playlake.learning.examples.TASK_BYTES", 64_000)
+    monkeypatch.setattr(estimator, "fit", noting)
+    fit_model(spark.range(4000).selectExpr("id as age", "id % 7 as amount"), algorithm, target, **options)
+    return sizes
+
+
+def test_a_forest_trains_on_all_rows_in_tasks_of_bounded_size(spark, monkeypatch):
+    forest = ml.regression.RandomForestRegressor
+    sizes = _rows_per_task(spark, monkeypatch, forest, "random forest regression", "amount", depth=2)
+    assert sum(sizes) == 4000 and max(sizes) <= 210
