@@ -148,3 +148,9 @@ def test_a_forest_trains_on_all_rows_in_tasks_of_bounded_size(spark, monkeypatch
     forest = ml.regression.RandomForestRegressor
     sizes = _rows_per_task(spark, monkeypatch, forest, "random forest regression", "amount", depth=2)
     assert sum(sizes) == 4000 and max(sizes) <= 210
+
+
+def test_boosted_trees_train_on_all_rows_in_tasks_of_bounded_size(spark, monkeypatch):
+    boosting = ml.regression.GBTRegressor
+    sizes = _rows_per_task(spark, monkeypatch, boosting, "gradient-boosted tree regression", "amount", trees=2, depth=2)
+    assert sum(sizes) == 4000 and max(sizes) <= 210
