@@ -154,3 +154,8 @@ def test_boosted_trees_train_on_all_rows_in_tasks_of_bounded_size(spark, monkeyp
     boosting = ml.regression.GBTRegressor
     sizes = _rows_per_task(spark, monkeypatch, boosting, "gradient-boosted tree regression", "amount", trees=2, depth=2)
     assert sum(sizes) == 4000 and max(sizes) <= 210
+
+
+def test_kmeans_trains_on_all_rows_in_tasks_of_bounded_size(spark, monkeypatch):
+    sizes = _rows_per_task(spark, monkeypatch, ml.clustering.KMeans, "k-means clustering", None, max_iterations=2)
+    assert sum(sizes) == 4000 and max(sizes) <= 210
