@@ -173,9 +173,12 @@ class KeySpace:
             keys, totals, _ = combine_by_key(unpacked(rows["keys"], self.dtype), _numbers(rows), combine)
             size = np.array([len(keys)])
             content = packed(keys, size), _packed_numbers(totals, size)
-            return pa.table([rows["stripe"][:1], rows["bucket"][:1], *content], schema=_ENTRIES)
+            stripe = rows["stripe"][:1] if self.stripes > 1 else [0]
+            return pa.table([stripe, rows["bucket"][:1], *content], schema=_ENTRIES)
 
-        return self._by_stripe(entries).applyInArrow(merge, from_arrow_schema(_ENTRIES))
+        # A single stripe is grouped as in ``join``, so that counting and joining read one shuffle instead of two.
+        groups = self._by_stripe(entries) if self.stripes > 1 else entries.groupBy("bucket")
+        return groups.applyInArrow(merge, from_arrow_schema(_ENTRIES))
 
     def _handed_down(self, entries: DataFrame, answers: DataFrame) -> DataFrame:
         """Answer each entry from the ``answers`` to the merged entries of its stripe."""

@@ -19,7 +19,7 @@ from playlake.llm.tallies import (
 )
 from playlake.llm.word_blocks import word_blocks
 from tests.llm.corpus import table
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, physical_plan, rows_of
 
 # Many of these differ only in their last bits, which the fast sort cannot see.
 KEYS = st.lists(st.integers(0, 9) | st.integers(2**64 - 9, 2**64 - 1) | st.integers(0, 2**64 - 1), max_size=60)
@@ -74,3 +74,11 @@ def test_stripes_change_no_answer(spark):
 
 def test_stripes_grow_with_the_corpus(spark):
     assert [key_space(spark, n_keys).stripes for n_keys in (0, KEYS_PER_STRIPE, 100 * KEYS_PER_STRIPE)] == [1, 1, 100]
+
+
+def test_counting_and_joining_read_one_shuffle_of_the_entries(spark):
+    blocks, _ = word_blocks(table(spark, [(doc_id, f"hot w{doc_id}") for doc_id in range(20)]), lower_case=False)
+    space = KeySpace(KEY_64, 4)
+    entries = space.entries(blocks, lambda block: np.unique(block.words, return_counts=True))
+    answers = space.join(entries, space.totals(entries))
+    assert answers.collect() and "ReusedExchange" in physical_plan(answers)
