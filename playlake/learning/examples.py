@@ -1,14 +1,12 @@
 """What every algorithm is given to learn from, and the form in which its model answers."""
 
-import math
 from dataclasses import dataclass
 
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from playlake.learning.encoding import VECTOR, Encoding
-from playlake.session import materialize
+from playlake.session import materialize_bounded
 
 SEED = 42
 
@@ -42,15 +40,12 @@ class Examples:
         Every pass waits for its slowest task, so the rows are spread evenly. They are then stored, so
         that no task carries the plan that made them and a lost executor costs only a re-read.
 
-        MLlib caches each row as objects many times its stored size, so a scan that Spark has cut by
-        the size of its files is cut again where a task would get more than ``TASK_BYTES`` of those.
+        MLlib caches each row as objects many times its stored size, so tasks are cut by rows, to at most
+        ``TASK_BYTES`` of those. No shuffle may follow the scan: MLlib pairs up separate reads of a task's
+        rows by position, and a shuffle delivers them in no fixed order.
         """
         if self.shared_vectors is not None:
             return self.shared_vectors
-        stored = materialize(self.encoding.with_vector(self.rows).select(VECTOR, LABEL).hint("rebalance"))
         task_rows = max(1, TASK_BYTES // (_BYTES_PER_ROW + _BYTES_PER_PLACE * self.encoding.width))
-        if (rows := stored.count()) <= task_rows:
-            return stored
-        fullest = stored.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
-        cores = stored.sparkSession.sparkContext.defaultParallelism
-        return stored if fullest <= task_rows else stored.repartition(cores * math.ceil(rows / task_rows / cores))
+        vectors = self.encoding.with_vector(self.rows).select(VECTOR, LABEL)
+        return materialize_bounded(vectors.hint("rebalance"), task_rows)

@@ -11,6 +11,7 @@ from contextvars import ContextVar, copy_context
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -31,6 +32,9 @@ DEFAULT_SETTINGS = {
 # Without it, shuffle files outlive their job until the JVM happens to collect its garbage.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Where opening a file costs as much as a task may read, no two files share a task.
+_TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": "1g", "spark.sql.files.openCostInBytes": "1g"}
+
 _scope: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("scratch folders of the innermost scope")
 
 
@@ -96,6 +100,32 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, i
     return table, table.agg(measure).first()[0] or 0
 
 
+def materialize_bounded(rows: DataFrame, task_rows: int) -> DataFrame:
+    """:func:`materialize`, as a plain scan in which no task gets more than ``task_rows`` rows.
+
+    No file holds more than that. If Spark would pack too many of them together, each gets a task of its own.
+    """
+    spark = rows.sparkSession
+    table = f"{scratch_folder(spark)}/table"
+    rows.write.option("maxRecordsPerFile", task_rows).parquet(table)
+    stored = spark.read.schema(rows.schema).parquet(table)
+    if stored.count() <= task_rows:
+        return stored
+    fullest = stored.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    return stored if fullest <= task_rows else _with_task_per_file(spark).read.schema(rows.schema).parquet(table)
+
+
+def _with_task_per_file(spark: SparkSession) -> SparkSession:
+    """A copy of a session. Scans are cut by their session's settings, and other jobs may be using the original."""
+    copy = spark.newSession()
+    for key, value in (spark.conf.getAll | _TASK_PER_FILE).items():
+        # Keys that are not Spark's own go to the file system, which may need them to open the files.
+        if spark.conf.isModifiable(key) or not key.startswith("spark."):
+            copy.conf.set(key, value)
+    copy.conf.unset("spark.sql.files.maxPartitionNum")
+    return copy
+
+
 def distill(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Store the result of ``build``, and free the scratch tables and shuffle files that led to it."""
     folder = scratch_folder(spark)

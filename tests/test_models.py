@@ -11,7 +11,7 @@ from playlake.learning import queries, queries_sql
 from playlake.learning.algorithms import ALGORITHMS, resolve_algorithm
 from playlake.learning.features import choose_features
 from playlake.learning.model import Model, fit_model, with_predictions
-from playlake.session import local_table
+from playlake.session import default_settings, local_table, materialize_bounded
 from tests.support import fits
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -159,3 +159,29 @@ def test_boosted_trees_train_on_all_rows_in_tasks_of_bounded_size(spark, monkeyp
 def test_kmeans_trains_on_all_rows_in_tasks_of_bounded_size(spark, monkeypatch):
     sizes = _rows_per_task(spark, monkeypatch, ml.clustering.KMeans, "k-means clustering", None, max_iterations=2)
     assert sum(sizes) == 4000 and max(sizes) <= 210
+
+
+def test_kmeans_reads_a_large_set_from_files_and_not_from_a_shuffle(spark, monkeypatch):
+    """MLlib pairs vectors with their norms by position in two reads, and a shuffle's order may differ between them."""
+    fit, lineages = ml.clustering.KMeans.fit, []
+
+    def noting(self, vectors):
+        lineages.append(vectors.rdd.toDebugString().decode())
+        return fit(self, vectors)
+
+    monkeypatch.setattr(ml.clustering.KMeans, "fit", noting)
+    sizes = _rows_per_task(spark, monkeypatch, ml.clustering.KMeans, "k-means clustering", None, max_iterations=2)
+    (lineage,) = lineages
+    assert "FileScanRDD" in lineage and "Shuffled" not in lineage
+    assert sum(sizes) == 4000 and max(sizes) <= 210
+
+
+def test_a_bounded_table_keeps_every_row_and_the_callers_settings(spark):
+    rows = spark.range(1000, numPartitions=1).selectExpr("nullif(id % 3, 0) as kind")
+    with default_settings(spark, {"spark.sql.files.maxPartitionNum": "2", "fs.example.region": "north"}):
+        settings = spark.conf.getAll
+        stored = materialize_bounded(rows, 50)
+        assert [size for _, size in stored.groupBy(F.spark_partition_id()).count().collect()] == [50] * 20
+        assert dict(stored.groupBy("kind").count().collect()) == {None: 334, 1: 333, 2: 333}
+        assert stored.sparkSession.conf.get("fs.example.region") == "north"
+        assert spark.conf.getAll == settings
