@@ -185,3 +185,18 @@ def test_a_bounded_table_keeps_every_row_and_the_callers_settings(spark):
         assert dict(stored.groupBy("kind").count().collect()) == {None: 334, 1: 333, 2: 333}
         assert stored.sparkSession.conf.get("fs.example.region") == "north"
         assert spark.conf.getAll == settings
+
+
+def test_boosted_trees_get_one_bounded_file_in_each_task(spark, monkeypatch):
+    boosting, files = ml.regression.GBTRegressor, []
+    fit = boosting.fit
+
+    def noting(self, vectors):
+        sources = vectors.select(F.spark_partition_id(), F.input_file_name()).distinct()
+        files.extend(name for _, name in sources.collect())
+        return fit(self, vectors)
+
+    monkeypatch.setattr(boosting, "fit", noting)
+    sizes = _rows_per_task(spark, monkeypatch, boosting, "gradient-boosted tree regression", "amount", trees=2, depth=2)
+    assert len(set(files)) == len(files) == len(sizes)
+    assert sum(sizes) == 4000 and max(sizes) <= 210
