@@ -34,8 +34,8 @@ class Examples:
     label_count: int = 0
     shared_vectors: DataFrame | None = None
 
-    def vectors(self) -> DataFrame:
-        """The rows as vector and label, laid out for the many passes of an MLlib fit.
+    def vectors(self, *others: str) -> DataFrame:
+        """The rows as vector, label and the columns ``others``, laid out for the many passes of an MLlib fit.
 
         Every pass waits for its slowest task, so the rows are spread evenly. They are then stored, so
         that no task carries the plan that made them and a lost executor costs only a re-read.
@@ -47,5 +47,5 @@ class Examples:
         if self.shared_vectors is not None:
             return self.shared_vectors
         task_rows = max(1, TASK_BYTES // (_BYTES_PER_ROW + _BYTES_PER_PLACE * self.encoding.width))
-        vectors = self.encoding.with_vector(self.rows).select(VECTOR, LABEL)
+        vectors = self.encoding.with_vector(self.rows).select(VECTOR, LABEL, *others)
         return materialize_bounded(vectors.hint("rebalance"), task_rows)

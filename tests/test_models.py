@@ -200,3 +200,47 @@ def test_boosted_trees_get_one_bounded_file_in_each_task(spark, monkeypatch):
     sizes = _rows_per_task(spark, monkeypatch, boosting, "gradient-boosted tree regression", "amount", trees=2, depth=2)
     assert len(set(files)) == len(files) == len(sizes)
     assert sum(sizes) == 4000 and max(sizes) <= 210
+
+
+def _boosting_inputs(monkeypatch) -> list[tuple[int, int]]:
+    """Gains an entry for each boosted regression: the rows that MLlib gets, and how many they stand for."""
+    fit, inputs = ml.regression.GBTRegressor.fit, []
+
+    def noting(self, vectors):
+        weight = F.col(self.getWeightCol()) if self.isSet("weightCol") else F.lit(1)
+        inputs.append(tuple(vectors.agg(F.count("*"), F.sum(weight)).first()))
+        return fit(self, vectors)
+
+    monkeypatch.setattr(ml.regression.GBTRegressor, "fit", noting)
+    return inputs
+
+
+def test_boosted_trees_learn_from_all_of_a_long_table_through_few_rows(spark, monkeypatch):
+    inputs = _boosting_inputs(monkeypatch)
+    rows = spark.range(1_000_000).selectExpr("sqrt(id) as age", "if(id % 10 = 0, exp(sin(id)), 0) as debt")
+    rows = rows.withColumn("amount", F.expr("age / 100 + 3 * debt + sin(age)"))
+    scored = with_predictions(rows, "gradient-boosted tree regression", "amount", trees=1, depth=4)
+    ((merged, weight),) = inputs
+    assert merged <= 32 * 32 and weight == 1_000_000
+    leaves = scored.groupBy("prediction").agg(F.avg("amount")).collect()
+    assert len(leaves) == 16 and all(prediction == pytest.approx(mean, rel=1e-9) for prediction, mean in leaves)
+
+
+@pytest.mark.parametrize("features", [["town", "age", "marks"], ["town"], ["rare", "constant"]])
+def test_merged_rows_grow_the_same_boosted_trees(spark, monkeypatch, features):
+    rows = spark.range(8000).selectExpr(
+        "id",
+        "concat('town ', id % 3) as town",
+        "int(sqrt(id % 997)) - 5 as age",
+        "array(id % 7) as marks",
+        "int(id = 77) as rare",
+        "4 as constant",
+        "age * marks[0] + 10 * (id % 3) + 500 * rare + sin(id) as amount",
+    )
+    inputs = _boosting_inputs(monkeypatch)
+    single = fit_model(rows, "gradient-boosted tree regression", "amount", features, trees=3, depth=3)
+    monkeypatch.setattr("playlake.learning.binning.MIN_ROWS", 0)
+    merged = fit_model(rows, "gradient-boosted tree regression", "amount", features, trees=3, depth=3)
+    assert inputs == [(8000, 8000), (rows.select(*features).distinct().count(), 8000)]
+    expected, found = (dict(model.predict(rows).select("id", "prediction").collect()) for model in (single, merged))
+    assert found == pytest.approx(expected, rel=1e-9)
